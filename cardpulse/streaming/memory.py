@@ -1,0 +1,36 @@
+"""State that a job carries from batch to batch in a table.
+
+Spark's keyed state hands all of a key's events to one task. Jobs that answer every single event
+therefore keep their state here instead and run the batch operators, which split busy cards, on each
+micro-batch. The table lies in the checkpoint folder, so it lives exactly as long as the offsets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardpulse.functions.time import shifted
+from cardpulse.sources.versioned import KeyedTable
+from cardpulse.streaming.runner import StreamSettings
+
+
+def open_memory(spark: SparkSession, settings: StreamSettings, keys: Sequence[str]) -> KeyedTable:
+    return KeyedTable(spark, f"{settings.checkpoint}/memory", keys, compact_after=settings.forget_every)
+
+
+def recall(table: KeyedTable, step: int, wanted: DataFrame) -> DataFrame | None:
+    """What the batches before ``step`` left for the wanted keys; None for the very first batch.
+
+    A batch that is redone so never sees its own earlier attempt.
+    """
+    return table.read(before=step, matching=wanted) if table.exists(before=step) else None
+
+
+def not_yet_passed(deadline: Column, batch: DataFrame, skew: timedelta) -> Column:
+    """Whether an event can still arrive by ``deadline``, going by the batch's newest arrival."""
+    newest = batch.agg(F.max("broker_ts")).scalar()
+    return F.coalesce(shifted(deadline, skew) >= newest, F.lit(True))
