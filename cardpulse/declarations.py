@@ -6,6 +6,7 @@ operators only differ in which rows they summarise; all of them turn summaries i
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -13,18 +14,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions.summaries import Moments, Summary, Total
+from cardpulse.functions.summaries import NUMERIC_STATISTICS, Moments, Summary, Total
 from cardpulse.functions.time import NO_TIME, period_start, shifted
 from cardpulse.functions.values import ColumnOrName, finite
 
-_NUMERIC_STATISTICS = {
-    "sum": Moments.sum,
-    "mean": Moments.mean,
-    "min": Moments.min,
-    "max": Moments.max,
-    "stddev": Moments.stddev,
-}
-STATISTICS = ("count", "distinct", *_NUMERIC_STATISTICS)
+STATISTICS = ("count", "distinct", *NUMERIC_STATISTICS)
 
 
 @dataclass(frozen=True)
@@ -90,12 +84,9 @@ class FeatureWindow:
         def kept(value: Column) -> Column:
             return value if where is None else F.when(where, value)
 
-        numeric = [f for f in self.features if f.statistic in _NUMERIC_STATISTICS]
-        with_spread = {feature.column for feature in numeric if feature.statistic == "stddev"}
         needed: list[Summary] = [Total(self.row_count, kept(F.lit(1).cast("long")))]
-        for column in dict.fromkeys(feature.column for feature in numeric):
-            value = kept(finite(column))
-            needed += self._moments(column).summaries(value, spread=column in with_spread)
+        for column, moments in self._moments.items():
+            needed += moments.summaries(kept(finite(column)))
         return needed
 
     def values(self) -> dict[str, Column]:
@@ -103,12 +94,17 @@ class FeatureWindow:
         return {feature.name: self._value(feature) for feature in self.features}
 
     def _value(self, feature: Feature) -> Column:
-        if feature.statistic in _NUMERIC_STATISTICS:
-            return _NUMERIC_STATISTICS[feature.statistic](self._moments(feature.column))
+        if feature.statistic in NUMERIC_STATISTICS:
+            return getattr(self._moments[feature.column], feature.statistic)()
         return F.zeroifnull(self.distinct_counts.get(feature.column, self.row_count))
 
-    def _moments(self, column: str) -> Moments:
-        return Moments(f"{column}_{self.name}")
+    @property
+    def _moments(self) -> dict[str, Moments]:
+        wanted = defaultdict(set)
+        for feature in self.features:
+            if feature.statistic in NUMERIC_STATISTICS:
+                wanted[feature.column].add(feature.statistic)
+        return {column: Moments(f"{column}_{self.name}", statistics) for column, statistics in wanted.items()}
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ into days, and a stream or a daily run can go on from stored figures. Null descr
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, WindowSpec
@@ -108,26 +108,41 @@ class Spread(Summary):
         return Spread(self.name + suffix, self.value, self.count + suffix, self.total + suffix)
 
 
+# The summaries that each statistic of a numeric value is made from.
+NUMERIC_STATISTICS = {
+    "sum": {"total"},
+    "mean": {"count", "total"},
+    "min": {"low"},
+    "max": {"high"},
+    "stddev": {"count", "total", "low", "high", "spread"},
+}
+
+
 @dataclass(frozen=True)
 class Moments:
-    """The summaries of one numeric value, named after ``prefix``, and the statistics they give."""
+    """The summaries of one numeric value, named after ``prefix``, and the ``statistics`` they give."""
 
     prefix: str
+    statistics: Collection[str] = tuple(NUMERIC_STATISTICS)
 
-    def summaries(self, value: Column, *, spread: bool = True) -> list[Summary]:
+    def summaries(self, value: Column) -> list[Summary]:
         count, total = f"{self.prefix}_count", f"{self.prefix}_total"
-        plain = [
-            Total(count, value.isNotNull().cast("long")),
-            Total(total, value),
-            Lowest(f"{self.prefix}_low", value),
-            Highest(f"{self.prefix}_high", value),
-        ]
-        return [*plain, Spread(f"{self.prefix}_spread", value, count, total)] if spread else plain
+        every = {
+            "count": Total(count, value.isNotNull().cast("long")),
+            "total": Total(total, value),
+            "low": Lowest(f"{self.prefix}_low", value),
+            "high": Highest(f"{self.prefix}_high", value),
+            "spread": Spread(f"{self.prefix}_spread", value, count, total),
+        }
+        needed = set().union(*[NUMERIC_STATISTICS[statistic] for statistic in self.statistics])
+        return [summary for kind, summary in every.items() if kind in needed]
 
     def of_repeated(self, value: Column, times: Column) -> dict[str, Column]:
         """The summaries of one value that occurs many times."""
-        once = of_each_row(self.summaries(value))
-        return once | {name: once[name] * times for name in (f"{self.prefix}_count", f"{self.prefix}_total")}
+        return {
+            summary.name: summary.of_row() * times if isinstance(summary, Total) else summary.of_row()
+            for summary in self.summaries(value)
+        }
 
     def count(self) -> Column:
         return F.col(f"{self.prefix}_count")
@@ -142,8 +157,11 @@ class Moments:
         return F.col(f"{self.prefix}_high")
 
     def mean(self) -> Column:
-        """Exactly the common value if all are equal, however their sum was rounded."""
-        return F.when(self._all_equal(), self.min()).otherwise(F.try_divide(self.sum(), self.count()))
+        """Beside a deviation of 0 it is exactly the common value, however the sum was rounded."""
+        quotient = F.try_divide(self.sum(), self.count())
+        if "stddev" not in self.statistics:
+            return quotient
+        return F.when(self._all_equal(), self.min()).otherwise(quotient)
 
     def stddev(self) -> Column:
         """Sample standard deviation: null for one value, exactly 0 for several equal ones."""

@@ -48,11 +48,8 @@ def publish_archive(archive: DataFrame, topic: Topic, set_aside: str, partitions
 
     Rows without a card or a time have no place in that order and go to ``set_aside``.
     """
-    placeable = validation.has_card_and_time()
-    messages = events.to_messages(
-        archive.where(placeable).distinct(), partitions, topic.next_offset(archive.sparkSession)
-    )
-    skipped = VersionedTable(archive.sparkSession, set_aside).replace(archive.where(~placeable))
+    messages = events.to_messages(archive, partitions, topic.next_offset(archive.sparkSession))
+    skipped = VersionedTable(archive.sparkSession, set_aside).replace(archive.where(~validation.has_card_and_time()))
     counter = Observation()
     counts = [F.count("*").alias("sent"), F.count_if(F.col(LABEL) == 1).alias("fraud")]
     topic.publish(messages.observe(counter, *counts).drop(LABEL))

@@ -9,14 +9,12 @@ from cardpulse.features import LABEL
 from cardpulse.functions.summaries import Total, of_each_row
 from cardpulse.functions.values import one_row_each, record
 from cardpulse.operators.running import Reach, Scan, running
+from cardpulse.operators.skew import most_parts, slice_by
 from cardpulse.operators.validation import is_labelled
 
 SEED = 42
 TEST_SHARE = 0.2
 
-# The leading bits of a row's hash cut the shuffled order into 4,096 equally full slices.
-_SLICE_BITS = 12
-
 
 def class_summary(frame: DataFrame) -> DataFrame:
     """One row per label that occurs: its size, its share, and its weights in training.
@@ -58,11 +56,13 @@ def split_by_class(frame: DataFrame, row_id: str, test_share: float = TEST_SHARE
     drawn = frame.where(is_labelled()).withColumns(
         {"_draw": F.xxhash64(F.lit(seed), row_id), **of_each_row([overall, in_class, class_rows])}
     )
+    # The leading bits of the hash cut the shuffled order into equally full slices.
+    slice_bits = most_parts(frame.sparkSession).bit_length()
     numbered = running(
         drawn,
         [],
         ["_draw", row_id],
-        F.shiftright("_draw", 64 - _SLICE_BITS),
+        slice_by(F.shiftright("_draw", 64 - slice_bits)),
         Scan([overall]),
         Scan([in_class], within=[LABEL]),
         Scan([class_rows], Reach.ALL, within=[LABEL]),

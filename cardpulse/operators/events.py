@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cardpulse.features import LABEL
 from cardpulse.functions.documents import decode_object, encode_object
-from cardpulse.functions.summaries import Total, of_each_row
 from cardpulse.functions.time import format_iso, parse_iso
 from cardpulse.functions.values import finite
 from cardpulse.operators.frames import latest_per_key
-from cardpulse.operators.running import Scan, by_minute, running
-from cardpulse.operators.validation import accepted, is_labelled, rejected, transaction_reasons
+from cardpulse.operators.running import numbered
+from cardpulse.operators.skew import slice_busy_keys
+from cardpulse.operators.validation import accepted, has_card_and_time, is_labelled, rejected, transaction_reasons
 from cardpulse.sources.schemas import EVENT, FRAUD_LABEL, MESSAGE, TRANSACTION
 
 # The total order in which messages arrived.
@@ -97,31 +97,25 @@ def event_json() -> Column:
     return encode_object(**fields | {"amount": finite("amount"), "timestamp": format_iso("event_time")})
 
 
-def to_messages(transactions: DataFrame, partitions: int, first_offset: int = 0) -> DataFrame:
-    """Messages keyed by card, for distinct transactions that have a card and a time.
+def to_messages(archive: DataFrame, partitions: int, first_offset: int = 0) -> DataFrame:
+    """One message keyed by card, beside its label, for each transaction that has a card and a time.
 
-    Each card lies in one partition. Offsets, and ``key_seq`` within the card, follow
-    (event_time, txn_id). A message arrives at its event's time, so that a replay finds none late.
+    Each card lies in one partition, whose offsets follow (event_time, txn_id). A message arrives at
+    its event's time, so that a replay finds none late.
     """
-    in_partition = Total("msg_offset", F.lit(1).cast("long"))
-    in_card = Total("key_seq", F.lit(1).cast("long"))
-    placed = transactions.withColumns(
-        {"msg_partition": F.pmod(F.xxhash64("card_id"), partitions), **of_each_row([in_partition, in_card])}
-    )
-    numbered = running(
-        placed,
-        ["msg_partition"],
-        ["event_time", "txn_id"],
-        by_minute("event_time"),
-        Scan([in_partition]),
-        Scan([in_card], within=["card_id"]),
-    )
-    return numbered.select(
+    placed = archive.where(has_card_and_time()).withColumn("msg_partition", F.pmod(F.xxhash64("card_id"), partitions))
+    slicer = slice_busy_keys(placed, ["msg_partition"], "event_time")
+    return numbered(placed.distinct(), ["msg_partition"], ["event_time", "txn_id"], slicer, "number").select(
         "msg_partition",
-        (F.col("msg_offset") + (first_offset - 1)).alias("msg_offset"),
+        (F.col("number") + (first_offset - 1)).alias("msg_offset"),
         F.col("card_id").cast("binary").alias("msg_key"),
         event_json().cast("binary").alias("msg_value"),
         F.col("event_time").alias("broker_ts"),
-        "key_seq",
         LABEL,
     )
+
+
+def with_key_sequence(messages: DataFrame) -> DataFrame:
+    """Add ``key_seq``, which numbers each key's messages from 1 in the order of their offsets."""
+    slicer = slice_busy_keys(messages, ["msg_key"], "msg_offset")
+    return numbered(messages, ["msg_key"], ["msg_offset"], slicer, "key_seq")

@@ -2,50 +2,41 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 5_000
-MAX_SALTS = 4_096
-
-# Bounds the broadcast. A key that misses this list holds less than a ten-thousandth of the rows
-# and is joined just as exactly, without a salt.
-MAX_SALTED_KEYS = 10_000
+from cardpulse.operators.skew import busy_keys, key_hash, most_parts, rows_per_key
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame | None = None
 ) -> DataFrame:
     """Left-join ``table``, which has at most one row per key.
 
-    The rows of the busiest keys are spread over tasks by their ``spread_by`` column, and only
-    those keys' table rows are copied. Adaptive execution cannot be relied on for this: it leaves a
-    join unsplit when one side is an aggregate, as most lookup tables are.
+    The rows of busy keys are spread over tasks by their ``spread_by`` column, and only those keys'
+    table rows are copied. Adaptive execution cannot be relied on for this: it leaves a join unsplit
+    when one side is an aggregate, as most lookup tables are. ``like`` offers cheaper rows with
+    similar keys in which to look for the busy ones.
     """
-    key_hash = F.xxhash64(*keys)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
-    busiest = (
-        rows.groupBy(key_hash.alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key")
-        .limit(MAX_SALTED_KEYS)
-        .select("_key", salts.alias("_salts"))
-    )
+    spark = rows.sparkSession
+    columns = [*rows.columns, *[name for name in table.columns if name not in keys]]
+    busy = busy_keys(rows if like is None else like, keys)
+    if not busy:
+        return rows.join(table, list(keys), "left").select(*columns)
+
+    # One row per busy key, of which there are never more than ``most_parts``.
+    per_salt, most = rows_per_key(spark), most_parts(spark)
+    salts = [min(math.ceil(count / per_salt), most) for count in busy.values()]
+    listed = F.broadcast(spark.createDataFrame(pa.table({"_key": list(busy), "_salts": salts})))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash).join(F.broadcast(busiest), "_key", "left")
+        return side.withColumn("_key", key_hash(keys)).join(listed, "_key", "left")
 
     count = F.coalesce("_salts", F.lit(1))
     salted = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(spread_by), count).alias("_salt"))
-    copied = with_salts(table).select(
-        *table.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt")
-    )
-    looked_up = [name for name in table.columns if name not in keys]
-    return salted.join(copied, [*keys, "_salt"], "left").select(*rows.columns, *looked_up)
+    copied = with_salts(table).select(*table.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt"))
+    return salted.join(copied, [*keys, "_salt"], "left").select(*columns)

@@ -23,18 +23,14 @@ _LATENCY_ACCURACY = 10_000
 
 def daily_freshness(versions: DataFrame, target_seconds: float = FRESHNESS_TARGET_SECONDS) -> DataFrame:
     """Exact quantiles, per day, of the time from a message's arrival to its stored features."""
-    lags = (
-        versions.where(F.isnotnull("ingested_at"))
-        .select(
-            *VERSION_KEY,
-            utc_date("emitted_at").alias("emit_date"),
-            seconds_between("ingested_at", "emitted_at").alias("lag"),
-        )
-        .distinct()
+    lags = versions.where(F.isnotnull("ingested_at")).select(
+        *VERSION_KEY,
+        utc_date("emitted_at").alias("emit_date"),
+        seconds_between("ingested_at", "emitted_at").alias("lag"),
     )
     on_target = F.when(F.col("lag") < target_seconds, F.col("n")).otherwise(0)
     return (
-        rank_values(lags, ["emit_date"], "lag")
+        rank_values(lags.distinct(), ["emit_date"], "lag", like=lags)
         .groupBy("emit_date")
         .agg(
             F.sum("n").alias("n_versions"),

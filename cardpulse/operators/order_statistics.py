@@ -5,49 +5,35 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.summaries import Total, of_each_row
 from cardpulse.operators.running import Reach, Scan, running
+from cardpulse.operators.skew import slice_busy_keys
 
-RANGE = "_range"
-MIN_RANGES = 64
-MAX_RANGES = 10_000
 
-
-def value_ranges(rows: DataFrame, value: str) -> Bucketizer:
-    """Numbers ranges of ``value`` that hold about equally many rows, whatever its distribution.
-
-    The bounds come from a quantile sketch. They only decide how the work is divided, never a result.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(max(4 * partitions, MIN_RANGES), MAX_RANGES)
-    bounds = rows.approxQuantile(value, [k / count for k in range(1, count)], 0.5 / count)
-    splits = sorted({-math.inf, 0.0, *bounds, math.inf})
-    return Bucketizer(splits=splits, inputCol=value, outputCol=RANGE)
-
-
-def rank_values(rows: DataFrame, by: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+def rank_values(
+    rows: DataFrame, by: Sequence[str], value: str, *aggregates: Column, like: DataFrame | None = None
+) -> DataFrame:
     """One row per group and distinct value, with any further ``aggregates`` of its rows.
 
     ``n`` counts the value's rows, ``n_below`` the group's rows with a smaller value and ``n_values``
-    those with any. A null value has its own row and counts in neither.
+    those with any. A null value has its own row and counts in neither. ``like`` offers cheaper rows
+    with similar values from which to plan the division of the work.
     """
     counted = rows.groupBy(*by, value).agg(F.count("*").alias("n"), *aggregates)
     known = F.when(F.isnotnull(value), F.col("n"))
     below, overall = Total("n_below", known), Total("n_values", known)
-    ranged = value_ranges(rows, value).transform(counted).withColumns(of_each_row([below, overall]))
     ranked = running(
-        ranged.withColumn("_place", F.coalesce(value, F.lit(-math.inf))),
+        counted.withColumns({"_order": F.coalesce(value, F.lit(-math.inf)), **of_each_row([below, overall])}),
         by,
-        ["_place"],
-        F.coalesce(RANGE, F.lit(0.0)),
+        ["_order"],
+        slice_busy_keys(rows if like is None else like, by, value),
         Scan([below], Reach.PRECEDING),
         Scan([overall], Reach.ALL),
     )
-    return ranked.drop(RANGE, "_place").fillna(0, [below.name, overall.name])
+    return ranked.drop("_order").fillna(0, [below.name, overall.name])
 
 
 def quantile(value: str, share: float) -> Column:

@@ -1,6 +1,7 @@
 """Rules for the three classic fraud patterns: card testing, amount anomalies and category jumps.
 
 Each takes distinct transactions, keeps their columns, and looks at neither labels nor the future.
+``like`` offers cheaper rows, such as the archive with its copies, from which to plan the work.
 """
 
 from __future__ import annotations
@@ -17,9 +18,13 @@ from cardpulse.functions.summaries import Highest, Lowest, Moments, Summary, Tot
 from cardpulse.functions.time import MINUTE, seconds_between
 from cardpulse.functions.values import one_row_each, ratio_or_zero, record
 from cardpulse.operators.frames import stack
-from cardpulse.operators.running import Reach, Scan, by_minute, running
+from cardpulse.operators.running import Reach, Scan, running
+from cardpulse.operators.skew import slice_busy_keys
 from cardpulse.operators.trailing import Span, trailing
 
+_CARD = ["card_id"]
+_PRIOR = Moments("prior", ["mean"])
+
 
 @dataclass(frozen=True)
 class CardTesting:
@@ -36,13 +41,14 @@ class CardTesting:
     def is_burst(self) -> Column:
         return F.col("burst_count") >= self.least_charges
 
-    def with_bursts(self, charges: DataFrame) -> DataFrame:
+    def with_bursts(self, charges: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add the size and start of the burst that ends at each small charge."""
         burst = [Total("burst_count", F.lit(1).cast("long")), Lowest("burst_start", F.col("event_time"))]
-        return trailing(charges, ["card_id"], "event_time", Span(self.within, burst))
+        return trailing(charges, _CARD, "event_time", Span(self.within, burst), like=like)
 
-    def flagged(self, transactions: DataFrame) -> DataFrame:
-        return self.with_bursts(transactions.where(self.is_small())).where(self.is_burst())
+    def flagged(self, transactions: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        planned = None if like is None else like.where(self.is_small())
+        return self.with_bursts(transactions.where(self.is_small()), planned).where(self.is_burst())
 
 
 @dataclass(frozen=True)
@@ -53,46 +59,39 @@ class AmountAnomaly:
 
     @staticmethod
     def history() -> list[Summary]:
-        return Moments("prior").summaries(F.col("amount"), spread=False)
+        return _PRIOR.summaries(F.col("amount"))
 
     def against_history(self, rows: DataFrame) -> DataFrame:
         """The anomalies among rows that hold the summaries of their history."""
-        compared = rows.withColumn("prior_mean", Moments("prior").mean())
-        anomalies = compared.where(F.col("amount") >= self.factor * F.col("prior_mean"))
-        return anomalies.drop("prior_total", "prior_low", "prior_high")
+        compared = rows.withColumn("prior_mean", _PRIOR.mean())
+        return compared.where(F.col("amount") >= self.factor * F.col("prior_mean")).drop("prior_total")
 
-    def flagged(self, transactions: DataFrame) -> DataFrame:
+    def flagged(self, transactions: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """The history of a transaction is its card's strictly earlier ones."""
         history = self.history()
         timed = transactions.withColumns({"_at": F.unix_micros("event_time"), **of_each_row(history)})
-        scanned = running(timed, ["card_id"], ["_at"], by_minute("event_time"), Scan(history, Reach.EARLIER))
-        anomalies = self.against_history(scanned.drop("_at"))
-        return anomalies.withColumn("amount_ratio", F.try_divide("amount", "prior_mean"))
+        slicer = slice_busy_keys(transactions if like is None else like, _CARD, "event_time")
+        anomalies = self.against_history(running(timed, _CARD, ["_at"], slicer, Scan(history, Reach.EARLIER)))
+        return anomalies.drop("_at").withColumn("amount_ratio", F.try_divide("amount", "prior_mean"))
 
 
 @dataclass(frozen=True)
 class CategoryJump:
     """A card's first use of a merchant category, unless that is its first transaction."""
 
-    def flagged(self, transactions: DataFrame) -> DataFrame:
+    def flagged(self, transactions: DataFrame, like: DataFrame | None = None) -> DataFrame:
         order = ["event_time", "txn_id"]
-        placed = transactions.where(F.isnotnull("merchant_category"))
-        first_uses = (
-            placed.groupBy("card_id", "merchant_category")
-            .agg(F.min_by(F.struct(*placed.columns), F.struct(*order)).alias("_first"))
-            .select("_first.*", F.lit(False).alias("_is_history"))
-        )
-        # A first use sorts just ahead of its own copy in the history and so sees the row before.
+        uses = Total("_uses", F.lit(1).cast("long"))
         previous = Highest("_previous", F.struct(*order, "merchant_category"))
-        history = placed.withColumns({"_is_history": F.lit(True), **of_each_row([previous])})
         scanned = running(
-            stack(first_uses, history),
-            ["card_id"],
-            [*order, "_is_history"],
-            by_minute("event_time"),
-            Scan([previous]),
+            transactions.where(F.isnotnull("merchant_category")).withColumns(of_each_row([uses, previous])),
+            _CARD,
+            order,
+            slice_busy_keys(transactions if like is None else like, _CARD, "event_time"),
+            Scan([uses], Reach.PRECEDING, within=["merchant_category"]),
+            Scan([previous], Reach.PRECEDING),
         )
-        return scanned.where(~F.col("_is_history") & F.isnotnull("_previous")).select(
+        return scanned.where(F.isnull(uses.name) & F.isnotnull(previous.name)).select(
             *transactions.columns,
             F.col("_previous.merchant_category").alias("previous_category"),
             seconds_between("_previous.event_time", "event_time").alias("gap_seconds"),
@@ -105,10 +104,13 @@ CATEGORY_JUMP = CategoryJump()
 RULES = {"card_testing": CARD_TESTING, "amount_anomaly": AMOUNT_ANOMALY, "category_jump": CATEGORY_JUMP}
 
 
-def judge_rules(transactions: DataFrame) -> DataFrame:
+def judge_rules(transactions: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Confusion counts and cost of each rule, and of ``any`` of them, on the labelled transactions."""
     flags = stack(
-        *[rule.flagged(transactions).select("txn_id", LABEL, F.lit(1).alias(name)) for name, rule in RULES.items()]
+        *[
+            rule.flagged(transactions, like).select("txn_id", LABEL, F.lit(1).alias(name))
+            for name, rule in RULES.items()
+        ]
     )
     # Only the flagged transactions are regrouped; the others merely add to the class totals.
     flagged = flags.groupBy("txn_id", LABEL).agg(

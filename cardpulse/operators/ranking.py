@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from cardpulse.features import LABEL
 from cardpulse.functions.summaries import Total, of_each_row
-from cardpulse.operators.order_statistics import RANGE, rank_values, value_ranges
+from cardpulse.operators.order_statistics import rank_values
 from cardpulse.operators.running import Reach, Scan, running
+from cardpulse.operators.skew import slice_busy_keys
 
 
-def operating_points(scores: DataFrame, by: Sequence[str], *aggregates: Column, like: DataFrame | None = None) -> DataFrame:
+def operating_points(
+    scores: DataFrame, by: Sequence[str], *aggregates: Column, like: DataFrame | None = None
+) -> DataFrame:
     """One row per distinct score, taken as the threshold at or above which rows are flagged.
 
     ``positives`` and ``negatives`` have just that score, ``tp`` and ``fp`` are flagged, and
@@ -31,12 +34,16 @@ def operating_points(scores: DataFrame, by: Sequence[str], *aggregates: Column,
     positives, negatives = F.col("positives"), F.col("negatives")
     flagged = [Total("tp", positives), Total("fp", negatives)]
     overall = [Total("n_positive", positives), Total("n_negative", negatives)]
-    ranged = value_ranges(scores if like is None else like, "score").transform(counted).withColumns(of_each_row(flagged + overall))
     # What lies below a threshold shares its sort with the totals; the rest is what is flagged.
     below = running(
-        ranged, by, ["score"], F.col(RANGE), Scan(flagged, Reach.PRECEDING), Scan(overall, Reach.ALL)
+        counted.withColumns(of_each_row(flagged + overall)),
+        by,
+        ["score"],
+        slice_busy_keys(scores if like is None else like, by, "score"),
+        Scan(flagged, Reach.PRECEDING),
+        Scan(overall, Reach.ALL),
     )
-    return below.drop(RANGE).withColumns(
+    return below.withColumns(
         {"tp": F.col("n_positive") - F.zeroifnull("tp"), "fp": F.col("n_negative") - F.zeroifnull("fp")}
     )
 

@@ -45,11 +45,13 @@ def category_risk(transactions: DataFrame) -> DataFrame:
     )
 
 
-def prior_merchant_risk(transactions: DataFrame, days: int = 7) -> DataFrame:
-    """Each transaction's merchant over the whole UTC days before its own, so never its own label."""
-    dated = transactions.where(F.col("merchant") != "").withColumn(
-        "day", F.unix_date(utc_date("event_time"))
-    )
+def prior_merchant_risk(transactions: DataFrame, days: int = 7, like: DataFrame | None = None) -> DataFrame:
+    """Each transaction's merchant over the whole UTC days before its own, so never its own label.
+
+    ``like`` offers cheaper rows in which to look for busy merchants.
+    """
+    day = F.unix_date(utc_date("event_time"))
+    dated = transactions.where(F.col("merchant") != "").withColumn("day", day)
     days_before = Window.partitionBy("merchant").orderBy("day").rangeBetween(-days, -1)
 
     def prior(total: str) -> Column:
@@ -69,7 +71,8 @@ def prior_merchant_risk(transactions: DataFrame, days: int = 7) -> DataFrame:
         )
     )
     keys = ["merchant", "day"]
-    return lookup_join(dated.select("txn_id", *keys), history, keys, "txn_id").drop(*keys)
+    planned = None if like is None else like.withColumn("day", day)
+    return lookup_join(dated.select("txn_id", *keys), history, keys, "txn_id", planned).drop(*keys)
 
 
 def card_habits(transactions: DataFrame, favourites: int = 3) -> DataFrame:

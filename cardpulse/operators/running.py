@@ -1,28 +1,27 @@
-"""Running aggregates that never put a whole key into one task.
+"""Running aggregates that never put a whole busy key into one task.
 
-A plain window over a card sorts all its rows in one task. Here the order is cut into slices, such
-as minutes. The slices are summarised first, with map-side combining; a window over those few
-summaries gives each slice what came before it; and that goes into the slice as an extra leading
-row. The window over the real rows then only needs one slice at a time.
+A plain window over a card sorts all its rows in one task. That is fine for most cards, and they get
+just that. A busy card is cut into slices of its order. The slices are summarised first, with
+map-side combining; a window over those few summaries gives each slice what came before it; and that
+is carried into the slice as an extra leading row. The real rows then need only one slice at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.functions.summaries import Summary, merge
-from cardpulse.functions.time import MINUTE, period_start
-from cardpulse.functions.values import ColumnOrName
+from cardpulse.functions.summaries import Summary, Total, merge
 from cardpulse.operators.frames import stack
+from cardpulse.operators.skew import SLICE, Slicer
 
-_SLICE = "_slice"
 _CARRIED = "_carried"
+_GROUP = "_group"
+_VALUE = "_value"
 
 
 class Reach(Enum):
@@ -37,20 +36,22 @@ class Reach(Enum):
 
 @dataclass(frozen=True)
 class Scan:
-    """Summaries to accumulate, separately for each value of the ``within`` columns.
+    """Summaries to accumulate, afresh for each value of the ``within`` columns.
 
-    With slices of time, ``restart_every`` starts afresh in each period of that many whole slices.
+    ``distinct_counts`` maps columns to the names under which their different non-null values are
+    counted; it goes with ``Reach.THROUGH``. Both kinds of column should be windows or code lists,
+    since a busy key has one summary row per slice and value.
     """
 
     summaries: Sequence[Summary]
     reach: Reach = Reach.THROUGH
     within: Sequence[str] = ()
-    restart_every: timedelta | None = None
+    distinct_counts: Mapping[str, str] = field(default_factory=dict)
 
-
-def by_minute(time: ColumnOrName) -> Column:
-    """The usual slices: a key has at most 1,440 a day, however many rows it has."""
-    return period_start(time, MINUTE)
+    @property
+    def results(self) -> list[Summary]:
+        """The summaries, and the distinct counts as totals of the rows that first use a value."""
+        return [*self.summaries, *[Total(name, F.col(name)) for name in self.distinct_counts.values()]]
 
 
 def before_all(rows: DataFrame | None, time: str) -> DataFrame | None:
@@ -59,53 +60,83 @@ def before_all(rows: DataFrame | None, time: str) -> DataFrame | None:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, *scans: Scan
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicer: Slicer | None, *scans: Scan
 ) -> DataFrame:
     """Replace each summary column by its merge over the rows within the scan's reach.
 
-    Each row holds its own summary under the summary's name. The first ``order`` column is never
-    null, and ``slices`` never falls as the order rises.
+    Each row holds its own summary under the summary's name, and the first ``order`` column is never
+    null. All scans share one shuffle.
     """
-    # Wider scopes come first, since their partitioning also serves the narrower ones.
-    scans = sorted(scans, key=lambda scan: len(scan.within))
-    summaries = [summary for scan in scans for summary in scan.summaries]
-    scopes = dict.fromkeys(name for scan in scans for name in scan.within)
-    sliced = rows.withColumn(_SLICE, slices)
+    values = {name + _VALUE: F.col(column) for scan in scans for column, name in scan.distinct_counts.items()}
+    counts = {name: F.lit(None).cast("long") for scan in scans for name in scan.distinct_counts.values()}
+    own = rows.withColumns({_CARRIED: F.lit(False), **values, **counts})
+    if slicer is None:
+        timeline = own.withColumn(SLICE, F.lit(None).cast("double"))
+    else:
+        sliced = slicer(own)
+        timeline = stack(sliced, _carried_rows(sliced.where(F.isnotnull(SLICE)), keys, list(values), scans))
 
-    carried = sliced.groupBy(*keys, *scopes, _SLICE).agg(*merge(summaries))
-    if keys and len(scans) > 1:
-        carried = carried.repartition(*keys)
+    # Sorting starts with this hash, which tells groups apart faster than ids with a common prefix do.
+    scanned = timeline.withColumn(_GROUP, F.xxhash64(*keys, SLICE)).repartition(_GROUP)
     for scan in scans:
-        carried = carried.withColumns(_from_other_slices(keys, scan))
-    carries_something = F.greatest(F.lit(False), *[F.isnotnull(s.name) for s in summaries])
-    carried = carried.where(carries_something).withColumn(_CARRIED, F.lit(True))
+        scope = [_GROUP, *keys, SLICE, *scan.within]
+        for name in scan.distinct_counts.values():
+            own_use = _first_use(name + _VALUE, scope, order)
+            scanned = scanned.withColumn(name, F.when(F.col(_CARRIED), F.col(name)).otherwise(own_use))
+        scanned = scanned.withColumns(_inside_slice(scope, order, scan))
+    return scanned.where(~F.col(_CARRIED)).drop(_GROUP, SLICE, _CARRIED, *values)
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicer: Slicer | None, name: str) -> DataFrame:
+    """Add ``name``, which counts each key's rows from 1 in an order without ties."""
+    count = Total(name, F.lit(1).cast("long"))
+    return running(rows.withColumn(name, count.of_row()), keys, order, slicer, Scan([count]))
+
 
-    scanned = stack(sliced, carried)
+def _first_use(value: str, scope: Sequence[str], order: Sequence[str]) -> Column:
+    sighting = F.row_number().over(Window.partitionBy(*scope, value).orderBy(*order))
+    return ((sighting == 1) & F.isnotnull(value)).cast("long")
+
+
+def _carried_rows(sliced: DataFrame, keys: Sequence[str], values: Sequence[str], scans: Sequence[Scan]) -> DataFrame:
+    """For each slice, what the other slices add to its summaries, and the values they have used."""
+    scopes = dict.fromkeys(name for scan in scans for name in scan.within)
+    summaries = [summary for scan in scans for summary in scan.summaries]
+    carried = sliced.groupBy(*keys, *scopes, *values, SLICE).agg(*merge(summaries))
+    if keys:
+        carried = carried.repartition(*keys)
     for scan in scans:
-        scanned = scanned.withColumns(_inside_slice(keys, order, scan))
-    return scanned.where(F.isnull(_CARRIED)).drop(_SLICE, _CARRIED)
+        scope = [*keys, *scan.within]
+        for name in scan.distinct_counts.values():
+            value = name + _VALUE
+            first_slice = F.first(SLICE).over(Window.partitionBy(*scope, value).orderBy(SLICE))
+            used_before = F.when(F.col(SLICE) > first_slice, F.col(value))
+            carried = carried.withColumns({name: _first_use(value, scope, [SLICE]), value: used_before})
+        carried = carried.withColumns(_from_other_slices(scope, scan))
+    return carried.withColumn(_CARRIED, F.lit(True))
 
 
-def _from_other_slices(keys: Sequence[str], scan: Scan) -> dict[str, Column]:
-    period = [period_start(_SLICE, scan.restart_every)] if scan.restart_every else []
+def _from_other_slices(scope: Sequence[str], scan: Scan) -> dict[str, Column]:
     direction = F.desc if scan.reach is Reach.ONWARD else F.asc
-    ordered = Window.partitionBy(*keys, *scan.within, *period).orderBy(direction(_SLICE))
+    ordered = Window.partitionBy(*scope).orderBy(direction(SLICE))
     last = Window.unboundedFollowing if scan.reach is Reach.ALL else -1
     frame = ordered.rowsBetween(Window.unboundedPreceding, last)
-    # Another scan's scope can give a slice several summary rows; only the first one carries.
-    opens_slice = ~F.lag(_SLICE).over(ordered).eqNullSafe(F.col(_SLICE))
-    return {summary.name: F.when(opens_slice, summary.merged(frame)) for summary in scan.summaries}
+    # Other scopes and counted values can give a slice several summary rows; only the first carries.
+    opens_slice = ~F.lag(SLICE).over(ordered).eqNullSafe(F.col(SLICE))
+    return {result.name: F.when(opens_slice, result.merged(frame)) for result in scan.results}
 
 
-def _inside_slice(keys: Sequence[str], order: Sequence[str], scan: Scan) -> dict[str, Column]:
+def _inside_slice(scope: Sequence[str], order: Sequence[str], scan: Scan) -> dict[str, Column]:
     # Carried rows have a null order and so come first in either direction. All frames grow from
     # the start of the slice, which Spark evaluates in one pass.
     direction = F.desc_nulls_first if scan.reach is Reach.ONWARD else F.asc_nulls_first
-    ordered = Window.partitionBy(*keys, _SLICE, *scan.within).orderBy(*map(direction, order))
+    ordered = Window.partitionBy(*scope).orderBy(*map(direction, order))
+    if scan.reach is Reach.ALL:
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carried = {result.name: F.max(F.when(F.col(_CARRIED), F.col(result.name))) for result in scan.results}
+        return {r.name: F.coalesce(carried[r.name].over(whole), r.merged(whole)) for r in scan.results}
     if scan.reach is Reach.PRECEDING:
         frame = ordered.rowsBetween(Window.unboundedPreceding, -1)
     else:
         frame = ordered.rangeBetween(Window.unboundedPreceding, -1 if scan.reach is Reach.EARLIER else 0)
-    if scan.reach is Reach.ALL:
-        return {s.name: F.first(s.name, ignorenulls=True).over(frame) for s in scan.summaries}
-    return {summary.name: summary.merged(frame) for summary in scan.summaries}
+    return {result.name: result.merged(frame) for result in scan.results}

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cardpulse.declarations import FeatureWindow
 from cardpulse.features import DAILY, HOURLY
 from cardpulse.functions.summaries import Highest, of_each_row
-from cardpulse.functions.time import MINUTE, micros, shifted
+from cardpulse.functions.time import MINUTE, micros, period_start, shifted
 from cardpulse.functions.values import one_row_each, record
 from cardpulse.operators.events import POSITION
 from cardpulse.operators.frames import listed, stack
-from cardpulse.operators.running import Reach, Scan, by_minute, running
+from cardpulse.operators.running import Reach, Scan, running
+from cardpulse.operators.skew import slice_by
 from cardpulse.operators.validation import is_valid
 
 ALLOWANCE_MINUTES = (0, 2, 5, 15, 60, 1440)
@@ -50,7 +51,8 @@ def behind_watermark(events: DataFrame, delay: timedelta = DAILY.lateness) -> Da
     arrivals = events.select(*POSITION, "broker_ts", "card_id", "event_time").withColumns(
         {"_arrival": F.unix_micros("broker_ts"), **of_each_row([newest])}
     )
-    seen = running(arrivals, [], ["_arrival"], by_minute("broker_ts"), Scan([newest], Reach.EARLIER))
+    minutes = slice_by(period_start("broker_ts", MINUTE))
+    seen = running(arrivals, [], ["_arrival"], minutes, Scan([newest], Reach.EARLIER))
     watermark = shifted(newest.name, -delay)
     return seen.where(HOURLY.end("event_time") <= watermark).select(
         *POSITION,

@@ -1,10 +1,12 @@
 """Aggregates over the time that trails each row, in linear time.
 
-Spark recomputes a sliding frame for every row, which is quadratic for a busy card. Here time is
-cut into blocks of the span's length, so that a trailing span is the start of the row's own block
-plus the end of the block before (van Herk, 1992). Each row is echoed one length later; the end of
-the block before is then the echoes from the row onward. Both parts are running aggregates, and
-since nothing is ever subtracted, maxima work and sums lose no precision.
+Spark recomputes a sliding frame for every row. That is the cheapest way while a frame holds a few
+rows, so quiet keys take it, but it is quadratic for a crowded key.
+
+For those, time is cut into blocks of the span's length, so that a trailing span is the start of the
+row's own block plus the end of the block before (van Herk, 1992). Each row is echoed one length
+later; the end of the block before is then the echoes from the row onward. Both parts are running
+aggregates, and since nothing is ever subtracted, maxima work and sums lose no precision.
 """
 
 from __future__ import annotations
@@ -12,18 +14,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
-from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.summaries import Summary, Total, of_each_row
-from cardpulse.functions.time import MICROSECOND, MINUTE, micros, period_start, shifted
+from cardpulse.functions.time import MICROSECOND, micros, period_start, shifted
 from cardpulse.functions.values import one_row_each, record
 from cardpulse.operators.frames import stack
 from cardpulse.operators.running import Reach, Scan, running
+from cardpulse.operators.skew import Slicer, key_hash, rows_per_key, slice_busy_keys
+
+# A key is crowded if one block of the longest span holds more of its rows than this.
+ROWS_PER_FRAME = 500
 
-_AT = "_at"
+# Bounds the broadcast list of crowded keys at 8 MB. Beyond it, all keys are treated as crowded.
+MAX_CROWDED_KEYS = 1_000_000
+
+_KEY = "_key"
 _OWN = "_own"
 _ECHO = "_echo"
 
@@ -37,26 +45,69 @@ class Span:
     distinct_counts: Mapping[str, str] = field(default_factory=dict)
 
 
-def trailing(rows: DataFrame, keys: Sequence[str], time: str, *spans: Span) -> DataFrame:
-    """Add each span's figures to every row. Both ends of a span, and so all ties, are included."""
-    own = {_AT: F.col(time), _OWN: F.lit(True)}
-    helpers, forward, backward, results = [], [], [], {}
+def trailing(rows: DataFrame, keys: Sequence[str], time: str, *spans: Span, like: DataFrame | None = None) -> DataFrame:
+    """Add each span's figures to every row. Both ends of a span, and so all ties, are included.
+
+    ``like`` offers a cheaper superset of the rows from which to plan the division of the work.
+    """
+    like = rows if like is None else like
+    crowded = _crowded_keys(like, keys, time, max(span.length for span in spans))
+    hashes = crowded.limit(MAX_CROWDED_KEYS + 1).toArrow()
+    if not hashes.num_rows:
+        return _with_sliding_frames(rows, keys, time, spans)
+    slicer = slice_busy_keys(like, keys, time)
+    if hashes.num_rows > MAX_CROWDED_KEYS:
+        return _with_blocks(rows, keys, time, spans, slicer)
+
+    listed = F.broadcast(rows.sparkSession.createDataFrame(hashes))
+    is_listed = key_hash(keys) == F.col(_KEY)
+    return stack(
+        _with_sliding_frames(rows.join(listed, is_listed, "left_anti"), keys, time, spans),
+        _with_blocks(rows.join(listed, is_listed, "left_semi"), keys, time, spans, slicer),
+    )
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:
+    """The hashes of the keys with too many rows in one block, or too many in all for one task."""
+    blocks = rows.where(F.isnotnull(time)).groupBy(key_hash(keys).alias(_KEY), period_start(time, length)).count()
+    sizes = blocks.groupBy(_KEY).agg(F.max("count").alias("most"), F.sum("count").alias("total"))
+    too_many = (F.col("most") > ROWS_PER_FRAME) | (F.col("total") > rows_per_key(rows.sparkSession))
+    return sizes.where(too_many).select(_KEY)
+
+
+def _with_sliding_frames(rows: DataFrame, keys: Sequence[str], time: str, spans: Sequence[Span]) -> DataFrame:
+    ordered = Window.partitionBy(_KEY, *keys).orderBy("_micros")
+    results = {}
     for span in spans:
+        frame = ordered.rangeBetween(-micros(span.length), 0)
+        results |= {summary.name: summary.of_rows(frame) for summary in span.summaries}
+        for column, name in span.distinct_counts.items():
+            results[name] = F.size(F.collect_set(column).over(frame)).cast("long")
+    placed = rows.withColumns({_KEY: key_hash(keys), "_micros": F.unix_micros(time)})
+    return placed.withColumns(results).drop(_KEY, "_micros")
+
+
+def _with_blocks(
+    rows: DataFrame, keys: Sequence[str], time: str, spans: Sequence[Span], slicer: Slicer | None
+) -> DataFrame:
+    own = {_OWN: F.lit(True)}
+    helpers, scans, blocks, results = [], [], {}, {}
+    for span_no, span in enumerate(spans):
         own |= of_each_row(span.summaries)
         echoed = [summary.of_row().alias(summary.name + _ECHO) for summary in span.summaries]
-        helpers.append(rows.select(*keys, shifted(time, span.length).alias(_AT), *echoed))
+        helpers.append(rows.select(*keys, shifted(time, span.length).alias(time), *echoed))
         summaries = list(span.summaries)
         for column, name in span.distinct_counts.items():
             helpers.append(_presence_marks(rows, keys, time, span.length, column, name))
-            summaries.append(Total(name, F.lit(None)))
+            summaries.append(Total(name, F.col(name)))
         echoes = [summary.renamed(_ECHO) for summary in summaries]
-        forward.append(Scan(summaries, Reach.THROUGH, restart_every=span.length))
-        backward.append(Scan(echoes, Reach.ONWARD, restart_every=span.length))
+        block = f"_block_{span_no}"
+        blocks[block] = period_start(time, span.length)
+        scans += [Scan(summaries, Reach.THROUGH, [block]), Scan(echoes, Reach.ONWARD, [block])]
         results |= {summary.name: summary.plus(echo) for summary, echo in zip(summaries, echoes)}
 
-    timeline = stack(rows.withColumns(own), *helpers)
-    slice_length = gcd(micros(MINUTE), *[micros(span.length) for span in spans]) * MICROSECOND
-    scanned = running(timeline, keys, [_AT], period_start(_AT, slice_length), *forward, *backward)
+    timeline = stack(rows.withColumns(own), *helpers).withColumns(blocks)
+    scanned = running(timeline, keys, [time], slicer, *scans)
     return scanned.where(_OWN).withColumns(results).select(*rows.columns, *results)
 
 
@@ -79,7 +130,7 @@ def _presence_marks(
     until = F.when(F.isnotnull("_echoed"), F.least("_echoed", shifted("_used", -MICROSECOND)))
     one, none = F.lit(1).cast("long"), F.lit(None).cast("long")
     marks = [
-        record(**{_AT: "_used", name: one, name + _ECHO: none}),
-        record(**{_AT: until, name: none, name + _ECHO: one}),
+        record(**{time: "_used", name: one, name + _ECHO: none}),
+        record(**{time: until, name: none, name + _ECHO: one}),
     ]
-    return bounds.select(*keys, "_block", one_row_each(marks)).where(F.col(_AT) >= F.col("_block")).drop("_block")
+    return bounds.select(*keys, "_block", one_row_each(marks)).where(F.col(time) >= F.col("_block")).drop("_block")

@@ -16,7 +16,8 @@ from cardpulse.functions.summaries import Highest
 from cardpulse.functions.time import seconds_between, utc_date
 from cardpulse.operators.frames import latest_per_key, require_columns, stack
 from cardpulse.operators.lookup import lookup_join
-from cardpulse.operators.running import Scan, by_minute, running
+from cardpulse.operators.running import Scan, running
+from cardpulse.operators.skew import slice_busy_keys
 from cardpulse.operators.validation import usable_labels
 
 HOUR_KEY = ("card_id", "window_start")
@@ -55,32 +56,37 @@ def compact_history(versions: DataFrame) -> DataFrame:
     return hours.select(*HOUR_KEY, "_final.*", "n_versions", "first_emitted_at")
 
 
-def features_as_of(rows: DataFrame, versions: DataFrame, time: str = "event_time") -> DataFrame:
+def features_as_of(
+    rows: DataFrame, versions: DataFrame, time: str = "event_time", like: DataFrame | None = None
+) -> DataFrame:
     """Give each row its card's current features among the versions emitted by its ``time``.
 
     Adds the version's ``window_start`` and ``batch_id``, the features and ``feature_age_seconds``,
     all null without such a version. Both sides are merged into one timeline per card, so no row is
-    ever paired with more than one version.
+    ever paired with more than one version. ``like`` offers cheaper rows from which to plan the work.
     """
     require_columns(versions, [*VERSION_KEY, "emitted_at", *FEATURES], "The offline store")
     current = Highest("_version", F.struct(*RECENCY, *FEATURES, "emitted_at"))
-    timeline = stack(
-        rows.withColumns({"_at": F.col(time), "_asks": F.lit(True)}),
-        _with_card(versions).select(
-            "card_id", F.col("emitted_at").alias("_at"), current.of_row().alias(current.name)
-        ),
+    emitted = _with_card(versions).select(
+        "card_id", F.col("emitted_at").alias("_at"), current.of_row().alias(current.name)
     )
-    answered = running(timeline, ["card_id"], ["_at"], by_minute("_at"), Scan([current]))
+
+    def timeline(asking: DataFrame) -> DataFrame:
+        return stack(asking.withColumns({"_at": F.col(time), "_asks": F.lit(True)}), emitted)
+
+    slicer = slice_busy_keys(timeline(rows if like is None else like), ["card_id"], "_at")
+    answered = running(timeline(rows), ["card_id"], ["_at"], slicer, Scan([current]))
+    version = F.when(F.isnotnull(time), F.col(current.name))
     return answered.where("_asks").select(
         *rows.columns,
-        *[f"_version.{name}" for name in (*RECENCY, *FEATURES)],
-        seconds_between("_version.emitted_at", time).alias("feature_age_seconds"),
+        *[version[name].alias(name) for name in (*RECENCY, *FEATURES)],
+        seconds_between(version["emitted_at"], time).alias("feature_age_seconds"),
     )
 
 
 def training_set(labels: DataFrame, versions: DataFrame) -> DataFrame:
     """Each usable label with the features that were really available at its moment."""
-    return features_as_of(usable_labels(labels), versions)
+    return features_as_of(usable_labels(labels), versions, like=labels)
 
 
 def leakage_by_day(labels: DataFrame, versions: DataFrame) -> DataFrame:
@@ -91,9 +97,10 @@ def leakage_by_day(labels: DataFrame, versions: DataFrame) -> DataFrame:
     cards = hours.groupBy("card_id").agg(
         F.max_by("hour_final_at", "window_start").alias("current_at"), F.min("first_at").alias("first_at")
     )
-    placed = usable_labels(labels).withColumn("window_start", HOURLY.start("event_time"))
-    by_card = lookup_join(placed, cards, ["card_id"], "txn_id").withColumn("counted", F.lit(True))
-    by_hour = lookup_join(placed, hours.drop("first_at"), HOUR_KEY, "txn_id")
+    own_hour = {"window_start": HOURLY.start("event_time")}
+    placed, like = usable_labels(labels).withColumns(own_hour), labels.withColumns(own_hour)
+    by_card = lookup_join(placed, cards, ["card_id"], "txn_id", like).withColumn("counted", F.lit(True))
+    by_hour = lookup_join(placed, hours.drop("first_at"), HOUR_KEY, "txn_id", like)
     time = F.col("event_time")
     return (
         stack(by_card, by_hour)

@@ -12,7 +12,8 @@ from cardpulse.declarations import FeatureSet, FeatureWindow
 from cardpulse.functions.summaries import Summary, Total, merge, of_each_row, summarize
 from cardpulse.functions.time import shifted, utc_instant
 from cardpulse.operators.frames import require_columns, stack
-from cardpulse.operators.running import Scan, before_all, by_minute, running
+from cardpulse.operators.running import Scan, before_all, running
+from cardpulse.operators.skew import slice_busy_keys
 from cardpulse.operators.trailing import Span, trailing
 
 # Says for a window whether a row counts in it.
@@ -30,6 +31,12 @@ def placeable(rows: DataFrame, features: FeatureSet) -> DataFrame:
     return known
 
 
+def _in_windows(rows: DataFrame, features: FeatureSet) -> DataFrame:
+    return placeable(rows, features).withColumns(
+        {PERIOD: features.widest.start(features.time), "window_start": features.inner.start(features.time)}
+    )
+
+
 def tumbling_features(rows: DataFrame, features: FeatureSet) -> DataFrame:
     """One row per entity and inner window, from a single scan of ``rows``."""
     return features_of_cells(summarize_cells(rows, features), features)
@@ -53,13 +60,8 @@ def summarize_cells(rows: DataFrame, features: FeatureSet, counts: Counts | None
     Cells hold all that the features need, and a busy entity has no more of them than a quiet one
     with the same hours and categories. ``period_start`` is the start of the widest window.
     """
-    windowed = placeable(rows, features).withColumns(
-        {
-            PERIOD: features.widest.start(features.time),
-            "window_start": features.inner.start(features.time),
-        }
-    )
-    return windowed.groupBy(*cell_keys(features)).agg(*summarize(cell_summaries(features, counts)))
+    cells = _in_windows(rows, features).groupBy(*cell_keys(features))
+    return cells.agg(*summarize(cell_summaries(features, counts)))
 
 
 def merge_cells(cells: DataFrame, features: FeatureSet) -> DataFrame:
@@ -105,52 +107,36 @@ def running_features(
     order: Sequence[str] | None = None,
     counts: Counts | None = None,
     earlier: DataFrame | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the features of its windows as they stood once it and its ties were known.
 
     Rows become known in ``order``, which starts with a timestamp and defaults to their own time.
-    ``earlier`` holds the cells of rows that were known before all of these.
+    ``earlier`` holds the cells of rows that were known before all of these. ``like`` offers cheaper
+    rows from which to plan the division of the work.
     """
     order = list(order or [features.time])
-    period = [features.entity, PERIOD]
-    own = placeable(rows, features).withColumns(
-        {
-            PERIOD: features.widest.start(features.time),
-            "window_start": features.inner.start(features.time),
-            "_own": F.lit(True),
-            **of_each_row(cell_summaries(features, counts)),
-        }
+    own = _in_windows(rows, features).withColumns(
+        {"_own": F.lit(True), **of_each_row(cell_summaries(features, counts))}
     )
     known = stack(own, before_all(earlier, order[0]))
 
-    first_uses, scans = [], []
-    for window in features.windows:
-        within = ["window_start"] if window is features.inner else []
-        summaries = window.summaries()
-        for column, name in window.distinct_counts.items():
-            counted = known.where(F.isnotnull(column) & F.isnotnull(window.row_count))
-            first_uses.append(_first_uses(counted, [*period, *within], column, order, name))
-            summaries.append(Total(name, F.lit(None)))
-        scans.append(Scan(summaries, within=within))
-
-    scanned = running(stack(known, *first_uses), period, order, by_minute(order[0]), *scans)
-    return features.finish(scanned.where("_own")).select(*rows.columns, *features.columns)
-
+    scans = []
+    for window, start in zip(features.windows, ["window_start", PERIOD]):
+        # A row that does not count in a window brings no value to it either.
+        counted = {f"{name}_of": name for name in window.distinct_counts.values()}
+        values = [F.when(F.isnotnull(window.row_count), F.col(column)) for column in window.distinct_counts]
+        known = known.withColumns(dict(zip(counted, values)))
+        scans.append(Scan(window.summaries(), within=[start], distinct_counts=counted))
 
-def _first_uses(
-    rows: DataFrame, scope: Sequence[str], column: str, order: Sequence[str], name: str
-) -> DataFrame:
-    """One row that counts 1 at the place in the order where each value first occurs."""
-    first = F.min(F.struct(*order)) if len(order) > 1 else F.struct(F.min(*order).alias(*order))
-    return (
-        rows.groupBy(*scope, column)
-        .agg(first.alias("_first"))
-        .select(*scope, "_first.*", F.lit(1).cast("long").alias(name))
-    )
+    slicer = slice_busy_keys(placeable(rows if like is None else like, features), [features.entity], order[0])
+    scanned = running(known, [features.entity], order, slicer, *scans)
+    return features.finish(scanned.where("_own")).select(*rows.columns, *features.columns)
 
 
-def trailing_features(rows: DataFrame, features: FeatureSet) -> DataFrame:
+def trailing_features(rows: DataFrame, features: FeatureSet, like: DataFrame | None = None) -> DataFrame:
     """Add to each row the features over the window lengths that end at its own time."""
     spans = [Span(w.length, w.summaries(), w.distinct_counts) for w in features.windows]
-    summarized = trailing(placeable(rows, features), [features.entity], features.time, *spans)
+    planned = placeable(rows if like is None else like, features)
+    summarized = trailing(placeable(rows, features), [features.entity], features.time, *spans, like=planned)
     return features.finish(summarized).select(*rows.columns, *features.columns)

@@ -74,7 +74,7 @@ def published_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{work}/topic")
     ingest.publish_archive(input_table(spark, data_dir, "card_txns"), topic, f"{work}/set_aside")
     text = F.col("msg_value").cast("string")
-    sent = spark.read.parquet(topic.path).select(
+    sent = events.with_key_sequence(topic.read(spark)).select(
         "*", F.json_tuple(text, "txn_id", "timestamp").alias("txn_id", "timestamp_text")
     )
     return sent.select("txn_id", F.col("msg_key").cast("string"), "key_seq", "timestamp_text", text)

@@ -32,6 +32,11 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a wide stage has."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach; it is removed when the application ends."""
     folder = Folder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")

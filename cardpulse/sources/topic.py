@@ -47,11 +47,14 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return folder_stream(spark, self.path, MESSAGE, self.options)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that are in the folder now."""
+        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+
     def next_offset(self, spark: SparkSession) -> int:
-        if not Folder(spark, self.path).names():
+        if not Folder(spark, self.path).exists():
             return 0
-        present = spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
-        return present.agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+        return self.read(spark).agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
 
     def publish(self, messages: DataFrame) -> None:
         """The order is in the rows themselves, so even one card's messages are written in parallel."""

@@ -13,7 +13,8 @@ from cardpulse.functions.time import MINUTE, shifted
 from cardpulse.operators.events import ARRIVAL, POSITION, valid_events
 from cardpulse.operators.frames import stack
 from cardpulse.operators.patterns import AMOUNT_ANOMALY, CARD_TESTING, AmountAnomaly, CardTesting
-from cardpulse.operators.running import Reach, Scan, before_all, by_minute, running
+from cardpulse.operators.running import Reach, Scan, before_all, running
+from cardpulse.operators.skew import slice_busy_keys
 from cardpulse.session import cached
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.memory import not_yet_passed, open_memory, recall
@@ -39,7 +40,7 @@ def start_card_testing(
             arrived = batch.select(*charge, F.lit(0).cast("long").alias("burst_count"))
             known = stack(arrived, recall(memory, step, batch.select("card_id")))
             charges = known.groupBy(*charge).agg(F.max("burst_count").alias("counted"))
-            grown = rule.with_bursts(charges).where(F.col("burst_count") > F.col("counted"))
+            grown = rule.with_bursts(charges, like=known).where(F.col("burst_count") > F.col("counted"))
             last_use = shifted("event_time", rule.within + lateness)
             with cached(grown.select(*charge, "burst_count")) as changes:
                 alerts.upsert(changes.where(rule.is_burst()), step)
@@ -60,7 +61,8 @@ def start_amount_anomalies(
         with cached(batch):
             earlier = before_all(recall(baselines, step, batch.select("card_id")), "broker_ts")
             timeline = stack(batch.withColumns(of_each_row(history)), earlier)
-            scanned = running(timeline, ["card_id"], ARRIVAL, by_minute("broker_ts"), Scan(history, Reach.PRECEDING))
+            slicer = slice_busy_keys(batch, ["card_id"], "broker_ts")
+            scanned = running(timeline, ["card_id"], ARRIVAL, slicer, Scan(history, Reach.PRECEDING))
             alerts.append(rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean"), step)
             baselines.upsert(timeline.groupBy("card_id").agg(*merge(history)), step)
 
