@@ -78,15 +78,11 @@ class FeatureWindow:
         counted = [feature.column for feature in self.features if feature.statistic == "distinct"]
         return {column: f"{column}_{self.name}_distinct" for column in counted}
 
-    def summaries(self, where: Column | None = None) -> list[Summary]:
-        """What the features need, distinct counts apart, of the rows that satisfy ``where``."""
-
-        def kept(value: Column) -> Column:
-            return value if where is None else F.when(where, value)
-
-        needed: list[Summary] = [Total(self.row_count, kept(F.lit(1).cast("long")))]
+    def summaries(self) -> list[Summary]:
+        """What the features need, distinct counts apart."""
+        needed: list[Summary] = [Total(self.row_count, F.lit(1).cast("long"))]
         for column, moments in self._moments.items():
-            needed += moments.summaries(kept(finite(column)))
+            needed += moments.summaries(finite(column))
         return needed
 
     def values(self) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.declarations import Feature, FeatureSet, FeatureWindow
 from cardpulse.functions.time import DAY, HOUR, MINUTE
-from cardpulse.functions.values import finite
+from cardpulse.functions.values import ColumnOrName, finite
 
 LABEL = "is_fraud_label"
 
@@ -87,7 +87,7 @@ TRANSACTION_FEATURES = replace(
 )
 
 
-def or_cold_start(name: str, value: Column) -> Column:
+def or_cold_start(name: str, value: ColumnOrName) -> Column:
     """``value`` if it is a finite number, else the default for ``name``; other names default to 0."""
     return F.coalesce(finite(value), F.lit(COLD_START.get(name, 0.0)))
 
@@ -100,9 +100,9 @@ def input_vector(
     The ``known`` names come from the struct ``source``, or else from the columns of that name.
     """
 
-    def value(name: str) -> Column:
+    def value(name: str) -> ColumnOrName:
         if name not in known:
             return F.lit(None)
-        return F.col(name) if source is None else source[name]
+        return name if source is None else source[name]
 
     return F.array(*[or_cold_start(name, value(name)) for name in names]).cast("array<double>")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -10,6 +12,7 @@ from cardpulse.functions.values import ColumnOrName, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+_SECRET = secrets.randbits(63)
 
 
 def decode_object(text: ColumnOrName, fields: StructType) -> Column:
@@ -17,18 +20,17 @@ def decode_object(text: ColumnOrName, fields: StructType) -> Column:
 
     A field of the wrong type is null and leaves the others alone. ``from_json`` by itself cannot
     tell ``{}`` from a broken text and ignores whatever follows the object. So the text is parsed
-    as the first item of an array whose second item holds its hash: the parser only gets that far
-    if it has read a whole object and nothing else.
+    as the first item of an array whose second item holds a number that no sender can know: the
+    parser only gets that far if it has read a whole object and nothing else.
 
     The result is a generator of exactly one row. Filters are not pushed through a generator, so
     the text is parsed once, however many of its fields are tested later.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":{_SECRET}}}]'))
     item = StructType([*fields, StructField(_SEAL, LongType())])
 
     def first_if_whole(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal), F.get(items, 0))
+        return F.when((F.size(items) == 2) & (F.get(items, 1)[_SEAL] == _SECRET), F.get(items, 0))
 
     parsed = F.from_json(sealed, ArrayType(item), _STRICT)
     return F.explode_outer(F.transform(F.array(parsed), first_if_whole))

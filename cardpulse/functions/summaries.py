@@ -42,6 +42,10 @@ class Summary(ABC):
     def plus(self, other: Summary) -> Column:
         """The merge with another summary of this kind in the same row."""
 
+    def only(self, condition: Column) -> Summary:
+        """The same summary of just the rows that satisfy ``condition``."""
+        return replace(self, value=F.when(condition, self.value))
+
     def renamed(self, suffix: str) -> Summary:
         return replace(self, name=self.name + suffix)
 

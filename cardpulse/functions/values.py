@@ -16,7 +16,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 def finite(value: ColumnOrName) -> Column:
     """The value as a double; null for NaN and the infinities."""
-    number = as_column(value).cast("double")
+    number = F.call_function("double", value)
     # Spark orders NaN above infinity, so one comparison covers both.
     return F.when(F.abs(number) < math.inf, number)
 
@@ -32,7 +32,7 @@ def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
+    return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
 
 
 def one_row_each(records: list[Column]) -> Column:

@@ -12,9 +12,10 @@ from cardpulse.features import FEATURES
 from cardpulse.functions.values import finite, one_row_each, record
 from cardpulse.operators.consistency import agrees, pair_stores
 from cardpulse.operators.versions import current_per_card
-from cardpulse.session import cached
+from cardpulse.session import cached, together
 from cardpulse.sources.offline import FeatureHistory
 from cardpulse.sources.online import OnlineStore
+from cardpulse.sources.tables import write_table
 
 _DIFFERENCES_NAMED = 20
 
@@ -70,10 +71,11 @@ def compare_with_source(versions: DataFrame, stores: DualWrite) -> DataFrame:
     return sides.select("*", one_row_each(values)).withColumn("consistent", everywhere & same).drop(*names)
 
 
-def check_dual_write(versions: DataFrame, stores: DualWrite, writes: int = 2) -> DataFrame:
+def check_dual_write(versions: DataFrame, stores: DualWrite, report: str, writes: int = 2) -> DataFrame:
     """Send versions through the dual write, the last batch twice, and compare both stores with them.
 
-    Fails if the repeat adds anything, or, naming cards and features, if any value differs.
+    The comparison is written to ``report``. Fails if the repeat adds anything, or, naming cards and
+    features, if any value differs.
     """
     versions = versions.where(F.isnotnull("card_id"))
     batches = in_batch_order(versions, writes)
@@ -82,14 +84,14 @@ def check_dual_write(versions: DataFrame, stores: DualWrite, writes: int = 2) ->
         stores.write(batch, step)
 
     def sizes() -> Written:
-        return Written(stores.offline.read().count(), stores.online.read().count())
+        return Written(*together(versions.sparkSession, stores.offline.read().count, stores.online.read().count))
 
     before = sizes()
     stores.write(batches[-1], first_step + writes - 1)
     if (after := sizes()) != before:
         raise InconsistentStoresError(f"A repeated batch changed the stores from {before} to {after}")
 
-    comparison = compare_with_source(versions, stores)
+    comparison = write_table(compare_with_source(versions, stores), report)
     differences = comparison.where(~F.col("consistent")).orderBy("card_id", "feature").take(_DIFFERENCES_NAMED)
     if differences:
         named = ", ".join(f"{row.card_id}/{row.feature}" for row in differences)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardpulse.features import LABEL
 from cardpulse.operators import events, validation
 from cardpulse.session import cached
-from cardpulse.sources.tables import write_table
+from cardpulse.sources.tables import write_table, write_tables
 from cardpulse.sources.topic import Topic
 from cardpulse.sources.versioned import VersionedTable
 
@@ -33,14 +33,24 @@ class Published(NamedTuple):
 
 def validate_messages(messages: DataFrame, output: str, quarantine: str) -> Sorted:
     """Write valid events as a typed table, and other messages with their bytes and reasons apart."""
-    with cached(events.check_messages(messages)) as checked:
-        return Sorted(write_table(events.events_of(checked), output), write_table(events.quarantined(checked), quarantine))
+    with cached(events.without_valid_bytes(events.check_messages(messages))) as checked:
+        return Sorted(
+            write_table(events.events_of(checked), output), write_table(events.quarantined(checked), quarantine)
+        )
+
+
+def validate_transactions(archive: DataFrame, output: str, quarantine: str) -> Sorted:
+    """Write valid archived transactions to one table and the others, with their reasons, to another."""
+    return _write_apart(validation.check_transactions(archive), output, quarantine)
 
 
 def validate_requests(requests: DataFrame, output: str, quarantine: str) -> Sorted:
     """Write valid scoring requests to one table and rejected ones, with their reasons, to another."""
-    checked = validation.check_requests(requests)
-    return Sorted(write_table(validation.accepted(checked), output), write_table(validation.rejected(checked), quarantine))
+    return _write_apart(validation.check_requests(requests), output, quarantine)
+
+
+def _write_apart(checked: DataFrame, output: str, quarantine: str) -> Sorted:
+    return Sorted(*write_tables({output: validation.accepted(checked), quarantine: validation.rejected(checked)}))
 
 
 def publish_archive(archive: DataFrame, topic: Topic, set_aside: str, partitions: int = 8) -> Published:

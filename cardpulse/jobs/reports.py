@@ -16,8 +16,8 @@ from cardpulse.models.trees import BoostedTrees
 from cardpulse.operators import classification, profiling, ranking
 from cardpulse.operators.frames import require_columns, stack
 from cardpulse.operators.validation import is_labelled
-from cardpulse.session import scratch_folder
-from cardpulse.sources.tables import write_table
+from cardpulse.session import scratch_folder, together
+from cardpulse.sources.tables import write_table, write_tables
 
 PREVIEW_ROWS = 5
 
@@ -41,14 +41,20 @@ def _section(name: str, rows: DataFrame, subject: Column, metrics: dict[str, Col
 def explore(frame: DataFrame, report: str) -> DataFrame:
     """Write a training frame's ``preview``, ``class_distributions`` and ``summary``; return the last."""
     require_columns(frame, ["row_id", *FEATURES, LABEL], "The training frame")
-    write_table(frame.orderBy("row_id").limit(PREVIEW_ROWS), f"{report}/preview")
-    write_table(profiling.class_histograms(frame), f"{report}/class_distributions")
+    *_, summary = together(
+        frame.sparkSession,
+        lambda: write_table(frame.orderBy("row_id").limit(PREVIEW_ROWS), f"{report}/preview"),
+        lambda: write_table(profiling.class_histograms(frame), f"{report}/class_distributions"),
+        lambda: write_table(_exploration_summary(frame), f"{report}/summary"),
+    )
+    return summary
+
 
+def _exploration_summary(frame: DataFrame) -> DataFrame:
     legitimate, fraud = F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)
-    balance = frame.agg(
-        legitimate.alias("legitimate"), fraud.alias("fraud"), F.try_divide(fraud, legitimate + fraud).alias("fraud_rate")
-    )
-    summary = stack(
+    fraud_rate = F.try_divide(fraud, legitimate + fraud)
+    balance = frame.agg(legitimate.alias("legitimate"), fraud.alias("fraud"), fraud_rate.alias("fraud_rate"))
+    return stack(
         _section("shape", frame.groupBy().count(), F.lit("frame"), {"rows": "count"}),
         _section("balance", balance, F.lit(LABEL), {name: name for name in balance.columns}),
         _section("profile", profiling.exact_profile(frame, [*FEATURES, LABEL]), F.col("column_name"), _PROFILE_METRICS),
@@ -59,31 +65,36 @@ def explore(frame: DataFrame, report: str) -> DataFrame:
             F.col("correlation").alias("metric_value"),
         ),
     )
-    return write_table(summary, f"{report}/summary")
 
 
 def evaluate(frame: DataFrame, report: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Fit the baseline and boosted trees on one split and compare them on its test rows.
 
-    Writes ``split``, ``test_scores``, ``roc_curves``, ``precision_recall_curves``, ``importances``,
-    ``calibration``, ``threshold_costs`` and ``summary``, and returns the last.
+    Writes ``split``, ``test_scores``, ``operating_points``, ``roc_curves``, ``precision_recall_curves``,
+    ``importances``, ``calibration``, ``threshold_costs`` and ``summary``, and returns the last.
     """
-    by = ["model_name"]
+    spark, by = frame.sparkSession, ["model_name"]
     split = write_split(frame, "row_id", f"{report}/split", boosting.seed)
     train, test = part(split, "train"), part(split, "test")
-    baseline, trees = fit_logistic(train, "row_id"), fit_boosted_trees(train, "row_id", boosting)
+    baseline, trees = together(
+        spark, lambda: fit_logistic(train, "row_id"), lambda: fit_boosted_trees(train, "row_id", boosting)
+    )
 
     both = trees.score(test, "boosted").withColumn("logistic", baseline.probability(input_vector(FEATURES)))
     scores = write_table(
         both.unpivot(["row_id", LABEL], ["logistic", "boosted"], "model_name", "score"), f"{report}/test_scores"
     )
     points = write_table(ranking.operating_points(scores, by), f"{report}/operating_points")
-    write_table(ranking.roc_points(points, by), f"{report}/roc_curves")
-    write_table(ranking.precision_recall_points(points, by), f"{report}/precision_recall_curves")
-    write_table(trees.importances(frame.sparkSession), f"{report}/importances")
-    write_table(ranking.calibration_bins(scores, by), f"{report}/calibration")
     sweep = classification.cost_sweep(scores, by).withColumn("in_production", F.col("threshold") == PRODUCTION.flag)
-    costs = write_table(sweep, f"{report}/threshold_costs")
+    *_, costs = write_tables(
+        {
+            f"{report}/roc_curves": ranking.roc_points(points, by),
+            f"{report}/precision_recall_curves": ranking.precision_recall_points(points, by),
+            f"{report}/importances": trees.importances(spark),
+            f"{report}/calibration": ranking.calibration_bins(scores, by),
+            f"{report}/threshold_costs": sweep,
+        }
+    )
 
     summary = (
         ranking.ranking_summary(points, by)

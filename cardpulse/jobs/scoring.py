@@ -1,18 +1,21 @@
-"""The batch scoring job."""
+"""The batch scoring job, and the check that scoring has what it needs."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardpulse.functions.decisions import PRODUCTION, Thresholds
 from cardpulse.models.base import Model
 from cardpulse.models.trees import BoostedTrees, ModelError, load_model
 from cardpulse.operators import validation
+from cardpulse.operators.documents import typed_documents
 from cardpulse.operators.scoring import answer_requests
-from cardpulse.sources.schemas import MODEL_ARTIFACT
-from cardpulse.sources.tables import read_table, write_table
+from cardpulse.sources.schemas import MODEL_ARTIFACT, ONLINE_DOCUMENT
+from cardpulse.sources.tables import read_table, write_tables
 
 
 class Answered(NamedTuple):
@@ -28,6 +31,29 @@ def deployed_model(spark: SparkSession, location: str) -> BoostedTrees:
         raise ModelError(f"There is no saved model at {location}; train one first.") from error
 
 
+def health(spark: SparkSession, online: str, model: str, as_of: datetime) -> DataFrame:
+    """One row whose ``status`` is ``ok`` if a model loads and some document is live, else ``degraded``.
+
+    A missing model or store is what this is there to report, so neither makes it fail.
+    """
+    try:
+        model_id = deployed_model(spark, model).model_id
+    except ModelError:
+        model_id = None
+    try:
+        entries = read_table(spark, online, ONLINE_DOCUMENT)
+    except FileNotFoundError:
+        entries = spark.createDataFrame([], ONLINE_DOCUMENT)
+    counts = {kind: F.count_if(F.col("doc_status") == kind) for kind in ("live", "expired", "unreadable")}
+    ready = (counts["live"] > 0) & F.lit(model_id is not None)
+    return typed_documents(entries, as_of).agg(
+        F.when(ready, "ok").otherwise("degraded").alias("status"),
+        F.lit(model_id).cast("long").alias("model_id"),
+        *[count.alias(f"n_{kind}") for kind, count in counts.items()],
+        F.max("updated_at").alias("newest_update"),
+    )
+
+
 def score_requests(
     requests: DataFrame,
     entries: DataFrame,
@@ -39,4 +65,4 @@ def score_requests(
     """Answer the valid requests and keep the others with their reasons; a rerun replaces both."""
     checked = validation.check_requests(requests)
     responses = answer_requests(validation.accepted(checked), entries, model, thresholds)
-    return Answered(write_table(responses, output), write_table(validation.rejected(checked), quarantine))
+    return Answered(*write_tables({output: responses, quarantine: validation.rejected(checked)}))

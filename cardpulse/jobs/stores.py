@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cardpulse.features import CARD_FEATURES
 from cardpulse.functions.time import DAY, utc_date
-from cardpulse.operators import validation, windows
+from cardpulse.operators import consistency, validation, windows
 from cardpulse.operators.events import valid_events
-from cardpulse.operators.versions import HOUR_KEY, compact_history, with_event_date
+from cardpulse.operators.versions import HOUR_KEY, compact_history, current_per_card, with_event_date
 from cardpulse.sources.offline import PARTITION, FeatureHistory
 from cardpulse.sources.online import OnlineStore
 from cardpulse.sources.tables import write_table
@@ -62,19 +62,38 @@ def catch_up_online(history: DataFrame, store: OnlineStore, since: datetime) ->
     return written
 
 
+def repair_online(history: DataFrame, store: OnlineStore) -> int:
+    """Rewrite the documents that are lost, unreadable or differ from the history; return their number.
+
+    Documents of cards that the history does not know are left to expire.
+    """
+    faulty = consistency.violations(consistency.pair_stores(history, store.read(), None)).select("card_id")
+    written = store.upsert(current_per_card(history).join(faulty, "card_id", "left_semi"))
+    log.info("Repaired %d keys of the online store", written)
+    return written
+
+
+def _utc_dates(rows: DataFrame, column: str) -> list[date]:
+    dates = rows.where(F.isnotnull(column)).select(utc_date(column)).distinct()
+    return sorted(day for (day,) in dates.collect())
+
+
 def by_utc_date(rows: DataFrame, column: str) -> Iterator[tuple[date, DataFrame]]:
     """The rows of each UTC date of a timestamp column, in date order, as filters that scans can use."""
-    dates = rows.where(F.isnotnull(column)).select(utc_date(column)).distinct().collect()
-    for (day,) in sorted(dates):
+    for day in _utc_dates(rows, column):
         start = datetime.combine(day, time.min, UTC)
         yield day, rows.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(start + DAY)))
 
 
 def load_by_day(history: DataFrame, store: FeatureHistory) -> dict[date, int]:
-    """Copy versions in one load per date of emission; a rerun goes on where a stopped one left off."""
+    """Copy versions in one load per date of emission; a rerun goes on where a stopped one left off.
+
+    Only the loads of dates that the store already has are compared with what it holds.
+    """
+    begun = set(_utc_dates(store.read(), "emitted_at")) if store.exists() else set()
     added = {}
     for day, load in by_utc_date(history, "emitted_at"):
-        added[day] = store.append(load)
+        added[day] = store.append(load) if day in begun else store.append_new(load.distinct())
         log.info("The load of %s added %d versions", day, added[day])
     return added
 
@@ -83,7 +102,7 @@ class FeatureRefresh:
     """Keeps a feature table right with one run per day of arrivals, however late events come.
 
     A run stores the cells of its own events, then recomputes only the card-days that they touch,
-    from the stored cells of all runs. No message is ever read twice.
+    from the stored cells of all runs. No message is read twice, and no cells of untouched days at all.
     """
 
     def __init__(self, messages: DataFrame, output: str) -> None:
@@ -109,10 +128,12 @@ class FeatureRefresh:
         if step <= self.table.last_step():
             return False
         new = windows.summarize_cells(valid_events(messages), CARD_FEATURES)
-        self.cells.append(new.withColumn("run", F.lit(step)), step)
+        self.cells.append(new.withColumn("day", utc_date(windows.PERIOD)), step, partition_by=["day"])
 
-        touched = self.cells.read().where(F.col("run") == step).select("card_id", windows.PERIOD)
-        cells = windows.merge_cells(self.cells.read(matching=touched), CARD_FEATURES)
+        own, card_day = self.cells.read(since=step), ["card_id", windows.PERIOD]
+        days = [touched for (touched,) in own.select("day").distinct().collect()]
+        stored = self.cells.read(matching=own.select(*card_day)).where(F.col("day").isin(days))
+        cells = windows.merge_cells(stored.repartition(*card_day), CARD_FEATURES)
         refreshed = windows.features_of_cells(cells, CARD_FEATURES).withColumn("refreshed_on", F.lit(day))
         log.info("The run of %s refreshed %d rows", day, self.table.upsert(refreshed, step))
         return True

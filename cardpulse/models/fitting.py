@@ -17,13 +17,13 @@ from cardpulse.operators.classes import SEED, class_summary
 from cardpulse.operators.frames import require_columns
 from cardpulse.operators.ranking import log_loss
 from cardpulse.operators.validation import is_labelled
-from cardpulse.session import ensure_checkpoint_folder, scratch_folder
+from cardpulse.session import ensure_checkpoint_folder, parallelism, scratch_folder
 from cardpulse.sources.schemas import MODEL_ARTIFACT
 
 log = logging.getLogger(__name__)
 
 # A fit makes hundreds of short passes, so tasks must be large enough to be worth starting.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -50,11 +50,9 @@ def _examples(frame: DataFrame, row_id: str, weight: str) -> tuple[DataFrame, in
     if len(classes) < 2:
         raise ValueError(f"Training needs rows of both classes; the labels found are {sorted(classes)}.")
     count = classes[0].n_rows + classes[1].n_rows
-    spark = frame.sparkSession
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     rows = (
         frame.where(is_labelled())
-        .repartition(min(math.ceil(count / ROWS_PER_TASK), most), row_id)
+        .repartition(min(math.ceil(count / ROWS_PER_TASK), parallelism(frame.sparkSession)), row_id)
         .sortWithinPartitions(row_id)
         .select(
             array_to_vector(input_vector(FEATURES)).alias("features"),

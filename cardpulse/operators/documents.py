@@ -25,7 +25,9 @@ def store_key() -> Column:
     return F.concat(F.lit(KEY_PREFIX), "card_id")
 
 
-def to_documents(versions: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def to_documents(
+    versions: DataFrame, as_of: datetime | None = None, time_to_live: timedelta = TIME_TO_LIVE
+) -> DataFrame:
     """Each card's current version as a document, beside the version's hour and batch."""
     fields = {
         name: finite(name) if isinstance(versions.schema[name].dataType, DoubleType) else name
@@ -34,7 +36,7 @@ def to_documents(versions: DataFrame, as_of: datetime | None = None) -> DataFram
     return current_per_card(versions, as_of).select(
         store_key().alias("store_key"),
         encode_object(**fields, **{UPDATED_AT: format_iso("emitted_at")}).alias("payload"),
-        shifted("emitted_at", TIME_TO_LIVE).alias("expires_at"),
+        shifted("emitted_at", time_to_live).alias("expires_at"),
         *RECENCY,
     )
 

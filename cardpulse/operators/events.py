@@ -12,7 +12,14 @@ from cardpulse.functions.values import finite
 from cardpulse.operators.frames import latest_per_key
 from cardpulse.operators.running import numbered
 from cardpulse.operators.skew import slice_busy_keys
-from cardpulse.operators.validation import accepted, has_card_and_time, is_labelled, rejected, transaction_reasons
+from cardpulse.operators.validation import (
+    accepted,
+    has_card_and_time,
+    is_labelled,
+    is_valid,
+    rejected,
+    transaction_reasons,
+)
 from cardpulse.sources.schemas import EVENT, FRAUD_LABEL, MESSAGE, TRANSACTION
 
 # The total order in which messages arrived.
@@ -39,6 +46,11 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).withColumn("reasons", reasons)
 
 
+def without_valid_bytes(checked: DataFrame) -> DataFrame:
+    """Keep the original bytes of rejected messages only, which makes a cache a fraction of the size."""
+    return checked.withColumns({name: F.when(~is_valid(), F.col(name)) for name in ("msg_key", "msg_value")})
+
+
 def events_of(checked: DataFrame) -> DataFrame:
     """The valid ones of checked messages, as typed events with their arrival."""
     return accepted(checked).select(*ARRIVAL, *TRANSACTION.names)

@@ -36,12 +36,13 @@ def rank_values(
     return ranked.drop("_order").fillna(0, [below.name, overall.name])
 
 
+def value_at(value: str, position: Column) -> Column:
+    """Aggregate over :func:`rank_values`: the value at a zero-based position of the sorted values."""
+    return F.max(F.when(F.col("n_below") <= position, F.col(value)))
+
+
 def quantile(value: str, share: float) -> Column:
     """Aggregate over :func:`rank_values`: the quantile, interpolated at ``share * (n_values - 1)``."""
     position = (F.col("n_values") - 1) * share
-
-    def at(place: Column) -> Column:
-        return F.max(F.when(F.col("n_below") <= place, F.col(value)))
-
-    lower, upper = at(F.floor(position)), at(F.ceil(position))
+    lower, upper = value_at(value, F.floor(position)), value_at(value, F.ceil(position))
     return lower + (upper - lower) * F.max(position - F.floor(position))

@@ -47,11 +47,11 @@ def cell_keys(features: FeatureSet) -> list[str]:
 
 
 def cell_summaries(features: FeatureSet, counts: Counts | None = None) -> list[Summary]:
-    return [
-        summary
-        for window in features.windows
-        for summary in window.summaries(counts(window) if counts else None)
-    ]
+    summaries = []
+    for window in features.windows:
+        counted = counts(window) if counts else None
+        summaries += [summary if counted is None else summary.only(counted) for summary in window.summaries()]
+    return summaries
 
 
 def summarize_cells(rows: DataFrame, features: FeatureSet, counts: Counts | None = None) -> DataFrame:

@@ -31,6 +31,13 @@ def message_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(ingest.validate_messages(messages, f"{work}/events", f"{work}/quarantine"), *events.POSITION)
 
 
+def transaction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the archive into valid transactions and a quarantine; each row's verdict and reasons."""
+    work = scratch_folder(spark, "validation")
+    archive = input_table(spark, data_dir, "card_txns")
+    return _verdicts(ingest.validate_transactions(archive, f"{work}/transactions", f"{work}/quarantine"), "txn_id")
+
+
 def request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the scoring requests into valid ones and a quarantine; each one's verdict and reasons."""
     work = scratch_folder(spark, "validation")

@@ -9,19 +9,22 @@ _PAYMENT_FAULTS = """
          WHEN amount <= 0 THEN 'amount_not_positive'
          WHEN amount > 1000000 THEN 'amount_too_large' END"""
 
+_TRANSACTION_REASONS = f"""concat_ws(',',
+    CASE WHEN coalesce(txn_id, '') = '' THEN 'no_txn_id' END, {_PAYMENT_FAULTS},
+    CASE WHEN event_time IS NULL THEN 'bad_timestamp' END)"""
+
 PARSED_MESSAGES = f"WITH {PARSED} SELECT * EXCLUDE (msg_key) FROM parsed"
 
 MESSAGE_VERDICTS = f"""
 WITH {PARSED},
-judged AS (
-    SELECT *, CASE WHEN NOT readable THEN 'unreadable' ELSE concat_ws(',',
-        CASE WHEN coalesce(txn_id, '') = '' THEN 'no_txn_id' END, {_PAYMENT_FAULTS},
-        CASE WHEN event_time IS NULL THEN 'bad_timestamp' END) END AS reasons
-    FROM parsed
-)
+judged AS (SELECT *, CASE WHEN readable THEN {_TRANSACTION_REASONS} ELSE 'unreadable' END AS reasons FROM parsed)
 SELECT msg_partition, msg_offset, reasons = '' AS is_valid, reasons FROM judged
 """
 
+TRANSACTION_VERDICTS = f"""
+SELECT txn_id, reasons = '' AS is_valid, reasons FROM (SELECT *, {_TRANSACTION_REASONS} AS reasons FROM card_txns)
+"""
+
 REQUEST_VERDICTS = f"""
 SELECT request_id, coalesce(merchant_category, 'unknown') AS merchant_category, reasons = '' AS is_valid, reasons
 FROM (SELECT *, concat_ws(',', {_PAYMENT_FAULTS}) AS reasons FROM score_requests)

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.features import FEATURES
 from cardpulse.functions.decisions import PRODUCTION, Thresholds
-from cardpulse.jobs.scoring import deployed_model, score_requests
+from cardpulse.jobs.scoring import deployed_model, health, score_requests
 from cardpulse.models.base import ColumnModel, Model
 from cardpulse.models.trees import BoostedTrees, input_orders, load_model
 from cardpulse.operators import monitoring, ranking, scoring
 from cardpulse.operators.frames import stack
 from cardpulse.operators.validation import accepted, check_requests, is_probability
 from cardpulse.plans.stores import DUMPED_AT
-from cardpulse.session import scratch_folder
+from cardpulse.session import scratch_folder, together
 from cardpulse.sources.tables import input_location, input_table
 
 # A model of one's own can be as simple as a rule on the last input, the z-score.
@@ -79,7 +80,8 @@ def logged_decisions(spark: SparkSession, data_dir: str, thresholds: Thresholds
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests with every saved model and count where it departs from the deployed one."""
     artifacts = input_table(spark, data_dir, "model_artifacts")
-    models = {model_id: load_model(artifacts, model_id) for model_id in input_orders(artifacts)}
+    ids = list(input_orders(artifacts))
+    models = dict(zip(ids, together(spark, *[partial(load_model, artifacts, model_id) for model_id in ids])))
     return scoring.compare_models(_valid_requests(spark, data_dir), _dump(spark, data_dir), models)
 
 
@@ -98,6 +100,12 @@ def decisions_by_store(spark: SparkSession, data_dir: str, dumped_at: datetime =
     return scoring.decisions_by_store(history, _dump(spark, data_dir), dumped_at, saved_model(spark, data_dir))
 
 
+def scoring_health(spark: SparkSession, data_dir: str, as_of: datetime = DUMPED_AT) -> DataFrame:
+    """Whether scoring has a model that loads and live features, with the documents counted by state."""
+    online, model = input_location(data_dir, "online_vectors"), input_location(data_dir, "model_artifacts")
+    return health(spark, online, model, as_of)
+
+
 def cold_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how often scoring falls back to the defaults, why, and how old served features are."""
     return monitoring.hourly_cold_starts(_valid_requests(spark, data_dir), _dump(spark, data_dir))

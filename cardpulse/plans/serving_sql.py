@@ -15,6 +15,7 @@ from cardpulse.plans.common_sql import (
     each_feature,
     json_number,
 )
+from cardpulse.plans.stores_sql import DECODED_DOCUMENTS
 
 _LOOKED_UP = f"""{DOCUMENTS},
 looked_up AS (
@@ -105,6 +106,15 @@ SELECT card_id, max(probability) FILTER (WHERE is_online) AS online_score,
 FROM scored GROUP BY 1
 """
 
+SCORING_HEALTH = f"""
+SELECT CASE WHEN bool_or(doc_status = 'live') THEN 'ok' ELSE 'degraded' END AS status,
+       (SELECT max(model_id) FROM model_artifacts) AS model_id,
+       count(*) FILTER (WHERE doc_status = 'live') AS n_live,
+       count(*) FILTER (WHERE doc_status = 'expired') AS n_expired,
+       count(*) FILTER (WHERE doc_status = 'unreadable') AS n_unreadable, max(updated_at) AS newest_update
+FROM ({DECODED_DOCUMENTS})
+"""
+
 COLD_STARTS = f"""
 WITH {DOCUMENTS},
 outcomes AS (

@@ -159,7 +159,16 @@ def store_violations(spark: SparkSession, data_dir: str, dumped_at: datetime = D
     return write_table(consistency.violations(pairs), scratch_folder(spark, "violations"))
 
 
+def repaired_store_agreement(spark: SparkSession, data_dir: str, dumped_at: datetime = DUMPED_AT) -> DataFrame:
+    """Repair the dump from the history as it was then; feature by feature, how far they agree afterwards."""
+    history = _history(spark, data_dir).where(F.col("emitted_at") <= F.lit(dumped_at))
+    store = OnlineStore(spark, scratch_folder(spark, "online"))
+    store.restore(_dump(spark, data_dir))
+    stores.repair_online(history, store)
+    return consistency.agreement_by_feature(consistency.pair_stores(history, store.read(), None))
+
+
 def dual_write_proof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the history through the dual write and compare every value read back with its source."""
     both = DualWrite(_empty_offline_store(spark), OnlineStore(spark, scratch_folder(spark, "online")))
-    return check_dual_write(_history(spark, data_dir), both)
+    return check_dual_write(_history(spark, data_dir), both, scratch_folder(spark, "comparison"))

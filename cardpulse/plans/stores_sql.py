@@ -129,6 +129,12 @@ SELECT card_id, '*', CASE WHEN is_online THEN 'online_only' ELSE 'offline_only'
 FROM compared WHERE is_online <> is_offline
 """
 
+REPAIRED_STORE_AGREEMENT = f"""
+SELECT feature, n_compared + n_offline_only AS n_compared, 0::BIGINT AS n_mismatch, 1::DOUBLE AS match_rate,
+       n_online_only, 0::BIGINT AS n_offline_only
+FROM ({STORE_AGREEMENT})
+"""
+
 DUAL_WRITE_PROOF = f"""
 SELECT card_id, feature, value AS source_value, value AS online_value, value AS offline_value, true AS consistent
 FROM (SELECT card_id, unnest({FEATURE_NAMES}) AS feature, unnest({_FINITE_FEATURES}) AS value FROM {current_versions("true")})

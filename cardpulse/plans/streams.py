@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +14,17 @@ from cardpulse.operators.documents import store_key
 from cardpulse.operators.events import POSITION
 from cardpulse.operators.versions import HOUR_KEY, final_per_hour
 from cardpulse.plans.serving import saved_model
-from cardpulse.session import scratch_folder
+from cardpulse.session import scratch_folder, together
 from cardpulse.sources.offline import PARTITION, STORED_VERSION, OfflineStore
 from cardpulse.sources.online import OnlineStore
 from cardpulse.sources.tables import input_location, input_table, read_table
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
-from cardpulse.streaming.replay import Replay, run_replay
+from cardpulse.streaming.replay import Replay
 from cardpulse.streaming.runner import StreamSettings
 
+TopicJob = Callable[[DataFrame, str, StreamSettings], StreamingQuery]
+
 _HOUR_COLUMNS = (*HOUR_KEY, "window_end", *STORED_FEATURES)
 
 
@@ -31,19 +32,22 @@ def _topic(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(input_table(spark, data_dir, "txn_messages"), "broker_ts")
 
 
-def _result_of(
-    start_job: Callable[[DataFrame, str, StreamSettings], StreamingQuery], spark: SparkSession, data_dir: str
-) -> DataFrame:
+def _drained(start_job: TopicJob, spark: SparkSession, data_dir: str) -> str:
+    """Replay the topic through a job and return where it wrote."""
     topic, output = _topic(spark, data_dir), scratch_folder(spark, "result")
-    run_replay(partial(start_job, topic.stream, output), topic)
-    return read_table(spark, output)
+    start_job(topic.stream, output, topic.settings()).awaitTermination()
+    return output
+
+
+def _result_of(start_job: TopicJob, spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, _drained(start_job, spark, data_dir))
 
 
 def _finished_feature_job(spark: SparkSession, data_dir: str) -> FeatureJob:
     topic, work = _topic(spark, data_dir), scratch_folder(spark, "features")
     stores = DualWrite(OfflineStore(spark, f"{work}/offline"), OnlineStore(spark, f"{work}/online"))
     job = FeatureJob(topic.stream, stores, f"{work}/quarantine", f"{work}/metrics", topic_clock=True)
-    run_replay(job.start, topic)
+    job.start(topic.settings()).awaitTermination()
     return job
 
 
@@ -76,8 +80,7 @@ def live_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's hour, appended once when its day closed."""
-    topic, output = _topic(spark, data_dir), scratch_folder(spark, "closed-days")
-    run_replay(partial(aggregates.start_closed_days, topic.stream, output), topic)
+    output = _drained(aggregates.start_closed_days, spark, data_dir)
     return spark.read.schema(STORED_VERSION).parquet(output).select(*_HOUR_COLUMNS)
 
 
@@ -103,27 +106,30 @@ def amount_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: each message becomes fresh card features and a fraud decision."""
-    model = saved_model(spark, data_dir)
-    topic, work = _topic(spark, data_dir), scratch_folder(spark, "decisions")
-    job = partial(decisions.start_event_decisions, topic.stream, model, f"{work}/decisions", f"{work}/quarantine")
-    run_replay(job, topic)
+    model, topic = saved_model(spark, data_dir), _topic(spark, data_dir)
+    output, quarantine = scratch_folder(spark, "decisions"), scratch_folder(spark, "quarantine")
+    decisions.start_event_decisions(topic.stream, model, output, quarantine, topic.settings()).awaitTermination()
     shown = ["txn_count_1h", "txn_count_24h", "amount_zscore_vs_24h"]
-    return read_table(spark, f"{work}/decisions").select(*POSITION, "txn_id", "card_id", *shown, "fraud_score", "decision")
+    return read_table(spark, output).select(*POSITION, "txn_id", "card_id", *shown, "fraud_score", "decision")
 
 
 def streamed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests as a stream; the one response that each valid request got."""
     model, online = saved_model(spark, data_dir), input_location(data_dir, "online_vectors")
-    requests, work = Replay(input_table(spark, data_dir, "score_requests"), "received_at"), scratch_folder(spark, "scoring")
-    job = partial(decisions.start_request_scoring, requests.stream, online, model, f"{work}/responses", f"{work}/quarantine")
-    run_replay(job, requests)
-    return read_table(spark, f"{work}/responses").drop("raw_score")
+    requests = Replay(input_table(spark, data_dir, "score_requests"), "received_at")
+    output, quarantine = scratch_folder(spark, "responses"), scratch_folder(spark, "quarantine")
+    query = decisions.start_request_scoring(requests.stream, online, model, output, quarantine, requests.settings())
+    query.awaitTermination()
+    return read_table(spark, output).drop("raw_score")
 
 
 def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily error counts at the production threshold, from the streams of responses and labels."""
-    responses = Replay(input_table(spark, data_dir, "score_log"), "scored_at")
-    labels = Replay(input_table(spark, data_dir, "fraud_labels"), "event_time")
+    responses, labels = together(
+        spark,
+        lambda: Replay(input_table(spark, data_dir, "score_log"), "scored_at"),
+        lambda: Replay(input_table(spark, data_dir, "fraud_labels"), "event_time"),
+    )
     output = scratch_folder(spark, "outcomes")
-    run_replay(partial(decisions.start_score_outcomes, responses.stream, labels.stream, output), responses, labels)
+    decisions.start_score_outcomes(responses.stream, labels.stream, output, labels.settings()).awaitTermination()
     return read_table(spark, output)

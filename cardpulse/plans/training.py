@@ -12,17 +12,23 @@ from cardpulse.functions.values import one_row_each, record
 from cardpulse.jobs import reports, training
 from cardpulse.jobs.scoring import score_requests
 from cardpulse.models.fitting import Boosting, fit_boosted_trees, fit_logistic
-from cardpulse.operators import profiling, versions
+from cardpulse.operators import drift, profiling, versions
 from cardpulse.operators.classes import class_summary
 from cardpulse.plans.serving import saved_model
 from cardpulse.session import scratch_folder
-from cardpulse.sources.tables import input_table, write_table
+from cardpulse.sources.offline import read_history
+from cardpulse.sources.tables import input_location, input_table, write_table
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_table(spark, data_dir, "training_frame")
 
 
+def _dated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = versions.with_event_date(input_table(spark, data_dir, "offline_features"))
+    return history.select(*versions.VERSION_KEY, "event_date", *FEATURES).distinct()
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers and shares of legitimate and fraudulent training rows."""
     return class_summary(_frame(spark, data_dir)).select(LABEL, "class_name", "n_rows", "class_share")
@@ -40,9 +46,12 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature per date of the offline store, with sketched quartiles, to watch for drift."""
-    history = input_table(spark, data_dir, "offline_features")
-    once = history.select(*versions.VERSION_KEY, "window_end", *FEATURES).distinct()
-    return profiling.sketched_profile(versions.with_event_date(once), ["event_date"])
+    return profiling.sketched_profile(_dated_versions(spark, data_dir), ["event_date"])
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date of the offline store, how far each feature's distribution is from the training frame's."""
+    return drift.stability_index(_frame(spark, data_dir), _dated_versions(spark, data_dir), ["event_date"])
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +112,8 @@ def quality_by_rounds(spark: SparkSession, data_dir: str, rounds: Sequence[int]
 
 def trained_model_scores(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Run the training job; the saved model's score for every training and test row."""
-    labels, history = input_table(spark, data_dir, "fraud_labels"), input_table(spark, data_dir, "offline_features")
+    history = read_history(spark, input_location(data_dir, "offline_features"))
+    labels = input_table(spark, data_dir, "fraud_labels")
     trained = training.train(history, labels, scratch_folder(spark, "models"), boosting)
     return trained.scores.select("txn_id", LABEL, "split_name", F.col("score").alias("fraud_score"))
 

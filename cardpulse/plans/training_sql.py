@@ -41,6 +41,31 @@ FROM (SELECT feature, x FROM cells UNION ALL SELECT 'is_fraud_label', is_fraud_l
 GROUP BY 1
 """
 
+FEATURE_DRIFT = f"""
+WITH {_CELLS},
+served AS (
+    SELECT window_end::DATE AS event_date, unnest({FEATURE_NAMES}) AS feature,
+           unnest([{each_feature(finite("{name}"))}]) AS x
+    FROM (SELECT DISTINCT * FROM offline_features)
+),
+trained AS (
+    SELECT feature, xs AS expected, list_transform(range(1, 10), lambda k: xs[k * (len(xs) - 1) // 10 + 1]) AS edges
+    FROM (SELECT feature, list(x ORDER BY x) AS xs FROM cells WHERE x IS NOT NULL GROUP BY 1)
+),
+bins AS (
+    SELECT *, unnest(list_prepend('-inf'::DOUBLE, edges)) AS low, unnest(list_append(edges, 'inf'::DOUBLE)) AS high
+    FROM (SELECT event_date, feature, list(x) AS actual FROM served WHERE x IS NOT NULL GROUP BY ALL)
+    JOIN trained USING (feature)
+),
+shares AS (
+    SELECT event_date, feature, len(actual) AS n_values,
+           (len(list_filter(actual, lambda x: x > low AND x <= high)) + 0.5) / (len(actual) + 5) AS a,
+           (len(list_filter(expected, lambda x: x > low AND x <= high)) + 0.5) / (len(expected) + 5) AS e
+    FROM bins
+)
+SELECT event_date, feature, n_values, sum((a - e) * ln(a / e)) AS psi FROM shares GROUP BY ALL
+"""
+
 FEATURE_CORRELATIONS = f"""
 WITH {_CELLS}
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS n_rows,

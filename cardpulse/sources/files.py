@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -34,9 +36,13 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 
-    def move(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+    def date_in_name_order(self) -> bool:
+        """Give the entries modification times that rise with their names; False where that is ignored."""
+        names = self.names()
+        first = (int(time.time()) - len(names)) * 1_000
+        for at, name in enumerate(names):
+            self._files.setTimes(self._at(name), first + at * 1_000, -1)
+        return not names or self._files.getFileStatus(self._at(names[0])).getModificationTime() == first
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file."""

@@ -22,6 +22,7 @@ from cardpulse.sources.schemas import FEATURE_VERSION, layout
 
 log = logging.getLogger(__name__)
 
+WAREHOUSE = "warehouse"
 PARTITION = "event_date"
 # ``backfill`` names the backfill that wrote a version and is null for those of the stream.
 STORED_VERSION = StructType([*FEATURE_VERSION, *layout(backfill=StringType(), event_date=DateType())])
@@ -40,7 +41,7 @@ class FeatureHistory(ABC):
         """The versions whose ``event_date`` lies from ``first`` through ``last``."""
 
     @abstractmethod
-    def _save(self, writer: DataFrameWriter) -> None: ...
+    def _save(self, rows: DataFrame) -> None: ...
 
     def last_batch_id(self) -> int:
         """The greatest stored batch id, -1 if there is none."""
@@ -52,35 +53,25 @@ class FeatureHistory(ABC):
 
         So a write can be repeated, and repeating one that was cut off completes it.
         """
-        new = with_event_date(versions).distinct()
-        if self.exists():
-            new = self._not_stored(new, bounds_from=with_event_date(versions))
-        return self.append_new(new)
+        return self.append_new(self._not_stored(versions) if self.exists() else versions.distinct())
 
     def append_new(self, versions: DataFrame) -> int:
         """Store versions that the caller knows to be distinct and new, without reading anything."""
         require_columns(versions, FEATURE_VERSION.names, "A write to the offline store")
-        if "backfill" not in versions.columns:
-            versions = versions.withColumn("backfill", F.lit(None))
-        typed = with_event_date(versions).select(*[F.col(f.name).cast(f.dataType) for f in STORED_VERSION])
         counter = Observation()
-        # Rebalancing gives a quiet date one file and splits a busy one over as many as it needs.
-        rows = typed.hint("rebalance", PARTITION).observe(counter, F.count("*").alias("rows"))
-        # Under an attempt number of its own, a write cannot commit what a killed one left behind.
-        attempt = secrets.randbelow(2**31 - 1) + 1
-        self._save(rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt))
+        self._save(with_event_date(versions).to(STORED_VERSION).observe(counter, F.count("*").alias("rows")))
         return counter.get["rows"]
 
-    def _not_stored(self, versions: DataFrame, bounds_from: DataFrame) -> DataFrame:
-        first, last, least, greatest = bounds_from.agg(
-            F.min(PARTITION), F.max(PARTITION), F.min("batch_id"), F.max("batch_id")
-        ).first()
+    def _not_stored(self, versions: DataFrame) -> DataFrame:
+        """Only the dates and batches that the versions span are searched."""
+        bounds = [extreme(name) for name in (PARTITION, "batch_id") for extreme in (F.min, F.max)]
+        first, last, least, greatest = with_event_date(versions).agg(*bounds).first()
         if first is None:
             return versions
         nearby = self.read(first, last).where(F.col("batch_id").between(least, greatest))
-        stored = nearby.select(*[F.col(name).alias(f"stored_{name}") for name in VERSION_KEY])
-        same = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in VERSION_KEY]
-        return versions.join(stored, same, "left_anti")
+        # Structs compare null fields as equal, so versions without a card are recognised too.
+        key = F.struct(*VERSION_KEY)
+        return versions.distinct().join(nearby.select(key.alias("stored")), key == F.col("stored"), "left_anti")
 
 
 class OfflineStore(FeatureHistory):
@@ -104,8 +95,9 @@ class OfflineStore(FeatureHistory):
             return self.spark.createDataFrame([], STORED_VERSION).limit(0)
         return self.spark.read.schema(STORED_VERSION).option("basePath", root).parquet(*wanted)
 
-    def _save(self, writer: DataFrameWriter) -> None:
-        writer.partitionBy(PARTITION).parquet(self.folder.path)
+    def _save(self, rows: DataFrame) -> None:
+        # Rebalancing gives a quiet date one file and splits a busy one over as many as it needs.
+        _appending(rows.hint("rebalance", PARTITION)).partitionBy(PARTITION).parquet(self.folder.path)
 
 
 @dataclass(frozen=True)
@@ -133,8 +125,26 @@ class WarehouseTable(FeatureHistory):
         rows = self.spark.read.options(**self.options).table(self.name)
         return rows.where(F.col(PARTITION).between(first.isoformat(), last.isoformat()))
 
-    def _save(self, writer: DataFrameWriter) -> None:
-        writer.format(self.format).options(**self.options).saveAsTable(self.name)
+    def _save(self, rows: DataFrame) -> None:
+        _appending(rows).format(self.format).options(**self.options).saveAsTable(self.name)
+
+
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    # Under an attempt number of its own, a write cannot commit what a killed one left behind.
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
+def open_history(spark: SparkSession, location: str) -> FeatureHistory:
+    """The store in a folder or, for ``warehouse``, in the table that the session's settings name."""
+    return WarehouseTable.from_settings(spark) if location == WAREHOUSE else OfflineStore(spark, location)
+
+
+def read_history(spark: SparkSession, location: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """A range of dates of a store or, without one, all that it holds in any layout."""
+    if first or last or location == WAREHOUSE:
+        return open_history(spark, location).read(first or date.min, last or date.max)
+    return load_all_layouts(spark, location)
 
 
 def load_all_layouts(spark: SparkSession, root: str) -> DataFrame:

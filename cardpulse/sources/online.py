@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.operators.documents import to_documents
+from cardpulse.operators.documents import TIME_TO_LIVE, to_documents
 from cardpulse.operators.versions import RECENCY
 from cardpulse.sources.schemas import FEATURE_VERSION, ONLINE_DOCUMENT
 from cardpulse.sources.versioned import KeyedTable
@@ -16,8 +16,9 @@ from cardpulse.sources.versioned import KeyedTable
 class OnlineStore:
     """Each document remembers its hour and batch, so an older version never overwrites a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, time_to_live: timedelta = TIME_TO_LIVE) -> None:
         self.table = KeyedTable(spark, path, ["store_key"], newest_by=RECENCY)
+        self.time_to_live = time_to_live
 
     def read(self) -> DataFrame:
         """All entries, in the layout of a key-value dump. Readers apply the expiry."""
@@ -25,11 +26,12 @@ class OnlineStore:
 
     def upsert(self, versions: DataFrame, step: int | None = None) -> int:
         """Write the document of each card in ``versions`` and return the number of keys written."""
-        return self.table.upsert(to_documents(versions), step)
+        return self.table.upsert(to_documents(versions, time_to_live=self.time_to_live), step)
 
     def rebuild(self, versions: DataFrame, as_of: datetime) -> int:
         """Replace the store by the documents that were current and unexpired at ``as_of``."""
-        return self.table.replace(to_documents(versions, as_of).where(F.col("expires_at") > F.lit(as_of)))
+        documents = to_documents(versions, as_of, self.time_to_live)
+        return self.table.replace(documents.where(F.col("expires_at") > F.lit(as_of)))
 
     def restore(self, dump: DataFrame) -> int:
         """Replace the store by a dump. Its documents have no version, so any upsert overwrites them."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardpulse.operators.frames import require_columns
+from cardpulse.session import together
 from cardpulse.sources.schemas import TABLES
 from cardpulse.sources.versioned import VersionedTable
 
@@ -18,9 +20,9 @@ def read_table(spark: SparkSession, location: str, layout: StructType | None = N
     With a ``layout``, return just its columns and fail, naming them, if any are missing.
     """
     table = VersionedTable(spark, location)
-    if not table.folder.exists():
+    if not table.folder.names():
         raise FileNotFoundError(f"No table at {location}")
-    rows = table.read() if table.exists() else spark.read.parquet(location)
+    rows = table.read() if table.begun() else spark.read.parquet(location)
     if layout is None:
         return rows
     require_columns(rows, layout.names, f"The table at {location}")
@@ -34,6 +36,12 @@ def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     return table.read()
 
 
+def write_tables(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Write several tables, given by location, side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return together(spark, *[partial(write_table, rows, location) for location, rows in tables.items()])
+
+
 def input_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

@@ -23,6 +23,7 @@ from cardpulse.sources.files import Folder
 _MARKERS = "_committed"
 _LAYOUT = "_layout.json"
 _STEP = "_step"
+_WRITE = "table_write"
 
 
 class _Write(NamedTuple):
@@ -50,31 +51,35 @@ class VersionedTable:
     def exists(self, before: int | None = None) -> bool:
         return bool(self._writes(before))
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def begun(self) -> bool:
+        """Whether any write was started here, finished or not."""
+        return any(name.startswith(f"{_WRITE}=") for name in self.folder.names())
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None, since: int = 0) -> DataFrame:
         """The table as it is now, or as it was before the given step.
 
-        ``matching`` keeps only the rows that equal one of its rows in all of its columns.
+        ``matching`` keeps only the rows that equal one of its rows in all of its columns, and
+        ``since`` only what was written from that step on.
         """
-        writes = self._writes(before)
+        writes = [write for write in self._writes(before) if write.step >= since]
         if not writes:
             raise FileNotFoundError(f"No table has been written at {self.folder.path}")
         layout = json.loads(self.folder.read_text(f"{writes[-1].name}/{_LAYOUT}"))
-        rows = self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(
-            *[f"{self.folder.path}/{write.name}" for write in writes]
-        )
+        reader = self.spark.read.schema(StructType.fromJson(layout["schema"])).option("basePath", self.folder.path)
+        rows = reader.parquet(*[f"{self.folder.path}/{write.name}" for write in writes]).drop(_WRITE)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
         if layout["keys"] and len(writes) > 1:
             rows = latest_per_key(rows, layout["keys"], [*layout["newest_by"], _STEP])
         return rows.drop(_STEP)
 
-    def append(self, rows: DataFrame, step: int | None = None) -> int:
+    def append(self, rows: DataFrame, step: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Add rows and return their number; 0 if the step was finished before."""
         step = self._due(step)
         if step is None:
             return 0
         counter = Observation()
-        self._commit(_counted(rows, counter), step, "append")
+        self._commit(_counted(rows, counter), step, "append", partition_by)
         return counter.get["rows"]
 
     def replace(self, rows: DataFrame, step: int | None = None, partition_by: Sequence[str] = ()) -> int:
@@ -100,7 +105,7 @@ class VersionedTable:
         stale = self._made_here - {write.name for write in self._writes()} if kind == "replace" else set()
         if self.keys:
             rows = rows.withColumn(_STEP, F.lit(step).cast("long"))
-        name = f"{step:012d}-{kind}-{uuid.uuid4().hex}"
+        name = f"{_WRITE}={step:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=list(partition_by) or None)
         layout = {"schema": rows.schema.jsonValue(), "keys": self.keys, "newest_by": self.newest_by}
         self.folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
@@ -114,7 +119,7 @@ class VersionedTable:
 
     def _writes(self, before: int | None = None) -> list[_Write]:
         """The finished writes from the last replacement on."""
-        parts = ((name, *name.split("-")) for name in self.folder.names(_MARKERS))
+        parts = ((name, *name.removeprefix(f"{_WRITE}=").split("-")) for name in self.folder.names(_MARKERS))
         writes = sorted(_Write(int(step), kind, name) for name, step, kind, _ in parts)
         writes = [write for write in writes if before is None or write.step < before]
         first = max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0)

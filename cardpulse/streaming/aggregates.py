@@ -77,8 +77,9 @@ def start_deduplicated_days(messages: DataFrame, output: str, settings: StreamSe
         with cached(batch):
             new = windows.summarize_cells(batch, features)
             earlier = recall(memory, step, new.select(*memory.keys))
+            still_open = not_yet_passed(DAILY.deadline("window_start"), batch, settings.arrival_skew)
             with cached(windows.merge_cells(stack(new, earlier), features)) as days:
-                memory.upsert(days, step, not_yet_passed(DAILY.deadline("window_start"), batch, settings.arrival_skew))
+                memory.upsert(days, step, still_open)
                 table.upsert(windows.window_rows(days, features), step)
 
     return start_batches(first_copies, write, [table], settings)

@@ -15,7 +15,7 @@ from cardpulse.operators.frames import stack
 from cardpulse.operators.patterns import AMOUNT_ANOMALY, CARD_TESTING, AmountAnomaly, CardTesting
 from cardpulse.operators.running import Reach, Scan, before_all, running
 from cardpulse.operators.skew import slice_busy_keys
-from cardpulse.session import cached
+from cardpulse.session import cached, together
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.memory import not_yet_passed, open_memory, recall
 from cardpulse.streaming.runner import StreamSettings, start_batches
@@ -34,17 +34,20 @@ def start_card_testing(
     memory = open_memory(messages.sparkSession, settings, charge)
     in_time = F.col("broker_ts") <= shifted("event_time", lateness)
     small = valid_events(messages).where(rule.is_small() & in_time).select(*charge, "broker_ts")
+    last_use = shifted("event_time", rule.within + lateness)
 
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):
             arrived = batch.select(*charge, F.lit(0).cast("long").alias("burst_count"))
             known = stack(arrived, recall(memory, step, batch.select("card_id")))
-            charges = known.groupBy(*charge).agg(F.max("burst_count").alias("counted"))
-            grown = rule.with_bursts(charges, like=known).where(F.col("burst_count") > F.col("counted"))
-            last_use = shifted("event_time", rule.within + lateness)
-            with cached(grown.select(*charge, "burst_count")) as changes:
-                alerts.upsert(changes.where(rule.is_burst()), step)
-                memory.upsert(changes, step, not_yet_passed(last_use, batch, settings.arrival_skew))
+            with cached(known.groupBy(*charge).agg(F.max("burst_count").alias("counted"))) as charges:
+                grown = rule.with_bursts(charges).where(F.col("burst_count") > F.col("counted"))
+                changes = grown.select(*charge, "burst_count")
+                together(
+                    batch.sparkSession,
+                    lambda: alerts.upsert(changes.where(rule.is_burst()), step),
+                    lambda: memory.upsert(changes, step, not_yet_passed(last_use, batch, settings.arrival_skew)),
+                )
 
     return start_batches(small, write, [alerts], settings)
 
@@ -57,13 +60,19 @@ def start_amount_anomalies(
     baselines = open_memory(messages.sparkSession, settings, ["card_id"])
     history, shown = rule.history(), ["txn_id", "card_id", "amount"]
 
+    def anomalies(timeline: DataFrame, batch: DataFrame) -> DataFrame:
+        slicer = slice_busy_keys(batch, ["card_id"], "broker_ts")
+        scanned = running(timeline, ["card_id"], ARRIVAL, slicer, Scan(history, Reach.PRECEDING))
+        return rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean")
+
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):
             earlier = before_all(recall(baselines, step, batch.select("card_id")), "broker_ts")
             timeline = stack(batch.withColumns(of_each_row(history)), earlier)
-            slicer = slice_busy_keys(batch, ["card_id"], "broker_ts")
-            scanned = running(timeline, ["card_id"], ARRIVAL, slicer, Scan(history, Reach.PRECEDING))
-            alerts.append(rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean"), step)
-            baselines.upsert(timeline.groupBy("card_id").agg(*merge(history)), step)
+            together(
+                batch.sparkSession,
+                lambda: alerts.append(anomalies(timeline, batch), step),
+                lambda: baselines.upsert(timeline.groupBy("card_id").agg(*merge(history)), step),
+            )
 
     return start_batches(valid_events(messages).select(*ARRIVAL, *shown), write, [alerts], settings)

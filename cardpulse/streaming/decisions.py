@@ -17,7 +17,7 @@ from cardpulse.operators.classification import confusion_matrix
 from cardpulse.operators.frames import stack
 from cardpulse.operators.monitoring import logged_scores
 from cardpulse.operators.scoring import answer_requests
-from cardpulse.session import cached
+from cardpulse.session import cached, together
 from cardpulse.sources.schemas import ONLINE_DOCUMENT
 from cardpulse.sources.tables import read_table
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
@@ -42,8 +42,12 @@ def start_request_scoring(
     def write(checked: DataFrame, step: int) -> None:
         entries = read_table(spark, online, ONLINE_DOCUMENT)
         with cached(checked):
-            responses.append(answer_requests(validation.accepted(checked), entries, model, thresholds), step)
-            rejects.append(validation.rejected(checked), step)
+            valid = validation.accepted(checked)
+            together(
+                spark,
+                lambda: responses.append(answer_requests(valid, entries, model, thresholds), step),
+                lambda: rejects.append(validation.rejected(checked), step),
+            )
 
     return start_batches(validation.check_requests(requests), write, [responses, rejects], settings)
 
@@ -62,23 +66,30 @@ def start_event_decisions(
     memory = open_memory(spark, settings, windows.cell_keys(features))
     probability = model.probability(input_vector(model.feature_columns))
 
+    def decide(counted: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        current = windows.running_features(counted, features, events.ARRIVAL, arrived_in_time, earlier)
+        scored = current.where(arrived_in_time(features.inner)).withColumn("raw_score", probability)
+        return scored.select(*events.POSITION, "txn_id", "card_id", *FEATURES, *thresholds.answer("raw_score"))
+
+    def remember(counted: DataFrame, earlier: DataFrame | None, step: int) -> None:
+        cells = stack(windows.summarize_cells(counted, features, arrived_in_time), earlier)
+        still_open = not_yet_passed(features.outer.deadline(windows.PERIOD), counted, settings.arrival_skew)
+        memory.upsert(windows.merge_cells(cells, features), step, still_open)
+
     def write(checked: DataFrame, step: int) -> None:
         with cached(checked):
             rejects.append(events.quarantined(checked), step)
             counted = events.events_of(checked).where(arrived_in_time(features.outer)).drop("merchant", LABEL)
             days = counted.select("card_id", features.outer.start("event_time").alias(windows.PERIOD))
             earlier = recall(memory, step, days)
+            together(
+                spark,
+                lambda: decisions.append(decide(counted, earlier), step),
+                lambda: remember(counted, earlier, step),
+            )
 
-            current = windows.running_features(counted, features, events.ARRIVAL, arrived_in_time, earlier)
-            scored = current.where(arrived_in_time(features.inner)).withColumn("raw_score", probability)
-            shown = [*events.POSITION, "txn_id", "card_id", *FEATURES]
-            decisions.append(scored.select(*shown, *thresholds.answer("raw_score")), step)
-
-            cells = stack(windows.summarize_cells(counted, features, arrived_in_time), earlier)
-            still_open = not_yet_passed(features.outer.deadline(windows.PERIOD), checked, settings.arrival_skew)
-            memory.upsert(windows.merge_cells(cells, features), step, still_open)
-
-    return start_batches(events.check_messages(messages), write, [decisions, rejects], settings)
+    checked = events.without_valid_bytes(events.check_messages(messages))
+    return start_batches(checked, write, [decisions, rejects], settings)
 
 
 def start_score_outcomes(
@@ -89,7 +100,7 @@ def start_score_outcomes(
     threshold: float = PRODUCTION.flag,
     within: timedelta = HOUR,
     disorder: timedelta = 30 * DAY,
-    salts: int = 8,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Match responses with the labels of their transactions and upsert each day's error counts.
 

@@ -15,7 +15,7 @@ from cardpulse.jobs.dual_write import DualWrite, Written
 from cardpulse.operators.events import check_messages, events_of
 from cardpulse.operators.frames import stack
 from cardpulse.operators.validation import is_valid
-from cardpulse.session import cached
+from cardpulse.session import cached, together
 from cardpulse.sources.schemas import MESSAGE
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.runner import StreamSettings, start_batches
@@ -59,10 +59,10 @@ class FeatureJob:
         return stack(streamed_features(events_of(checked), CARD_FEATURES, skew), receipts)
 
     def _write(self, batch: DataFrame, step: int) -> None:
-        started = time.time_ns() // 1_000
+        started = _now()
         with cached(batch):
             intake = _intake(batch)
-            emitted = (intake.newest or 0) if self.topic_clock else time.time_ns() // 1_000
+            emitted = (intake.newest or 0) if self.topic_clock else _now()
             versions = batch.where(F.isnotnull("card_id")).select(
                 "card_id",
                 "window_start",
@@ -72,13 +72,18 @@ class FeatureJob:
                 "ingested_at",
                 _instant(emitted).alias("emitted_at"),
             )
-            # Only the first batch after a start can have been written, wholly or in part, before.
-            written = self.stores.write(versions, step, may_repeat=self._just_started)
-            stored = time.time_ns() // 1_000
-            if intake.rejected_rows or not self.quarantine.exists():
-                self.quarantine.append(batch.where(F.isnotnull("rejected")).select("rejected.*"), step)
-        busy = stored - started
-        self._report(step, intake, written, busy, emitted + busy if self.topic_clock else stored)
+
+            def store() -> None:
+                # Only the first batch after a start can have been written, wholly or in part, before.
+                written = self.stores.write(versions, step, may_repeat=self._just_started)
+                busy = _now() - started
+                self._report(step, intake, written, busy, (emitted if self.topic_clock else started) + busy)
+
+            def set_aside() -> None:
+                if intake.rejected_rows or not self.quarantine.exists():
+                    self.quarantine.append(batch.where(F.isnotnull("rejected")).select("rejected.*"), step)
+
+            together(batch.sparkSession, store, set_aside)
         self._just_started = False
 
     def _report(self, step: int, intake: Row, written: Written, busy: int, stored: int) -> None:
@@ -103,6 +108,11 @@ class FeatureJob:
         log.info("Batch %d: %d messages in, %d offline rows and %d online keys out", step, intake.input_rows, *written)
 
 
+def _now() -> int:
+    """The wall clock in microseconds since the epoch."""
+    return time.time_ns() // 1_000
+
+
 def _instant(epoch_micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
 

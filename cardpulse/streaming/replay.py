@@ -1,61 +1,47 @@
-"""Running a streaming job over stored tables, in the order in which their rows arrived."""
+"""Stored tables as streams, in the order in which their rows arrived."""
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.functions.time import NO_TIME
-from cardpulse.session import scratch_folder
+from cardpulse.session import parallelism, scratch_folder
 from cardpulse.sources.files import Folder
 from cardpulse.sources.topic import folder_stream
 from cardpulse.streaming.runner import StreamSettings
 
+log = logging.getLogger(__name__)
+
 LEAST_BATCHES = 3
-ROWS_PER_BATCH = 200_000_000
-ROWS_PER_STATE_PARTITION = 10_000
+LEAST_ROWS_PER_TASK = 3_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 class Replay:
-    """A table cut into equal spans of ``time``, which reach ``stream`` one after the other.
+    """A table copied into files of consecutive ranges of ``time``, which ``stream`` reads in turn.
 
-    Rows without a time come first. The longer the table, the more batches it makes.
+    Rows without a time come first. A batch has one file per task, so the longer the table, the more
+    batches it makes.
     """
 
     def __init__(self, rows: DataFrame, time: str, least_batches: int = LEAST_BATCHES) -> None:
-        spark, at = rows.sparkSession, F.unix_micros(time)
-        self.rows, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(at)), F.zeroifnull(F.max(at))).first()
-        self.batches = max(least_batches, math.ceil(self.rows / ROWS_PER_BATCH))
-        span = (last - first) // self.batches + 1
-        numbered = rows.withColumn("batch", F.zeroifnull(F.floor((at - first) / span)))
-
-        self.folder = Folder(spark, scratch_folder(spark, "replay"))
-        numbered.hint("rebalance", "batch").write.partitionBy("batch").parquet(f"{self.folder.path}/waiting")
-        self.folder.create("arrived")
-        if not self.rows:
-            rows.write.parquet(f"{self.folder.path}/waiting/batch=0")
-        self.stream = folder_stream(spark, f"{self.folder.path}/arrived", rows.schema)
-
-    def deliver(self, batch: int) -> None:
-        if self.folder.exists(f"waiting/batch={batch}"):
-            self.folder.move(f"waiting/batch={batch}", f"arrived/{batch}")
-
-
-def run_replay(start_job: Callable[[StreamSettings], StreamingQuery], *replays: Replay) -> None:
-    """Deliver the batches in turn; for each, the job resumes from its checkpoint and drains it."""
-    spark = replays[0].folder.spark
-    needed = math.ceil(sum(replay.rows for replay in replays) / ROWS_PER_STATE_PARTITION)
-    settings = StreamSettings(
-        scratch_folder(spark, "checkpoint"),
-        drain=True,
-        arrival_skew=NO_TIME,
-        state_partitions=min(max(needed, 2), int(spark.conf.get("spark.sql.shuffle.partitions"))),
-    )
-    for batch in range(max(replay.batches for replay in replays)):
-        for replay in replays:
-            replay.deliver(batch)
-        start_job(settings).awaitTermination()
+        spark, count = rows.sparkSession, rows.count()
+        self.tasks = min(count // (least_batches * LEAST_ROWS_PER_TASK) + 1, parallelism(spark))
+        files = max(self.tasks * least_batches, math.ceil(count / MOST_ROWS_PER_TASK))
+        folder = Folder(spark, f"{scratch_folder(spark, 'replay')}/files")
+        rows.repartitionByRange(files, time).write.parquet(folder.path)
+
+        # Spark reads a folder's files from the oldest to the newest.
+        in_order = folder.date_in_name_order()
+        if not in_order:
+            log.warning("Files under %s cannot be dated, so the replay is a single batch", folder.path)
+        options = {"maxFilesPerTrigger": str(self.tasks)} if in_order else {}
+        self.stream = folder_stream(spark, folder.path, rows.schema, options)
+
+    def settings(self) -> StreamSettings:
+        """Drain the replay under a new checkpoint."""
+        checkpoint = scratch_folder(self.stream.sparkSession, "checkpoint")
+        return StreamSettings(checkpoint, drain=True, arrival_skew=NO_TIME, state_partitions=max(self.tasks, 2))

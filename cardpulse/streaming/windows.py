@@ -56,9 +56,12 @@ def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta)
     placed = in_open_windows(events, widest, skew, features.time).withColumn(
         "_slot", F.when(arrived_in_time(inner, features.time), position)
     )
-    slot = F.col("_slot")
+    slot, summaries = F.col("_slot"), inner.summaries()
 
-    slots = [F.struct(*summarize(inner.summaries(slot == at))) for at in range(widest.length // inner.length)]
+    def summaries_of(rows: Column) -> Column:
+        return record(**{summary.name: summary.only(rows).of_rows() for summary in summaries})
+
+    slots = [summaries_of(slot == at) for at in range(widest.length // inner.length)]
     aggregates = [F.array(*slots).alias("_slots"), F.max("broker_ts").alias("ingested_at")]
     counts = {}
     for column, name in inner.distinct_counts.items():
@@ -70,11 +73,12 @@ def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta)
         for column, name in features.outer.distinct_counts.items():
             aggregates.append(F.size(F.collect_set(column)).cast("long").alias(name))
 
+    slot_start = F.timestamp_micros(first_start + slot.cast("long") * micros(inner.length))
     windows = (
         placed.groupBy(features.entity, WINDOW_END)
         .agg(*aggregates)
         .select("*", F.posexplode("_slots").alias("_slot", "_summaries"))
-        .select("*", "_summaries.*", F.timestamp_micros(first_start + slot.cast("long") * micros(inner.length)).alias("window_start"))
+        .select("*", "_summaries.*", slot_start.alias("window_start"))
         .where(F.isnotnull(inner.row_count))
     )
     return window_rows(windows.withColumns(counts), features, "ingested_at")

@@ -53,11 +53,12 @@ def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows."""
+    """The same column names, types and rows, of which there must be some."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [_kind(field.type) for field in actual.schema] == [_kind(field.type) for field in expected.schema]
     assert_rows(rows_of(actual), rows_of(expected))
+    assert actual.num_rows
 
 
 def _plain(value: object) -> object:
