@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 class MissingColumnsError(ValueError):
@@ -25,6 +28,11 @@ def stack(*frames: DataFrame | None) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), present)
 
 
+def small_frame(spark: SparkSession, layout: StructType, rows: Iterable[Mapping]) -> DataFrame:
+    """A few local rows as a DataFrame. Through Arrow, no Python worker has to start for them."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(layout)), layout)
+
+
 def listed(spark: SparkSession, name: str, values: Iterable[str | int]) -> DataFrame:
     """One row per value: the lines that a report has even when there is nothing to count."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

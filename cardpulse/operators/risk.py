@@ -11,7 +11,8 @@ from cardpulse.functions.time import utc_date
 from cardpulse.operators.lookup import lookup_join
 from cardpulse.operators.validation import category_or_unknown, has_card_and_time, is_labelled
 
-# 2 ** 12 registers: a standard error of 1.6% in at most 4 KB, and a few bytes for a quiet card.
+# The sketch keeps the 2 ** 12 smallest hashes, whatever order they came in. It is exact up to that
+# many values and has a standard error of 1.6% beyond.
 SKETCH_PRECISION = 12
 
 
@@ -107,7 +108,7 @@ def sketched_hourly_variety(transactions: DataFrame) -> DataFrame:
     def estimate(column: str) -> Column:
         # The sketch skips empty strings, so it is fed hashes.
         value = F.when(F.isnotnull(column), F.xxhash64(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_PRECISION))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_PRECISION))
 
     return (
         transactions.where(has_card_and_time())

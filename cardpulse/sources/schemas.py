@@ -67,6 +67,21 @@ FEATURE_VERSION = layout(
     ingested_at=_TIME,
     emitted_at=_TIME,
 )
+# What one batch of the feature job did. The delays run from a message's arrival to the online store.
+BATCH_METRICS = layout(
+    batch_id=_LONG,
+    input_rows=_LONG,
+    rejected_rows=_LONG,
+    late_rows=_LONG,
+    dropped_rows=_LONG,
+    versions_written=_LONG,
+    keys_written=_LONG,
+    newest_arrival=_TIME,
+    processing_seconds=_DOUBLE,
+    p50_delay_seconds=_DOUBLE,
+    p99_delay_seconds=_DOUBLE,
+    max_delay_seconds=_DOUBLE,
+)
 ONLINE_DOCUMENT = layout(store_key=_TEXT, payload=_TEXT, expires_at=_TIME)
 FRAUD_LABEL = layout(txn_id=_TEXT, card_id=_TEXT, event_time=_TIME, is_fraud_label=_INT)
 TRAINING_ROW = layout(row_id=_LONG, **_FEATURES, is_fraud_label=_INT)

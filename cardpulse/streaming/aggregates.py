@@ -22,7 +22,7 @@ from cardpulse.sources.offline import PARTITION
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.memory import not_yet_passed, open_memory, recall
 from cardpulse.streaming.runner import StreamSettings, start, start_batches
-from cardpulse.streaming.windows import WINDOW_END, in_open_windows, streamed_features
+from cardpulse.streaming.windows import WINDOW, WINDOW_END, in_open_windows, streamed_features
 
 
 def start_window_features(
@@ -64,7 +64,7 @@ def start_deduplicated_days(messages: DataFrame, output: str, settings: StreamSe
     first_copies = (
         in_open_windows(valid_events(messages), DAILY, settings.arrival_skew)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("card_id", WINDOW_END, "txn_id")
+        .groupBy("card_id", *WINDOW, "txn_id")
         .agg(
             F.min_by(F.struct("amount", "event_time", "broker_ts"), F.struct(*ARRIVAL)).alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
@@ -91,7 +91,7 @@ def start_category_risk(messages: DataFrame, output: str, settings: StreamSettin
     table = KeyedTable(messages.sparkSession, output, ["merchant_category", "window_start"])
     changes = (
         in_open_windows(valid_events(messages), hourly, settings.arrival_skew)
-        .groupBy(category_or_unknown().alias("merchant_category"), WINDOW_END)
+        .groupBy(category_or_unknown().alias("merchant_category"), *WINDOW)
         .agg(*risk_totals())
         .select(
             "merchant_category",

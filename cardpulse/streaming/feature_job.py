@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardpulse.features import CARD_FEATURES, STORED_FEATURES
-from cardpulse.jobs.dual_write import DualWrite, Written
+from cardpulse.features import CARD_FEATURES
+from cardpulse.jobs.dual_write import DualWrite
 from cardpulse.operators.events import check_messages, events_of
-from cardpulse.operators.frames import stack
+from cardpulse.operators.frames import small_frame, stack
 from cardpulse.operators.validation import is_valid
 from cardpulse.session import cached, together
-from cardpulse.sources.schemas import MESSAGE
+from cardpulse.sources.schemas import BATCH_METRICS, FEATURE_VERSION, MESSAGE
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.runner import StreamSettings, start_batches
 from cardpulse.streaming.windows import arrived_in_time, streamed_features
@@ -62,50 +62,46 @@ class FeatureJob:
         started = _now()
         with cached(batch):
             intake = _intake(batch)
-            emitted = (intake.newest or 0) if self.topic_clock else _now()
-            versions = batch.where(F.isnotnull("card_id")).select(
-                "card_id",
-                "window_start",
-                "window_end",
-                *STORED_FEATURES,
-                F.lit(step).cast("long").alias("batch_id"),
-                "ingested_at",
-                _instant(emitted).alias("emitted_at"),
+            together(
+                batch.sparkSession,
+                lambda: self._store(batch, step, intake, started),
+                lambda: self._set_aside(batch, step, intake),
             )
-
-            def store() -> None:
-                # Only the first batch after a start can have been written, wholly or in part, before.
-                written = self.stores.write(versions, step, may_repeat=self._just_started)
-                busy = _now() - started
-                self._report(step, intake, written, busy, (emitted if self.topic_clock else started) + busy)
-
-            def set_aside() -> None:
-                if intake.rejected_rows or not self.quarantine.exists():
-                    self.quarantine.append(batch.where(F.isnotnull("rejected")).select("rejected.*"), step)
-
-            together(batch.sparkSession, store, set_aside)
         self._just_started = False
 
-    def _report(self, step: int, intake: Row, written: Written, busy: int, stored: int) -> None:
-        def delay(arrival: int | None) -> Column:
-            return (stored - F.lit(arrival).cast("long")) / 1e6
-
-        counts = {
+    def _set_aside(self, batch: DataFrame, step: int, intake: Row) -> None:
+        if intake.rejected_rows or not self.quarantine.exists():
+            self.quarantine.append(batch.where(F.isnotnull("rejected")).select("rejected.*"), step)
+
+    def _store(self, batch: DataFrame, step: int, intake: Row, started: int) -> None:
+        emitted = (intake.newest or 0) if self.topic_clock else _now()
+        stamps = {"batch_id": F.lit(step).cast("long"), "emitted_at": F.timestamp_micros(F.lit(emitted))}
+        versions = batch.where(F.isnotnull("card_id")).withColumns(stamps).select(*FEATURE_VERSION.names)
+        # Only the first batch after a start can have been written, wholly or in part, before.
+        written = self.stores.write(versions, step, may_repeat=self._just_started)
+        busy = _now() - started
+        # The figures describe the batch, also where an earlier attempt did the writing.
+        keys = written.online_keys or versions.select("card_id").distinct().count()
+        self._report(step, intake, keys, busy, stored=(emitted if self.topic_clock else started) + busy)
+
+    def _report(self, step: int, intake: Row, keys: int, busy: int, stored: int) -> None:
+        def delay(arrival: int | None) -> float | None:
+            return None if arrival is None else (stored - arrival) / 1e6
+
+        figures = intake.asDict() | {
             "batch_id": step,
-            **{name: intake[name] for name in ("input_rows", "rejected_rows", "late_rows", "dropped_rows")},
-            "versions_written": written.offline_rows,
-            "keys_written": written.online_keys,
+            "keys_written": keys,
+            "newest_arrival": intake.newest,
+            "processing_seconds": busy / 1e6,
+            "p50_delay_seconds": delay(intake.median),
+            "p99_delay_seconds": delay(intake.slowest_percent),
+            "max_delay_seconds": delay(intake.oldest),
         }
-        figures = self.messages.sparkSession.range(1, numPartitions=1).select(
-            *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
-            _instant(intake.newest).alias("newest_arrival"),
-            F.lit(busy / 1e6).alias("processing_seconds"),
-            delay(intake.median).alias("p50_delay_seconds"),
-            delay(intake.slowest_percent).alias("p99_delay_seconds"),
-            delay(intake.oldest).alias("max_delay_seconds"),
+        self.metrics.upsert(small_frame(self.messages.sparkSession, BATCH_METRICS, [figures]), step)
+        log.info(
+            "Batch %(batch_id)d: %(input_rows)d messages in, %(versions_written)d rows and %(keys_written)d keys out",
+            figures,
         )
-        self.metrics.upsert(figures, step)
-        log.info("Batch %d: %d messages in, %d offline rows and %d online keys out", step, intake.input_rows, *written)
 
 
 def _now() -> int:
@@ -113,10 +109,6 @@ def _now() -> int:
     return time.time_ns() // 1_000
 
 
-def _instant(epoch_micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
-
-
 def _intake(batch: DataFrame) -> Row:
     """What a batch holds. Late events miss their hour; dropped ones miss their day as well."""
     arrivals = F.percentile_approx("arrival", [0.01, 0.5])
@@ -125,6 +117,7 @@ def _intake(batch: DataFrame) -> Row:
         F.count("rejected").alias("rejected_rows"),
         F.count_if("late_for_hour").alias("late_rows"),
         F.count_if("late_for_day").alias("dropped_rows"),
+        F.count("card_id").alias("versions_written"),
         F.min("arrival").alias("oldest"),
         arrivals[0].alias("slowest_percent"),
         arrivals[1].alias("median"),

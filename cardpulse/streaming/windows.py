@@ -20,6 +20,8 @@ from cardpulse.operators.windows import window_rows
 from cardpulse.streaming.runner import interval
 
 WINDOW_END = "window_end"
+_CLOSES = "_closes"
+WINDOW = (WINDOW_END, _CLOSES)
 
 
 def arrived_in_time(window: FeatureWindow, time: str = "event_time") -> Column:
@@ -27,18 +29,20 @@ def arrived_in_time(window: FeatureWindow, time: str = "event_time") -> Column:
 
 
 def in_open_windows(events: DataFrame, window: FeatureWindow, skew: timedelta, time: str = "event_time") -> DataFrame:
-    """The events that arrived in time, with a ``window_end`` to group by.
+    """The events that arrived in time, with the ``WINDOW`` columns to group by.
 
-    A group is closed once an event has arrived more than the lateness, plus ``skew``, after that
+    A group is closed once an event has arrived more than the lateness, plus ``skew``, after its
     end. Spark closes groups by whichever key bears the watermark's column metadata, so the
-    watermark is measured on the arrival and its metadata is handed to ``window_end``.
+    watermark is measured on the arrival and its metadata is handed to a copy of the window's end.
     """
     # A microsecond less turns Spark's "at or before the watermark" into "strictly after the deadline".
     clocked = events.withColumn("_clock", shifted("broker_ts", -MICROSECOND)).withWatermark(
         "_clock", interval(window.lateness + skew)
     )
-    end = window.end(time).alias(WINDOW_END, metadata=clocked.schema["_clock"].metadata)
-    return clocked.where(F.col("_clock") < window.deadline(time)).select(*events.columns, end)
+    # A watermark starts at the epoch, so earlier windows must close after that or they would be lost.
+    end = window.end(time)
+    closes = F.greatest(end, F.timestamp_seconds(F.lit(1))).alias(_CLOSES, metadata=clocked.schema["_clock"].metadata)
+    return clocked.where(F.col("_clock") < window.deadline(time)).select(*events.columns, end.alias(WINDOW_END), closes)
 
 
 def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta) -> DataFrame:
@@ -75,7 +79,7 @@ def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta)
 
     slot_start = F.timestamp_micros(first_start + slot.cast("long") * micros(inner.length))
     windows = (
-        placed.groupBy(features.entity, WINDOW_END)
+        placed.groupBy(features.entity, *WINDOW)
         .agg(*aggregates)
         .select("*", F.posexplode("_slots").alias("_slot", "_summaries"))
         .select("*", "_summaries.*", slot_start.alias("window_start"))
