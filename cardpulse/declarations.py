@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,14 +79,16 @@ class FeatureWindow:
         counted = [feature.column for feature in self.features if feature.statistic == "distinct"]
         return {column: f"{column}_{self.name}_distinct" for column in counted}
 
-    def summaries(self) -> list[Summary]:
-        """What the features need, distinct counts apart."""
+    @cached_property
+    def summaries(self) -> tuple[Summary, ...]:
+        """What the features need, distinct counts apart. Streams ask in every batch, so they are built once."""
         needed: list[Summary] = [Total(self.row_count, F.lit(1).cast("long"))]
         for column, moments in self._moments.items():
             needed += moments.summaries(finite(column))
-        return needed
+        return tuple(needed)
 
-    def values(self) -> dict[str, Column]:
+    @cached_property
+    def values(self) -> Mapping[str, Column]:
         """The features, from the summaries and the distinct counts."""
         return {feature.name: self._value(feature) for feature in self.features}
 
@@ -149,6 +152,6 @@ class FeatureSet:
 
     def finish(self, summarized: DataFrame) -> DataFrame:
         """Add all features to rows that hold the summaries of both windows."""
-        values = {name: value for w in self.windows for name, value in w.values().items()}
+        values = {name: value for w in self.windows for name, value in w.values.items()}
         derived = {name: expression() for name, expression in self.derived.items()}
         return summarized.withColumns(values).withColumns(derived)

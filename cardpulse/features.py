@@ -87,22 +87,25 @@ TRANSACTION_FEATURES = replace(
 )
 
 
+def cold_start(name: str) -> Column:
+    """The default for a feature; any other name defaults to 0."""
+    return F.lit(COLD_START.get(name, 0.0))
+
+
 def or_cold_start(name: str, value: ColumnOrName) -> Column:
-    """``value`` if it is a finite number, else the default for ``name``; other names default to 0."""
-    return F.coalesce(finite(value), F.lit(COLD_START.get(name, 0.0)))
+    """``value`` if it is a finite number, else the default for ``name``."""
+    return F.coalesce(finite(value), cold_start(name))
 
 
-def input_vector(
-    names: Sequence[str], source: Column | None = None, known: Collection[str] = FEATURES
-) -> Column:
+def input_vector(names: Sequence[str], source: Column | None = None, known: Collection[str] = FEATURES) -> Column:
     """A model's dense input, in the order of ``names``.
 
     The ``known`` names come from the struct ``source``, or else from the columns of that name.
     """
 
-    def value(name: str) -> ColumnOrName:
+    def element(name: str) -> Column:
         if name not in known:
-            return F.lit(None)
-        return name if source is None else source[name]
+            return cold_start(name)
+        return or_cold_start(name, name if source is None else source[name])
 
-    return F.array(*[or_cold_start(name, value(name)) for name in names]).cast("array<double>")
+    return F.array(*map(element, names)).cast("array<double>")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ class Summary(ABC):
         """The merge of the summaries in a group or frame."""
         return replace(self, value=F.col(self.name)).of_rows(frame)
 
+    @cached_property
+    def aggregate(self) -> Column:
+        return self.of_rows().alias(self.name)
+
+    @cached_property
+    def merging_aggregate(self) -> Column:
+        return self.merged().alias(self.name)
+
     @abstractmethod
     def plus(self, other: Summary) -> Column:
         """The merge with another summary of this kind in the same row."""
@@ -180,9 +189,11 @@ def of_each_row(summaries: Iterable[Summary]) -> dict[str, Column]:
     return {summary.name: summary.of_row() for summary in summaries}
 
 
-def summarize(summaries: Iterable[Summary], frame: WindowSpec | None = None) -> list[Column]:
-    return [summary.of_rows(frame).alias(summary.name) for summary in summaries]
+def summarize(summaries: Iterable[Summary]) -> list[Column]:
+    """The aggregates that summarise each group's raw rows."""
+    return [summary.aggregate for summary in summaries]
 
 
-def merge(summaries: Iterable[Summary], frame: WindowSpec | None = None) -> list[Column]:
-    return [summary.merged(frame).alias(summary.name) for summary in summaries]
+def merge(summaries: Iterable[Summary]) -> list[Column]:
+    """The aggregates that merge each group's summaries."""
+    return [summary.merging_aggregate for summary in summaries]

@@ -13,6 +13,7 @@ from cardpulse.models.base import Model
 from cardpulse.models.trees import BoostedTrees, ModelError, load_model
 from cardpulse.operators import validation
 from cardpulse.operators.documents import typed_documents
+from cardpulse.operators.frames import small_frame
 from cardpulse.operators.scoring import answer_requests
 from cardpulse.sources.schemas import MODEL_ARTIFACT, ONLINE_DOCUMENT
 from cardpulse.sources.tables import read_table, write_tables
@@ -43,7 +44,7 @@ def health(spark: SparkSession, online: str, model: str, as_of: datetime) -> Dat
     try:
         entries = read_table(spark, online, ONLINE_DOCUMENT)
     except FileNotFoundError:
-        entries = spark.createDataFrame([], ONLINE_DOCUMENT)
+        entries = small_frame(spark, ONLINE_DOCUMENT, [])
     counts = {kind: F.count_if(F.col("doc_status") == kind) for kind in ("live", "expired", "unreadable")}
     ready = (counts["live"] > 0) & F.lit(model_id is not None)
     return typed_documents(entries, as_of).agg(

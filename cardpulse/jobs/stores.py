@@ -130,9 +130,9 @@ class FeatureRefresh:
         new = windows.summarize_cells(valid_events(messages), CARD_FEATURES)
         self.cells.append(new.withColumn("day", utc_date(windows.PERIOD)), step, partition_by=["day"])
 
-        own, card_day = self.cells.read(since=step), ["card_id", windows.PERIOD]
-        days = [touched for (touched,) in own.select("day").distinct().collect()]
-        stored = self.cells.read(matching=own.select(*card_day)).where(F.col("day").isin(days))
+        card_day = ["card_id", windows.PERIOD]
+        touched, days = self.cells.read(since=step).select(*card_day), self.cells.partitions("day", since=step)
+        stored = self.cells.read(matching=touched).where(F.col("day").cast("string").isin(days))
         cells = windows.merge_cells(stored.repartition(*card_day), CARD_FEATURES)
         refreshed = windows.features_of_cells(cells, CARD_FEATURES).withColumn("refreshed_on", F.lit(day))
         log.info("The run of %s refreshed %d rows", day, self.table.upsert(refreshed, step))

@@ -9,16 +9,16 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.features import FEATURES, LABEL, input_vector
 from cardpulse.operators.classes import SEED, class_summary
-from cardpulse.operators.frames import require_columns
+from cardpulse.operators.frames import require_columns, small_frame
 from cardpulse.operators.ranking import log_loss
 from cardpulse.operators.validation import is_labelled
 from cardpulse.session import ensure_checkpoint_folder, parallelism, scratch_folder
-from cardpulse.sources.schemas import MODEL_ARTIFACT
+from cardpulse.sources.schemas import FEATURE_IMPORTANCE, MODEL_ARTIFACT
 
 log = logging.getLogger(__name__)
 
@@ -78,10 +78,11 @@ class FittedTrees:
         """Each feature's share of the gain of all splits; rank 1 is the least important."""
         shares = self.model.featureImportances.toArray().tolist()
         ascending = sorted(range(len(FEATURES)), key=lambda at: (shares[at], at))
-        return spark.createDataFrame(
-            [(FEATURES[at], at, shares[at], rank) for rank, at in enumerate(ascending, start=1)],
-            "feature string, feature_no int, importance double, importance_rank int",
-        )
+        rows = [
+            {"feature": FEATURES[at], "feature_no": at, "importance": shares[at], "importance_rank": rank}
+            for rank, at in enumerate(ascending, start=1)
+        ]
+        return small_frame(spark, FEATURE_IMPORTANCE, rows)
 
     def artifact(self, spark: SparkSession, model_id: int) -> DataFrame:
         """The model as the table row that the scoring jobs load."""
@@ -90,20 +91,22 @@ class FittedTrees:
         saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
         by_id = {(node.treeID, node.id): node for node in saved}
 
-        def nodes(tree_no: int, weight: float, node_id: int = 0, node_no: int = 0) -> Iterator[tuple]:
-            node: Row = by_id[tree_no, node_id]
+        def nodes(tree_no: int, weight: float, node_id: int = 0, node_no: int = 0) -> Iterator[dict]:
+            node, place = by_id[tree_no, node_id], {"tree_no": tree_no, "node_no": node_no}
             if node.leftChild < 0:
                 # Spark's probability is the sigmoid of twice the weighted sum of the leaves.
-                yield tree_no, node_no, None, None, None, 2 * weight * node.prediction
+                yield place | {"leaf_value": 2 * weight * node.prediction}
                 return
             # Spark goes left at or below its threshold, that is, below the next larger double.
             threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
-            yield tree_no, node_no, node.split.featureIndex, threshold, node.gain * node.impurityStats[0], None
+            gain = node.gain * node.impurityStats[0]
+            yield place | {"slot": node.split.featureIndex, "threshold": threshold, "gain": gain}
             yield from nodes(tree_no, weight, node.leftChild, 2 * node_no + 1)
             yield from nodes(tree_no, weight, node.rightChild, 2 * node_no + 2)
 
         flat = [node for tree in enumerate(self.model.treeWeights) for node in nodes(*tree)]
-        return spark.createDataFrame([(model_id, 0.0, list(FEATURES), flat)], MODEL_ARTIFACT)
+        model = {"model_id": model_id, "base_margin": 0.0, "feature_columns": FEATURES, "nodes": flat}
+        return small_frame(spark, MODEL_ARTIFACT, [model])
 
 
 def fit_boosted_trees(frame: DataFrame, row_id: str, boosting: Boosting = Boosting()) -> FittedTrees:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from cardpulse.features import LABEL
 from cardpulse.functions.documents import decode_object, encode_object
 from cardpulse.functions.time import format_iso, parse_iso
-from cardpulse.functions.values import finite
+from cardpulse.functions.values import finite, record
 from cardpulse.operators.frames import latest_per_key
 from cardpulse.operators.running import numbered
-from cardpulse.operators.skew import slice_busy_keys
 from cardpulse.operators.validation import (
     accepted,
     has_card_and_time,
@@ -30,10 +29,8 @@ POSITION = ("msg_partition", "msg_offset")
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``readable`` and the transaction's columns to every message, however malformed it is."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    event = F.col("_event")
-    fields = {name: event[name] for name in TRANSACTION.names}
-    fields["event_time"] = parse_iso(event["timestamp"])
-    parsed = F.struct(event.isNotNull().alias("readable"), *[v.alias(k) for k, v in fields.items()])
+    fields = {name: f"_event.{name}" for name in TRANSACTION.names} | {"event_time": parse_iso("_event.timestamp")}
+    parsed = record(readable=F.isnotnull("_event"), **fields)
     # The second generator keeps later filters from parsing the time over and over.
     return messages.withColumn("_event", decode_object(text, EVENT)).select(
         *messages.columns, F.inline_outer(F.array(parsed))
@@ -116,8 +113,7 @@ def to_messages(archive: DataFrame, partitions: int, first_offset: int = 0) -> D
     its event's time, so that a replay finds none late.
     """
     placed = archive.where(has_card_and_time()).withColumn("msg_partition", F.pmod(F.xxhash64("card_id"), partitions))
-    slicer = slice_busy_keys(placed, ["msg_partition"], "event_time")
-    return numbered(placed.distinct(), ["msg_partition"], ["event_time", "txn_id"], slicer, "number").select(
+    return numbered(placed, ["msg_partition"], ["event_time", "txn_id"], "number", once_per="txn_id").select(
         "msg_partition",
         (F.col("number") + (first_offset - 1)).alias("msg_offset"),
         F.col("card_id").cast("binary").alias("msg_key"),
@@ -129,5 +125,4 @@ def to_messages(archive: DataFrame, partitions: int, first_offset: int = 0) -> D
 
 def with_key_sequence(messages: DataFrame) -> DataFrame:
     """Add ``key_seq``, which numbers each key's messages from 1 in the order of their offsets."""
-    slicer = slice_busy_keys(messages, ["msg_key"], "msg_offset")
-    return numbered(messages, ["msg_key"], ["msg_offset"], slicer, "key_seq")
+    return numbered(messages, ["msg_key"], ["msg_offset"], "key_seq")

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +38,15 @@ def listed(spark: SparkSession, name: str, values: Iterable[str | int]) -> DataF
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
 
 
+def without_copies(rows: DataFrame, row_id: str, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one of the rows that share a non-null ``row_id``; they are copies.
+
+    This takes no shuffle of its own if a window over the same scope follows.
+    """
+    previous = F.lag(row_id).over(Window.partitionBy(*scope).orderBy(*dict.fromkeys([*order, row_id])))
+    return rows.withColumn("_copy", previous == F.col(row_id)).where("_copy IS NOT TRUE").drop("_copy")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest ``order``, reduced in every task before the shuffle."""
     rest = [name for name in rows.columns if name not in keys]

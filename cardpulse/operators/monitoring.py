@@ -85,7 +85,11 @@ def hourly_cold_starts(requests: DataFrame, entries: DataFrame) -> DataFrame:
 def logged_scores(score_log: DataFrame) -> DataFrame:
     """The responses that name a transaction and hold a probability, as ``score`` with its date."""
     return score_log.where(is_probability("raw_score") & F.isnotnull("txn_id")).select(
-        "response_id", "txn_id", "scored_at", utc_date("scored_at").alias("score_date"), F.col("raw_score").alias("score")
+        "response_id",
+        "txn_id",
+        "scored_at",
+        utc_date("scored_at").alias("score_date"),
+        F.col("raw_score").alias("score"),
     )
 
 

@@ -1,7 +1,6 @@
 """Rules for the three classic fraud patterns: card testing, amount anomalies and category jumps.
 
-Each takes distinct transactions, keeps their columns, and looks at neither labels nor the future.
-``like`` offers cheaper rows, such as the archive with its copies, from which to plan the work.
+Each counts the copies of a transaction once, keeps its columns, and looks at neither labels nor the future.
 """
 
 from __future__ import annotations
@@ -41,14 +40,13 @@ class CardTesting:
     def is_burst(self) -> Column:
         return F.col("burst_count") >= self.least_charges
 
-    def with_bursts(self, charges: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def with_bursts(self, charges: DataFrame, once_per: str | None = None) -> DataFrame:
         """Add the size and start of the burst that ends at each small charge."""
         burst = [Total("burst_count", F.lit(1).cast("long")), Lowest("burst_start", F.col("event_time"))]
-        return trailing(charges, _CARD, "event_time", Span(self.within, burst), like=like)
+        return trailing(charges, _CARD, "event_time", Span(self.within, burst), once_per=once_per)
 
-    def flagged(self, transactions: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        planned = None if like is None else like.where(self.is_small())
-        return self.with_bursts(transactions.where(self.is_small()), planned).where(self.is_burst())
+    def flagged(self, transactions: DataFrame) -> DataFrame:
+        return self.with_bursts(transactions.where(self.is_small()), once_per="txn_id").where(self.is_burst())
 
 
 @dataclass(frozen=True)
@@ -66,20 +64,21 @@ class AmountAnomaly:
         compared = rows.withColumn("prior_mean", _PRIOR.mean())
         return compared.where(F.col("amount") >= self.factor * F.col("prior_mean")).drop("prior_total")
 
-    def flagged(self, transactions: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def flagged(self, transactions: DataFrame) -> DataFrame:
         """The history of a transaction is its card's strictly earlier ones."""
         history = self.history()
         timed = transactions.withColumns({"_at": F.unix_micros("event_time"), **of_each_row(history)})
-        slicer = slice_busy_keys(transactions if like is None else like, _CARD, "event_time")
-        anomalies = self.against_history(running(timed, _CARD, ["_at"], slicer, Scan(history, Reach.EARLIER)))
-        return anomalies.drop("_at").withColumn("amount_ratio", F.try_divide("amount", "prior_mean"))
+        slicer = slice_busy_keys(transactions, _CARD, "event_time")
+        scanned = running(timed, _CARD, ["_at"], slicer, Scan(history, Reach.EARLIER), once_per="txn_id")
+        anomalies = self.against_history(scanned.drop("_at"))
+        return anomalies.withColumn("amount_ratio", F.try_divide("amount", "prior_mean"))
 
 
 @dataclass(frozen=True)
 class CategoryJump:
     """A card's first use of a merchant category, unless that is its first transaction."""
 
-    def flagged(self, transactions: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def flagged(self, transactions: DataFrame) -> DataFrame:
         order = ["event_time", "txn_id"]
         uses = Total("_uses", F.lit(1).cast("long"))
         previous = Highest("_previous", F.struct(*order, "merchant_category"))
@@ -87,9 +86,10 @@ class CategoryJump:
             transactions.where(F.isnotnull("merchant_category")).withColumns(of_each_row([uses, previous])),
             _CARD,
             order,
-            slice_busy_keys(transactions if like is None else like, _CARD, "event_time"),
-            Scan([uses], Reach.PRECEDING, within=["merchant_category"]),
+            slice_busy_keys(transactions, _CARD, "event_time"),
             Scan([previous], Reach.PRECEDING),
+            Scan([uses], Reach.PRECEDING, within=["merchant_category"]),
+            once_per="txn_id",
         )
         return scanned.where(F.isnull(uses.name) & F.isnotnull(previous.name)).select(
             *transactions.columns,
@@ -104,19 +104,17 @@ CATEGORY_JUMP = CategoryJump()
 RULES = {"card_testing": CARD_TESTING, "amount_anomaly": AMOUNT_ANOMALY, "category_jump": CATEGORY_JUMP}
 
 
-def judge_rules(transactions: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def judge_rules(transactions: DataFrame) -> DataFrame:
     """Confusion counts and cost of each rule, and of ``any`` of them, on the labelled transactions."""
     flags = stack(
-        *[
-            rule.flagged(transactions, like).select("txn_id", LABEL, F.lit(1).alias(name))
-            for name, rule in RULES.items()
-        ]
+        *[rule.flagged(transactions).select("txn_id", LABEL, F.lit(1).alias(name)) for name, rule in RULES.items()]
     )
     # Only the flagged transactions are regrouped; the others merely add to the class totals.
     flagged = flags.groupBy("txn_id", LABEL).agg(
         *[F.max(name).alias(name) for name in RULES], F.lit(1).alias("any")
     )
-    counts = stack(flagged, transactions.select(LABEL, F.lit(1).alias("all"))).agg(
+    everything = transactions.select("txn_id", LABEL, F.lit(1).alias("all")).distinct()
+    counts = stack(flagged, everything).agg(
         *[
             F.count(F.when(F.col(LABEL) == label, F.col(name))).alias(f"{name}_{label}")
             for name in (*RULES, "any", "all")

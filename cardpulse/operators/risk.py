@@ -1,4 +1,7 @@
-"""What is normal for a card, and how risky merchants and their categories are."""
+"""What is normal for a card, and how risky merchants and their categories are.
+
+Copies of a transaction count once, except in the sketches, which no repeat can change.
+"""
 
 from __future__ import annotations
 
@@ -32,7 +35,7 @@ def risk_totals() -> list[Column]:
 
 def category_risk(transactions: DataFrame) -> DataFrame:
     """Volume, reach, fraud rate and amounts per merchant category."""
-    per_card = transactions.groupBy(category_or_unknown().alias("merchant_category"), "card_id").agg(
+    per_card = transactions.distinct().groupBy(category_or_unknown().alias("merchant_category"), "card_id").agg(
         *risk_totals(), F.sum(F.when(is_fraud(), F.col("amount"))).alias("fraud_amount")
     )
     return per_card.groupBy("merchant_category").agg(
@@ -46,20 +49,17 @@ def category_risk(transactions: DataFrame) -> DataFrame:
     )
 
 
-def prior_merchant_risk(transactions: DataFrame, days: int = 7, like: DataFrame | None = None) -> DataFrame:
-    """Each transaction's merchant over the whole UTC days before its own, so never its own label.
-
-    ``like`` offers cheaper rows in which to look for busy merchants.
-    """
-    day = F.unix_date(utc_date("event_time"))
-    dated = transactions.where(F.col("merchant") != "").withColumn("day", day)
+def prior_merchant_risk(transactions: DataFrame, days: int = 7) -> DataFrame:
+    """Each transaction's merchant over the whole UTC days before its own, so never its own label."""
+    dated = transactions.where(F.col("merchant") != "").withColumn("day", F.unix_date(utc_date("event_time")))
+    once = dated.distinct()
     days_before = Window.partitionBy("merchant").orderBy("day").rangeBetween(-days, -1)
 
     def prior(total: str) -> Column:
         return F.zeroifnull(F.sum(total).over(days_before))
 
     history = (
-        dated.groupBy("merchant", "day")
+        once.groupBy("merchant", "day")
         .agg(*risk_totals())
         .select(
             "merchant",
@@ -72,15 +72,14 @@ def prior_merchant_risk(transactions: DataFrame, days: int = 7, like: DataFrame
         )
     )
     keys = ["merchant", "day"]
-    planned = None if like is None else like.withColumn("day", day)
-    return lookup_join(dated.select("txn_id", *keys), history, keys, "txn_id", planned).drop(*keys)
+    return lookup_join(once.select("txn_id", *keys), history, keys, "txn_id", like=dated).drop(*keys)
 
 
 def card_habits(transactions: DataFrame, favourites: int = 3) -> DataFrame:
     """Each card's usual amount and favourite categories, known fraud left out."""
     amounts = Moments("amount")
     summaries = amounts.summaries(F.col("amount"))
-    honest = transactions.where(~F.col(LABEL).eqNullSafe(1))
+    honest = transactions.where(~F.col(LABEL).eqNullSafe(1)).distinct()
     per_category = honest.groupBy("card_id", "merchant_category").agg(*summarize(summaries))
 
     category = F.col("merchant_category")

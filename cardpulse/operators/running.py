@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.summaries import Summary, Total, merge
-from cardpulse.operators.frames import stack
-from cardpulse.operators.skew import SLICE, Slicer
+from cardpulse.operators.frames import stack, without_copies
+from cardpulse.operators.skew import SLICE, Slicer, slice_busy_keys
 
 _CARRIED = "_carried"
 _GROUP = "_group"
@@ -60,37 +60,55 @@ def before_all(rows: DataFrame | None, time: str) -> DataFrame | None:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicer: Slicer | None, *scans: Scan
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slicer: Slicer | None,
+    *scans: Scan,
+    once_per: str | None = None,
 ) -> DataFrame:
     """Replace each summary column by its merge over the rows within the scan's reach.
 
     Each row holds its own summary under the summary's name, and the first ``order`` column is never
-    null. All scans share one shuffle.
+    null. Rows that share the id ``once_per`` are copies, of which one is kept. All scans share one
+    shuffle, and for keys that stay whole so does the removal of copies.
     """
     values = {name + _VALUE: F.col(column) for scan in scans for column, name in scan.distinct_counts.items()}
-    counts = {name: F.lit(None).cast("long") for scan in scans for name in scan.distinct_counts.values()}
+    counts = {name: F.expr("bigint(NULL)") for scan in scans for name in scan.distinct_counts.values()}
     own = rows.withColumns({_CARRIED: F.lit(False), **values, **counts})
+    # Sorting starts with this hash, which tells groups apart faster than ids with a common prefix do.
+    group = F.xxhash64(*keys, SLICE)
     if slicer is None:
-        timeline = own.withColumn(SLICE, F.lit(None).cast("double"))
+        scanned = own.withColumn(SLICE, F.expr("double(NULL)")).withColumn(_GROUP, group).repartition(_GROUP)
     else:
         sliced = slicer(own)
-        timeline = stack(sliced, _carried_rows(sliced.where(F.isnotnull(SLICE)), keys, list(values), scans))
-
-    # Sorting starts with this hash, which tells groups apart faster than ids with a common prefix do.
-    scanned = timeline.withColumn(_GROUP, F.xxhash64(*keys, SLICE)).repartition(_GROUP)
+        busy = sliced.where(F.isnotnull(SLICE))
+        if once_per:
+            # The copies themselves may be what makes a key busy, so these are combined before the shuffle.
+            busy = busy.distinct()
+            sliced = stack(sliced.where(F.isnull(SLICE)), busy)
+        timeline = stack(sliced, _carried_rows(busy, keys, list(values), scans))
+        scanned = timeline.withColumn(_GROUP, group).repartition(_GROUP)
+
+    whole_slice = [_GROUP, *keys, SLICE]
+    if once_per:
+        scanned = without_copies(scanned, once_per, whole_slice, order)
     for scan in scans:
-        scope = [_GROUP, *keys, SLICE, *scan.within]
+        scope = [*whole_slice, *scan.within]
         for name in scan.distinct_counts.values():
             own_use = _first_use(name + _VALUE, scope, order)
             scanned = scanned.withColumn(name, F.when(F.col(_CARRIED), F.col(name)).otherwise(own_use))
         scanned = scanned.withColumns(_inside_slice(scope, order, scan))
-    return scanned.where(~F.col(_CARRIED)).drop(_GROUP, SLICE, _CARRIED, *values)
+    return scanned.where(f"NOT {_CARRIED}").drop(_GROUP, SLICE, _CARRIED, *values)
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicer: Slicer | None, name: str) -> DataFrame:
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, once_per: str | None = None
+) -> DataFrame:
     """Add ``name``, which counts each key's rows from 1 in an order without ties."""
     count = Total(name, F.lit(1).cast("long"))
-    return running(rows.withColumn(name, count.of_row()), keys, order, slicer, Scan([count]))
+    slicer = slice_busy_keys(rows, keys, order[0])
+    return running(rows.withColumn(name, count.of_row()), keys, order, slicer, Scan([count]), once_per=once_per)
 
 
 def _first_use(value: str, scope: Sequence[str], order: Sequence[str]) -> Column:

@@ -19,7 +19,7 @@ from cardpulse.session import parallelism
 
 # A key with more rows than this setting is split over several tasks.
 ROWS_PER_KEY_SETTING = "spark.cardpulse.rowsPerKey"
-ROWS_PER_KEY = 20_000
+ROWS_PER_KEY = 50_000
 
 SLICE = "_slice"
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.summaries import Summary, Total, of_each_row
 from cardpulse.functions.time import MICROSECOND, micros, period_start, shifted
 from cardpulse.functions.values import one_row_each, record
-from cardpulse.operators.frames import stack
+from cardpulse.operators.frames import stack, without_copies
 from cardpulse.operators.running import Reach, Scan, running
 from cardpulse.operators.skew import Slicer, key_hash, rows_per_key, slice_busy_keys
 
@@ -32,7 +32,7 @@ ROWS_PER_FRAME = 500
 MAX_CROWDED_KEYS = 1_000_000
 
 _KEY = "_key"
-_OWN = "_own"
+_DELAY = "_delay"
 _ECHO = "_echo"
 
 
@@ -45,60 +45,63 @@ class Span:
     distinct_counts: Mapping[str, str] = field(default_factory=dict)
 
 
-def trailing(rows: DataFrame, keys: Sequence[str], time: str, *spans: Span, like: DataFrame | None = None) -> DataFrame:
+def trailing(rows: DataFrame, keys: Sequence[str], time: str, *spans: Span, once_per: str | None = None) -> DataFrame:
     """Add each span's figures to every row. Both ends of a span, and so all ties, are included.
 
-    ``like`` offers a cheaper superset of the rows from which to plan the division of the work.
+    Rows that share the id ``once_per`` are copies, of which one is kept.
     """
-    like = rows if like is None else like
-    crowded = _crowded_keys(like, keys, time, max(span.length for span in spans))
+    crowded = _crowded_keys(rows, keys, time, max(span.length for span in spans))
     hashes = crowded.limit(MAX_CROWDED_KEYS + 1).toArrow()
     if not hashes.num_rows:
-        return _with_sliding_frames(rows, keys, time, spans)
-    slicer = slice_busy_keys(like, keys, time)
-    if hashes.num_rows > MAX_CROWDED_KEYS:
-        return _with_blocks(rows, keys, time, spans, slicer)
-
-    listed = F.broadcast(rows.sparkSession.createDataFrame(hashes))
-    is_listed = key_hash(keys) == F.col(_KEY)
-    return stack(
-        _with_sliding_frames(rows.join(listed, is_listed, "left_anti"), keys, time, spans),
-        _with_blocks(rows.join(listed, is_listed, "left_semi"), keys, time, spans, slicer),
-    )
+        return _with_sliding_frames(rows, keys, time, spans, once_per)
+    slicer = slice_busy_keys(rows, keys, time)
+
+    quiet = None
+    if hashes.num_rows <= MAX_CROWDED_KEYS:
+        listed, is_listed = F.broadcast(rows.sparkSession.createDataFrame(hashes)), key_hash(keys) == F.col(_KEY)
+        quiet = _with_sliding_frames(rows.join(listed, is_listed, "left_anti"), keys, time, spans, once_per)
+        rows = rows.join(listed, is_listed, "left_semi")
+    return stack(quiet, _with_blocks(rows.distinct() if once_per else rows, keys, time, spans, slicer))
 
 
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:
     """The hashes of the keys with too many rows in one block, or too many in all for one task."""
-    blocks = rows.where(F.isnotnull(time)).groupBy(key_hash(keys).alias(_KEY), period_start(time, length)).count()
+    blocks = rows.groupBy(key_hash(keys).alias(_KEY), period_start(time, length)).count()
     sizes = blocks.groupBy(_KEY).agg(F.max("count").alias("most"), F.sum("count").alias("total"))
     too_many = (F.col("most") > ROWS_PER_FRAME) | (F.col("total") > rows_per_key(rows.sparkSession))
     return sizes.where(too_many).select(_KEY)
 
 
-def _with_sliding_frames(rows: DataFrame, keys: Sequence[str], time: str, spans: Sequence[Span]) -> DataFrame:
-    ordered = Window.partitionBy(_KEY, *keys).orderBy("_micros")
+def _with_sliding_frames(
+    rows: DataFrame, keys: Sequence[str], time: str, spans: Sequence[Span], once_per: str | None
+) -> DataFrame:
+    scope, order = [_KEY, *keys], ["_micros"]
+    placed = rows.withColumns({_KEY: key_hash(keys), "_micros": F.unix_micros(time)})
+    if once_per:
+        placed = without_copies(placed, once_per, scope, order)
     results = {}
     for span in spans:
-        frame = ordered.rangeBetween(-micros(span.length), 0)
+        frame = Window.partitionBy(*scope).orderBy(*order).rangeBetween(-micros(span.length), 0)
         results |= {summary.name: summary.of_rows(frame) for summary in span.summaries}
         for column, name in span.distinct_counts.items():
             results[name] = F.size(F.collect_set(column).over(frame)).cast("long")
-    placed = rows.withColumns({_KEY: key_hash(keys), "_micros": F.unix_micros(time)})
-    return placed.withColumns(results).drop(_KEY, "_micros")
+    return placed.withColumns(results).drop(_KEY, *order)
 
 
 def _with_blocks(
     rows: DataFrame, keys: Sequence[str], time: str, spans: Sequence[Span], slicer: Slicer | None
 ) -> DataFrame:
-    own = {_OWN: F.lit(True)}
-    helpers, scans, blocks, results = [], [], {}, {}
+    # Each row occurs once as itself, with no delay, and once more for each length.
+    delay, delays = F.col(_DELAY), sorted({0, *[micros(span.length) for span in spans]})
+    columns = {time: F.timestamp_micros(F.unix_micros(time) + delay)}
+    marks, scans, blocks, results = [], [], {}, {}
     for span_no, span in enumerate(spans):
-        own |= of_each_row(span.summaries)
-        echoed = [summary.of_row().alias(summary.name + _ECHO) for summary in span.summaries]
-        helpers.append(rows.select(*keys, shifted(time, span.length).alias(time), *echoed))
+        is_own, is_echo = delay == 0, delay == micros(span.length)
         summaries = list(span.summaries)
+        columns |= of_each_row(summary.only(is_own) for summary in summaries)
+        columns |= of_each_row(summary.only(is_echo).renamed(_ECHO) for summary in summaries)
         for column, name in span.distinct_counts.items():
-            helpers.append(_presence_marks(rows, keys, time, span.length, column, name))
+            marks.append(_presence_marks(rows, keys, time, span.length, column, name))
             summaries.append(Total(name, F.col(name)))
         echoes = [summary.renamed(_ECHO) for summary in summaries]
         block = f"_block_{span_no}"
@@ -106,9 +109,9 @@ def _with_blocks(
         scans += [Scan(summaries, Reach.THROUGH, [block]), Scan(echoes, Reach.ONWARD, [block])]
         results |= {summary.name: summary.plus(echo) for summary, echo in zip(summaries, echoes)}
 
-    timeline = stack(rows.withColumns(own), *helpers).withColumns(blocks)
-    scanned = running(timeline, keys, [time], slicer, *scans)
-    return scanned.where(_OWN).withColumns(results).select(*rows.columns, *results)
+    echoed = rows.withColumn(_DELAY, F.explode(F.lit(delays))).withColumns(columns)
+    scanned = running(stack(echoed, *marks).withColumns(blocks), keys, [time], slicer, *scans)
+    return scanned.where(delay == 0).withColumns(results).select(*rows.columns, *results)
 
 
 def _presence_marks(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ def _list_reasons(faults: dict[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(applies, reason) for reason, applies in faults.items()])
 
 
+@cache
 def transaction_reasons() -> Column:
     """All that is wrong with a typed transaction, separated by commas; empty if nothing is."""
     return _list_reasons(
@@ -74,15 +77,14 @@ def has_card_and_time() -> Column:
 
 
 def usable_transactions(archive: DataFrame, *columns: str) -> DataFrame:
-    """``txn_id`` and ``columns`` of each transaction with a card, a time and a sane amount, once.
+    """``txn_id`` and ``columns`` of the rows with a card, a time and a sane amount.
 
-    Rows with the same id are copies, so narrowing them first loses nothing and shuffles less.
+    Rows with the same id are copies and stay so. Narrowing them first makes them cheaper to remove.
     """
     sane = (F.col("amount") > 0) & (F.col("amount") <= MAX_AMOUNT)
-    return archive.where(has_card_and_time() & sane).select("txn_id", *columns).distinct()
+    return archive.where(has_card_and_time() & sane).select("txn_id", *columns)
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
-    """Each label that has a card, a time and the value 0 or 1, once."""
-    known = labels.where(has_card_and_time() & is_labelled())
-    return known.select("txn_id", "card_id", "event_time", LABEL).distinct()
+    """The labels that have a card, a time and the value 0 or 1; copies stay."""
+    return labels.where(has_card_and_time() & is_labelled()).select("txn_id", "card_id", "event_time", LABEL)

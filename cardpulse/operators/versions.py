@@ -57,36 +57,33 @@ def compact_history(versions: DataFrame) -> DataFrame:
 
 
 def features_as_of(
-    rows: DataFrame, versions: DataFrame, time: str = "event_time", like: DataFrame | None = None
+    rows: DataFrame, versions: DataFrame, time: str = "event_time", once_per: str | None = None
 ) -> DataFrame:
     """Give each row its card's current features among the versions emitted by its ``time``.
 
     Adds the version's ``window_start`` and ``batch_id``, the features and ``feature_age_seconds``,
     all null without such a version. Both sides are merged into one timeline per card, so no row is
-    ever paired with more than one version. ``like`` offers cheaper rows from which to plan the work.
+    ever paired with more than one version. Rows that share the id ``once_per`` count once.
     """
     require_columns(versions, [*VERSION_KEY, "emitted_at", *FEATURES], "The offline store")
     current = Highest("_version", F.struct(*RECENCY, *FEATURES, "emitted_at"))
     emitted = _with_card(versions).select(
         "card_id", F.col("emitted_at").alias("_at"), current.of_row().alias(current.name)
     )
-
-    def timeline(asking: DataFrame) -> DataFrame:
-        return stack(asking.withColumns({"_at": F.col(time), "_asks": F.lit(True)}), emitted)
-
-    slicer = slice_busy_keys(timeline(rows if like is None else like), ["card_id"], "_at")
-    answered = running(timeline(rows), ["card_id"], ["_at"], slicer, Scan([current]))
-    version = F.when(F.isnotnull(time), F.col(current.name))
-    return answered.where("_asks").select(
+    timeline = stack(rows.withColumns({"_at": F.col(time), "_asks": F.lit(True)}), emitted)
+    slicer = slice_busy_keys(timeline, ["card_id"], "_at")
+    scanned = running(timeline, ["card_id"], ["_at"], slicer, Scan([current]), once_per=once_per)
+    answered = scanned.where("_asks").withColumn(current.name, F.when(F.isnotnull(time), F.col(current.name)))
+    return answered.select(
         *rows.columns,
-        *[version[name].alias(name) for name in (*RECENCY, *FEATURES)],
-        seconds_between(version["emitted_at"], time).alias("feature_age_seconds"),
+        *[f"_version.{name}" for name in (*RECENCY, *FEATURES)],
+        seconds_between("_version.emitted_at", time).alias("feature_age_seconds"),
     )
 
 
 def training_set(labels: DataFrame, versions: DataFrame) -> DataFrame:
     """Each usable label with the features that were really available at its moment."""
-    return features_as_of(usable_labels(labels), versions, like=labels)
+    return features_as_of(usable_labels(labels), versions, once_per="txn_id")
 
 
 def leakage_by_day(labels: DataFrame, versions: DataFrame) -> DataFrame:
@@ -97,17 +94,15 @@ def leakage_by_day(labels: DataFrame, versions: DataFrame) -> DataFrame:
     cards = hours.groupBy("card_id").agg(
         F.max_by("hour_final_at", "window_start").alias("current_at"), F.min("first_at").alias("first_at")
     )
-    own_hour = {"window_start": HOURLY.start("event_time")}
-    placed, like = usable_labels(labels).withColumns(own_hour), labels.withColumns(own_hour)
-    by_card = lookup_join(placed, cards, ["card_id"], "txn_id", like).withColumn("counted", F.lit(True))
-    by_hour = lookup_join(placed, hours.drop("first_at"), HOUR_KEY, "txn_id", like)
+    placed = usable_labels(labels).withColumn("window_start", HOURLY.start("event_time"))
+    by_card = lookup_join(placed.distinct(), cards, ["card_id"], "txn_id", like=placed)
     time = F.col("event_time")
     return (
-        stack(by_card, by_hour)
+        lookup_join(by_card, hours.drop("first_at"), HOUR_KEY, "txn_id", like=placed)
         .groupBy(utc_date(time).alias("txn_date"), LABEL)
         .agg(
-            F.count("counted").alias("n_labels"),
-            (F.count("counted") - F.count_if(F.col("first_at") <= time)).alias("n_no_history"),
+            F.count("*").alias("n_labels"),
+            (F.count("*") - F.count_if(F.col("first_at") <= time)).alias("n_no_history"),
             F.count("hour_final_at").alias("n_own_hour"),
             F.count_if(F.col("hour_final_at") > time).alias("n_own_hour_leaks"),
             F.count_if(F.col("current_at") > time).alias("n_current_leaks"),

@@ -50,7 +50,7 @@ def cell_summaries(features: FeatureSet, counts: Counts | None = None) -> list[S
     summaries = []
     for window in features.windows:
         counted = counts(window) if counts else None
-        summaries += [summary if counted is None else summary.only(counted) for summary in window.summaries()]
+        summaries += [summary if counted is None else summary.only(counted) for summary in window.summaries]
     return summaries
 
 
@@ -75,7 +75,7 @@ def features_of_cells(cells: DataFrame, features: FeatureSet) -> DataFrame:
     outer_summaries = []
     if features.outer:
         cells = cells.repartition(*period)
-        outer_summaries = features.outer.summaries()
+        outer_summaries += features.outer.summaries
         for column, name in features.outer.distinct_counts.items():
             sighting = F.row_number().over(Window.partitionBy(*period, column).orderBy("window_start"))
             first_use = Total(name, ((sighting == 1) & F.isnotnull(column)).cast("long"))
@@ -85,7 +85,7 @@ def features_of_cells(cells: DataFrame, features: FeatureSet) -> DataFrame:
     # With a single counted column, each of a window's cells holds a different value.
     count_values = F.count if len(features.distinct_inputs) == 1 else F.count_distinct
     windows = cells.groupBy(*period, "window_start").agg(
-        *merge([*features.inner.summaries(), *outer_summaries]),
+        *merge([*features.inner.summaries, *outer_summaries]),
         *[count_values(c).alias(name) for c, name in features.inner.distinct_counts.items()],
     )
     whole_period = Window.partitionBy(*period)
@@ -107,13 +107,13 @@ def running_features(
     order: Sequence[str] | None = None,
     counts: Counts | None = None,
     earlier: DataFrame | None = None,
-    like: DataFrame | None = None,
+    once_per: str | None = None,
 ) -> DataFrame:
     """Add to each row the features of its windows as they stood once it and its ties were known.
 
     Rows become known in ``order``, which starts with a timestamp and defaults to their own time.
-    ``earlier`` holds the cells of rows that were known before all of these. ``like`` offers cheaper
-    rows from which to plan the division of the work.
+    ``earlier`` holds the cells of rows that were known before all of these. Rows that share the id
+    ``once_per`` are copies, of which one is kept.
     """
     order = list(order or [features.time])
     own = _in_windows(rows, features).withColumns(
@@ -127,16 +127,15 @@ def running_features(
         counted = {f"{name}_of": name for name in window.distinct_counts.values()}
         values = [F.when(F.isnotnull(window.row_count), F.col(column)) for column in window.distinct_counts]
         known = known.withColumns(dict(zip(counted, values)))
-        scans.append(Scan(window.summaries(), within=[start], distinct_counts=counted))
+        scans.append(Scan(window.summaries, within=[start], distinct_counts=counted))
 
-    slicer = slice_busy_keys(placeable(rows if like is None else like, features), [features.entity], order[0])
-    scanned = running(known, [features.entity], order, slicer, *scans)
+    slicer = slice_busy_keys(own, [features.entity], order[0])
+    scanned = running(known, [features.entity], order, slicer, *scans, once_per=once_per)
     return features.finish(scanned.where("_own")).select(*rows.columns, *features.columns)
 
 
-def trailing_features(rows: DataFrame, features: FeatureSet, like: DataFrame | None = None) -> DataFrame:
+def trailing_features(rows: DataFrame, features: FeatureSet, once_per: str | None = None) -> DataFrame:
     """Add to each row the features over the window lengths that end at its own time."""
-    spans = [Span(w.length, w.summaries(), w.distinct_counts) for w in features.windows]
-    planned = placeable(rows if like is None else like, features)
-    summarized = trailing(placeable(rows, features), [features.entity], features.time, *spans, like=planned)
+    spans = [Span(w.length, w.summaries, w.distinct_counts) for w in features.windows]
+    summarized = trailing(placeable(rows, features), [features.entity], features.time, *spans, once_per=once_per)
     return features.finish(summarized).select(*rows.columns, *features.columns)

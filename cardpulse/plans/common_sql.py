@@ -77,7 +77,8 @@ def card_features(in_hour: str, in_day: str) -> str:
     return f"""
     SELECT card_id, window_start, window_end, {FEATURES}, txn_amount_stddev_24h
     FROM (
-        SELECT h.*, d.* EXCLUDE (card_id, window_start, window_end), {zscore("txn_amount_max_1h")} AS amount_zscore_vs_24h
+        SELECT h.*, d.* EXCLUDE (card_id, window_start, window_end),
+               {zscore("txn_amount_max_1h")} AS amount_zscore_vs_24h
         FROM ({per_window(in_hour, "hour", hour_figures())}) h
         JOIN ({per_window(in_day, "day", day_figures())}) d
           ON d.card_id = h.card_id AND d.window_start = date_trunc('day', h.window_start)

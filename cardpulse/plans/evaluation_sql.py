@@ -7,7 +7,8 @@ _USABLE = "usable AS (FROM holdout_scores WHERE is_fraud_label IN (0, 1) AND sco
 _CUMULATED = f"""{_USABLE},
 cumulated AS (
     SELECT *, (sum(is_fraud_label) OVER flagged)::BIGINT AS tp, (sum(1 - is_fraud_label) OVER flagged)::BIGINT AS fp,
-           nullif(sum(is_fraud_label) OVER model, 0) AS positives, nullif(sum(1 - is_fraud_label) OVER model, 0) AS negatives
+           nullif(sum(is_fraud_label) OVER model, 0) AS positives,
+           nullif(sum(1 - is_fraud_label) OVER model, 0) AS negatives
     FROM usable WINDOW model AS (PARTITION BY model_name), flagged AS (PARTITION BY model_name ORDER BY score DESC)
 )"""
 
@@ -43,7 +44,9 @@ FROM cumulated GROUP BY 1
 
 CLASS_REPORTS = f"""
 WITH {_USABLE},
-judged AS (SELECT model_name, is_fraud_label AS truth, (score >= 0.5)::INTEGER AS guess, unnest([0, 1]) AS class FROM usable),
+judged AS (
+    SELECT model_name, is_fraud_label AS truth, (score >= 0.5)::INTEGER AS guess, unnest([0, 1]) AS class FROM usable
+),
 classes AS (
     SELECT model_name, class::VARCHAR AS line_name,
            coalesce(avg((truth = class)::INTEGER) FILTER (WHERE guess = class), 0) AS precision_score,
@@ -54,7 +57,8 @@ classes AS (
 )
 SELECT * FROM classes
 UNION ALL
-SELECT model_name, 'accuracy', NULL, NULL, avg((truth = guess)::INTEGER), count(*) FROM judged WHERE class = 0 GROUP BY 1
+SELECT model_name, 'accuracy', NULL, NULL, avg((truth = guess)::INTEGER), count(*)
+FROM judged WHERE class = 0 GROUP BY 1
 UNION ALL
 SELECT model_name, 'macro avg', avg(precision_score), avg(recall_score), avg(f1_score), sum(support)::BIGINT
 FROM classes GROUP BY 1
@@ -74,7 +78,10 @@ FROM (SELECT model_name, {confusion("score >= 0.75")} FROM usable GROUP BY 1)
 CALIBRATION_CURVES = f"""
 WITH {_USABLE},
 sorted AS (SELECT model_name, list(score ORDER BY score) AS scores FROM usable GROUP BY 1),
-cuts AS (SELECT model_name, list_transform(range(1, 10), lambda k: scores[k * (len(scores) - 1) // 10 + 1]) AS edges FROM sorted)
+cuts AS (
+    SELECT model_name, list_transform(range(1, 10), lambda k: scores[k * (len(scores) - 1) // 10 + 1]) AS edges
+    FROM sorted
+)
 SELECT model_name, len(list_filter(edges, lambda edge: edge < score))::INTEGER AS bin_no, count(*) AS n_rows,
        avg(score) AS mean_score, avg(is_fraud_label) AS fraud_rate
 FROM usable JOIN cuts USING (model_name) GROUP BY 1, 2

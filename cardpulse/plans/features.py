@@ -33,7 +33,11 @@ USER_ACTIVITY = FeatureSet(
     outer=FeatureWindow(
         "6h",
         6 * HOUR,
-        (Feature("count_6h", "count"), Feature("avg_6h", "mean", "value"), Feature("types_6h", "distinct", "event_type")),
+        (
+            Feature("count_6h", "count"),
+            Feature("avg_6h", "mean", "value"),
+            Feature("types_6h", "distinct", "event_type"),
+        ),
     ),
 )
 
@@ -42,6 +46,10 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_table(spark, data_dir, "card_txns")
 
 
+def _usable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return usable_transactions(_archive(spark, data_dir), *columns)
+
+
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's velocity, spend and category spread per UTC hour."""
     return windows.tumbling_features(_archive(spark, data_dir), per_card(HOURLY))
@@ -75,61 +83,51 @@ def sketched_variety(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's features over the hour and the 24 hours that end with it."""
-    archive = _archive(spark, data_dir)
-    transactions = usable_transactions(archive, *TRANSACTION_FEATURES.inputs)
-    featured = windows.trailing_features(transactions, TRANSACTION_FEATURES, like=archive)
+    transactions = _usable(spark, data_dir, *TRANSACTION_FEATURES.inputs)
+    featured = windows.trailing_features(transactions, TRANSACTION_FEATURES, once_per="txn_id")
     return featured.select("txn_id", "card_id", "event_time", *FEATURES)
 
 
 def running_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour and day features as they stood at each transaction: labelled history without look-ahead."""
-    archive = _archive(spark, data_dir)
-    transactions = usable_transactions(archive, *CARD_FEATURES.inputs, LABEL)
-    featured = windows.running_features(transactions, CARD_FEATURES, like=archive)
+    transactions = _usable(spark, data_dir, *CARD_FEATURES.inputs, LABEL)
+    featured = windows.running_features(transactions, CARD_FEATURES, once_per="txn_id")
     return featured.select("txn_id", "card_id", "event_time", *STORED_FEATURES, LABEL)
 
 
 def category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, reach, fraud rate and mean amount per merchant category."""
-    archive = _archive(spark, data_dir)
-    return risk.category_risk(usable_transactions(archive, "card_id", "merchant_category", "amount", LABEL))
+    return risk.category_risk(_usable(spark, data_dir, "card_id", "merchant_category", "amount", LABEL))
 
 
 def prior_merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's merchant over the seven days before, a feature that never sees its own label."""
-    archive = _archive(spark, data_dir)
-    transactions = usable_transactions(archive, "merchant", "event_time", "amount", LABEL)
-    return risk.prior_merchant_risk(transactions, like=archive)
+    return risk.prior_merchant_risk(_usable(spark, data_dir, "merchant", "event_time", "amount", LABEL))
 
 
 def card_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's usual amount and its three favourite categories."""
-    archive = _archive(spark, data_dir)
-    return risk.card_habits(usable_transactions(archive, "card_id", "merchant_category", "amount", LABEL))
+    return risk.card_habits(_usable(spark, data_dir, "card_id", "merchant_category", "amount", LABEL))
 
 
 def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small charges that are at least the third on their card within ten minutes."""
-    archive = _archive(spark, data_dir)
-    transactions = usable_transactions(archive, "card_id", "event_time", "amount")
-    return patterns.CARD_TESTING.flagged(transactions, like=archive).drop("amount")
+    transactions = _usable(spark, data_dir, "card_id", "event_time", "amount")
+    return patterns.CARD_TESTING.flagged(transactions).drop("amount")
 
 
 def amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions of at least eight times their card's mean amount so far."""
-    archive = _archive(spark, data_dir)
-    transactions = usable_transactions(archive, "card_id", "event_time", "amount")
-    return patterns.AMOUNT_ANOMALY.flagged(transactions, like=archive).drop("event_time")
+    transactions = _usable(spark, data_dir, "card_id", "event_time", "amount")
+    return patterns.AMOUNT_ANOMALY.flagged(transactions).drop("event_time")
 
 
 def category_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions in a merchant category that their card had never used."""
-    archive = _archive(spark, data_dir)
-    transactions = usable_transactions(archive, "card_id", "event_time", "merchant_category")
-    return patterns.CATEGORY_JUMP.flagged(transactions, like=archive).drop("event_time")
+    transactions = _usable(spark, data_dir, "card_id", "event_time", "merchant_category")
+    return patterns.CATEGORY_JUMP.flagged(transactions).drop("event_time")
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three pattern rules, alone and together, judged against the labels."""
-    archive = _archive(spark, data_dir)
-    return patterns.judge_rules(usable_transactions(archive, *CARD_FEATURES.inputs, LABEL), like=archive)
+    return patterns.judge_rules(_usable(spark, data_dir, *CARD_FEATURES.inputs, LABEL))

@@ -48,7 +48,8 @@ FROM valid_requests
 
 SERVED_FEATURES = f"""
 WITH {_LOOKED_UP}
-SELECT request_id, feature_source, {each_feature("coalesce(" + json_number("doc", "'{name}'") + ", {default}) AS {name}")}
+SELECT request_id, feature_source,
+       {each_feature("coalesce(" + json_number("doc", "'{name}'") + ", {default}) AS {name}")}
 FROM looked_up
 """
 
@@ -60,7 +61,8 @@ FROM card_documents, saved_models
 """
 
 LOGGED_DECISIONS = f"""
-SELECT response_id, card_id, round(raw_score::DECIMAL(18, 15), 4)::DOUBLE AS fraud_score, {decision("raw_score")} AS decision
+SELECT response_id, card_id, round(raw_score::DECIMAL(18, 15), 4)::DOUBLE AS fraud_score,
+       {decision("raw_score")} AS decision
 FROM score_log WHERE raw_score BETWEEN 0 AND 1
 """
 
@@ -92,7 +94,8 @@ DECISIONS_BY_STORE = f"""
 WITH RECURSIVE {DOCUMENTS}, {MODELS},
 sides AS (
     SELECT card_id, doc, {FEATURES}, model_id, inputs
-    FROM card_documents JOIN {current_versions(f"emitted_at <= {DUMPED_AT}")} USING (card_id) JOIN saved_models ON deployed
+    FROM card_documents JOIN {current_versions(f"emitted_at <= {DUMPED_AT}")} USING (card_id)
+    JOIN saved_models ON deployed
 ),
 vectors AS (
     SELECT card_id, model_id, true AS is_online, {DOCUMENT_VECTOR} AS vector FROM sides
@@ -134,7 +137,8 @@ FROM outcomes GROUP BY 1
 
 FEATURE_FRESHNESS = """
 SELECT emitted_at::DATE AS emit_date, count(*) AS n_versions, quantile_cont(delay, 0.5) AS p50_seconds,
-       quantile_cont(delay, 0.99) AS p99_seconds, max(delay) AS max_seconds, avg((delay < 1.5)::INTEGER) AS share_on_target
+       quantile_cont(delay, 0.99) AS p99_seconds, max(delay) AS max_seconds,
+       avg((delay < 1.5)::INTEGER) AS share_on_target
 FROM (SELECT DISTINCT *, (epoch_us(emitted_at) - epoch_us(ingested_at)) / 1e6 AS delay FROM offline_features)
 WHERE ingested_at IS NOT NULL GROUP BY 1
 """

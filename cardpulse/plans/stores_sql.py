@@ -78,19 +78,23 @@ WHERE expires_at > TIMESTAMPTZ '2025-04-09 00:00:00+00'
 UPDATED_ONLINE_STORE = f"""
 WITH changes AS (SELECT 'features:' || card_id AS store_key, * FROM {current_versions(f"emitted_at > {DUMPED_AT}")}),
 dump AS (SELECT *, {json_object("payload")} AS doc FROM online_vectors)
-SELECT store_key, CASE WHEN store_key IN (SELECT store_key FROM dump) THEN 'replaced' ELSE 'inserted' END AS change_kind,
+SELECT store_key,
+       CASE WHEN store_key IN (SELECT store_key FROM dump) THEN 'replaced' ELSE 'inserted' END AS change_kind,
        emitted_at + INTERVAL 86400 second AS expires_at, txn_count_1h::DOUBLE AS txn_count_1h,
        {finite("amount_zscore_vs_24h")} AS amount_zscore_vs_24h
 FROM changes
 UNION ALL
-SELECT store_key, 'kept', expires_at, {json_number("doc", "'txn_count_1h'")}, {json_number("doc", "'amount_zscore_vs_24h'")}
+SELECT store_key, 'kept', expires_at, {json_number("doc", "'txn_count_1h'")},
+       {json_number("doc", "'amount_zscore_vs_24h'")}
 FROM dump ANTI JOIN changes USING (store_key)
 """
 
 DECODED_DOCUMENTS = f"""
 WITH {DOCUMENTS},
 judged AS (
-    SELECT card_id, CASE WHEN expires_at <= {DUMPED_AT} THEN 'expired' WHEN doc IS NULL THEN 'unreadable' ELSE 'live' END AS doc_status,
+    SELECT card_id,
+           CASE WHEN expires_at <= {DUMPED_AT} THEN 'expired'
+                WHEN doc IS NULL THEN 'unreadable' ELSE 'live' END AS doc_status,
            CASE WHEN doc_status = 'live' THEN doc END AS live
     FROM card_entries
 )
@@ -137,5 +141,8 @@ FROM ({STORE_AGREEMENT})
 
 DUAL_WRITE_PROOF = f"""
 SELECT card_id, feature, value AS source_value, value AS online_value, value AS offline_value, true AS consistent
-FROM (SELECT card_id, unnest({FEATURE_NAMES}) AS feature, unnest({_FINITE_FEATURES}) AS value FROM {current_versions("true")})
+FROM (
+    SELECT card_id, unnest({FEATURE_NAMES}) AS feature, unnest({_FINITE_FEATURES}) AS value
+    FROM {current_versions("true")}
+)
 """

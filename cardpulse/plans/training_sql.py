@@ -86,10 +86,12 @@ FROM binned GROUP BY feature, is_fraud_label, bin_no, lo, hi
 """
 
 EXPLORATION_REPORT = f"""
-SELECT 'shape' AS section_name, 'frame' AS subject, 'rows' AS metric, count(*)::DOUBLE AS metric_value FROM training_frame
+SELECT 'shape' AS section_name, 'frame' AS subject, 'rows' AS metric, count(*)::DOUBLE AS metric_value
+FROM training_frame
 UNION ALL
 SELECT 'balance', 'is_fraud_label', unnest(['legitimate', 'fraud', 'fraud_rate']),
-       unnest([count(*) FILTER (WHERE is_fraud_label = 0), count(*) FILTER (WHERE is_fraud_label = 1), avg(is_fraud_label)])
+       unnest([count(*) FILTER (WHERE is_fraud_label = 0), count(*) FILTER (WHERE is_fraud_label = 1),
+               avg(is_fraud_label)])
 FROM training_frame WHERE is_fraud_label IN (0, 1)
 UNION ALL
 SELECT 'profile', column_name, unnest(['count', 'mean', 'std', 'min', 'p25', 'p50', 'p75', 'max']),
@@ -122,7 +124,8 @@ vectors AS (
 ),
 {PROBABILITIES},
 stages AS (
-    SELECT vector_no, n_rounds::INTEGER AS n_rounds, coalesce(sum(leaf_value) FILTER (WHERE tree_no < n_rounds), 0) AS total
+    SELECT vector_no, n_rounds::INTEGER AS n_rounds,
+           coalesce(sum(leaf_value) FILTER (WHERE tree_no < n_rounds), 0) AS total
     FROM leaves, range(20, 201, 20) steps(n_rounds) GROUP BY 1, 2
 ),
 ranked AS (

@@ -28,10 +28,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
-    def partition_numbers(self, column: str) -> list[int]:
-        """The values, rising, of the integer column by which this folder is partitioned."""
+    def partitions(self, column: str, name: str = "") -> list[str]:
+        """The values, as text, of the column by which this folder or a subfolder is partitioned."""
         prefix = f"{column}="
-        return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
+        return [entry.removeprefix(prefix) for entry in self.names(name) if entry.startswith(prefix)]
 
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))

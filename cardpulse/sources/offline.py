@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from cardpulse.features import FEATURES
-from cardpulse.operators.frames import require_columns
+from cardpulse.operators.frames import require_columns, small_frame
 from cardpulse.operators.versions import VERSION_KEY, with_event_date
 from cardpulse.sources.files import Folder
 from cardpulse.sources.schemas import FEATURE_VERSION, layout
@@ -41,7 +41,11 @@ class FeatureHistory(ABC):
         """The versions whose ``event_date`` lies from ``first`` through ``last``."""
 
     @abstractmethod
-    def _save(self, rows: DataFrame) -> None: ...
+    def _save(self, writer: DataFrameWriter) -> None: ...
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows, divided among tasks as they should be written."""
+        return rows
 
     def last_batch_id(self) -> int:
         """The greatest stored batch id, -1 if there is none."""
@@ -59,7 +63,8 @@ class FeatureHistory(ABC):
         """Store versions that the caller knows to be distinct and new, without reading anything."""
         require_columns(versions, FEATURE_VERSION.names, "A write to the offline store")
         counter = Observation()
-        self._save(with_event_date(versions).to(STORED_VERSION).observe(counter, F.count("*").alias("rows")))
+        rows = self._arranged(with_event_date(versions).to(STORED_VERSION))
+        self._save(_appending(rows.observe(counter, F.count("*").alias("rows"))))
         return counter.get["rows"]
 
     def _not_stored(self, versions: DataFrame) -> DataFrame:
@@ -92,12 +97,15 @@ class OfflineStore(FeatureHistory):
         lowest, highest = (f"{PARTITION}={day.isoformat()}" for day in (first, last))
         wanted = [f"{root}/{name}" for name in self.folder.names() if lowest <= name <= highest]
         if not wanted:
-            return self.spark.createDataFrame([], STORED_VERSION).limit(0)
+            return small_frame(self.spark, STORED_VERSION, [])
         return self.spark.read.schema(STORED_VERSION).option("basePath", root).parquet(*wanted)
 
-    def _save(self, rows: DataFrame) -> None:
-        # Rebalancing gives a quiet date one file and splits a busy one over as many as it needs.
-        _appending(rows.hint("rebalance", PARTITION)).partitionBy(PARTITION).parquet(self.folder.path)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """A quiet date gets one file, and a busy one as many as it needs."""
+        return rows.hint("rebalance", PARTITION)
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.partitionBy(PARTITION).parquet(self.folder.path)
 
 
 @dataclass(frozen=True)
@@ -125,8 +133,8 @@ class WarehouseTable(FeatureHistory):
         rows = self.spark.read.options(**self.options).table(self.name)
         return rows.where(F.col(PARTITION).between(first.isoformat(), last.isoformat()))
 
-    def _save(self, rows: DataFrame) -> None:
-        _appending(rows).format(self.format).options(**self.options).saveAsTable(self.name)
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.format(self.format).options(**self.options).saveAsTable(self.name)
 
 
 def _appending(rows: DataFrame) -> DataFrameWriter:

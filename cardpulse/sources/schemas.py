@@ -110,6 +110,7 @@ TREE_NODE = layout(
 MODEL_ARTIFACT = layout(
     model_id=_LONG, base_margin=_DOUBLE, feature_columns=ArrayType(_TEXT), nodes=ArrayType(TREE_NODE)
 )
+FEATURE_IMPORTANCE = layout(feature=_TEXT, feature_no=_INT, importance=_DOUBLE, importance_rank=_INT)
 
 # The input tables of a data folder, by name.
 TABLES = {

@@ -113,7 +113,7 @@ class KafkaTopic:
             "kafka.enable.idempotence": "true",
             **self.options,
         }
-        for wave in outbox.partition_numbers("wave"):
+        for wave in sorted(outbox.partitions("wave"), key=int):
             due = spark.read.schema(MESSAGE).parquet(f"{outbox.path}/wave={wave}")
             ordered = due.repartition("msg_key").sortWithinPartitions("broker_ts", "msg_offset")
             records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

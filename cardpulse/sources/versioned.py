@@ -68,11 +68,16 @@ class VersionedTable:
         reader = self.spark.read.schema(StructType.fromJson(layout["schema"])).option("basePath", self.folder.path)
         rows = reader.parquet(*[f"{self.folder.path}/{write.name}" for write in writes]).drop(_WRITE)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         if layout["keys"] and len(writes) > 1:
             rows = latest_per_key(rows, layout["keys"], [*layout["newest_by"], _STEP])
         return rows.drop(_STEP)
 
+    def partitions(self, column: str, since: int = 0) -> set[str]:
+        """The values, as text, of the column by which the writes from that step on are partitioned."""
+        writes = (write for write in self._writes() if write.step >= since)
+        return {value for write in writes for value in self.folder.partitions(column, write.name)}
+
     def append(self, rows: DataFrame, step: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Add rows and return their number; 0 if the step was finished before."""
         step = self._due(step)

@@ -27,7 +27,7 @@ def recall(table: KeyedTable, step: int, wanted: DataFrame) -> DataFrame | None:
 
     A batch that is redone so never sees its own earlier attempt.
     """
-    return table.read(before=step, matching=wanted) if table.exists(before=step) else None
+    return table.read(before=step, matching=wanted.distinct()) if table.exists(before=step) else None
 
 
 def not_yet_passed(deadline: Column, batch: DataFrame, skew: timedelta) -> Column:

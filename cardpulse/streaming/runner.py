@@ -78,10 +78,10 @@ def start_batches(
     Steps start beyond all that the ``outputs`` hold, so a new checkpoint can go on with old tables.
     """
     pinned = Folder(stream.sparkSession, f"{settings.checkpoint}/steps")
-    if not pinned.partition_numbers("first"):
+    if not pinned.partitions("first"):
         taken = max(output.last_step() for output in outputs)
         pinned.create(f"first={(taken // STEP_STRIDE + 1) * STEP_STRIDE}")
-    (first,) = pinned.partition_numbers("first")
+    (first,) = map(int, pinned.partitions("first"))
 
     def write_step(batch: DataFrame, batch_no: int) -> None:
         write(batch, first + batch_no * STEP_STRIDE)

@@ -60,7 +60,7 @@ def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta)
     placed = in_open_windows(events, widest, skew, features.time).withColumn(
         "_slot", F.when(arrived_in_time(inner, features.time), position)
     )
-    slot, summaries = F.col("_slot"), inner.summaries()
+    slot, summaries = F.col("_slot"), inner.summaries
 
     def summaries_of(rows: Column) -> Column:
         return record(**{summary.name: summary.only(rows).of_rows() for summary in summaries})
@@ -73,7 +73,7 @@ def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta)
         aggregates.append(F.collect_set(seen).alias(name))
         counts[name] = F.size(F.filter(name, lambda entry: entry["slot"] == slot)).cast("long")
     if features.outer:
-        aggregates += summarize(features.outer.summaries())
+        aggregates += summarize(features.outer.summaries)
         for column, name in features.outer.distinct_counts.items():
             aggregates.append(F.size(F.collect_set(column)).cast("long").alias(name))
 

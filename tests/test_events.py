@@ -19,7 +19,7 @@ from cardpulse.plans.ingest import published_messages
 from cardpulse.sources.schemas import EVENT, FRAUD_LABEL, MESSAGE, SCORE_REQUEST, TRANSACTION
 from cardpulse.sources.tables import read_table
 from cardpulse.sources.topic import FolderTopic, KafkaTopic, open_topic
-from tests.compare import assert_rows, dicts_of, rows_of, run_sql
+from tests.compare import dicts_of, rows_of, run_sql
 from tests.samples import at, event, frame, message, request, transaction
 
 

@@ -37,10 +37,10 @@ def test_a_moment_in_the_past_is_pushed_into_the_scan(plan_of):
     assert "LessThanOrEqual(emitted_at" in plan_of(stores.store_agreement)
 
 
-def test_without_busy_cards_running_features_cost_one_shuffle_beyond_removing_copies(plan_of):
+def test_without_busy_cards_features_per_transaction_take_one_shuffle(plan_of):
     for query in (features.running_features, features.trailing_features):
         plan = plan_of(query)
-        assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 2)
+        assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
 
 
 def test_an_order_over_the_whole_topic_gathers_only_one_summary_per_slice(plan_of):

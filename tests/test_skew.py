@@ -47,11 +47,18 @@ def test_the_list_of_busy_keys_is_bounded(spark, split_keys):
 
 
 def test_a_burst_on_one_key_is_scanned_by_many_tasks(skewed):
-    counted = numbered(skewed, ["key"], ["at", "id"], slice_busy_keys(skewed, ["key"], "at"), "result")
+    counted = numbered(skewed, ["key"], ["at", "id"], "result")
     assert fullest_task(counted) < 2 * ROWS / TASKS
     assert counted.where("key = -1 AND result = id / 3 + 1").count() == ROWS / 3
 
 
+def test_a_third_of_the_rows_may_be_copies_of_one(skewed):
+    copies = skewed.selectExpr("key", "if(key = -1, -1, id) AS id")
+    counted = numbered(copies, ["key"], ["id"], "result", once_per="id")
+    assert rows_of(counted.where("key = -1")) == [(-1, -1, 1)]
+    assert counted.count() == ROWS * 2 / 3 + 1
+
+
 def test_a_busy_key_is_looked_up_by_many_tasks(skewed):
     table = skewed.groupBy("key").agg(F.min("key").alias("result"))
     joined = lookup_join(skewed, table, ["key"], "id")
