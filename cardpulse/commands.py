@@ -22,7 +22,7 @@ from cardpulse.sources import schemas
 from cardpulse.sources.offline import open_history, read_history
 from cardpulse.sources.online import OnlineStore
 from cardpulse.sources.tables import read_table, write_table
-from cardpulse.sources.topic import folder_stream, open_topic
+from cardpulse.sources.topic import folder_stream, open_topic, read_folder
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
 from cardpulse.streaming.runner import StreamSettings
@@ -316,4 +316,5 @@ def stream_outcomes(
     """Match the responses and labels that arrive in two folders, and keep daily error counts."""
     responses = folder_stream(spark, score_log, schemas.LOGGED_SCORE)
     truth = folder_stream(spark, labels, schemas.FRAUD_LABEL)
-    decisions.start_score_outcomes(responses, truth, output, settings, threshold).awaitTermination()
+    present = read_folder(spark, score_log, schemas.LOGGED_SCORE)
+    decisions.start_score_outcomes(responses, truth, output, settings, threshold, like=present).awaitTermination()

@@ -14,6 +14,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 _SECRET = secrets.randbits(63)
 
+# Text whose strings hold no control characters and only the escapes that JSON has.
+_SOUND_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
+
 
 def decode_object(text: ColumnOrName, fields: StructType) -> Column:
     """The given fields of ``text``; null unless the text is exactly one complete JSON object.
@@ -30,7 +33,10 @@ def decode_object(text: ColumnOrName, fields: StructType) -> Column:
     item = StructType([*fields, StructField(_SEAL, LongType())])
 
     def first_if_whole(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1)[_SEAL] == _SECRET), F.get(items, 0))
+        first, whole = F.get(items, 0), (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == _SECRET)
+        # The parser can take a broken string for a mistyped field, so a null calls for a closer look.
+        filled = F.least(F.lit(True), *[F.isnotnull(first[name]) for name in fields.names])
+        return F.when(whole & (filled | F.rlike(text, F.lit(_SOUND_STRINGS))), first)
 
     parsed = F.from_json(sealed, ArrayType(item), _STRICT)
     return F.explode_outer(F.transform(F.array(parsed), first_if_whole))

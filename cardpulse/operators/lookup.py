@@ -11,32 +11,49 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators.skew import busy_keys, key_hash, most_parts, rows_per_key
 
+SALT = "_salt"
 
-def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Left-join ``table``, which has at most one row per key.
+# The hash of each busy key, and over how many tasks its rows are spread.
+Salts = Sequence[tuple[int, int]]
 
-    The rows of busy keys are spread over tasks by their ``spread_by`` column, and only those keys'
-    table rows are copied. Adaptive execution cannot be relied on for this: it leaves a join unsplit
-    when one side is an aggregate, as most lookup tables are. ``like`` offers cheaper rows with
-    similar keys in which to look for the busy ones.
-    """
-    spark = rows.sparkSession
-    columns = [*rows.columns, *[name for name in table.columns if name not in keys]]
-    busy = busy_keys(rows if like is None else like, keys)
-    if not busy:
-        return rows.join(table, list(keys), "left").select(*columns)
 
+def choose_salts(rows: DataFrame, keys: Sequence[str]) -> Salts:
+    per_salt, most = rows_per_key(rows.sparkSession), most_parts(rows.sparkSession)
+    return [(key, min(math.ceil(count / per_salt), most)) for key, count in busy_keys(rows, keys).items()]
+
+
+def salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: Salts
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and the columns to join them on.
+
+    The rows of busy keys are spread by their ``spread_by`` column, and only those keys' table rows
+    are copied.
+    """
+    if not salts:
+        return rows, table, list(keys)
     # One row per busy key, of which there are never more than ``most_parts``.
-    per_salt, most = rows_per_key(spark), most_parts(spark)
-    salts = [min(math.ceil(count / per_salt), most) for count in busy.values()]
-    listed = F.broadcast(spark.createDataFrame(pa.table({"_key": list(busy), "_salts": salts})))
+    listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table(list(zip(*salts)), ["_key", "_salts"])))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash(keys)).join(listed, "_key", "left")
+        return side.join(listed, key_hash(keys) == F.col("_key"), "left")
 
     count = F.coalesce("_salts", F.lit(1))
-    salted = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(spread_by), count).alias("_salt"))
-    copied = with_salts(table).select(*table.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt"))
-    return salted.join(copied, [*keys, "_salt"], "left").select(*columns)
+    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(spread_by), count).alias(SALT))
+    copied = with_salts(table).select(*table.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias(SALT))
+    return spread, copied, [*keys, SALT]
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``table``, which has at most one row per key, salting just the busy keys.
+
+    Adaptive execution cannot be relied on for this: it leaves a join unsplit when one side is an
+    aggregate, as most lookup tables are. ``like`` offers cheaper rows with similar keys in which to
+    look for the busy ones.
+    """
+    salts = choose_salts(rows if like is None else like, keys)
+    spread, copied, on = salted(rows, table, keys, spread_by, salts)
+    looked_up = [name for name in table.columns if name not in keys]
+    return spread.join(copied, on, "left").select(*rows.columns, *looked_up)

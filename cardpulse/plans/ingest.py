@@ -10,7 +10,7 @@ from cardpulse.operators import events, topic_health
 from cardpulse.operators.frames import stack
 from cardpulse.operators.validation import is_valid
 from cardpulse.session import scratch_folder
-from cardpulse.sources.tables import input_table
+from cardpulse.sources.tables import input_table, write_table
 from cardpulse.sources.topic import FolderTopic
 
 
@@ -58,7 +58,10 @@ def topic_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a five-minute event-time watermark would lose from their hour or day."""
-    return topic_health.behind_watermark(events.valid_events(input_table(spark, data_dir, "txn_messages")))
+    valid = events.valid_events(input_table(spark, data_dir, "txn_messages"))
+    # The audit passes over the events twice, and parsing costs far more than keeping these columns.
+    arrivals = write_table(valid.select(*events.ARRIVAL, "card_id", "event_time"), scratch_folder(spark, "arrivals"))
+    return topic_health.behind_watermark(arrivals)
 
 
 def lateness_costs(spark: SparkSession, data_dir: str) -> DataFrame:

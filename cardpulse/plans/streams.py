@@ -125,11 +125,12 @@ def streamed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily error counts at the production threshold, from the streams of responses and labels."""
+    log, output = input_table(spark, data_dir, "score_log"), scratch_folder(spark, "outcomes")
     responses, labels = together(
         spark,
-        lambda: Replay(input_table(spark, data_dir, "score_log"), "scored_at"),
+        lambda: Replay(log, "scored_at"),
         lambda: Replay(input_table(spark, data_dir, "fraud_labels"), "event_time"),
     )
-    output = scratch_folder(spark, "outcomes")
-    decisions.start_score_outcomes(responses.stream, labels.stream, output, labels.settings()).awaitTermination()
+    query = decisions.start_score_outcomes(responses.stream, labels.stream, output, labels.settings(), like=log)
+    query.awaitTermination()
     return read_table(spark, output)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,12 +46,15 @@ class Folder:
         return not names or self._files.getFileStatus(self._at(names[0])).getModificationTime() == first
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small new file."""
-        stream = self._files.create(self._at(name), False)
+        """Write a small new file, which appears whole or not at all."""
+        draft = self._at(f"{name}.{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self._files.rename(draft, self._at(name)):
+            raise OSError(f"Could not write {name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

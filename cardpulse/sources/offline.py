@@ -7,7 +7,7 @@ import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -37,8 +37,8 @@ class FeatureHistory(ABC):
     def exists(self) -> bool: ...
 
     @abstractmethod
-    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The versions whose ``event_date`` lies from ``first`` through ``last``."""
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The versions whose ``event_date`` lies from ``first`` through ``last``; None leaves an end open."""
 
     @abstractmethod
     def _save(self, writer: DataFrameWriter) -> None: ...
@@ -69,11 +69,11 @@ class FeatureHistory(ABC):
 
     def _not_stored(self, versions: DataFrame) -> DataFrame:
         """Only the dates and batches that the versions span are searched."""
-        bounds = [extreme(name) for name in (PARTITION, "batch_id") for extreme in (F.min, F.max)]
+        bounds = [extreme(value) for value in (F.unix_date(PARTITION), "batch_id") for extreme in (F.min, F.max)]
         first, last, least, greatest = with_event_date(versions).agg(*bounds).first()
         if first is None:
             return versions
-        nearby = self.read(first, last).where(F.col("batch_id").between(least, greatest))
+        nearby = self.read(_as_bound(first), _as_bound(last)).where(F.col("batch_id").between(least, greatest))
         # Structs compare null fields as equal, so versions without a card are recognised too.
         key = F.struct(*VERSION_KEY)
         return versions.distinct().join(nearby.select(key.alias("stored")), key == F.col("stored"), "left_anti")
@@ -89,13 +89,16 @@ class OfflineStore(FeatureHistory):
     def exists(self) -> bool:
         return self.folder.exists()
 
-    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """Folders outside the range are not even listed."""
         root = self.folder.path
         if not self.exists():
             raise FileNotFoundError(f"No offline store at {root}")
-        lowest, highest = (f"{PARTITION}={day.isoformat()}" for day in (first, last))
-        wanted = [f"{root}/{name}" for name in self.folder.names() if lowest <= name <= highest]
+        wanted = [
+            f"{root}/{PARTITION}={day}"
+            for day in self.folder.partitions(PARTITION)
+            if _calendar_place(first or day) <= _calendar_place(day) <= _calendar_place(last or day)
+        ]
         if not wanted:
             return small_frame(self.spark, STORED_VERSION, [])
         return self.spark.read.schema(STORED_VERSION).option("basePath", root).parquet(*wanted)
@@ -129,14 +132,29 @@ class WarehouseTable(FeatureHistory):
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         rows = self.spark.read.options(**self.options).table(self.name)
-        return rows.where(F.col(PARTITION).between(first.isoformat(), last.isoformat()))
+        if first:
+            rows = rows.where(F.col(PARTITION) >= first.isoformat())
+        return rows.where(F.col(PARTITION) <= last.isoformat()) if last else rows
 
     def _save(self, writer: DataFrameWriter) -> None:
         writer.format(self.format).options(**self.options).saveAsTable(self.name)
 
 
+def _as_bound(days_since_epoch: int) -> date | None:
+    """None beyond Python's calendar, where an event dated at the end of the year 9999 is stored."""
+    try:
+        return date(1970, 1, 1) + timedelta(days_since_epoch)
+    except OverflowError:
+        return None
+
+
+def _calendar_place(day: date | str) -> tuple[int, ...]:
+    """Year, month and day, also for years with a sign or with five digits."""
+    return tuple(map(int, str(day).rsplit("-", 2)))
+
+
 def _appending(rows: DataFrame) -> DataFrameWriter:
     # Under an attempt number of its own, a write cannot commit what a killed one left behind.
     attempt = secrets.randbelow(2**31 - 1) + 1
@@ -151,7 +169,7 @@ def open_history(spark: SparkSession, location: str) -> FeatureHistory:
 def read_history(spark: SparkSession, location: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """A range of dates of a store or, without one, all that it holds in any layout."""
     if first or last or location == WAREHOUSE:
-        return open_history(spark, location).read(first or date.min, last or date.max)
+        return open_history(spark, location).read(first, last)
     return load_all_layouts(spark, location)
 
 

@@ -29,6 +29,11 @@ class Topic(Protocol):
         """Send messages so that each key's are read in the order of their offsets."""
 
 
+def read_folder(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """The rows of the Parquet files that are anywhere below ``path`` now."""
+    return spark.read.schema(layout).parquet(path, recursiveFileLookup=True)
+
+
 def folder_stream(
     spark: SparkSession, path: str, layout: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -49,7 +54,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are in the folder now."""
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return read_folder(spark, self.path, MESSAGE)
 
     def next_offset(self, spark: SparkSession) -> int:
         if not Folder(spark, self.path).exists():

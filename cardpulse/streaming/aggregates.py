@@ -66,11 +66,12 @@ def start_deduplicated_days(messages: DataFrame, output: str, settings: StreamSe
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("card_id", *WINDOW, "txn_id")
         .agg(
-            F.min_by(F.struct("amount", "event_time", "broker_ts"), F.struct(*ARRIVAL)).alias("first"),
+            F.min_by(F.struct("card_id", "amount", "event_time", "broker_ts"), F.struct(*ARRIVAL)).alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
         .where("is_new")
-        .select("card_id", "first.*")
+        # A batch that kept a grouping key would miss the cache where a plan uses it twice.
+        .select("first.*")
     )
 
     def write(batch: DataFrame, step: int) -> None:

@@ -15,6 +15,7 @@ from cardpulse.models.base import Model
 from cardpulse.operators import events, validation, windows
 from cardpulse.operators.classification import confusion_matrix
 from cardpulse.operators.frames import stack
+from cardpulse.operators.lookup import choose_salts, salted
 from cardpulse.operators.monitoring import logged_scores
 from cardpulse.operators.scoring import answer_requests
 from cardpulse.session import cached, together
@@ -22,9 +23,11 @@ from cardpulse.sources.schemas import ONLINE_DOCUMENT
 from cardpulse.sources.tables import read_table
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.memory import not_yet_passed, open_memory, recall
-from cardpulse.streaming.runner import StreamSettings, interval, start_batches
+from cardpulse.streaming.runner import StreamSettings, interval, pinned, start_batches
 from cardpulse.streaming.windows import arrived_in_time
 
+_TXN = ["txn_id"]
+
 
 def start_request_scoring(
     requests: DataFrame,
@@ -100,40 +103,33 @@ def start_score_outcomes(
     threshold: float = PRODUCTION.flag,
     within: timedelta = HOUR,
     disorder: timedelta = 30 * DAY,
-    salts: int = 4,
+    like: DataFrame | None = None,
 ) -> StreamingQuery:
     """Match responses with the labels of their transactions and upsert each day's error counts.
 
     Either stream may run ahead of the other by any amount. ``disorder`` is how far a row may lag
-    within its own stream, as the label of a disputed charge does. The responses and label copies
-    of one transaction are spread over ``salts`` tasks.
+    within its own stream, as the label of a disputed charge does. ``like`` offers stored responses:
+    the ids that are busy there at the first start, such as a placeholder, are spread over tasks.
     """
-    table = KeyedTable(score_log.sparkSession, output, ["score_date"])
-    label = ["txn_id", "event_time"]
+    spark = score_log.sparkSession
+    table = KeyedTable(spark, output, ["score_date"])
+    salts = pinned(spark, settings, "salts", lambda: [] if like is None else choose_salts(logged_scores(like), _TXN))
+
+    # Copies are first removed per input task, so that not all copies of one label meet in one task.
+    label = [*_TXN, "event_time"]
     truth = (
         labels.where(validation.is_labelled() & F.isnotnull("event_time"))
-        .select(*label, LABEL, (F.spark_partition_id() % salts).alias("salt"))
+        .select(*label, LABEL, F.spark_partition_id().alias("task"))
         .withWatermark("event_time", interval(disorder))
-        .dropDuplicates([*label, "salt"])
+        .dropDuplicates([*label, "task"])
         .dropDuplicates(label)
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-        .alias("truth")
-    )
-    responses = (
-        logged_scores(score_log)
-        .withColumn("salt", F.pmod(F.hash("response_id"), salts))
-        .withWatermark("scored_at", interval(disorder))
-        .alias("response")
+        .drop("task")
     )
+    responses = logged_scores(score_log).withWatermark("scored_at", interval(disorder))
+    responses, truth, keys = salted(responses, truth, _TXN, "response_id", salts)
     reach = F.expr(f"INTERVAL {int(within.total_seconds())} SECONDS")
-    matches = responses.join(
-        truth,
-        [
-            F.col("response.txn_id") == F.col("truth.txn_id"),
-            F.col("response.salt") == F.col("truth.salt"),
-            F.col("scored_at").between(F.col("event_time") - reach, F.col("event_time") + reach),
-        ],
-    )
+    near = F.col("scored_at").between(F.col("event_time") - reach, F.col("event_time") + reach)
+    matches = responses.join(truth, [*[responses[key] == truth[key] for key in keys], near])
     counts = ["tp", "fp", "fn", "tn"]
 
     def write(batch: DataFrame, step: int) -> None:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardpulse.functions.time import MINUTE
-from cardpulse.session import session_settings
+from cardpulse.session import cached, session_settings
 from cardpulse.sources.files import Folder
 
 # The steps of a stream are this far apart, which leaves room for batch jobs to write in between.
 STEP_STRIDE = 100
 
+_QUERY = "query"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,6 +50,14 @@ def interval(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
+def pinned(spark: SparkSession, settings: StreamSettings, name: str, choose: Callable[[], Any]) -> Any:
+    """A JSON value that is chosen at the first start and then stays the same as long as the checkpoint."""
+    folder, file = Folder(spark, settings.checkpoint), f"{name}.json"
+    if not folder.exists(file):
+        folder.write_text(file, json.dumps(choose()))
+    return json.loads(folder.read_text(file))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, *, emits_on_close: bool = False
 ) -> StreamingQuery:
@@ -63,7 +73,7 @@ def start(
         conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     trigger = {"availableNow": True} if settings.drain else {"processingTime": interval(settings.trigger)}
     with session_settings(spark, conf):
-        return writer.option("checkpointLocation", f"{settings.checkpoint}/query").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{settings.checkpoint}/{_QUERY}").trigger(**trigger).start()
 
 
 def start_batches(
@@ -77,13 +87,20 @@ def start_batches(
 
     Steps start beyond all that the ``outputs`` hold, so a new checkpoint can go on with old tables.
     """
-    pinned = Folder(stream.sparkSession, f"{settings.checkpoint}/steps")
-    if not pinned.partitions("first"):
-        taken = max(output.last_step() for output in outputs)
-        pinned.create(f"first={(taken // STEP_STRIDE + 1) * STEP_STRIDE}")
-    (first,) = map(int, pinned.partitions("first"))
+    spark = stream.sparkSession
+    may_be_redone = Folder(spark, settings.checkpoint).exists(_QUERY)
+    taken = pinned(spark, settings, "steps_taken", lambda: max(output.last_step() for output in outputs))
 
     def write_step(batch: DataFrame, batch_no: int) -> None:
-        write(batch, first + batch_no * STEP_STRIDE)
-
-    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_step), settings)
+        nonlocal may_be_redone
+        step = (taken // STEP_STRIDE + 1 + batch_no) * STEP_STRIDE
+        if may_be_redone:
+            # Outputs skip a step that they have, but Spark's state only advances if the batch is computed.
+            with cached(batch):
+                batch.count()
+                write(batch, step)
+        else:
+            write(batch, step)
+        may_be_redone = False
+
+    return start(spark, stream.writeStream.outputMode(mode).foreachBatch(write_step), settings)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -38,6 +39,31 @@ def test_only_one_whole_object_is_readable(spark):
     assert {row.reasons for row in rows[: len(broken)]} == {"unreadable"}
 
 
+def test_damaged_messages_are_read_as_a_strict_parser_reads_them(spark):
+    draw = random.Random(1)
+    intact = json.dumps({**transaction(None, 12.5, merchant='é "b" \\'), "timestamp": "", "extra": {"y": [1, "z"]}})
+
+    def damaged(text):
+        place = draw.randrange(len(text))
+        return text[:place] + draw.choice(["", *'{}[]",:\\ \n01e.-\x00']) + text[place + draw.randrange(3) :]
+
+    def strictly(text):
+        try:
+            amount = json.loads(text).get("amount")
+        except ValueError:
+            return False, None
+        return True, amount if isinstance(amount, int | float) else None
+
+    texts = [damaged(damaged(intact)) for _ in range(5_000)]
+    assert [(row.readable, row.amount) for row in checked(spark, texts)] == list(map(strictly, texts))
+
+
+def test_a_very_long_message_is_read_whole(spark):
+    merchant = 'é"' * 200_000
+    (row,) = checked(spark, [json.dumps({"merchant": merchant})])
+    assert row.merchant == merchant
+
+
 def test_a_bad_field_spoils_no_other(spark):
     bad = ['"12.5"', '""', '"NaN"', "true", '{"amount": 3}', "[1, [2]]", "null"]
     rows = checked(spark, [f'{{"txn_id": "t", "amount": {v}, "is_fraud_label": {v}, "card_id": "c"}}' for v in bad])

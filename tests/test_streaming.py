@@ -69,14 +69,16 @@ def rows_in_state(query):
 
 
 @contextmanager
-def crashing_at(table_name):
-    """The job in the block must fail when it writes to that table, whatever it wrote before."""
+def crashing_at(table_name, once_written=False):
+    """The job in the block must fail just before, or just after, it writes to that table."""
     commit = VersionedTable._commit
 
     def crash(table, *arguments):
-        if table.folder.path.endswith(table_name):
+        is_target = table.folder.path.endswith(table_name)
+        if once_written or not is_target:
+            commit(table, *arguments)
+        if is_target:
             raise OSError("simulated crash")
-        commit(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
         patch.setattr(VersionedTable, "_commit", crash)
@@ -119,6 +121,14 @@ def test_the_feature_job_survives_a_crash_between_its_two_stores(topic, feature_
     assert rows_of(feature_job.metrics.read(), *counts) == [(1, 0, 0, 0, 1, 1), (5, 1, 2, 1, 2, 1)]
 
 
+def test_an_event_dated_at_the_end_of_time_does_not_stop_the_feature_job(topic, feature_job, settings):
+    topic.send(event(datetime.max.replace(tzinfo=UTC), arrived=at("10:00")), event(at("10:00"), card_id="b"))
+    with crashing_at("online"):
+        drained(feature_job.start(settings))
+    drained(feature_job.start(settings))
+    assert rows_of(feature_job.stores.offline.read(), "card_id") == [("a",), ("b",)]
+
+
 def test_a_job_runs_until_it_is_stopped_and_forgets_closed_hours(spark, topic, output, settings):
     assert StreamSettings("anywhere").trigger == timedelta(seconds=5)
     query = aggregates.start_window_features(topic.stream, output, replace(settings, drain=False, trigger=NO_TIME))
@@ -139,6 +149,16 @@ def test_a_job_runs_until_it_is_stopped_and_forgets_closed_hours(spark, topic, o
     )
 
 
+def test_a_batch_that_was_written_but_not_acknowledged_still_reaches_the_state(spark, topic, output, settings):
+    job = partial(aggregates.start_category_risk, topic.stream, output, settings)
+    topic.send(event(at("10:00")))
+    with crashing_at("output", once_written=True):
+        drained(job())
+    topic.send(event(at("10:30")))
+    drained(job())
+    assert rows_of(read_table(spark, output), "n_txns") == [(2,)]
+
+
 def test_a_lagging_partition_loses_nothing_within_the_arrival_skew(spark, topic, output, settings):
     patient = replace(settings, arrival_skew=30 * MINUTE)
     for arrival in ("11:20", "11:21", "10:59"):
@@ -176,7 +196,7 @@ def test_resends_count_once_across_a_crash(spark, topic, output, settings):
     topic.send(event(at("10:00"), 77, arrived=at("15:00"), txn_id="x"), event(at("15:00"), 20))
     with crashing_at("output"):
         drained(job())
-    drained(job())
+    assert rows_in_state(drained(job())) == 2
     assert rows_of(read_table(spark, output), "txn_count_24h", "txn_amount_avg_24h") == [(2, 15.0)]
 
 
@@ -242,7 +262,7 @@ def test_requests_are_answered_once_from_the_current_store(spark, output, settin
     assert rows_of(read_table(spark, rejects), "request_id", "reasons") == [(2, "amount_not_positive")]
 
 
-def test_outcomes_match_whichever_side_comes_first(spark, output, settings, tmp_path):
+def test_outcomes_match_whichever_side_comes_first(spark, output, settings, tmp_path, split_keys):
     log, labels = Feed(spark, tmp_path / "log", LOGGED_SCORE), Feed(spark, tmp_path / "labels", FRAUD_LABEL)
     job = partial(decisions.start_score_outcomes, log.stream, labels.stream, output, settings)
     fraud = transaction(at("10:00"), txn_id="fraud", is_fraud_label=1)
@@ -250,13 +270,14 @@ def test_outcomes_match_whichever_side_comes_first(spark, output, settings, tmp_
     def response(number, txn_id, score, after=NO_TIME):
         return {"response_id": number, "txn_id": txn_id, "scored_at": at("10:00") + after, "raw_score": score}
 
-    log.send(response(1, "honest", 0.75))
+    placeholders = [response(-n, "placeholder", 0.1) for n in range(100)]
+    log.send(response(1, "honest", 0.75), *placeholders)
     labels.send(fraud)
-    drained(job())
+    drained(job(like=frame(spark, LOGGED_SCORE, placeholders)))
     log.send(*[response(n, "fraud", 0.1, after) for n, after in enumerate([-HOUR, HOUR, HOUR + MICROSECOND], 2)])
-    labels.send(fraud, transaction(at("10:00"), txn_id="honest"))
+    labels.send(fraud, *[transaction(at("10:00"), txn_id=name) for name in ("honest", "placeholder")])
     drained(job())
-    assert rows_of(read_table(spark, output)) == [(at("10:00").date(), 0, 1, 2, 0, 808)]
+    assert rows_of(read_table(spark, output)) == [(at("10:00").date(), 0, 1, 2, 100, 808)]
 
 
 def test_a_replay_delivers_every_row_in_order(spark, tmp_path):
