@@ -22,10 +22,10 @@ from cardpulse.sources import schemas
 from cardpulse.sources.offline import open_history, read_history
 from cardpulse.sources.online import OnlineStore
 from cardpulse.sources.tables import read_table, write_table
-from cardpulse.sources.topic import folder_stream, open_topic, read_folder
+from cardpulse.sources.topic import FolderTopic, folder_stream, open_topic, read_folder
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
-from cardpulse.streaming.runner import StreamSettings
+from cardpulse.streaming.runner import StreamSettings, finish
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def stream_features(
     With --topic-clock, versions are dated by their messages' arrival, as suits a replay.
     """
     both = dual_write.DualWrite(open_history(spark, offline), OnlineStore(spark, online, time_to_live))
-    FeatureJob(_messages(spark, topic), both, quarantine, metrics, topic_clock).start(settings).awaitTermination()
+    finish(FeatureJob(_messages(spark, topic), both, quarantine, metrics, topic_clock).start(settings))
 
 
 @command
@@ -123,8 +123,7 @@ def stream_scores(
 ) -> None:
     """Answer the requests that arrive in a folder, each exactly once."""
     asked, deployed = folder_stream(spark, requests, schemas.SCORE_REQUEST), scoring.deployed_model(spark, model)
-    query = decisions.start_request_scoring(asked, online, deployed, output, quarantine, settings, thresholds)
-    query.awaitTermination()
+    finish(decisions.start_request_scoring(asked, online, deployed, output, quarantine, settings, thresholds))
 
 
 @command
@@ -139,7 +138,7 @@ def stream_decisions(
 ) -> None:
     """Turn each message on the topic into fresh card features and a fraud decision."""
     messages, deployed = _messages(spark, topic), scoring.deployed_model(spark, model)
-    decisions.start_event_decisions(messages, deployed, output, quarantine, settings, thresholds).awaitTermination()
+    finish(decisions.start_event_decisions(messages, deployed, output, quarantine, settings, thresholds))
 
 
 @command
@@ -157,7 +156,7 @@ def evaluate(spark: SparkSession, frame: str, report: str, boosting: Boosting =
 @command
 def validate_messages(spark: SparkSession, messages: str, output: str, quarantine: str) -> None:
     """Sort stored topic messages into typed events and a quarantine."""
-    ingest.validate_messages(read_table(spark, messages, schemas.MESSAGE), output, quarantine)
+    ingest.validate_messages(FolderTopic(messages).read(spark), output, quarantine)
 
 
 @command
@@ -176,13 +175,13 @@ def validate_requests(spark: SparkSession, requests: str, output: str, quarantin
 def merge_labels(spark: SparkSession, messages: str, labels: str, output: str) -> None:
     """Merge the labels in stored topic messages into the label table."""
     known = read_table(spark, labels, schemas.FRAUD_LABEL)
-    ingest.merge_topic_labels(read_table(spark, messages, schemas.MESSAGE), known, output)
+    ingest.merge_topic_labels(FolderTopic(messages).read(spark), known, output)
 
 
 @command
 def refresh(spark: SparkSession, messages: str, output: str, through: date | None = None) -> None:
     """Redo the card-days that each new day of arrivals touches, by default through yesterday."""
-    stores.FeatureRefresh(read_table(spark, messages, schemas.MESSAGE), output).run_pending(through)
+    stores.FeatureRefresh(FolderTopic(messages).read(spark), output).run_pending(through)
 
 
 @command
@@ -261,31 +260,31 @@ def health(spark: SparkSession, online: str, model: str, as_of: datetime | None
 @command
 def stream_hourly(spark: SparkSession, topic: str, output: str, settings: StreamSettings) -> None:
     """Keep a table of the hourly features current."""
-    aggregates.start_window_features(_messages(spark, topic), output, settings).awaitTermination()
+    finish(aggregates.start_window_features(_messages(spark, topic), output, settings))
 
 
 @command
 def stream_daily(spark: SparkSession, topic: str, output: str, settings: StreamSettings) -> None:
     """Keep a table of the daily features current, without counting sender retries."""
-    aggregates.start_deduplicated_days(_messages(spark, topic), output, settings).awaitTermination()
+    finish(aggregates.start_deduplicated_days(_messages(spark, topic), output, settings))
 
 
 @command
 def stream_closed_days(spark: SparkSession, topic: str, output: str, settings: StreamSettings) -> None:
     """Append each card's hour once, when its day can no longer change."""
-    aggregates.start_closed_days(_messages(spark, topic), output, settings).awaitTermination()
+    finish(aggregates.start_closed_days(_messages(spark, topic), output, settings))
 
 
 @command
 def stream_changelog(spark: SparkSession, topic: str, output: str, settings: StreamSettings) -> None:
     """Append every intermediate version of every card's features."""
-    aggregates.start_changelog(_messages(spark, topic), output, settings).awaitTermination()
+    finish(aggregates.start_changelog(_messages(spark, topic), output, settings))
 
 
 @command
 def stream_category_risk(spark: SparkSession, topic: str, output: str, settings: StreamSettings) -> None:
     """Keep hourly volume and fraud rate per merchant category current."""
-    aggregates.start_category_risk(_messages(spark, topic), output, settings).awaitTermination()
+    finish(aggregates.start_category_risk(_messages(spark, topic), output, settings))
 
 
 @command
@@ -293,7 +292,7 @@ def stream_card_testing(
     spark: SparkSession, topic: str, output: str, settings: StreamSettings, rule: CardTesting = CARD_TESTING
 ) -> None:
     """Alert on bursts of tiny charges."""
-    alerts.start_card_testing(_messages(spark, topic), output, settings, rule).awaitTermination()
+    finish(alerts.start_card_testing(_messages(spark, topic), output, settings, rule))
 
 
 @command
@@ -301,7 +300,7 @@ def stream_anomalies(
     spark: SparkSession, topic: str, output: str, settings: StreamSettings, rule: AmountAnomaly = AMOUNT_ANOMALY
 ) -> None:
     """Alert on amounts far above their card's mean."""
-    alerts.start_amount_anomalies(_messages(spark, topic), output, settings, rule).awaitTermination()
+    finish(alerts.start_amount_anomalies(_messages(spark, topic), output, settings, rule))
 
 
 @command
@@ -317,4 +316,4 @@ def stream_outcomes(
     responses = folder_stream(spark, score_log, schemas.LOGGED_SCORE)
     truth = folder_stream(spark, labels, schemas.FRAUD_LABEL)
     present = read_folder(spark, score_log, schemas.LOGGED_SCORE)
-    decisions.start_score_outcomes(responses, truth, output, settings, threshold, like=present).awaitTermination()
+    finish(decisions.start_score_outcomes(responses, truth, output, settings, threshold, like=present))

@@ -109,13 +109,14 @@ def event_json() -> Column:
 def to_messages(archive: DataFrame, partitions: int, first_offset: int = 0) -> DataFrame:
     """One message keyed by card, beside its label, for each transaction that has a card and a time.
 
-    Each card lies in one partition, whose offsets follow (event_time, txn_id). A message arrives at
+    Each card lies in one partition. The rows and their offsets, which have gaps, follow (event_time,
+    txn_id); that order has no ties, so a retried task gives the same offsets. A message arrives at
     its event's time, so that a replay finds none late.
     """
-    placed = archive.where(has_card_and_time()).withColumn("msg_partition", F.pmod(F.xxhash64("card_id"), partitions))
-    return numbered(placed, ["msg_partition"], ["event_time", "txn_id"], "number", once_per="txn_id").select(
-        "msg_partition",
-        (F.col("number") + (first_offset - 1)).alias("msg_offset"),
+    ordered = archive.where(has_card_and_time()).distinct().orderBy("event_time", "txn_id")
+    return ordered.select(
+        F.pmod(F.xxhash64("card_id"), partitions).alias("msg_partition"),
+        (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
         F.col("card_id").cast("binary").alias("msg_key"),
         event_json().cast("binary").alias("msg_value"),
         F.col("event_time").alias("broker_ts"),

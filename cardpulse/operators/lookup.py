@@ -34,9 +34,11 @@ def salted(
         return rows, table, list(keys)
     # One row per busy key, of which there are never more than ``most_parts``.
     listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table(list(zip(*salts)), ["_key", "_salts"])))
+    # Equal values of different types hash differently, so both sides hash them as ``rows`` has them.
+    is_listed = key_hash([F.col(key).cast(rows.schema[key].dataType) for key in keys]) == F.col("_key")
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(listed, key_hash(keys) == F.col("_key"), "left")
+        return side.join(listed, is_listed, "left")
 
     count = F.coalesce("_salts", F.lit(1))
     spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(spread_by), count).alias(SALT))

@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.functions.values import ColumnOrName
 from cardpulse.session import parallelism
 
 # A key with more rows than this setting is split over several tasks.
@@ -41,7 +42,7 @@ def most_parts(spark: SparkSession) -> int:
     return min(_PARTS_PER_TASK * parallelism(spark), _MAX_PARTS)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(F.lit(_SEED), *keys)
 
 

@@ -21,39 +21,40 @@ from cardpulse.sources.tables import input_location, input_table, read_table
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
 from cardpulse.streaming.replay import Replay
-from cardpulse.streaming.runner import StreamSettings
+from cardpulse.streaming.runner import StreamSettings, finish
 
 TopicJob = Callable[[DataFrame, str, StreamSettings], StreamingQuery]
 
 _HOUR_COLUMNS = (*HOUR_KEY, "window_end", *STORED_FEATURES)
 
 
-def _topic(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(input_table(spark, data_dir, "txn_messages"), "broker_ts")
+def _topic(spark: SparkSession, data_dir: str, least_batches: int | None = None) -> Replay:
+    return Replay(input_table(spark, data_dir, "txn_messages"), "broker_ts", least_batches)
 
 
-def _drained(start_job: TopicJob, spark: SparkSession, data_dir: str) -> str:
+def _drained(start_job: TopicJob, topic: Replay) -> str:
     """Replay the topic through a job and return where it wrote."""
-    topic, output = _topic(spark, data_dir), scratch_folder(spark, "result")
-    start_job(topic.stream, output, topic.settings()).awaitTermination()
+    output = scratch_folder(topic.stream.sparkSession, "result")
+    finish(start_job(topic.stream, output, topic.settings()))
     return output
 
 
-def _result_of(start_job: TopicJob, spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, _drained(start_job, spark, data_dir))
+def _result_of(start_job: TopicJob, topic: Replay) -> DataFrame:
+    return read_table(topic.stream.sparkSession, _drained(start_job, topic))
 
 
-def _finished_feature_job(spark: SparkSession, data_dir: str) -> FeatureJob:
-    topic, work = _topic(spark, data_dir), scratch_folder(spark, "features")
+def _finished_feature_job(topic: Replay) -> FeatureJob:
+    spark = topic.stream.sparkSession
+    work = scratch_folder(spark, "features")
     stores = DualWrite(OfflineStore(spark, f"{work}/offline"), OnlineStore(spark, f"{work}/online"))
     job = FeatureJob(topic.stream, stores, f"{work}/quarantine", f"{work}/metrics", topic_clock=True)
-    job.start(topic.settings()).awaitTermination()
+    finish(job.start(topic.settings()))
     return job
 
 
 def dual_written_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job; each hour's final version offline, and whether it is the one online."""
-    stores = _finished_feature_job(spark, data_dir).stores
+    stores = _finished_feature_job(_topic(spark, data_dir)).stores
     final = final_per_hour(stores.offline.read().select(*_HOUR_COLUMNS, PARTITION, "batch_id"))
     served = stores.online.table.read().select("store_key", "window_start", F.lit(True).alias("served"))
     return (
@@ -63,19 +64,19 @@ def dual_written_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_job_metrics(spark: SparkSession, data_dir: str, least_batches: int = 3) -> DataFrame:
     """Run the feature job; each batch's input, late rows, keys written and delay to the online store."""
-    return _finished_feature_job(spark, data_dir).metrics.read()
+    return _finished_feature_job(_topic(spark, data_dir, least_batches)).metrics.read()
 
 
-def feature_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_changelog(spark: SparkSession, data_dir: str, least_batches: int = 3) -> DataFrame:
     """Every intermediate version of every card's features, batch by batch."""
-    return _result_of(aggregates.start_changelog, spark, data_dir)
+    return _result_of(aggregates.start_changelog, _topic(spark, data_dir, least_batches))
 
 
 def live_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly features, kept current from the topic with their declared two-minute lateness."""
-    return _result_of(aggregates.start_window_features, spark, data_dir)
+    return _result_of(aggregates.start_window_features, _topic(spark, data_dir))
 
 
 def closed_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,29 +87,29 @@ def closed_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily features, kept current from the topic without counting sender retries."""
-    return _result_of(aggregates.start_deduplicated_days, spark, data_dir)
+    return _result_of(aggregates.start_deduplicated_days, _topic(spark, data_dir))
 
 
 def live_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume and fraud rate per merchant category, kept current from the topic."""
-    return _result_of(aggregates.start_category_risk, spark, data_dir)
+    return _result_of(aggregates.start_category_risk, _topic(spark, data_dir))
 
 
 def card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of small charges on the topic, also across batches and out of order."""
-    return _result_of(alerts.start_card_testing, spark, data_dir)
+    return _result_of(alerts.start_card_testing, _topic(spark, data_dir))
 
 
 def amount_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of at least eight times the mean of what arrived on their card before."""
-    return _result_of(alerts.start_amount_anomalies, spark, data_dir)
+    return _result_of(alerts.start_amount_anomalies, _topic(spark, data_dir))
 
 
 def event_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: each message becomes fresh card features and a fraud decision."""
     model, topic = saved_model(spark, data_dir), _topic(spark, data_dir)
     output, quarantine = scratch_folder(spark, "decisions"), scratch_folder(spark, "quarantine")
-    decisions.start_event_decisions(topic.stream, model, output, quarantine, topic.settings()).awaitTermination()
+    finish(decisions.start_event_decisions(topic.stream, model, output, quarantine, topic.settings()))
     shown = ["txn_count_1h", "txn_count_24h", "amount_zscore_vs_24h"]
     return read_table(spark, output).select(*POSITION, "txn_id", "card_id", *shown, "fraud_score", "decision")
 
@@ -118,8 +119,7 @@ def streamed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     model, online = saved_model(spark, data_dir), input_location(data_dir, "online_vectors")
     requests = Replay(input_table(spark, data_dir, "score_requests"), "received_at")
     output, quarantine = scratch_folder(spark, "responses"), scratch_folder(spark, "quarantine")
-    query = decisions.start_request_scoring(requests.stream, online, model, output, quarantine, requests.settings())
-    query.awaitTermination()
+    finish(decisions.start_request_scoring(requests.stream, online, model, output, quarantine, requests.settings()))
     return read_table(spark, output).drop("raw_score")
 
 
@@ -131,6 +131,5 @@ def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Replay(log, "scored_at"),
         lambda: Replay(input_table(spark, data_dir, "fraud_labels"), "event_time"),
     )
-    query = decisions.start_score_outcomes(responses.stream, labels.stream, output, labels.settings(), like=log)
-    query.awaitTermination()
+    finish(decisions.start_score_outcomes(responses.stream, labels.stream, output, labels.settings(), like=log))
     return read_table(spark, output)

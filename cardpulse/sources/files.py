@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -40,21 +41,24 @@ class Folder:
     def date_in_name_order(self) -> bool:
         """Give the entries modification times that rise with their names; False where that is ignored."""
         names = self.names()
-        first = (int(time.time()) - len(names)) * 1_000
-        for at, name in enumerate(names):
-            self._files.setTimes(self._at(name), first + at * 1_000, -1)
-        return not names or self._files.getFileStatus(self._at(names[0])).getModificationTime() == first
+        dates = dict(zip(names, count(time.time_ns() // 1_000_000 - len(names))))
+        for name, millis in dates.items():
+            self._files.setTimes(self._at(name), millis, -1)
+        return all(self._files.getFileStatus(self._at(name)).getModificationTime() == dates[name] for name in names[:2])
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file, which appears whole or not at all."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._at(name)):
-            raise OSError(f"Could not write {name} in {self.path}")
+        self.rename(draft, name)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

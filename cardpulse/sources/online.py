@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators.documents import TIME_TO_LIVE, to_documents
+from cardpulse.operators.frames import small_frame
 from cardpulse.operators.versions import RECENCY
 from cardpulse.sources.schemas import FEATURE_VERSION, ONLINE_DOCUMENT
 from cardpulse.sources.versioned import KeyedTable
@@ -21,7 +22,9 @@ class OnlineStore:
         self.time_to_live = time_to_live
 
     def read(self) -> DataFrame:
-        """All entries, in the layout of a key-value dump. Readers apply the expiry."""
+        """All entries, in the layout of a key-value dump; none before the first write. Readers apply the expiry."""
+        if not self.table.exists():
+            return small_frame(self.table.spark, ONLINE_DOCUMENT, [])
         return self.table.read().select(*ONLINE_DOCUMENT.names)
 
     def upsert(self, versions: DataFrame, step: int | None = None) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -17,6 +19,8 @@ from cardpulse.session import scratch_folder
 from cardpulse.sources.files import Folder
 from cardpulse.sources.schemas import MESSAGE
 
+log = logging.getLogger(__name__)
+
 
 class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -26,11 +30,17 @@ class Topic(Protocol):
         """Where the offsets of newly published messages start."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send messages so that each key's are read in the order of their offsets."""
+        """Send messages, which come sorted by arrival, so that each key's are read in that order."""
+
+
+def _require_folder(spark: SparkSession, path: str) -> None:
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"Nothing to read at {path}")
 
 
 def read_folder(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """The rows of the Parquet files that are anywhere below ``path`` now."""
+    _require_folder(spark, path)
     return spark.read.schema(layout).parquet(path, recursiveFileLookup=True)
 
 
@@ -38,6 +48,7 @@ def folder_stream(
     spark: SparkSession, path: str, layout: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below ``path``."""
+    _require_folder(spark, path)
     reader = spark.readStream.schema(layout).option("recursiveFileLookup", True)
     return reader.options(**(options or {})).parquet(path)
 
@@ -62,8 +73,13 @@ class FolderTopic:
         return self.read(spark).agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
 
     def publish(self, messages: DataFrame) -> None:
-        """The order is in the rows themselves, so even one card's messages are written in parallel."""
-        messages.write.mode("append").parquet(self.path)
+        """The files appear all at once, dated so that a stream takes them in order in batches of any size."""
+        spark, name = messages.sparkSession, f"messages-{uuid.uuid4().hex}"
+        hidden = Folder(spark, f"{self.path}/_{name}")
+        messages.write.parquet(hidden.path)
+        if not hidden.date_in_name_order():
+            log.warning("Files under %s cannot be dated, so read them in a single batch", self.path)
+        Folder(spark, self.path).rename(f"_{name}", name)
 
 
 @dataclass(frozen=True)

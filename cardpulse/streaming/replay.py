@@ -15,8 +15,9 @@ from cardpulse.streaming.runner import StreamSettings
 
 log = logging.getLogger(__name__)
 
-LEAST_BATCHES = 3
-LEAST_ROWS_PER_TASK = 3_000
+# Every batch has a fixed cost, so a small table gets just enough of them for state to be carried over.
+LEAST_BATCHES = 2
+LEAST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -27,8 +28,8 @@ class Replay:
     batches it makes.
     """
 
-    def __init__(self, rows: DataFrame, time: str, least_batches: int = LEAST_BATCHES) -> None:
-        spark, count = rows.sparkSession, rows.count()
+    def __init__(self, rows: DataFrame, time: str, least_batches: int | None = None) -> None:
+        spark, count, least_batches = rows.sparkSession, rows.count(), least_batches or LEAST_BATCHES
         self.tasks = min(count // (least_batches * LEAST_ROWS_PER_TASK) + 1, parallelism(spark))
         files = max(self.tasks * least_batches, math.ceil(count / MOST_ROWS_PER_TASK))
         folder = Folder(spark, f"{scratch_folder(spark, 'replay')}/files")

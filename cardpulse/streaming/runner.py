@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -15,6 +16,8 @@ from cardpulse.functions.time import MINUTE
 from cardpulse.session import cached, session_settings
 from cardpulse.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # The steps of a stream are this far apart, which leaves room for batch jobs to write in between.
 STEP_STRIDE = 100
 
@@ -76,6 +79,17 @@ def start(
         return writer.option("checkpointLocation", f"{settings.checkpoint}/{_QUERY}").trigger(**trigger).start()
 
 
+def finish(query: StreamingQuery, check_every: timedelta = MINUTE) -> None:
+    """Wait until a query ends, and warn of each batch that lost events to a source far out of order."""
+    warned, ended = set(), False
+    while not ended:
+        ended = query.awaitTermination(check_every.total_seconds())
+        for batch in query.recentProgress:
+            if batch.batchId not in warned and any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                warned.add(batch.batchId)
+                log.warning("Batch %d lost events that were read too far out of arrival order", batch.batchId)
+
+
 def start_batches(
     stream: DataFrame,
     write: Callable[[DataFrame, int], object],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -10,6 +11,8 @@ from cardpulse.cli import build_parser, main
 from cardpulse.commands import COMMANDS
 from cardpulse.features import STORED_FEATURES
 from cardpulse.operators.versions import HOUR_KEY
+from cardpulse.session import session_settings
+from cardpulse.sources.schemas import TABLES
 from cardpulse.sources.tables import input_location, input_table, read_table
 from tests.compare import assert_rows, rows_of
 
@@ -35,17 +38,19 @@ def test_streaming_the_archive_gives_the_features_of_a_backfill(spark, odd_table
     archive, topic, offline, online = (tmp_path / name for name in ("archive", "topic", "offline", "online"))
     input_table(spark, odd_tables, "card_txns").distinct().write.parquet(str(archive))
     run("backfill", archive=archive, offline=tmp_path / "backfilled", quarantine=tmp_path / "rejected_rows")
-    run("publish", archive=archive, topic=topic, set_aside=tmp_path / "aside")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run("publish", archive=archive, topic=topic, set_aside=tmp_path / "aside")
+    stores = {"offline": offline, "online": online}
     side_tables = {name: tmp_path / name for name in ("quarantine", "metrics", "checkpoint")}
-    run("stream-features", "--drain", topic=topic, offline=offline, online=online, **side_tables)
+    run("stream-features", "--drain", topic=f"{topic}?maxFilesPerTrigger=1", **stores, **side_tables)
     run("compact", offline=offline, output=tmp_path / "streamed")
-    run("compare-stores", offline=offline, online=online, output=tmp_path / "violations")
+    run("compare-stores", **stores, output=tmp_path / "violations")
 
     streamed, backfilled = (
         rows_of(read_table(spark, f"{tmp_path}/{name}"), *HOUR_KEY, *STORED_FEATURES)
         for name in ("streamed", "backfilled")
     )
-    assert len(streamed) > 100
+    assert len(streamed) > 100 and read_table(spark, str(side_tables["metrics"])).count() == 3
     assert_rows(streamed, backfilled)
     assert read_table(spark, f"{tmp_path}/violations").isEmpty()
 
@@ -70,6 +75,39 @@ def test_scoring_needs_a_model_and_uses_the_one_just_trained(spark, tables, tmp_
     assert set(rows_of(responses, "decision")) == {("FLAG",)}
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "validate-messages --messages {txn_messages} --output {out} --quarantine {other}",
+        "validate-archive --archive {card_txns} --output {out} --quarantine {other}",
+        "validate-requests --requests {score_requests} --output {out} --quarantine {other}",
+        "merge-labels --messages {txn_messages} --labels {fraud_labels} --output {out}",
+        "refresh --messages {txn_messages} --output {out} --through 2025-04-09",
+        "copy-history --offline {offline_features} --destination {out}",
+        "catch-up-online --offline {offline_features} --online {out} --dump {online_vectors} --since 2025-04-08",
+        "repair-online --offline {offline_features} --online {out}",
+        "check-dual-write --versions {offline_features} --offline {other}/a --online {other}/b --report {out}",
+        "stream-hourly --topic {txn_messages} --output {out} {stream}",
+        "stream-anomalies --topic {txn_messages} --factor 2 --output {out} {stream}",
+        "stream-card-testing --topic {txn_messages} --least-charges 1 --output {out} {stream}",
+        "stream-decisions --topic {txn_messages} {scoring} {stream}",
+        "stream-scores --requests {score_requests} --online {online_vectors} {scoring} {stream}",
+        "stream-outcomes --score-log {score_log} --labels {fraud_labels} --output {out} {stream}",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_commands_write_their_output(spark, odd_tables, tmp_path, line):
+    inputs = {name: tmp_path / name for name in TABLES}
+    for name, folder in inputs.items():
+        folder.mkdir()
+        shutil.copy(input_location(odd_tables, name), folder)
+    out, other = tmp_path / "out", tmp_path / "other"
+    stream = f"--checkpoint {tmp_path}/checkpoint --drain --state-partitions 1"
+    scoring = f"--model {inputs['model_artifacts']} --output {out} --quarantine {other}"
+    main(line.format(**inputs, out=out, other=other, stream=stream, scoring=scoring).split())
+    assert not read_table(spark, str(out)).isEmpty()
+
+
 def test_the_exploration_report_has_a_preview_and_distributions(spark, tables, tmp_path):
     run("explore", frame=input_location(tables, "training_frame"), report=tmp_path)
     first_ids = sorted(rows_of(input_table(spark, tables, "training_frame"), "row_id"))[:5]

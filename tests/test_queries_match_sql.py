@@ -7,6 +7,7 @@ from importlib import import_module
 
 import pytest
 
+from cardpulse.streaming import replay
 from tests.compare import assert_matches_sql
 
 
@@ -19,5 +20,6 @@ def _stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_matches_sql(spark, odd_tables, split_keys, query, sql):
+def test_query_matches_sql(spark, odd_tables, split_keys, monkeypatch, query, sql):
+    monkeypatch.setattr(replay, "LEAST_BATCHES", 3)
     assert_matches_sql(query(spark, odd_tables), sql, odd_tables)

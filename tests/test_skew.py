@@ -60,7 +60,7 @@ def test_a_third_of_the_rows_may_be_copies_of_one(skewed):
 
 
 def test_a_busy_key_is_looked_up_by_many_tasks(skewed):
-    table = skewed.groupBy("key").agg(F.min("key").alias("result"))
+    table = skewed.groupBy(F.col("key").cast("int")).agg(F.min("key").alias("result"))
     joined = lookup_join(skewed, table, ["key"], "id")
     assert fullest_task(joined) < ROWS / 4
     assert tuple(joined.agg(F.count("*"), F.count_if(F.col("result") == F.col("key"))).first()) == (ROWS, ROWS)

@@ -25,7 +25,7 @@ from cardpulse.sources.versioned import VersionedTable
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
 from cardpulse.streaming.replay import Replay
-from cardpulse.streaming.runner import StreamSettings
+from cardpulse.streaming.runner import StreamSettings, finish
 from tests.compare import assert_rows, rows_of
 from tests.samples import arrow_table, at, event, frame, message, request, stump, transaction, version
 
@@ -60,7 +60,7 @@ def settings(tmp_path):
 
 
 def drained(query):
-    query.awaitTermination()
+    finish(query)
     return query
 
 
@@ -159,12 +159,14 @@ def test_a_batch_that_was_written_but_not_acknowledged_still_reaches_the_state(s
     assert rows_of(read_table(spark, output), "n_txns") == [(2,)]
 
 
-def test_a_lagging_partition_loses_nothing_within_the_arrival_skew(spark, topic, output, settings):
+def test_a_lagging_partition_loses_nothing_within_the_arrival_skew(spark, topic, output, settings, caplog):
     patient = replace(settings, arrival_skew=30 * MINUTE)
-    for arrival in ("11:20", "11:21", "10:59"):
+    for arrival in ("11:20", "11:21", "10:59", "09:59"):
+        assert not caplog.messages
         topic.send(event(at(arrival)))
         drained(aggregates.start_category_risk(topic.stream, output, patient))
     assert rows_of(read_table(spark, output), "window_start", "n_txns") == [(at("10:00"), 1), (at("11:00"), 2)]
+    assert caplog.messages == ["Batch 3 lost events that were read too far out of arrival order"]
 
 
 def test_the_changelog_keeps_every_version(spark, topic, output, settings):
@@ -282,7 +284,7 @@ def test_outcomes_match_whichever_side_comes_first(spark, output, settings, tmp_
 
 def test_a_replay_delivers_every_row_in_order(spark, tmp_path):
     times = spark.range(20_000).selectExpr("timestamp_seconds(if(id = 5, NULL, id * 7919 % 1000)) AS time")
-    replay, batches = Replay(times, "time"), []
+    replay, batches = Replay(times, "time", least_batches=3), []
     writer = replay.stream.selectExpr("ifnull(unix_seconds(time), -1) AS time").writeStream.foreachBatch(
         lambda batch, _: batches.append(batch.selectExpr("count(*)", "min(time)", "max(time)").first())
     )
