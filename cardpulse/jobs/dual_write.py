@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.features import FEATURES
-from cardpulse.functions.values import finite, one_row_each, record
-from cardpulse.operators.consistency import agrees, pair_stores
+from cardpulse.operators.consistency import agrees, pair_stores, per_feature
 from cardpulse.operators.versions import current_per_card
 from cardpulse.session import cached, together
 from cardpulse.sources.offline import FeatureHistory
@@ -61,14 +60,10 @@ def compare_with_source(versions: DataFrame, stores: DualWrite) -> DataFrame:
     source = current_per_card(versions).select("card_id", F.struct(*FEATURES).alias("source"))
     sides = source.join(pair_stores(stores.offline.read(), stores.online.read(), None), "card_id", "full")
     names = ("source", "online", "offline")
-    values = [
-        record(feature=F.lit(feature), **{f"{side}_value": finite(f"{side}.{feature}") for side in names})
-        for feature in FEATURES
-    ]
     everywhere = F.isnotnull("source") & F.isnotnull("online") & F.isnotnull("offline")
     expected = F.col("source_value")
     same = agrees(F.col("online_value"), expected) & agrees(F.col("offline_value"), expected)
-    return sides.select("*", one_row_each(values)).withColumn("consistent", everywhere & same).drop(*names)
+    return per_feature(sides, *names).withColumn("consistent", everywhere & same).drop(*names)
 
 
 def check_dual_write(versions: DataFrame, stores: DualWrite, report: str, writes: int = 2) -> DataFrame:

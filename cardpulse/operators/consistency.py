@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardpulse.features import FEATURES
 from cardpulse.functions.values import finite, one_row_each, record
 from cardpulse.operators.documents import readable_documents
+from cardpulse.operators.frames import listed, stack
 from cardpulse.operators.versions import current_per_card
 
 RELATIVE_TOLERANCE = 1e-6
@@ -32,51 +33,58 @@ def pair_stores(
     return offline.join(online, "card_id", "full")
 
 
-def _drifted(name: str) -> Column:
-    return ~agrees(finite(f"online.{name}"), finite(f"offline.{name}"))
-
-
 def on_both_sides() -> Column:
     return F.isnotnull("online") & F.isnotnull("offline")
 
 
+def per_feature(cards: DataFrame, *sides: str) -> DataFrame:
+    """Repeat each row for every ``feature``, with its finite ``<side>_value`` from each of the structs."""
+    values = [
+        record(feature=F.lit(name), **{f"{side}_value": f"{side}.{name}" for side in sides}) for name in FEATURES
+    ]
+    return cards.select("*", one_row_each(values)).withColumns({f"{s}_value": finite(f"{s}_value") for s in sides})
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """One row per card and feature with its ``problem``, null if there is none."""
+    problem = (
+        F.when(F.isnull("offline"), "online_only")
+        .when(F.isnull("online"), "offline_only")
+        .when(~agrees(F.col("online_value"), F.col("offline_value")), "drift")
+    )
+    return per_feature(pairs, "online", "offline").withColumn("problem", problem)
+
+
 def agreement_by_feature(pairs: DataFrame) -> DataFrame:
     """Per feature, the cards compared and those that differ, beside the cards that one store lacks."""
-    both = on_both_sides()
-    counts = pairs.agg(
-        F.count_if(both).alias("n_compared"),
-        F.count_if(F.isnull("offline")).alias("n_online_only"),
-        F.count_if(F.isnull("online")).alias("n_offline_only"),
-        *[F.count_if(both & _drifted(name)).alias(name) for name in FEATURES],
-    )
-    lines = counts.unpivot(
-        ["n_compared", "n_online_only", "n_offline_only"], list(FEATURES), "feature", "n_mismatch"
+    compared = F.count_if(on_both_sides())
+    drifted, online_only, offline_only = (
+        F.count_if(F.col("problem") == problem) for problem in ("drift", "online_only", "offline_only")
     )
-    return lines.select(
-        "feature",
-        "n_compared",
-        "n_mismatch",
-        (1 - F.try_divide("n_mismatch", "n_compared")).alias("match_rate"),
-        "n_online_only",
-        "n_offline_only",
+    return (
+        stack(_compared(pairs), listed(pairs.sparkSession, "feature", FEATURES))
+        .groupBy("feature")
+        .agg(
+            compared.alias("n_compared"),
+            drifted.alias("n_mismatch"),
+            (1 - F.try_divide(drifted, compared)).alias("match_rate"),
+            online_only.alias("n_online_only"),
+            offline_only.alias("n_offline_only"),
+        )
     )
 
 
 def violations(pairs: DataFrame) -> DataFrame:
     """One row per drifted feature of a card, and one with feature ``*`` per card that a store lacks."""
-    drifts = [
-        record(
-            feature=F.lit(name),
-            problem=F.when(on_both_sides() & _drifted(name), "drift"),
-            online_value=finite(f"online.{name}"),
-            offline_value=finite(f"offline.{name}"),
+    drifted = F.col("problem") == "drift"
+    lacking = F.isnotnull("problem") & (F.col("feature") == FEATURES[0])
+    return (
+        _compared(pairs)
+        .where(drifted | lacking)
+        .select(
+            "card_id",
+            F.when(drifted, F.col("feature")).otherwise("*").alias("feature"),
+            "problem",
+            *[F.when(drifted, F.col(name)).alias(name) for name in ("online_value", "offline_value")],
         )
-        for name in FEATURES
-    ]
-    one_sided = record(
-        feature=F.lit("*"),
-        problem=F.when(F.isnull("offline"), "online_only").when(F.isnull("online"), "offline_only"),
-        online_value=F.lit(None).cast("double"),
-        offline_value=F.lit(None).cast("double"),
     )
-    return pairs.select("card_id", one_row_each([*drifts, one_sided])).where(F.isnotnull("problem"))

@@ -81,7 +81,7 @@ def live_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's hour, appended once when its day closed."""
-    output = _drained(aggregates.start_closed_days, spark, data_dir)
+    output = _drained(aggregates.start_closed_days, _topic(spark, data_dir))
     return spark.read.schema(STORED_VERSION).parquet(output).select(*_HOUR_COLUMNS)
 
 

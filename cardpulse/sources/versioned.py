@@ -162,10 +162,12 @@ class KeyedTable(VersionedTable):
             return 0
         if len(self._writes()) < self.compact_after:
             return self.append(rows, step)
-        counter = Observation()
         stored = self.read().withColumn("_changed", F.lit(False))
-        changed = _counted(rows, counter).withColumn("_changed", F.lit(True))
-        current = latest_per_key(changed.unionByName(stored), self.keys, [*self.newest_by, "_changed"])
+        both = rows.withColumn("_changed", F.lit(True)).unionByName(stored)
+        counter = Observation()
+        current = latest_per_key(both, self.keys, [*self.newest_by, "_changed"]).observe(
+            counter, F.count_if("_changed").alias("rows")
+        )
         self._commit((current if keep is None else current.where(keep)).drop("_changed"), step, "replace")
         return counter.get["rows"]
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.declarations import FeatureSet
 from cardpulse.features import CARD_FEATURES, DAILY, HOURLY, per_card
-from cardpulse.functions.time import shifted
+from cardpulse.functions.time import NO_TIME, shifted
 from cardpulse.operators import windows
 from cardpulse.operators.events import ARRIVAL, valid_events
 from cardpulse.operators.frames import stack
@@ -35,13 +35,19 @@ def start_window_features(
 
 
 def start_changelog(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
-    """Append every intermediate version of every card's features, under its batch's id."""
+    """Append every intermediate version of every card's features, under its batch's id.
+
+    This is the live view under a plain event-time watermark: an event counts unless the watermark has
+    passed its day, so what is dropped depends on how the batches fell. No event moves the watermark
+    beyond its own arrival.
+    """
     table = VersionedTable(messages.sparkSession, output)
 
     def write(changes: DataFrame, step: int) -> None:
         table.append(changes.withColumn("batch_id", F.lit(step).cast("long")), step)
 
-    changes = streamed_features(valid_events(messages), CARD_FEATURES, settings.arrival_skew)
+    events = valid_events(messages).withColumn("believable_time", F.least("event_time", "broker_ts"))
+    changes = streamed_features(events, CARD_FEATURES, NO_TIME, clock="believable_time")
     return start_batches(changes, write, [table], settings)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any, Protocol
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 STEP_STRIDE = 100
 
 _QUERY = "query"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -80,14 +82,14 @@ def start(
 
 
 def finish(query: StreamingQuery, check_every: timedelta = MINUTE) -> None:
-    """Wait until a query ends, and warn of each batch that lost events to a source far out of order."""
+    """Wait until a query ends, and warn of each batch in which its watermark cost events."""
     warned, ended = set(), False
     while not ended:
         ended = query.awaitTermination(check_every.total_seconds())
         for batch in query.recentProgress:
             if batch.batchId not in warned and any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
                 warned.add(batch.batchId)
-                log.warning("Batch %d lost events that were read too far out of arrival order", batch.batchId)
+                log.warning("Batch %d dropped events that the watermark had passed", batch.batchId)
 
 
 def start_batches(
@@ -108,12 +110,12 @@ def start_batches(
     def write_step(batch: DataFrame, batch_no: int) -> None:
         nonlocal may_be_redone
         step = (taken // STEP_STRIDE + 1 + batch_no) * STEP_STRIDE
-        if may_be_redone:
-            # Outputs skip a step that they have, but Spark's state only advances if the batch is computed.
-            with cached(batch):
-                batch.count()
-                write(batch, step)
-        else:
+        with ExitStack() as scope:
+            # Spark turns adaptive execution off for a stateful stream, but the writes need it to split busy dates.
+            scope.enter_context(session_settings(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}))
+            if may_be_redone:
+                # Outputs skip a step that they have, but Spark's state only advances if the batch is computed.
+                scope.enter_context(cached(batch)).count()
             write(batch, step)
         may_be_redone = False
 

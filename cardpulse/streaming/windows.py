@@ -1,8 +1,11 @@
 """Declared features as streaming aggregates.
 
-An event counts in a window if it arrived by that window's deadline. That depends on the event
-alone, so neither batch sizes nor restarts change a result. The watermark follows the arrival time
-too and only serves to forget closed windows: an event dated in the future cannot close any early.
+By default, an event counts in a window if it arrived by that window's deadline. That depends on the
+event alone, so neither batch sizes nor restarts change a result. The watermark then follows the
+arrival time too, and only serves to forget closed windows.
+
+With the events' own time as the ``clock``, it is Spark's usual event-time watermark instead: an event
+counts unless earlier batches have closed its widest window.
 """
 
 from __future__ import annotations
@@ -24,11 +27,13 @@ _CLOSES = "_closes"
 WINDOW = (WINDOW_END, _CLOSES)
 
 
-def arrived_in_time(window: FeatureWindow, time: str = "event_time") -> Column:
-    return F.col("broker_ts") <= window.deadline(time)
+def arrived_in_time(window: FeatureWindow, time: str = "event_time", clock: str = "broker_ts") -> Column:
+    return F.col(clock) <= window.deadline(time)
 
 
-def in_open_windows(events: DataFrame, window: FeatureWindow, skew: timedelta, time: str = "event_time") -> DataFrame:
+def in_open_windows(
+    events: DataFrame, window: FeatureWindow, skew: timedelta, time: str = "event_time", clock: str = "broker_ts"
+) -> DataFrame:
     """The events that arrived in time, with the ``WINDOW`` columns to group by.
 
     A group is closed once an event has arrived more than the lateness, plus ``skew``, after its
@@ -36,7 +41,7 @@ def in_open_windows(events: DataFrame, window: FeatureWindow, skew: timedelta, t
     watermark is measured on the arrival and its metadata is handed to a copy of the window's end.
     """
     # A microsecond less turns Spark's "at or before the watermark" into "strictly after the deadline".
-    clocked = events.withColumn("_clock", shifted("broker_ts", -MICROSECOND)).withWatermark(
+    clocked = events.withColumn("_clock", shifted(clock, -MICROSECOND)).withWatermark(
         "_clock", interval(window.lateness + skew)
     )
     # A watermark starts at the epoch, so earlier windows must close after that or they would be lost.
@@ -45,7 +50,7 @@ def in_open_windows(events: DataFrame, window: FeatureWindow, skew: timedelta, t
     return clocked.where(F.col("_clock") < window.deadline(time)).select(*events.columns, end.alias(WINDOW_END), closes)
 
 
-def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta) -> DataFrame:
+def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta, clock: str = "broker_ts") -> DataFrame:
     """One row per entity and inner window, with the newest arrival behind it as ``ingested_at``.
 
     Spark cannot join two aggregates in update mode, so there is a single one: per entity and widest
@@ -57,8 +62,8 @@ def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta)
     inner, widest = features.inner, features.widest
     first_start = F.unix_micros(WINDOW_END) - micros(widest.length)
     position = ((F.unix_micros(features.time) - first_start) / micros(inner.length)).cast("int")
-    placed = in_open_windows(events, widest, skew, features.time).withColumn(
-        "_slot", F.when(arrived_in_time(inner, features.time), position)
+    placed = in_open_windows(events, widest, skew, features.time, clock).withColumn(
+        "_slot", F.when(arrived_in_time(inner, features.time, clock), position)
     )
     slot, summaries = F.col("_slot"), inner.summaries
 

@@ -16,6 +16,7 @@ from cardpulse.features import FEATURES
 from cardpulse.functions.time import DAY, HOUR, MICROSECOND, MINUTE, NO_TIME
 from cardpulse.jobs.dual_write import DualWrite
 from cardpulse.models.trees import load_model
+from cardpulse.session import session_settings
 from cardpulse.sources.offline import STORED_VERSION, OfflineStore
 from cardpulse.sources.online import OnlineStore
 from cardpulse.sources.schemas import FEATURE_VERSION, FRAUD_LABEL, LOGGED_SCORE, MESSAGE, MODEL_ARTIFACT, SCORE_REQUEST
@@ -25,7 +26,7 @@ from cardpulse.sources.versioned import VersionedTable
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
 from cardpulse.streaming.replay import Replay
-from cardpulse.streaming.runner import StreamSettings, finish
+from cardpulse.streaming.runner import StreamSettings, finish, start_batches
 from tests.compare import assert_rows, rows_of
 from tests.samples import arrow_table, at, event, frame, message, request, stump, transaction, version
 
@@ -166,18 +167,37 @@ def test_a_lagging_partition_loses_nothing_within_the_arrival_skew(spark, topic,
         topic.send(event(at(arrival)))
         drained(aggregates.start_category_risk(topic.stream, output, patient))
     assert rows_of(read_table(spark, output), "window_start", "n_txns") == [(at("10:00"), 1), (at("11:00"), 2)]
-    assert caplog.messages == ["Batch 3 lost events that were read too far out of arrival order"]
-
-
-def test_the_changelog_keeps_every_version(spark, topic, output, settings):
-    for time in ("10:00", "11:30"):
-        topic.send(event(at(time)))
+    assert caplog.messages == ["Batch 3 dropped events that the watermark had passed"]
+
+
+def test_the_changelog_keeps_every_version_until_the_watermark_passes(spark, topic, output, settings):
+    tomorrow = at("00:06", day=2)
+    for sent in (
+        event(at("10:00")),
+        event(at("11:30"), arrived=tomorrow),
+        event(tomorrow),
+        event(tomorrow),
+        event(at("12:00"), arrived=tomorrow),
+    ):
+        topic.send(sent)
         drained(aggregates.start_changelog(topic.stream, output, settings))
     versions = rows_of(read_table(spark, output), "batch_id", "window_start", "txn_count_24h")
-    assert [row[1:] for row in versions] == [(at("10:00"), 1), (at("10:00"), 2), (at("11:00"), 2)]
+    first_day = [(at("10:00"), 1), (at("10:00"), 2), (at("11:00"), 2)]
+    assert [row[1:] for row in versions] == [*first_day, (at("00:00", day=2), 1), (at("00:00", day=2), 2)]
     assert versions[0][0] < versions[1][0] == versions[2][0]
 
 
+def test_a_stateful_streams_busy_date_is_written_by_several_tasks(spark, topic, output, settings):
+    def write(batch, _):
+        batch.selectExpr("*", "sign(count) AS day").hint("rebalance", "day").write.parquet(output)
+
+    topic.send(*[event(at("10:00")) for _ in range(50)])
+    stream, settings = topic.stream.groupBy("msg_offset").count(), replace(settings, state_partitions=3)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10"}):
+        drained(start_batches(stream, write, [VersionedTable(spark, output)], settings))
+    assert len(read_table(spark, output).select("_metadata.file_name").distinct().collect()) == 3
+
+
 def test_a_day_closes_just_after_its_deadline(spark, topic, output, settings):
     def run():
         query = drained(aggregates.start_closed_days(topic.stream, output, settings))

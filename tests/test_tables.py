@@ -60,6 +60,11 @@ def test_upserts_keep_the_newest_row_through_compactions(spark, tmp_path):
     assert len(list(tmp_path.glob("table_write=*"))) == 3
 
 
+def test_a_table_that_never_got_a_row_can_be_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1)
+    assert [table.upsert(pairs(spark, a=1).limit(0)) for _ in range(2)] == [0, 0]
+
+
 def test_a_table_never_removes_what_another_run_wrote(spark, tmp_path):
     write_table(pairs(spark, a=0), str(tmp_path))
     earlier, table = list(tmp_path.rglob("*")), VersionedTable(spark, str(tmp_path))
