@@ -108,7 +108,7 @@ class FeatureRefresh:
     def __init__(self, messages: DataFrame, output: str) -> None:
         self.messages = messages
         self.table = KeyedTable(messages.sparkSession, output, HOUR_KEY)
-        self.cells = VersionedTable(messages.sparkSession, f"{output}/cells")
+        self.cells = VersionedTable(messages.sparkSession, f"{output}/_cells")
 
     def run_pending(self, through: date | None = None) -> list[date]:
         """Do the unfinished runs, by default through yesterday, since a run takes a whole day."""

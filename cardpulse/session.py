@@ -77,9 +77,9 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of one block. Lost partitions are recomputed as usual."""
-    if rows.is_cached:
+def cached(rows: DataFrame | None) -> Iterator[DataFrame | None]:
+    """Keep ``rows``, if there are any, for the actions of one block. Lost partitions are recomputed as usual."""
+    if rows is None or rows.is_cached:
         yield rows
         return
     rows.persist()

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from cardpulse.operators.frames import require_columns
 from cardpulse.session import together
+from cardpulse.sources.files import Folder
 from cardpulse.sources.schemas import TABLES
-from cardpulse.sources.versioned import VersionedTable
+from cardpulse.sources.versioned import WRITE, VersionedTable
 
 
 def read_table(spark: SparkSession, location: str, layout: StructType | None = None) -> DataFrame:
@@ -20,15 +21,24 @@ def read_table(spark: SparkSession, location: str, layout: StructType | None = N
     With a ``layout``, return just its columns and fail, naming them, if any are missing.
     """
     table = VersionedTable(spark, location)
-    if not table.folder.names():
-        raise FileNotFoundError(f"No table at {location}")
-    rows = table.read() if table.begun() else spark.read.parquet(location)
+    rows = table.read() if table.exists() else _read_plain(table.folder)
     if layout is None:
         return rows
     require_columns(rows, layout.names, f"The table at {location}")
     return rows if rows.columns == layout.names else rows.select(*layout.names)
 
 
+def _read_plain(folder: Folder) -> DataFrame:
+    """The Parquet files at a location, without those of a write that was begun there and never finished."""
+    names = [name for name in folder.names() if not name.startswith(("_", "."))]
+    plain = [f"{folder.path}/{name}" for name in names if not name.startswith(f"{WRITE}=")]
+    if not plain:
+        raise FileNotFoundError(f"No table at {folder.path}")
+    if len(plain) == len(names):
+        return folder.spark.read.parquet(folder.path)
+    return folder.spark.read.option("basePath", folder.path).parquet(*plain)
+
+
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Atomically make ``rows`` the table at ``location``, and return it as read back."""
     table = VersionedTable(rows.sparkSession, location)

@@ -20,10 +20,12 @@ from pyspark.sql.types import StructType
 from cardpulse.operators.frames import latest_per_key
 from cardpulse.sources.files import Folder
 
+# The subfolders are named like partitions of this column.
+WRITE = "table_write"
+
 _MARKERS = "_committed"
 _LAYOUT = "_layout.json"
 _STEP = "_step"
-_WRITE = "table_write"
 
 
 class _Write(NamedTuple):
@@ -51,10 +53,6 @@ class VersionedTable:
     def exists(self, before: int | None = None) -> bool:
         return bool(self._writes(before))
 
-    def begun(self) -> bool:
-        """Whether any write was started here, finished or not."""
-        return any(name.startswith(f"{_WRITE}=") for name in self.folder.names())
-
     def read(self, before: int | None = None, matching: DataFrame | None = None, since: int = 0) -> DataFrame:
         """The table as it is now, or as it was before the given step.
 
@@ -66,7 +64,7 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been written at {self.folder.path}")
         layout = json.loads(self.folder.read_text(f"{writes[-1].name}/{_LAYOUT}"))
         reader = self.spark.read.schema(StructType.fromJson(layout["schema"])).option("basePath", self.folder.path)
-        rows = reader.parquet(*[f"{self.folder.path}/{write.name}" for write in writes]).drop(_WRITE)
+        rows = reader.parquet(*[f"{self.folder.path}/{write.name}" for write in writes]).drop(WRITE)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         if layout["keys"] and len(writes) > 1:
@@ -110,7 +108,7 @@ class VersionedTable:
         stale = self._made_here - {write.name for write in self._writes()} if kind == "replace" else set()
         if self.keys:
             rows = rows.withColumn(_STEP, F.lit(step).cast("long"))
-        name = f"{_WRITE}={step:012d}-{kind}-{uuid.uuid4().hex}"
+        name = f"{WRITE}={step:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=list(partition_by) or None)
         layout = {"schema": rows.schema.jsonValue(), "keys": self.keys, "newest_by": self.newest_by}
         self.folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
@@ -124,7 +122,7 @@ class VersionedTable:
 
     def _writes(self, before: int | None = None) -> list[_Write]:
         """The finished writes from the last replacement on."""
-        parts = ((name, *name.removeprefix(f"{_WRITE}=").split("-")) for name in self.folder.names(_MARKERS))
+        parts = ((name, *name.removeprefix(f"{WRITE}=").split("-")) for name in self.folder.names(_MARKERS))
         writes = sorted(_Write(int(step), kind, name) for name, step, kind, _ in parts)
         writes = [write for write in writes if before is None or write.step < before]
         first = max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0)

@@ -66,9 +66,8 @@ def start_amount_anomalies(
         return rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean")
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch):
-            earlier = before_all(recall(baselines, step, batch.select("card_id")), "broker_ts")
-            timeline = stack(batch.withColumns(of_each_row(history)), earlier)
+        with cached(batch), cached(recall(baselines, step, batch.select("card_id"))) as earlier:
+            timeline = stack(batch.withColumns(of_each_row(history)), before_all(earlier, "broker_ts"))
             together(
                 batch.sparkSession,
                 lambda: alerts.append(anomalies(timeline, batch), step),

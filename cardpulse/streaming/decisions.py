@@ -84,12 +84,12 @@ def start_event_decisions(
             rejects.append(events.quarantined(checked), step)
             counted = events.events_of(checked).where(arrived_in_time(features.outer)).drop("merchant", LABEL)
             days = counted.select("card_id", features.outer.start("event_time").alias(windows.PERIOD))
-            earlier = recall(memory, step, days)
-            together(
-                spark,
-                lambda: decisions.append(decide(counted, earlier), step),
-                lambda: remember(counted, earlier, step),
-            )
+            with cached(recall(memory, step, days)) as earlier:
+                together(
+                    spark,
+                    lambda: decisions.append(decide(counted, earlier), step),
+                    lambda: remember(counted, earlier, step),
+                )
 
     checked = events.without_valid_bytes(events.check_messages(messages))
     return start_batches(checked, write, [decisions, rejects], settings)

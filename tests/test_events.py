@@ -219,6 +219,11 @@ def test_a_broker_gets_each_cards_messages_in_order(spark, tmp_path, broker_form
         assert stamps == [time.isoformat() for time in sorted(times)]
 
 
+def test_an_empty_archive_sends_nothing_to_a_broker(spark, tmp_path, broker_format):
+    archive, topic = frame(spark, TRANSACTION, [transaction(None)]), KafkaTopic(str(tmp_path), format=broker_format)
+    assert ingest.publish_archive(archive, topic, f"{tmp_path}/aside") == (0, 0, 1)
+
+
 def test_a_broker_is_followed_from_its_latest_position(spark, tmp_path, broker_format):
     stream, seen = KafkaTopic("broker:9092", format=broker_format).stream(spark), []
     writer = stream.writeStream.foreachBatch(lambda batch, _: seen.extend(dicts_of(batch)))

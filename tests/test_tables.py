@@ -22,8 +22,13 @@ def failing(rows):
     return rows.withColumn("value", F.raise_error("stopped").cast("int"))
 
 
-def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
-    write_table(pairs(spark, a=1), str(tmp_path))
+def write_plain(rows, location):
+    rows.write.mode("append").parquet(location)
+
+
+@pytest.mark.parametrize("write_first", [write_table, write_plain])
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path, write_first):
+    write_first(pairs(spark, a=1), str(tmp_path))
     with pytest.raises(PySparkException, match="stopped"):
         write_table(failing(pairs(spark, b=2)), str(tmp_path))
     assert rows_of(read_table(spark, str(tmp_path))) == [("a", 1)]
