@@ -26,6 +26,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _READERS = {
     datetime: {"type": instant, "metavar": "TIME"},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
@@ -62,6 +67,9 @@ def _arguments(function: Callable, options: Mapping[str, Any]) -> dict[str, Any]
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cardpulse", description="Card-fraud features, training and scoring on Spark.")
+    parser.add_argument(
+        "--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function)
@@ -70,12 +78,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(words: Sequence[str] | None = None) -> None:
+    """Run one command, in the caller's session if there is one."""
     options = vars(build_parser().parse_args(words))
-    function = COMMANDS[options["command"]]
+    name, function = f"cardpulse {options['command']}", COMMANDS[options["command"]]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardpulse").setLevel(logging.INFO)
     try:
         arguments = _arguments(function, options)
-        function(SparkSession.getActiveSession() or build_session(f"cardpulse {options['command']}"), **arguments)
+        function(SparkSession.getActiveSession() or build_session(name, dict(options["conf"])), **arguments)
     except (FileNotFoundError, ValueError) as error:
-        raise SystemExit(f"cardpulse {options['command']}: {error}") from error
+        raise SystemExit(f"{name}: {error}") from error

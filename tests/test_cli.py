@@ -34,6 +34,11 @@ def test_groups_of_settings_become_options():
     assert (options.trigger, options.within, options.drain) == (timedelta(seconds=5), timedelta(seconds=90), True)
 
 
+def test_spark_settings_precede_the_command():
+    options = build_parser().parse_args("--conf a=1 --conf b=x=y explore --frame f --report r".split())
+    assert dict(options.conf) == {"a": "1", "b": "x=y"}
+
+
 def test_streaming_the_archive_gives_the_features_of_a_backfill(spark, odd_tables, tmp_path):
     archive, topic, offline, online = (tmp_path / name for name in ("archive", "topic", "offline", "online"))
     input_table(spark, odd_tables, "card_txns").distinct().write.parquet(str(archive))
