@@ -31,6 +31,7 @@ from cardpulse.session import parallelism
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
 _CHUNK_BYTES = 4 << 20
+_CHUNKS_PER_TASK = 2
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 _MODELS = ("target", "background")
 
@@ -72,7 +73,8 @@ def cross_entropy_difference(
     if order < 1 or min_count < 1 or smoothing <= 0:
         raise ValueError("The order, the least count and the smoothing must be positive")
     spark = documents.sparkSession
-    members = target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct()
+    # The target has no bound, so it is never broadcast. Hashing it spares the texts a sort.
+    members = target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct().hint("shuffle_hash")
     marked = texts_of(documents).join(members, "doc_id", "left").fillna({"in_target": False})
     with Scratch(spark, "cross-entropy") as scratch:
         chunked = marked.mapInArrow(_chunk, "rows binary, words binary, tokens array<long>, documents array<long>")
@@ -86,8 +88,10 @@ def cross_entropy_difference(
             return scratch.keep(questions.mapInArrow(answer, layout))
 
         def per_chunk(asking: DataFrame, answered: DataFrame, work: Callable, layout: str) -> DataFrame:
-            replies = parcels.addressed(answered.select("to", "parcel"), n_chunks)
-            return asking.groupBy("chunk").cogroup(replies.groupBy("to")).applyInArrow(work, layout)
+            tasks = max(n_chunks // _CHUNKS_PER_TASK, parallelism(spark))
+            replies = parcels.addressed(answered.select("to", "parcel"), n_chunks).repartition(tasks, "to")
+            pairs = asking.repartition(tasks, "chunk").groupBy("chunk").cogroup(replies.groupBy("to"))
+            return pairs.applyInArrow(work, layout)
 
         numbering = answers(
             chunks.select("chunk", "words"),
