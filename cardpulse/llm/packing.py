@@ -6,18 +6,21 @@ takes memory in proportion to the capacity, not the corpus, and packs all partit
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from cardpulse.llm.columns import part_of
 from cardpulse.llm.scratch import written
 from cardpulse.operators.frames import small_frame
+from cardpulse.operators.skew import rows_per_key
 from cardpulse.session import parallelism
+from cardpulse.sources.schemas import layout
 
 _SLOT_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -70,21 +73,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     carried = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "doc_id", "piece", "length")
-    pieces = written(carried.withColumn("lane", part_of(parallelism(spark), "doc_id", "piece")), "pieces")
-    lanes = written(pieces.groupBy("length", "lane").count(), "piece-counts")
-    counts = dict(lanes.groupBy("length").sum("count").take(capacity + 1))
+    pieces = written(carried, "pieces")
+    counts = dict(pieces.groupBy("length").count().take(capacity + 1))
     if not all(length in range(1, capacity + 1) for length in counts):
         raise ValueError(f"Every piece needs a length between 1 and {capacity}")
 
     # A length's pieces are ranked lane by lane, so that a common length is no single task's work.
+    per_lane = min(math.ceil(sum(counts.values()) / parallelism(spark)), rows_per_key(spark))
+    widths = [(length, math.ceil(count / per_lane)) for length, count in counts.items()]
+    pieces = pieces.join(_broadcast(spark, ("length", "lanes"), widths), "length")
+    pieces = pieces.withColumn("lane", part_of(F.col("lanes"), "doc_id", "piece"))
+    lanes = written(pieces.groupBy("length", "lane").count(), "piece-counts")
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece", "row")) - 1
     ranked = pieces.join(lanes.select("length", "lane", earlier.alias("earlier")), ["length", "lane"])
     ranked = ranked.select("row", "length", (F.col("earlier") + in_lane).alias("rank"))
 
-    # Each filling all but uses up one of its lengths, so their number is bounded by the capacity alone.
-    layout = StructType([StructField(name, LongType()) for name in _SLOT_FIELDS])
-    slots = F.broadcast(small_frame(spark, layout, _slots(counts, capacity)))
+    slots = _broadcast(spark, _SLOT_FIELDS, _slots(counts, capacity))
     placed = ranked.join(slots, "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(
         "row.*",
@@ -93,15 +98,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
-def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]]:
-    """For each length of each filling, the ranks of the pieces that go there."""
+def _broadcast(spark: SparkSession, names: Sequence[str], rows: Iterable[tuple[int, ...]]) -> DataFrame:
+    """For rows whose number is bounded by the capacity, whatever the size of the corpus."""
+    columns = layout(**dict.fromkeys(names, LongType()))
+    return F.broadcast(small_frame(spark, columns, (dict(zip(names, row)) for row in rows)))
+
+
+def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+    """For each length of each filling, the ranks of its pieces. Every filling all but uses up one length."""
     ranks, sequence = Counter(), 0
     for filling, repeats in best_two_fit(counts, capacity):
         offset = 0
         for length, count in filling.items():
             first = ranks[length]
             ranks[length] += count * repeats
-            yield dict(zip(_SLOT_FIELDS, (length, first, ranks[length], count, sequence, offset)))
+            yield length, first, ranks[length], count, sequence, offset
             offset += count * length
         sequence += repeats
 

@@ -20,7 +20,7 @@ from cardpulse.llm.columns import texts_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PORTION_BYTES = 4 << 20
-_MAX_REMEMBERED = 1 << 20
+_MAX_REMEMBERED = 1 << 19
 _FRAGMENTS_PER_CALL = 64
 # The first bytes of all white space in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -39,13 +39,15 @@ def token_pieces(
     no id. Other columns are ignored.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
 
     def cut(batches: Batches) -> Batches:
-        encode = None
+        # A Python worker keeps a broadcast value from task to task, and so the words that the encoder knows.
+        held = shared.value
+        if "encode" not in held:
+            held["encode"] = encoder(held["definition"])
         for batch in portions(batches, _PORTION_BYTES):
-            encode = encode or encoder(definition.value)
-            yield _pieces(batch["doc_id"], encode(batch["text"]), capacity, end_id)
+            yield _pieces(batch["doc_id"], held["encode"](batch["text"]), capacity, end_id)
 
     return texts_of(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -67,7 +69,7 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 
 class _FragmentEncoder:
-    """Byte-level BPE that encodes each different word of a task once.
+    """Byte-level BPE that encodes each different word once, as far as its memory reaches.
 
     No token of such a tokenizer reaches back over a space that stands before a visible character. So texts
     can be cut there, and the ids of the fragments put end to end are exactly those of the whole.
@@ -102,8 +104,8 @@ class _FragmentEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = _values(pa.string(), cuts, data).dictionary_encode()
-        self._learn(fragments.dictionary)
-        ids = self._ids.take(pc.index_in(fragments.dictionary, self._known)).take(fragments.indices)
+        places = self._places(fragments.dictionary)
+        ids = self._ids.take(places).take(fragments.indices)
         # Frequent words come early, so the first ones are worth the most.
         self._known, self._ids = self._known[:_MAX_REMEMBERED], self._ids[:_MAX_REMEMBERED]
         return pa.ListArray.from_arrays(numbers(ids.offsets)[np.searchsorted(cuts, bounds)], ids.values)
@@ -114,9 +116,18 @@ class _FragmentEncoder:
         is_safe[spaces[self._may_follow_cut[data[spaces + 1]]]] = True
         return is_safe
 
-    def _learn(self, fragments: pa.StringArray) -> None:
-        """Encode the new fragments, many in one string, and tell their ids apart by the bytes they cover."""
-        new = fragments.filter(pc.invert(pc.is_in(fragments, self._known)))
+    def _places(self, fragments: pa.StringArray) -> np.ndarray:
+        """Where each is among the known ones. Those are looked up in these, whose hash table is far smaller."""
+        found = numbers(pc.index_in(self._known, fragments).fill_null(-1))
+        places = np.full(len(fragments), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(fragments.take(new))
+        return places
+
+    def _learn(self, new: pa.StringArray) -> None:
+        """Encode fragments, many in one string, and tell their ids apart by the bytes they cover."""
         bounds, data = _bytes_of(new)
         may_join = self._safe_cuts(data)[bounds] & (np.diff(bounds, append=0) > 1)
         may_join[::_FRAGMENTS_PER_CALL] = False
