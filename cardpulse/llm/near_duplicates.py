@@ -37,6 +37,8 @@ MAX_MISS_PROBABILITY = 0.01
 _PORTION_BYTES = 1 << 20
 # A document takes one place in a block for each this many shingles.
 _SHINGLES_PER_PLACE = 512
+# Each signature has hundreds of keys, so a whole file of them would be too much for one task.
+_SIGNATURES_PER_TASK = 4096
 
 
 @dataclass(frozen=True)
@@ -95,10 +97,11 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, simila
 
 def _connect(texts: DataFrame, originals: DataFrame, settings: _Settings, scratch: Scratch) -> DataFrame:
     """The least ``root`` of every ``node`` that is connected with a smaller one."""
-    keys = settings.index.keys(originals)
+    tasks = max(originals.count() // _SIGNATURES_PER_TASK, parallelism(texts.sparkSession))
+    keys = settings.index.keys(originals.repartition(tasks, "doc_id"))
     holders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
     leaders = scratch.keep(holders.where("holders > 1").drop("holders"))
-    postings = scratch.keep(keys.join(leaders, "key"))
+    postings = scratch.keep(keys.join(leaders.hint("shuffle_hash"), "key"))
     homes = _blocks(originals, postings, settings, scratch)
     members = scratch.keep(
         texts.join(homes, "doc_id").mapInArrow(
