@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -26,9 +25,16 @@ def portions(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Batches:
     """Cut batches between rows, so that each holds about ``text_bytes`` of ``text``, or one longer text."""
     for batch in batches:
         ends = bounds_of(numbers(pc.binary_length(batch["text"])))
-        marks = np.linspace(0, ends[-1], math.ceil(ends[-1] / text_bytes), endpoint=False)
+        marks = np.linspace(0, ends[-1], round(ends[-1] / text_bytes), endpoint=False)
         for start, end in pairwise(sorted({0, *np.searchsorted(ends, marks), len(batch)})):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise each hold on to the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
@@ -45,6 +51,7 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
             held_key = keys[start]
     if held:
         yield pa.concat_batches(held)
+    release_memory()
 
 
 def changes(values: np.ndarray) -> np.ndarray:

@@ -13,6 +13,8 @@ from cardpulse.sources.files import Folder
 _WRITE_SETTINGS = {
     # Nothing reads the shuffles behind a written table again, so their disk space is freed at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists in several copies, all of them outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A busy key in a join of two tables is split even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
