@@ -28,7 +28,12 @@ class Folder:
         """The entries of this folder or of a subfolder, sorted; none if it does not exist."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._at(name))
+        )
+        # One string takes one call into the JVM, however many entries there are.
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def partitions(self, column: str, name: str = "") -> list[str]:
         """The values, as text, of the column by which this folder or a subfolder is partitioned."""

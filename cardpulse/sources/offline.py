@@ -19,11 +19,14 @@ from cardpulse.operators.frames import require_columns, small_frame
 from cardpulse.operators.versions import VERSION_KEY, with_event_date
 from cardpulse.sources.files import Folder
 from cardpulse.sources.schemas import FEATURE_VERSION, layout
+from cardpulse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 WAREHOUSE = "warehouse"
 PARTITION = "event_date"
+# Warehouse tables in these formats are partitioned by date; others arrange their own storage.
+_FILE_FORMATS = ("parquet", "orc", "delta", "iceberg")
 # ``backfill`` names the backfill that wrote a version and is null for those of the stream.
 STORED_VERSION = StructType([*FEATURE_VERSION, *layout(backfill=StringType(), event_date=DateType())])
 
@@ -133,13 +136,20 @@ class WarehouseTable(FeatureHistory):
         return self.spark.catalog.tableExists(self.name)
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        rows = self.spark.read.options(**self.options).table(self.name)
-        if first:
-            rows = rows.where(F.col(PARTITION) >= first.isoformat())
-        return rows.where(F.col(PARTITION) <= last.isoformat()) if last else rows
+        return _between(self.spark.read.options(**self.options).table(self.name), first, last)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", PARTITION) if self.format in _FILE_FORMATS else rows
 
     def _save(self, writer: DataFrameWriter) -> None:
-        writer.format(self.format).options(**self.options).saveAsTable(self.name)
+        partitioning = PARTITION if self.format in _FILE_FORMATS else None
+        writer.options(**self.options).saveAsTable(self.name, self.format, partitionBy=partitioning)
+
+
+def _between(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    if first:
+        rows = rows.where(F.col(PARTITION) >= first.isoformat())
+    return rows.where(F.col(PARTITION) <= last.isoformat()) if last else rows
 
 
 def _as_bound(days_since_epoch: int) -> date | None:
@@ -168,6 +178,8 @@ def open_history(spark: SparkSession, location: str) -> FeatureHistory:
 
 def read_history(spark: SparkSession, location: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """A range of dates of a store or, without one, all that it holds in any layout."""
+    if location != WAREHOUSE and (table := VersionedTable(spark, location)).exists():
+        return _with_all_columns(_between(table.read(), first, last))
     if first or last or location == WAREHOUSE:
         return open_history(spark, location).read(first, last)
     return load_all_layouts(spark, location)
@@ -189,5 +201,9 @@ def load_all_layouts(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(f"The offline store at {root} is empty") from error
     require_columns(rows, FEATURES, f"The offline store at {root}")
     log.info("Loaded %d rows from %d files under %s", rows.count(), len(rows.inputFiles()), root)
+    return _with_all_columns(rows)
+
+
+def _with_all_columns(rows: DataFrame) -> DataFrame:
     absent = [column for column in FEATURE_VERSION if column.name not in (*rows.columns, *VERSION_KEY)]
     return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})

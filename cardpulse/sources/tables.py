@@ -15,13 +15,20 @@ from cardpulse.sources.schemas import TABLES
 from cardpulse.sources.versioned import WRITE, VersionedTable
 
 
-def read_table(spark: SparkSession, location: str, layout: StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, location: str, layout: StructType | None = None, matching: DataFrame | None = None
+) -> DataFrame:
     """Read plain Parquet, or the current state of a table that a job wrote.
 
-    With a ``layout``, return just its columns and fail, naming them, if any are missing.
+    With a ``layout``, return just its columns and fail, naming them, if any are missing. ``matching``
+    keeps only the rows that equal one of its own, before any versions are merged.
     """
     table = VersionedTable(spark, location)
-    rows = table.read() if table.exists() else _read_plain(table.folder)
+    if table.exists():
+        rows = table.read(matching=matching)
+    else:
+        rows = _read_plain(table.folder)
+        rows = rows if matching is None else rows.join(matching, matching.columns, "left_semi")
     if layout is None:
         return rows
     require_columns(rows, layout.names, f"The table at {location}")

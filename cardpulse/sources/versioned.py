@@ -4,13 +4,19 @@ Each write goes to a new subfolder and counts only once a marker for it exists,
 all of a write or none of it, and a stopped job leaves the earlier table readable. Writes carry a
 rising step number; a step that is not beyond the last one is skipped, which makes a replayed
 micro-batch or a repeated daily run harmless. A table has one writer at a time.
+
+Small appends are merged with each other, and those merges once more, so no append ever rewrites the
+whole table. What that supersedes stays for a while for readers that are under way. It is then removed if
+this very run wrote it; folders of other runs are never removed.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,11 +32,16 @@ WRITE = "table_write"
 _MARKERS = "_committed"
 _LAYOUT = "_layout.json"
 _STEP = "_step"
+# A write supersedes the earlier ones of a lower kind, and a replacement all.
+_KINDS = ("append", "merge", "remerge", "replace")
+
+COMPACT_AFTER = 30
+RETAIN = timedelta(hours=1)
 
 
 class _Write(NamedTuple):
     step: int
-    kind: str
+    level: int
     name: str
 
 
@@ -40,10 +51,15 @@ class VersionedTable:
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER, retain: timedelta = RETAIN
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._made_here: set[str] = set()
+        self.compact_after = compact_after
+        self.retain = retain
+        # When each folder that this object wrote was superseded; None while it is current.
+        self._made_here: dict[str, float | None] = {}
         self._last_written: int | None = None
 
     def last_step(self) -> int:
@@ -59,7 +75,14 @@ class VersionedTable:
         ``matching`` keeps only the rows that equal one of its rows in all of its columns, and
         ``since`` only what was written from that step on.
         """
-        writes = [write for write in self._writes(before) if write.step >= since]
+        return self._read([write for write in self._writes(before) if write.step >= since], matching)
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs, for a retention policy to remove."""
+        current = {write.name for write in self._writes()}
+        return [f"{self.folder.path}/{name}" for name in self.folder.names(_MARKERS) if name not in current]
+
+    def _read(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"No table has been written at {self.folder.path}")
         layout = json.loads(self.folder.read_text(f"{writes[-1].name}/{_LAYOUT}"))
@@ -81,6 +104,11 @@ class VersionedTable:
         step = self._due(step)
         if step is None:
             return 0
+        for level, kind in enumerate(_KINDS[1:-1]):
+            small = [write for write in self._writes() if write.level == level]
+            if len(small) < max(self.compact_after, 2):
+                break
+            self._commit(self._read(small).hint("rebalance", *partition_by), small[-1].step, kind, partition_by)
         counter = Observation()
         self._commit(_counted(rows, counter), step, "append", partition_by)
         return counter.get["rows"]
@@ -103,9 +131,6 @@ class VersionedTable:
         return step if step >= following else None
 
     def _commit(self, rows: DataFrame, step: int, kind: str, partition_by: Sequence[str] = ()) -> None:
-        # The outgoing generation stays for readers that are under way. Older folders are removed,
-        # but only those that this very object wrote.
-        stale = self._made_here - {write.name for write in self._writes()} if kind == "replace" else set()
         if self.keys:
             rows = rows.withColumn(_STEP, F.lit(step).cast("long"))
         name = f"{WRITE}={step:012d}-{kind}-{uuid.uuid4().hex}"
@@ -113,28 +138,39 @@ class VersionedTable:
         layout = {"schema": rows.schema.jsonValue(), "keys": self.keys, "newest_by": self.newest_by}
         self.folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
         self.folder.create(f"{_MARKERS}/{name}")
-        for superseded in sorted(stale):
-            self.folder.remove(f"{_MARKERS}/{superseded}")
-            self.folder.remove(superseded)
-        self._made_here -= stale
-        self._made_here.add(name)
+        self._made_here[name] = None
         self._last_written = step
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folders that this object wrote and that have been superseded for longer than ``retain``."""
+        now, current = time.monotonic(), {write.name for write in self._writes()}
+        for name, since in list(self._made_here.items()):
+            if since is None and name not in current:
+                self._made_here[name] = now
+            elif since is not None and now - since >= self.retain.total_seconds():
+                self.folder.remove(f"{_MARKERS}/{name}")
+                self.folder.remove(name)
+                del self._made_here[name]
 
     def _writes(self, before: int | None = None) -> list[_Write]:
-        """The finished writes from the last replacement on."""
+        """The finished writes that nothing supersedes."""
         parts = ((name, *name.removeprefix(f"{WRITE}=").split("-")) for name in self.folder.names(_MARKERS))
-        writes = sorted(_Write(int(step), kind, name) for name, step, kind, _ in parts)
-        writes = [write for write in writes if before is None or write.step < before]
-        first = max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[first:]
+        current: list[_Write] = []
+        for write in sorted(_Write(int(step), _KINDS.index(kind), name) for name, step, kind, _ in parts):
+            if before is not None and write.step >= before:
+                break
+            while current and (current[-1].level < write.level or _KINDS[write.level] == "replace"):
+                current.pop()
+            current.append(write)
+        return current
 
 
 class KeyedTable(VersionedTable):
     """A table with one current row per key; each write holds a key at most once.
 
     An upsert appends just the changed rows, and reading picks each key's newest row: the greatest
-    by ``newest_by``, then the last written. Every ``compact_after`` writes, the current rows are
-    written out as one, so reading never meets more parts than that.
+    by ``newest_by``, then the last written.
     """
 
     def __init__(
@@ -143,22 +179,25 @@ class KeyedTable(VersionedTable):
         path: str,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
-        compact_after: int = 30,
+        compact_after: int = COMPACT_AFTER,
+        retain: timedelta = RETAIN,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, compact_after, retain)
         self.keys = list(keys)
         self.newest_by = list(newest_by)
-        self.compact_after = compact_after
+
+    def is_due_for_compaction(self) -> bool:
+        return len(self._writes()) >= self.compact_after
 
     def upsert(self, rows: DataFrame, step: int | None = None, keep: Column | None = None) -> int:
         """Write changed rows and return their number; 0 if the step was finished before.
 
-        When this write compacts the table, rows that fail ``keep`` are forgotten.
+        With ``keep``, every ``compact_after``-th write rewrites the table without the rows that fail it.
         """
         step = self._due(step)
         if step is None:
             return 0
-        if len(self._writes()) < self.compact_after:
+        if keep is None or not self.is_due_for_compaction():
             return self.append(rows, step)
         stored = self.read().withColumn("_changed", F.lit(False))
         both = rows.withColumn("_changed", F.lit(True)).unionByName(stored)

@@ -14,6 +14,12 @@ from tests.odd_tables import write_odd_tables
 pytest.register_assert_rewrite("tests.compare")
 
 
+def stored_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """The time zone is far from UTC and changes in April, because no result may depend on it."""
@@ -38,18 +44,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = str(tmp_path_factory.mktemp("odd"))
-    write_odd_tables(f"{os.environ['TEST_DATA_DIR']}/sf0.001", folder)
+    write_odd_tables(stored_tables("sf0.001"), folder)
     return folder
 
 

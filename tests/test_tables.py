@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cardpulse.functions.time import NO_TIME
 from cardpulse.operators.frames import MissingColumnsError
 from cardpulse.session import scratch_folder, together
 from cardpulse.sources.schemas import FRAUD_LABEL
@@ -56,7 +57,7 @@ def test_a_repeated_step_is_skipped(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_through_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2, retain=NO_TIME)
     table.upsert(pairs(spark, kept=0, forgotten=-1))
     for step in range(1, 7):
         assert table.upsert(pairs(spark, changed=step), step, keep=F.col("value") >= 0) == 1
@@ -65,6 +66,27 @@ def test_upserts_keep_the_newest_row_through_compactions(spark, tmp_path):
     assert len(list(tmp_path.glob("table_write=*"))) == 3
 
 
+def test_appends_are_merged_without_rewriting_the_table_or_breaking_a_slow_reader(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table.replace(pairs(spark, old=0))
+    base = set(table.read().inputFiles())
+    table.upsert(pairs(spark, changed=0))
+    slow_reader = table.read()
+    for step in range(1, 5):
+        table.upsert(pairs(spark, changed=step))
+    assert rows_of(slow_reader) == [("changed", 0), ("old", 0)]
+    assert rows_of(table.read()) == [("changed", 4), ("old", 0)]
+    files = set(table.read().inputFiles())
+    assert base < files and len({name.rpartition("/")[0] for name in files}) == 3
+
+
+def test_merged_appends_keep_every_row_and_their_partitions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), compact_after=2)
+    for step in range(3):
+        table.append(pairs(spark, a=step % 2), partition_by=["value"])
+    assert rows_of(table.read()) == [("a", 0), ("a", 0), ("a", 1)] and len(table.superseded()) == 2
+
+
 def test_a_table_that_never_got_a_row_can_be_compacted(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1)
     assert [table.upsert(pairs(spark, a=1).limit(0)) for _ in range(2)] == [0, 0]
