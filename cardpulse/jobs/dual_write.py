@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from cardpulse.features import FEATURES
 from cardpulse.operators.consistency import agrees, pair_stores, per_feature
+from cardpulse.operators.documents import keys_of
 from cardpulse.operators.versions import current_per_card
 from cardpulse.session import cached, together
 from cardpulse.sources.offline import FeatureHistory
-from cardpulse.sources.online import OnlineStore
+from cardpulse.sources.online import OnlineFeatures
 from cardpulse.sources.tables import write_table
 
 _DIFFERENCES_NAMED = 20
@@ -31,12 +32,12 @@ class InconsistentStoresError(RuntimeError):
 class DualWrite:
     """Writes batches under rising step numbers; delivering a batch again adds nothing."""
 
-    def __init__(self, offline: FeatureHistory, online: OnlineStore) -> None:
+    def __init__(self, offline: FeatureHistory, online: OnlineFeatures) -> None:
         self.offline = offline
         self.online = online
 
     def last_step(self) -> int:
-        return max(self.offline.last_batch_id(), self.online.table.last_step())
+        return max(self.offline.last_batch_id(), self.online.last_step())
 
     def write(self, versions: DataFrame, step: int, *, may_repeat: bool = True) -> Written:
         """Write one batch. Without ``may_repeat``, the history is not searched for its rows.
@@ -58,7 +59,8 @@ def in_batch_order(versions: DataFrame, parts: int) -> list[DataFrame]:
 def compare_with_source(versions: DataFrame, stores: DualWrite) -> DataFrame:
     """Per card and feature: the current value in ``versions`` and as read back from each store."""
     source = current_per_card(versions).select("card_id", F.struct(*FEATURES).alias("source"))
-    sides = source.join(pair_stores(stores.offline.read(), stores.online.read(), None), "card_id", "full")
+    entries = stores.online.lookup(keys_of(versions))
+    sides = source.join(pair_stores(stores.offline.read(), entries, None), "card_id", "full")
     names = ("source", "online", "offline")
     everywhere = F.isnotnull("source") & F.isnotnull("online") & F.isnotnull("offline")
     expected = F.col("source_value")
@@ -74,12 +76,13 @@ def check_dual_write(versions: DataFrame, stores: DualWrite, report: str, writes
     """
     versions = versions.where(F.isnotnull("card_id"))
     batches = in_batch_order(versions, writes)
-    first_step = stores.online.table.last_step() + 1
+    first_step = stores.online.last_step() + 1
     for step, batch in enumerate(batches, first_step):
         stores.write(batch, step)
 
     def sizes() -> Written:
-        return Written(*together(versions.sparkSession, stores.offline.read().count, stores.online.read().count))
+        entries = stores.online.lookup(keys_of(versions))
+        return Written(*together(versions.sparkSession, stores.offline.read().count, entries.count))
 
     before = sizes()
     stores.write(batches[-1], first_step + writes - 1)

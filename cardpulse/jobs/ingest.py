@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -53,12 +54,17 @@ def _write_apart(checked: DataFrame, output: str, quarantine: str) -> Sorted:
     return Sorted(*write_tables({output: validation.accepted(checked), quarantine: validation.rejected(checked)}))
 
 
-def publish_archive(archive: DataFrame, topic: Topic, set_aside: str, partitions: int = 8) -> Published:
+def publish_archive(
+    archive: DataFrame, topic: Topic, set_aside: str, partitions: int = 8, arrived: datetime | None = None
+) -> Published:
     """Publish each archived transaction once, keyed by card and in order within the card.
 
-    Rows without a card or a time have no place in that order and go to ``set_aside``.
+    Rows without a card or a time have no place in that order and go to ``set_aside``. In a folder, each
+    message arrives at its event's time, or all at ``arrived``, as a broker would stamp them.
     """
     messages = events.to_messages(archive, partitions, topic.next_offset(archive.sparkSession))
+    if arrived:
+        messages = messages.withColumn("broker_ts", F.lit(arrived))
     skipped = VersionedTable(archive.sparkSession, set_aside).replace(archive.where(~validation.has_card_and_time()))
     counter = Observation()
     counts = [F.count("*").alias("sent"), F.count_if(F.col(LABEL) == 1).alias("fraud")]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,15 @@ from cardpulse.models.trees import BoostedTrees, ModelError, load_model
 from cardpulse.operators import validation
 from cardpulse.operators.documents import typed_documents
 from cardpulse.operators.frames import small_frame
-from cardpulse.operators.scoring import answer_requests
+from cardpulse.operators.scoring import answer_requests, compare_models
+from cardpulse.session import scratch_folder, together
+from cardpulse.sources.online import OnlineFeatures
 from cardpulse.sources.schemas import MODEL_ARTIFACT, ONLINE_DOCUMENT
 from cardpulse.sources.tables import read_table, write_tables
+from cardpulse.sources.versioned import VersionedTable
+
+# So many models are loaded and sent to the tasks at a time.
+MODELS_PER_PASS = 20
 
 
 class Answered(NamedTuple):
@@ -57,7 +65,7 @@ def health(spark: SparkSession, online: str, model: str, as_of: datetime) -> Dat
 
 def score_requests(
     requests: DataFrame,
-    entries: DataFrame,
+    online: DataFrame | OnlineFeatures,
     model: Model,
     output: str,
     quarantine: str,
@@ -65,5 +73,16 @@ def score_requests(
 ) -> Answered:
     """Answer the valid requests and keep the others with their reasons; a rerun replaces both."""
     checked = validation.check_requests(requests)
-    responses = answer_requests(validation.accepted(checked), entries, model, thresholds)
+    responses = answer_requests(validation.accepted(checked), online, model, thresholds)
     return Answered(*write_tables({output: responses, quarantine: validation.rejected(checked)}))
+
+
+def compare_saved_models(requests: DataFrame, entries: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """How the decisions of every saved model, however many there are, relate to the deployed one's."""
+    spark, deployed = requests.sparkSession, load_model(artifacts)
+    results = VersionedTable(spark, scratch_folder(spark, "comparison"))
+    for ids in batched((model_id for (model_id,) in artifacts.select("model_id").collect()), MODELS_PER_PASS):
+        loaded = together(spark, *[partial(load_model, artifacts, model_id) for model_id in ids])
+        models = {model.model_id: model for model in (*loaded, deployed)}
+        results.append(compare_models(requests, entries, models).where(F.col("model_id").isin(*ids)))
+    return results.read()

@@ -9,24 +9,29 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.features import CARD_FEATURES
+from cardpulse.features import CARD_FEATURES, HOURLY, per_card
 from cardpulse.functions.time import DAY, utc_date
 from cardpulse.operators import consistency, validation, windows
 from cardpulse.operators.events import valid_events
 from cardpulse.operators.versions import HOUR_KEY, compact_history, current_per_card, with_event_date
+from cardpulse.session import cached, scratch_folder
+from cardpulse.sources.files import Folder
 from cardpulse.sources.offline import PARTITION, FeatureHistory
-from cardpulse.sources.online import OnlineStore
+from cardpulse.sources.online import OnlineStore, Swept
 from cardpulse.sources.tables import write_table
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-def backfill(archive: DataFrame, store: FeatureHistory, quarantine: str, name: str = "archive") -> int:
+def backfill(
+    archive: DataFrame, store: FeatureHistory, quarantine: str, name: str = "archive", historical: bool = False
+) -> int:
     """Add the archive's features to the store as the newest versions, and return how many were new.
 
     The versions carry the backfill's ``name``. Running it again under that name only completes
-    what is missing; a corrected archive needs a new name.
+    what is missing; a corrected archive needs a new name. They count as known from now on, or if
+    ``historical`` from when their day closed, so that past labels can be trained on them.
     """
     checked = validation.check_transactions(archive)
     write_table(validation.rejected(checked), quarantine)
@@ -40,7 +45,7 @@ def backfill(archive: DataFrame, store: FeatureHistory, quarantine: str, name: s
         {
             "batch_id": F.lit((last_batch or 0) + 1 if own_batch is None else own_batch),
             "ingested_at": F.lit(None),
-            "emitted_at": F.lit(datetime.now(UTC)),
+            "emitted_at": CARD_FEATURES.outer.deadline("window_start") if historical else F.lit(datetime.now(UTC)),
             "backfill": F.lit(name),
         }
     )
@@ -49,6 +54,15 @@ def backfill(archive: DataFrame, store: FeatureHistory, quarantine: str, name: s
     return added
 
 
+def audit_against_archive(archive: DataFrame, history: DataFrame, report: str) -> DataFrame:
+    """Write the card-hours on which the history and the archive differ, and return each date's counts."""
+    valid = validation.accepted(validation.check_transactions(archive))
+    hours = consistency.pair_with_archive(history, windows.tumbling_features(valid, per_card(HOURLY)))
+    hours = write_table(hours, scratch_folder(archive.sparkSession, "audit"))
+    write_table(hours.where(F.col("finding") != "agree"), report)
+    return consistency.findings_by_date(hours)
+
+
 def compact(history: DataFrame, output: str) -> DataFrame:
     """Write the final version of each card's hour in few files per date; the history is only read."""
     final = with_event_date(compact_history(history)).hint("rebalance", PARTITION)
@@ -68,21 +82,33 @@ def repair_online(history: DataFrame, store: OnlineStore) -> int:
     Documents of cards that the history does not know are left to expire.
     """
     faulty = consistency.violations(consistency.pair_stores(history, store.read(), None)).select("card_id")
-    written = store.upsert(current_per_card(history).join(faulty, "card_id", "left_semi"))
+    with cached(current_per_card(history).join(faulty, "card_id", "left_semi")) as repairs:
+        written = store.overwrite(repairs)
     log.info("Repaired %d keys of the online store", written)
     return written
 
 
+def sweep_online(store: OnlineStore, as_of: datetime) -> Swept:
+    """Remove the documents that had expired by ``as_of``, and name the folders that this has made needless."""
+    swept = store.sweep(as_of)
+    log.info("Removed %d keys from the online store and kept %d", *swept)
+    log.info("Needless once running readers are done: %s", ", ".join(store.table.superseded()))
+    return swept
+
+
 def _utc_dates(rows: DataFrame, column: str) -> list[date]:
     dates = rows.where(F.isnotnull(column)).select(utc_date(column)).distinct()
     return sorted(day for (day,) in dates.collect())
 
 
 def by_utc_date(rows: DataFrame, column: str) -> Iterator[tuple[date, DataFrame]]:
-    """The rows of each UTC date of a timestamp column, in date order, as filters that scans can use."""
-    for day in _utc_dates(rows, column):
-        start = datetime.combine(day, time.min, UTC)
-        yield day, rows.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(start + DAY)))
+    """The rows of each UTC date of a timestamp column, in date order. One scan sorts them into folders."""
+    spark = rows.sparkSession
+    staged = Folder(spark, f"{scratch_folder(spark, 'days')}/rows")
+    dated = rows.where(F.isnotnull(column)).withColumn("utc_day", F.unix_date(utc_date(column)))
+    dated.hint("rebalance", "utc_day").write.partitionBy("utc_day").parquet(staged.path)
+    for day in sorted(map(int, staged.partitions("utc_day"))):
+        yield date(1970, 1, 1) + day * DAY, spark.read.schema(rows.schema).parquet(f"{staged.path}/utc_day={day}")
 
 
 def load_by_day(history: DataFrame, store: FeatureHistory) -> dict[date, int]:
@@ -113,8 +139,10 @@ class FeatureRefresh:
     def run_pending(self, through: date | None = None) -> list[date]:
         """Do the unfinished runs, by default through yesterday, since a run takes a whole day."""
         through = through or datetime.now(UTC).date() - DAY
-        arrivals = by_utc_date(self.messages, "broker_ts")
-        return [day for day, messages in arrivals if day <= through and self._run(day, messages)]
+        due = F.col("broker_ts") <= F.lit(datetime.combine(through, time.max, UTC))
+        if (last := self.table.last_step()) > 0:
+            due &= F.col("broker_ts") > F.lit(datetime.combine(date.fromordinal(last), time.max, UTC))
+        return [self._run(day, messages) for day, messages in by_utc_date(self.messages.where(due), "broker_ts")]
 
     def read(self) -> DataFrame:
         """The feature table, which is empty before the first run."""
@@ -123,10 +151,8 @@ class FeatureRefresh:
         nothing = windows.tumbling_features(valid_events(self.messages.limit(0)), CARD_FEATURES)
         return nothing.withColumn("refreshed_on", F.lit(None).cast("date"))
 
-    def _run(self, day: date, messages: DataFrame) -> bool:
+    def _run(self, day: date, messages: DataFrame) -> date:
         step = day.toordinal()
-        if step <= self.table.last_step():
-            return False
         new = windows.summarize_cells(valid_events(messages), CARD_FEATURES)
         self.cells.append(new.withColumn("day", utc_date(windows.PERIOD)), step, partition_by=["day"])
 
@@ -136,4 +162,4 @@ class FeatureRefresh:
         cells = windows.merge_cells(stored.repartition(*card_day), CARD_FEATURES)
         refreshed = windows.features_of_cells(cells, CARD_FEATURES).withColumn("refreshed_on", F.lit(day))
         log.info("The run of %s refreshed %d rows", day, self.table.upsert(refreshed, step))
-        return True
+        return day

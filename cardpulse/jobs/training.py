@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from cardpulse.features import FEATURES, LABEL, input_vector
 from cardpulse.jobs.scoring import deployed_model
+from cardpulse.jobs.stores import backfill
 from cardpulse.models.fitting import Boosting, FittedTrees, fit_boosted_trees
 from cardpulse.models.trees import BoostedTrees, ModelError, load_model
 from cardpulse.operators import classification, ranking
 from cardpulse.operators.classes import SEED, split_by_class
 from cardpulse.operators.frames import require_columns
+from cardpulse.operators.validation import accepted, check_transactions
 from cardpulse.operators.versions import training_set
 from cardpulse.session import scratch_folder
+from cardpulse.sources.offline import FeatureHistory
+from cardpulse.sources.schemas import FRAUD_LABEL
 from cardpulse.sources.tables import write_table
 from cardpulse.sources.versioned import VersionedTable
 
@@ -33,6 +37,21 @@ class Trained(NamedTuple):
     average_precision: float | None
 
 
+def write_training_set(labels: DataFrame, history: DataFrame, output: str) -> tuple[DataFrame, int]:
+    """Write the point-in-time training set; return it, and how many of its labels got features."""
+    frame = write_table(training_set(labels, history), output)
+    featured, total = frame.agg(F.count("window_start"), F.count("*")).first()
+    log.info("%d of %d labels have features", featured, total)
+    return frame, featured
+
+
+def training_set_from_archive(archive: DataFrame, store: FeatureHistory, quarantine: str, output: str) -> DataFrame:
+    """Backfill the store as history, and give each valid archived label the features of finished days."""
+    backfill(archive, store, quarantine, historical=True)
+    labels = accepted(check_transactions(archive)).select(*FRAUD_LABEL.names)
+    return write_training_set(labels, store.read(), output)[0]
+
+
 def write_split(frame: DataFrame, row_id: str, output: str, seed: int = SEED) -> DataFrame:
     """Write the labelled rows in the partitions ``split_name=train`` and ``split_name=test``."""
     columns = [row_id, *FEATURES, LABEL]
@@ -67,7 +86,9 @@ def train(history: DataFrame, labels: DataFrame, model_location: str, boosting:
     if history.isEmpty():
         raise ValueError("The offline store is empty; run the feature job or a backfill first.")
     work = scratch_folder(history.sparkSession, "training")
-    frame = write_table(training_set(labels, history), f"{work}/frame")
+    frame, featured = write_training_set(labels, history, f"{work}/frame")
+    if not featured:
+        raise ValueError("No label has features that were known at its time; backfill the archive as historical.")
     split = write_split(frame, "txn_id", f"{work}/split", boosting.seed)
     model = save_model(fit_boosted_trees(part(split, "train"), "txn_id", boosting), model_location, part(split, "test"))
 

@@ -17,18 +17,23 @@ from cardpulse.operators.classes import SEED, class_summary
 from cardpulse.operators.frames import require_columns, small_frame
 from cardpulse.operators.ranking import log_loss
 from cardpulse.operators.validation import is_labelled
-from cardpulse.session import ensure_checkpoint_folder, parallelism, scratch_folder
+from cardpulse.session import ensure_checkpoint_folder, scratch_folder
 from cardpulse.sources.schemas import FEATURE_IMPORTANCE, MODEL_ARTIFACT
 
 log = logging.getLogger(__name__)
 
 # A fit makes hundreds of short passes, so tasks must be large enough to be worth starting.
-ROWS_PER_TASK = 10_000
+LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 10_000, 1_000_000
+USUAL_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of the boosted model."""
+    """The settings of the boosted model.
+
+    Rows are drawn per partition, so ``partitions`` is part of the seed. By default it follows from the number
+    of rows alone, never from the cluster.
+    """
 
     rounds: int = 200
     depth: int = 5
@@ -37,9 +42,10 @@ class Boosting:
     column_share: float = 0.8
     seed: int = SEED
     bins: int = 128
+    partitions: int | None = None
 
 
-def _examples(frame: DataFrame, row_id: str, weight: str) -> tuple[DataFrame, int]:
+def _examples(frame: DataFrame, row_id: str, weight: str, partitions: int | None = None) -> tuple[DataFrame, int]:
     """The labelled rows as ``features``, ``label`` and class ``weight``, and their number.
 
     Missing features take the same defaults as in scoring. The content and order of each partition
@@ -50,9 +56,10 @@ def _examples(frame: DataFrame, row_id: str, weight: str) -> tuple[DataFrame, in
     if len(classes) < 2:
         raise ValueError(f"Training needs rows of both classes; the labels found are {sorted(classes)}.")
     count = classes[0].n_rows + classes[1].n_rows
+    usual = max(min(count / LEAST_ROWS_PER_TASK, USUAL_PARTITIONS), count / MOST_ROWS_PER_TASK)
     rows = (
         frame.where(is_labelled())
-        .repartition(min(math.ceil(count / ROWS_PER_TASK), parallelism(frame.sparkSession)), row_id)
+        .repartition(partitions or math.ceil(usual), row_id)
         .sortWithinPartitions(row_id)
         .select(
             array_to_vector(input_vector(FEATURES)).alias("features"),
@@ -122,7 +129,7 @@ def fit_boosted_trees(frame: DataFrame, row_id: str, boosting: Boosting = Boosti
         maxBins=boosting.bins,
         seed=boosting.seed,
     )
-    rows, _ = _examples(frame, row_id, "boosting_weight")
+    rows, _ = _examples(frame, row_id, "boosting_weight", boosting.partitions)
     return FittedTrees(classifier.fit(rows))
 
 

@@ -8,14 +8,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.features import FEATURES
+from cardpulse.features import FEATURES, HOURLY
+from cardpulse.functions.time import utc_date
 from cardpulse.functions.values import finite, one_row_each, record
 from cardpulse.operators.documents import readable_documents
 from cardpulse.operators.frames import listed, stack
-from cardpulse.operators.versions import current_per_card
+from cardpulse.operators.versions import HOUR_KEY, current_per_card, final_per_hour
 
 RELATIVE_TOLERANCE = 1e-6
 ABSOLUTE_TOLERANCE = 1e-12
+FINDINGS = ("archive_only", "store_only", "count_differs", "value_differs", "agree")
 
 
 def agrees(value: Column, expected: Column) -> Column:
@@ -88,3 +90,27 @@ def violations(pairs: DataFrame) -> DataFrame:
             *[F.when(drifted, F.col(name)).alias(name) for name in ("online_value", "offline_value")],
         )
     )
+
+
+def pair_with_archive(versions: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Each card-hour of either side, with its hourly features as ``archive`` and ``stored``, and a ``finding``."""
+    names, archive, stored = [feature.name for feature in HOURLY.features], F.col("archive"), F.col("stored")
+    final = final_per_hour(versions.select(*HOUR_KEY, "batch_id", F.struct(*names).alias("stored")))
+    hours = recomputed.select(*HOUR_KEY, F.struct(*names).alias("archive")).join(final, list(HOUR_KEY), "full")
+    close = [F.abs(finite(stored[name]) - archive[name]) <= RELATIVE_TOLERANCE * archive[name] for name in names]
+    finding = (
+        F.when(stored.isNull(), "archive_only")
+        .when(archive.isNull(), "store_only")
+        .when(stored["txn_count_1h"] != archive["txn_count_1h"], "count_differs")
+        .when(F.forall(F.array(*close), lambda is_close: is_close), "agree")
+        .otherwise("value_differs")
+    )
+    return hours.withColumn("finding", finding)
+
+
+def findings_by_date(hours: DataFrame) -> DataFrame:
+    """Per UTC date, the card-hours with each finding and both sides' transactions."""
+    return hours.groupBy(utc_date("window_start").alias("txn_date")).agg(
+        *[F.count_if(F.col("finding") == finding).alias(f"n_{finding}") for finding in FINDINGS],
+        *[F.zeroifnull(F.sum(f"{side}.txn_count_1h")).alias(f"{side}_txns") for side in ("archive", "stored")],
+    )

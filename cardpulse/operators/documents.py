@@ -25,6 +25,11 @@ def store_key() -> Column:
     return F.concat(F.lit(KEY_PREFIX), "card_id")
 
 
+def keys_of(rows: DataFrame) -> DataFrame:
+    """The different keys of the rows' cards."""
+    return rows.select(store_key().alias("store_key")).distinct()
+
+
 def to_documents(
     versions: DataFrame, as_of: datetime | None = None, time_to_live: timedelta = TIME_TO_LIVE
 ) -> DataFrame:

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.features import FEATURES
 from cardpulse.functions.decisions import PRODUCTION, Thresholds
-from cardpulse.jobs.scoring import deployed_model, health, score_requests
+from cardpulse.jobs.dual_write import DualWrite, check_dual_write
+from cardpulse.jobs.scoring import compare_saved_models, deployed_model, health, score_requests
 from cardpulse.models.base import ColumnModel, Model
-from cardpulse.models.trees import BoostedTrees, input_orders, load_model
+from cardpulse.models.trees import BoostedTrees
 from cardpulse.operators import monitoring, ranking, scoring
 from cardpulse.operators.frames import stack
 from cardpulse.operators.validation import accepted, check_requests, is_probability
 from cardpulse.plans.stores import DUMPED_AT
-from cardpulse.session import scratch_folder, together
+from cardpulse.session import scratch_folder
+from cardpulse.sources.key_value import file_backed_store
+from cardpulse.sources.offline import OfflineStore
+from cardpulse.sources.online import OnlineFeatures
 from cardpulse.sources.tables import input_location, input_table
 
 # A model of one's own can be as simple as a rule on the last input, the z-score.
@@ -59,6 +62,17 @@ def custom_model_scores(spark: SparkSession, data_dir: str, model: Model = ZSCOR
     return responses.select("request_id", "feature_source", F.col("raw_score").alias("fraud_score"), "decision")
 
 
+def custom_store_scores(
+    spark: SparkSession, data_dir: str, store: OnlineFeatures | None = None, as_of: datetime = DUMPED_AT
+) -> DataFrame:
+    """Fill an empty key-value store of the caller's through the checked dual write, and score from it."""
+    store, work = store or file_backed_store(scratch_folder(spark, "key-values")), scratch_folder(spark, "custom")
+    versions = input_table(spark, data_dir, "offline_features").where(F.col("emitted_at") <= F.lit(as_of))
+    check_dual_write(versions, DualWrite(OfflineStore(spark, f"{work}/offline"), store), f"{work}/comparison")
+    responses = scoring.answer_requests(_valid_requests(spark, data_dir), store, saved_model(spark, data_dir))
+    return responses.select("request_id", "feature_source", "raw_score", "decision")
+
+
 def served_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's online features, with neutral defaults for new, expired or partly filled cards."""
     served = scoring.served_features(input_table(spark, data_dir, "score_requests"), _dump(spark, data_dir))
@@ -67,8 +81,7 @@ def served_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's online document as the dense vector that each saved model expects."""
-    orders = input_orders(input_table(spark, data_dir, "model_artifacts"))
-    return scoring.model_inputs(_dump(spark, data_dir), orders)
+    return scoring.model_inputs(_dump(spark, data_dir), input_table(spark, data_dir, "model_artifacts"))
 
 
 def logged_decisions(spark: SparkSession, data_dir: str, thresholds: Thresholds = PRODUCTION) -> DataFrame:
@@ -80,9 +93,7 @@ def logged_decisions(spark: SparkSession, data_dir: str, thresholds: Thresholds
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests with every saved model and count where it departs from the deployed one."""
     artifacts = input_table(spark, data_dir, "model_artifacts")
-    ids = list(input_orders(artifacts))
-    models = dict(zip(ids, together(spark, *[partial(load_model, artifacts, model_id) for model_id in ids])))
-    return scoring.compare_models(_valid_requests(spark, data_dir), _dump(spark, data_dir), models)
+    return compare_saved_models(_valid_requests(spark, data_dir), _dump(spark, data_dir), artifacts)
 
 
 def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,3 +157,17 @@ SELECT score_date, count(*) FILTER (WHERE label = 1) AS n_positive, count(*) FIL
        avg(precision_score) FILTER (WHERE label = 1) AS average_precision
 FROM ranked GROUP BY 1
 """
+
+CUSTOM_STORE_SCORES = f"""
+WITH RECURSIVE {MODELS},
+served AS (
+    SELECT request_id, v.* FROM (FROM score_requests WHERE {VALID_PAYMENT}) r
+    LEFT JOIN {current_versions(f"emitted_at <= {DUMPED_AT}")} v
+      ON v.card_id = r.card_id AND received_at < emitted_at + INTERVAL 86400 second
+),
+vectors AS (SELECT *, {COLUMN_VECTOR} AS vector FROM served JOIN saved_models ON deployed),
+{PROBABILITIES}
+SELECT request_id, CASE WHEN card_id IS NULL THEN 'cold_start_default' ELSE 'online_store' END AS feature_source,
+       probability AS raw_score, {decision("probability")} AS decision
+FROM scored
+"""

@@ -8,19 +8,23 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardpulse.features import FEATURES, STORED_FEATURES
+from cardpulse.features import CARD_FEATURES, FEATURES, STORED_FEATURES
 from cardpulse.functions.time import utc_date
 from cardpulse.jobs import stores
 from cardpulse.jobs.dual_write import DualWrite, check_dual_write, in_batch_order
+from cardpulse.jobs.training import training_set_from_archive
 from cardpulse.operators import consistency, documents, versions
 from cardpulse.session import scratch_folder
 from cardpulse.sources.offline import PARTITION, OfflineStore, WarehouseTable
 from cardpulse.sources.online import OnlineStore
+from cardpulse.sources.schemas import FRAUD_LABEL
 from cardpulse.sources.tables import input_table, write_table
 
 # When the dump of the online store in a data folder was taken, and when its offline history ends.
 DUMPED_AT = datetime(2025, 4, 8, tzinfo=UTC)
 HISTORY_END = datetime(2025, 4, 9, tzinfo=UTC)
+# When its scoring requests end.
+SWEPT_AT = datetime(2025, 4, 8, 10, tzinfo=UTC)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +50,28 @@ def backfilled_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfilled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill an empty store as history; each archived label with the features of its card's finished days."""
+    archive, work = input_table(spark, data_dir, "card_txns"), scratch_folder(spark, "training")
+    frame = training_set_from_archive(archive, _empty_offline_store(spark), f"{work}/quarantine", f"{work}/frame")
+    available_at = CARD_FEATURES.outer.deadline("window_start").alias("available_at")
+    return frame.select(*FRAUD_LABEL.names, "window_start", available_at, *FEATURES)
+
+
+def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how the streamed history compares with a recomputation from the archive."""
+    archive = input_table(spark, data_dir, "card_txns")
+    return stores.audit_against_archive(archive, _history(spark, data_dir), scratch_folder(spark, "differences"))
+
+
+def swept_online_store(spark: SparkSession, data_dir: str, as_of: datetime = SWEPT_AT) -> DataFrame:
+    """What the online store still holds once its expired documents are swept out."""
+    store = OnlineStore(spark, scratch_folder(spark, "online"))
+    store.restore(_dump(spark, data_dir))
+    stores.sweep_online(store, as_of)
+    return store.read()
+
+
 def partition_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the history to an empty store in several writes; what each date's partition then holds."""
     store = _empty_offline_store(spark)

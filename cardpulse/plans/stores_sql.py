@@ -11,8 +11,10 @@ from cardpulse.plans.common_sql import (
     current_versions,
     each_feature,
     finite,
+    hour_figures,
     json_number,
     json_object,
+    per_window,
 )
 
 _STORED = "stored AS (SELECT DISTINCT *, window_end::DATE AS event_date FROM offline_features)"
@@ -146,3 +148,40 @@ FROM (
     FROM {current_versions("true")}
 )
 """
+
+BACKFILLED_TRAINING_SET = f"""
+WITH valid AS (FROM card_txns WHERE {VALID_EVENT}),
+known AS (
+    SELECT *, date_trunc('day', window_start) + INTERVAL 1 day + INTERVAL 5 minute AS available_at
+    FROM ({card_features("valid", "valid")})
+)
+SELECT txn_id, l.card_id, event_time, is_fraud_label, window_start, available_at, {FEATURES}
+FROM valid l LEFT JOIN known v ON v.card_id = l.card_id AND available_at <= event_time WHERE is_fraud_label IN (0, 1)
+QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY window_start DESC) = 1
+"""
+
+SWEPT_ONLINE_STORE = "FROM online_vectors WHERE expires_at > TIMESTAMPTZ '2025-04-08 10:00:00+00'"
+
+_HOURLY_VALUES_AGREE = " AND ".join(
+    f"abs({finite(f's.{name}')} - a.{name}) <= 1e-6 * a.{name}"
+    for name in ("txn_amount_sum_1h", "txn_amount_avg_1h", "txn_amount_max_1h", "distinct_merchant_categories_1h")
+)
+
+ARCHIVE_AUDIT = f"""
+WITH valid AS (FROM card_txns WHERE {VALID_EVENT}),
+streamed AS (
+    FROM offline_features WHERE card_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY card_id, window_start ORDER BY batch_id DESC) = 1
+),
+hours AS (
+    SELECT window_start::DATE AS txn_date, a.txn_count_1h AS archived, s.txn_count_1h AS kept,
+           coalesce({_HOURLY_VALUES_AGREE}, false) AS values_agree
+    FROM ({per_window("valid", "hour", hour_figures())}) a FULL JOIN streamed s USING (card_id, window_start)
+)
+SELECT txn_date, count(*) - count(kept) AS n_archive_only, count(*) - count(archived) AS n_store_only,
+       count(*) FILTER (WHERE archived <> kept) AS n_count_differs,
+       count(*) FILTER (WHERE archived = kept AND NOT values_agree) AS n_value_differs,
+       count(*) FILTER (WHERE archived = kept AND values_agree) AS n_agree,
+       coalesce(sum(archived), 0)::BIGINT AS archive_txns, coalesce(sum(kept), 0)::BIGINT AS stored_txns
+FROM hours GROUP BY 1
+"""

@@ -3,23 +3,57 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators.documents import TIME_TO_LIVE, to_documents
-from cardpulse.operators.frames import small_frame
+from cardpulse.operators.frames import small_frame, stack
 from cardpulse.operators.versions import RECENCY
 from cardpulse.sources.schemas import FEATURE_VERSION, ONLINE_DOCUMENT
+from cardpulse.sources.tables import read_table
 from cardpulse.sources.versioned import KeyedTable
 
 
+class OnlineFeatures(Protocol):
+    """What the feature job, scoring and the consistency check ask of an online store."""
+
+    def upsert(self, versions: DataFrame, step: int | None = None) -> int:
+        """Write each card's document unless the store has a newer one, and return the number of keys written."""
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The ``store_key``, ``payload`` and ``expires_at`` of those of the distinct ``keys`` that are stored."""
+
+    def last_step(self) -> int:
+        """The step up to which writes are skipped as repeats, or -1."""
+
+
+class Swept(NamedTuple):
+    removed: int
+    kept: int
+
+
 class OnlineStore:
-    """Each document remembers its hour and batch, so an older version never overwrites a newer one."""
+    """Each document remembers its hour and batch, so an older version never overwrites a newer one.
+
+    Upserts remove nothing unless ``evict`` is set. Then they now and again rewrite the store without what had
+    expired when their versions were emitted.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, time_to_live: timedelta = TIME_TO_LIVE) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, time_to_live: timedelta = TIME_TO_LIVE, evict: bool = False
+    ) -> None:
         self.table = KeyedTable(spark, path, ["store_key"], newest_by=RECENCY)
         self.time_to_live = time_to_live
+        self.evict = evict
+
+    def last_step(self) -> int:
+        return self.table.last_step()
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Only the wanted keys' versions are merged. The location may also hold a plain dump."""
+        return read_table(self.table.spark, self.table.folder.path, ONLINE_DOCUMENT, keys)
 
     def read(self) -> DataFrame:
         """All entries, in the layout of a key-value dump; none before the first write. Readers apply the expiry."""
@@ -29,7 +63,25 @@ class OnlineStore:
 
     def upsert(self, versions: DataFrame, step: int | None = None) -> int:
         """Write the document of each card in ``versions`` and return the number of keys written."""
-        return self.table.upsert(to_documents(versions, time_to_live=self.time_to_live), step)
+        unexpired = None
+        if self.evict:
+            unexpired = F.coalesce(F.col("expires_at") > versions.agg(F.max("emitted_at")).scalar(), F.lit(True))
+        return self.table.upsert(to_documents(versions, time_to_live=self.time_to_live), step, unexpired)
+
+    def overwrite(self, versions: DataFrame) -> int:
+        """Like :meth:`upsert`, but whatever version is stored. This rewrites the store."""
+        documents = to_documents(versions, time_to_live=self.time_to_live)
+        if count := documents.count():
+            others = self.table.read().join(documents, "store_key", "left_anti") if self.table.exists() else None
+            self.table.replace(stack(documents, others))
+        return count
+
+    def sweep(self, as_of: datetime) -> Swept:
+        """Rewrite the store without the keys that had expired by ``as_of``, and without all older copies."""
+        counter, expired = Observation(), F.col("expires_at") <= F.lit(as_of)
+        stored = self.table.read().observe(counter, F.count("*").alias("keys"))
+        kept = self.table.replace(stored.where(~F.coalesce(expired, F.lit(False))))
+        return Swept(counter.get["keys"] - kept, kept)
 
     def rebuild(self, versions: DataFrame, as_of: datetime) -> int:
         """Replace the store by the documents that were current and unexpired at ``as_of``."""

@@ -9,11 +9,11 @@ from pyspark.errors import PythonException
 
 from cardpulse.features import COLD_START, FEATURES
 from cardpulse.functions.decisions import PRODUCTION, Thresholds
-from cardpulse.jobs.scoring import deployed_model, health, score_requests
+from cardpulse.jobs.scoring import compare_saved_models, deployed_model, health, score_requests
 from cardpulse.models import trees
 from cardpulse.models.base import MatrixModel
 from cardpulse.models.trees import ModelError, load_model
-from cardpulse.operators.scoring import answer_requests, served_features
+from cardpulse.operators.scoring import answer_requests, model_inputs, served_features
 from cardpulse.sources.schemas import MODEL_ARTIFACT, ONLINE_DOCUMENT, SCORE_REQUEST
 from tests.compare import dicts_of, rows_of
 from tests.samples import at, entry, frame, request, stump
@@ -129,3 +129,11 @@ def test_without_a_model_or_a_store_scoring_is_degraded(spark, tmp_path):
         deployed_model(spark, f"{tmp_path}/models")
     state = health(spark, f"{tmp_path}/online", f"{tmp_path}/models", at("12:00"))
     assert rows_of(state) == [("degraded", None, 0, 0, 0, None)]
+
+
+def test_any_number_of_saved_models_can_be_compared(spark):
+    artifacts = frame(spark, MODEL_ARTIFACT, [stump(number, threshold=number / 10) for number in range(60)])
+    entries, asked = frame(spark, ONLINE_DOCUMENT, [entry("a", RISKY)]), frame(spark, SCORE_REQUEST, [request(1, "a")])
+    assert model_inputs(entries, artifacts).count() == 60
+    decided = dict(rows_of(compare_saved_models(asked, entries, artifacts), "model_id", "decision"))
+    assert decided == {number: "BLOCK" if number < 40 else "ALLOW" for number in range(60)}

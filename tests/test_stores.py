@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from cardpulse.features import FEATURES
 from cardpulse.functions.time import DAY, HOUR, MICROSECOND
-from cardpulse.jobs import stores
+from cardpulse.jobs import stores, training
 from cardpulse.jobs.dual_write import DualWrite, InconsistentStoresError, check_dual_write
+from cardpulse.operators.documents import keys_of
 from cardpulse.operators.frames import MissingColumnsError
 from cardpulse.operators.versions import final_per_hour, training_set
 from cardpulse.plans import stores_sql
 from cardpulse.plans.stores import online_snapshot
 from cardpulse.session import session_settings
-from cardpulse.sources.offline import STORED_VERSION, OfflineStore, load_all_layouts, open_history
+from cardpulse.sources.key_value import file_backed_store
+from cardpulse.sources.offline import STORED_VERSION, OfflineStore, load_all_layouts, open_history, read_history
 from cardpulse.sources.online import OnlineStore
 from cardpulse.sources.schemas import FEATURE_VERSION, FRAUD_LABEL, MESSAGE, TRANSACTION
 from cardpulse.sources.tables import read_table
@@ -169,3 +171,55 @@ def test_labels_see_only_what_had_been_emitted(spark, history):
         rows_of(joined, "event_time", "batch_id", "txn_amount_avg_24h", "feature_age_seconds"),
         [(time, *row) for time, row in expected.items()],
     )
+
+
+def test_only_a_historical_backfill_can_be_trained_on(spark, offline, tmp_path):
+    archive = frame(spark, TRANSACTION, [transaction(time) for time in (at("10:00"), at("00:04", 2), at("00:05", 2))])
+    stores.backfill(archive, offline, f"{tmp_path}/quarantine", name="now")
+    with pytest.raises(ValueError, match="No label has features"):
+        training.train(offline.read(), archive.select(*FRAUD_LABEL.names), f"{tmp_path}/model")
+    labelled = training.training_set_from_archive(archive, offline, f"{tmp_path}/quarantine", f"{tmp_path}/frame")
+    assert rows_of(labelled.dropna(), "event_time", "window_start") == [(at("00:05", 2), at("10:00"))]
+
+
+def test_a_compacted_history_is_read_without_its_superseded_writes(spark, history, tmp_path):
+    counts = [stores.compact(history, str(tmp_path)).count() for _ in range(2)]
+    assert counts == [read_history(spark, str(tmp_path)).count()] * 2
+
+
+def test_repair_overrules_a_document_from_the_future(spark, history, online):
+    online.upsert(history)
+    online.upsert(frame(spark, FEATURE_VERSION, [version("a", at("10:00", day=30), 99, at("10:00"))]))
+    assert [stores.repair_online(history, online) for _ in range(2)] == [1, 0]
+
+
+def test_a_sweep_removes_what_has_expired_and_the_key_can_be_written_again(history, online):
+    online.upsert(history)
+    reader, expiry = online.read(), at("10:20") + DAY
+    assert [online.sweep(as_of) for as_of in (expiry - MICROSECOND, expiry, expiry)] == [(0, 2), (1, 1), (0, 1)]
+    assert reader.count() == 2 and rows_of(online.read(), "store_key") == [("features:b",)]
+    online.upsert(history.where("batch_id = 1"))
+    assert online.read().count() == 2
+
+
+def test_upserts_evict_only_if_asked(history, online):
+    online.table.compact_after = 1
+    online.upsert(history)
+    tomorrow = history.where("card_id = 'b'").withColumn("emitted_at", F.lit(at("12:00", day=2)))
+    for online.evict, keys in ((False, 2), (True, 1)):
+        online.upsert(tomorrow)
+        assert online.read().count() == keys
+
+
+def test_a_lookup_filters_keys_before_it_merges_versions(history, online, capsys):
+    for batch in (2, 3):
+        online.upsert(history.where(F.col("batch_id") == batch))
+    online.lookup(keys_of(history)).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("max_by") < plan.index("LeftSemi")
+
+
+def test_a_store_of_one_s_own_keeps_the_newest_hour(history, tmp_path):
+    store = file_backed_store(str(tmp_path))
+    assert [store.upsert(history.where(F.col("batch_id") == batch)) for batch in (3, 4)] == [1, 0]
+    assert rows_of(store.lookup(keys_of(history)), "store_key", "expires_at") == [("features:a", at("10:20") + DAY)]
