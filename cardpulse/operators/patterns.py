@@ -20,6 +20,8 @@ from cardpulse.operators.frames import stack
 from cardpulse.operators.running import Reach, Scan, running
 from cardpulse.operators.skew import slice_busy_keys
 from cardpulse.operators.trailing import Span, trailing
+from cardpulse.session import scratch_folder
+from cardpulse.sources.tables import write_table
 
 _CARD = ["card_id"]
 _PRIOR = Moments("prior", ["mean"])
@@ -106,6 +108,9 @@ RULES = {"card_testing": CARD_TESTING, "amount_anomaly": AMOUNT_ANOMALY, "catego
 
 def judge_rules(transactions: DataFrame) -> DataFrame:
     """Confusion counts and cost of each rule, and of ``any`` of them, on the labelled transactions."""
+    # Each rule plans and scans for itself, so the archive is read and validated once beforehand.
+    narrow = transactions.select("txn_id", "card_id", "amount", "merchant_category", "event_time", LABEL)
+    transactions = write_table(narrow, scratch_folder(transactions.sparkSession, "backtest"))
     flags = stack(
         *[rule.flagged(transactions).select("txn_id", LABEL, F.lit(1).alias(name)) for name, rule in RULES.items()]
     )

@@ -79,17 +79,14 @@ def correlations(frame: DataFrame, columns: Sequence[str] = FEATURES) -> DataFra
     """Pearson's coefficient for every ordered pair of columns, over the rows that have both."""
     pairs = list(combinations_with_replacement(columns, 2))
     numbers = frame.select(*[finite(name).alias(name) for name in columns])
-    observed = numbers.select(
-        one_row_each([record(pair=F.lit(at), x=a, y=b) for at, (a, b) in enumerate(pairs)])
-    ).dropna()
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = (
-        stack(observed, listed(frame.sparkSession, "pair", range(len(pairs))))
-        .groupBy("pair")
-        .agg(F.count("x").alias("n_rows"), F.when(varies, coefficient).alias("correlation"))
-    )
-    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
+    measures = []
+    for one, other in pairs:
+        x, y = f"nvl2(`{other}`, `{one}`, NULL)", f"nvl2(`{one}`, `{other}`, NULL)"
+        varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
+        coefficient = f"if({varies}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
+        measures.append(record(names=F.lit([one, other]), n_rows=F.count(F.expr(x)), correlation=F.expr(coefficient)))
+    measured = numbers.agg(F.array(*measures).alias("pairs")).select(F.inline("pairs"))
+    names = F.col("names")
     mirrored = measured.withColumn("names", F.explode(F.array_distinct(F.array(names, F.reverse(names)))))
     first, second, correlation = F.col("names")[0], F.col("names")[1], F.col("correlation")
     # Rounding must not leave the diagonal short of 1, or any coefficient beyond it.

@@ -24,6 +24,8 @@ from cardpulse.functions.values import one_row_each, record
 from cardpulse.operators.frames import stack, without_copies
 from cardpulse.operators.running import Reach, Scan, running
 from cardpulse.operators.skew import Slicer, key_hash, rows_per_key, slice_busy_keys
+from cardpulse.session import scratch_folder
+from cardpulse.sources.tables import write_table
 
 # A key is crowded if one block of the longest span holds more of its rows than this.
 ROWS_PER_FRAME = 500
@@ -54,14 +56,15 @@ def trailing(rows: DataFrame, keys: Sequence[str], time: str, *spans: Span, once
     hashes = crowded.limit(MAX_CROWDED_KEYS + 1).toArrow()
     if not hashes.num_rows:
         return _with_sliding_frames(rows, keys, time, spans, once_per)
-    slicer = slice_busy_keys(rows, keys, time)
 
     quiet = None
     if hashes.num_rows <= MAX_CROWDED_KEYS:
         listed, is_listed = F.broadcast(rows.sparkSession.createDataFrame(hashes)), key_hash(keys) == F.col(_KEY)
         quiet = _with_sliding_frames(rows.join(listed, is_listed, "left_anti"), keys, time, spans, once_per)
         rows = rows.join(listed, is_listed, "left_semi")
-    return stack(quiet, _with_blocks(rows.distinct() if once_per else rows, keys, time, spans, slicer))
+    # The blocks read their rows several times, which should not be scans of the whole input.
+    rows = write_table(rows.distinct() if once_per else rows, scratch_folder(rows.sparkSession, "crowded"))
+    return stack(quiet, _with_blocks(rows, keys, time, spans, slice_busy_keys(rows, keys, time)))
 
 
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:

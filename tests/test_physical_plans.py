@@ -62,3 +62,13 @@ def test_an_order_over_the_whole_topic_gathers_only_one_summary_per_slice(plan_o
 )
 def test_no_step_pairs_all_rows_gathers_them_or_calls_python_per_row(plan_of, split_keys, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan_of(query))
+
+
+def test_busy_cards_do_not_multiply_the_scans_of_the_archive(plan_of, split_keys):
+    for query in (features.trailing_features, features.rule_backtest):
+        assert plan_of(query).count("card_txns.parquet") <= 1
+
+
+def test_correlations_are_aggregated_before_anything_is_exploded(plan_of):
+    tree = plan_of(training.feature_correlations).partition("\n\n")[0]
+    assert tree.rindex("Generate") < tree.index("Aggregate")
