@@ -17,12 +17,13 @@ from cardpulse.jobs import dual_write, ingest, reports, scoring, stores, trainin
 from cardpulse.models.fitting import Boosting
 from cardpulse.operators import consistency
 from cardpulse.operators.documents import TIME_TO_LIVE
+from cardpulse.operators.outcomes import daily_outcomes
 from cardpulse.operators.patterns import AMOUNT_ANOMALY, CARD_TESTING, AmountAnomaly, CardTesting
 from cardpulse.sources import schemas
 from cardpulse.sources.offline import open_history, read_history
 from cardpulse.sources.online import OnlineStore
 from cardpulse.sources.tables import read_table, write_table
-from cardpulse.sources.topic import FolderTopic, folder_stream, open_topic, read_folder
+from cardpulse.sources.topic import FolderTopic, folder_stream, open_topic
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
 from cardpulse.streaming.runner import StreamSettings, finish
@@ -52,22 +53,59 @@ def stream_features(
     settings: StreamSettings,
     time_to_live: timedelta = TIME_TO_LIVE,
     topic_clock: bool = False,
+    by_event_time: bool = False,
+    max_lead: timedelta | None = None,
+    evict: bool = False,
 ) -> None:
     """Compute each card's features from the topic and write them to both stores.
 
-    With --topic-clock, versions are dated by their messages' arrival, as suits a replay.
+    With --topic-clock, versions are dated by their messages' arrival, as suits a replay. With
+    --by-event-time, lateness is judged by a five-minute watermark on the events' own times. --max-lead rejects
+    events dated that long after their arrival, and --evict frees the online store of expired documents.
     """
-    both = dual_write.DualWrite(open_history(spark, offline), OnlineStore(spark, online, time_to_live))
-    finish(FeatureJob(_messages(spark, topic), both, quarantine, metrics, topic_clock).start(settings))
+    both = dual_write.DualWrite(open_history(spark, offline), OnlineStore(spark, online, time_to_live, evict))
+    job = FeatureJob(_messages(spark, topic), both, quarantine, metrics, topic_clock, by_event_time, max_lead)
+    finish(job.start(settings))
 
 
 @command
-def backfill(spark: SparkSession, archive: str, offline: str, quarantine: str, name: str = "archive") -> None:
+def backfill(
+    spark: SparkSession, archive: str, offline: str, quarantine: str, name: str = "archive", historical: bool = False
+) -> None:
     """Add the features of archived transactions to the offline store.
 
-    Running it again under the same name only completes what is missing.
+    Running it again under the same name only completes what is missing. With --historical, each version counts
+    as known since its day closed, so that past labels can be trained on it.
     """
-    stores.backfill(read_table(spark, archive, schemas.TRANSACTION), open_history(spark, offline), quarantine, name)
+    rows = read_table(spark, archive, schemas.TRANSACTION)
+    stores.backfill(rows, open_history(spark, offline), quarantine, name, historical)
+
+
+@command
+def backfill_training_set(spark: SparkSession, archive: str, offline: str, quarantine: str, output: str) -> None:
+    """Backfill the offline store as history, and write the archive's labels with their point-in-time features."""
+    rows = read_table(spark, archive, schemas.TRANSACTION)
+    training.training_set_from_archive(rows, open_history(spark, offline), quarantine, output)
+
+
+@command
+def audit_history(spark: SparkSession, archive: str, offline: str, report: str) -> None:
+    """List the card-hours on which the offline store differs from the archive, and show each date's counts."""
+    rows = read_table(spark, archive, schemas.TRANSACTION)
+    stores.audit_against_archive(rows, read_history(spark, offline), report).orderBy("txn_date").show(1000)
+
+
+@command
+def sweep_online(spark: SparkSession, online: str, as_of: datetime) -> None:
+    """Remove the documents that had expired by a moment from the online store."""
+    stores.sweep_online(OnlineStore(spark, online), as_of)
+
+
+@command
+def outcomes(spark: SparkSession, score_log: str, labels: str, output: str) -> None:
+    """Judge each day's logged answers by the labels."""
+    answers, truth = read_table(spark, score_log, schemas.LOGGED_SCORE), read_table(spark, labels, schemas.FRAUD_LABEL)
+    write_table(daily_outcomes(answers, truth), output)
 
 
 @command
@@ -135,10 +173,11 @@ def stream_decisions(
     quarantine: str,
     settings: StreamSettings,
     thresholds: Thresholds = PRODUCTION,
+    score_log: str | None = None,
 ) -> None:
-    """Turn each message on the topic into fresh card features and a fraud decision."""
+    """Turn each message on the topic into fresh card features and a fraud decision, and log it if asked."""
     messages, deployed = _messages(spark, topic), scoring.deployed_model(spark, model)
-    finish(decisions.start_event_decisions(messages, deployed, output, quarantine, settings, thresholds))
+    finish(decisions.start_event_decisions(messages, deployed, output, quarantine, settings, thresholds, score_log))
 
 
 @command
@@ -276,9 +315,11 @@ def stream_closed_days(spark: SparkSession, topic: str, output: str, settings: S
 
 
 @command
-def stream_changelog(spark: SparkSession, topic: str, output: str, settings: StreamSettings) -> None:
-    """Append every intermediate version of every card's features."""
-    finish(aggregates.start_changelog(_messages(spark, topic), output, settings))
+def stream_changelog(
+    spark: SparkSession, topic: str, output: str, settings: StreamSettings, strict: bool = False
+) -> None:
+    """Append every intermediate version of every card's features; with --strict, hours close as days do."""
+    finish(aggregates.start_changelog(_messages(spark, topic), output, settings, strict))
 
 
 @command
@@ -315,5 +356,4 @@ def stream_outcomes(
     """Match the responses and labels that arrive in two folders, and keep daily error counts."""
     responses = folder_stream(spark, score_log, schemas.LOGGED_SCORE)
     truth = folder_stream(spark, labels, schemas.FRAUD_LABEL)
-    present = read_folder(spark, score_log, schemas.LOGGED_SCORE)
-    finish(decisions.start_score_outcomes(responses, truth, output, settings, threshold, like=present))
+    finish(decisions.start_score_outcomes(responses, truth, output, settings, threshold))

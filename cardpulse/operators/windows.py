@@ -90,7 +90,8 @@ def features_of_cells(cells: DataFrame, features: FeatureSet) -> DataFrame:
     )
     whole_period = Window.partitionBy(*period)
     windows = windows.withColumns({s.name: s.merged(whole_period) for s in outer_summaries})
-    return window_rows(windows, features)
+    # An inner window may have cells only of rows that count in the outer one.
+    return window_rows(windows.where(F.isnotnull(features.inner.row_count)), features)
 
 
 def window_rows(summarized: DataFrame, features: FeatureSet, *extra: str) -> DataFrame:

@@ -3,39 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.features import STORED_FEATURES
+from cardpulse.functions.time import DAY, HOUR
 from cardpulse.jobs.dual_write import DualWrite
+from cardpulse.jobs.ingest import merge_topic_labels, publish_archive
 from cardpulse.operators.documents import store_key
 from cardpulse.operators.events import POSITION
+from cardpulse.operators.outcomes import daily_outcomes
 from cardpulse.operators.versions import HOUR_KEY, final_per_hour
 from cardpulse.plans.serving import saved_model
 from cardpulse.session import scratch_folder, together
 from cardpulse.sources.offline import PARTITION, STORED_VERSION, OfflineStore
 from cardpulse.sources.online import OnlineStore
-from cardpulse.sources.tables import input_location, input_table, read_table
+from cardpulse.sources.tables import input_location, input_table, read_table, write_table
+from cardpulse.sources.topic import FolderTopic
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
-from cardpulse.streaming.replay import Replay
+from cardpulse.streaming.replay import Replay, replay
 from cardpulse.streaming.runner import StreamSettings, finish
 
 TopicJob = Callable[[DataFrame, str, StreamSettings], StreamingQuery]
 
+# How much arrival time makes one batch of a replay. Every batch has a fixed cost of seconds.
+BATCH_SPAN = 7 * DAY
+REQUEST_SPAN = 6 * HOUR
+
 _HOUR_COLUMNS = (*HOUR_KEY, "window_end", *STORED_FEATURES)
 
 
-def _topic(spark: SparkSession, data_dir: str, least_batches: int | None = None) -> Replay:
-    return Replay(input_table(spark, data_dir, "txn_messages"), "broker_ts", least_batches)
+def _topic(spark: SparkSession, data_dir: str, span: timedelta | None = None) -> Replay:
+    return Replay(input_table(spark, data_dir, "txn_messages"), "broker_ts", span or BATCH_SPAN)
 
 
 def _drained(start_job: TopicJob, topic: Replay) -> str:
     """Replay the topic through a job and return where it wrote."""
     output = scratch_folder(topic.stream.sparkSession, "result")
-    finish(start_job(topic.stream, output, topic.settings()))
+    replay(partial(start_job, topic.stream, output), topic)
     return output
 
 
@@ -43,18 +53,20 @@ def _result_of(start_job: TopicJob, topic: Replay) -> DataFrame:
     return read_table(topic.stream.sparkSession, _drained(start_job, topic))
 
 
-def _finished_feature_job(topic: Replay) -> FeatureJob:
-    spark = topic.stream.sparkSession
+def _feature_job(messages: DataFrame, **options: bool) -> FeatureJob:
+    spark = messages.sparkSession
     work = scratch_folder(spark, "features")
     stores = DualWrite(OfflineStore(spark, f"{work}/offline"), OnlineStore(spark, f"{work}/online"))
-    job = FeatureJob(topic.stream, stores, f"{work}/quarantine", f"{work}/metrics", topic_clock=True)
-    finish(job.start(topic.settings()))
+    return FeatureJob(messages, stores, f"{work}/quarantine", f"{work}/metrics", **options)
+
+
+def _finished_feature_job(topic: Replay) -> FeatureJob:
+    job = _feature_job(topic.stream, topic_clock=True)
+    replay(job.start, topic)
     return job
 
 
-def dual_written_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feature job; each hour's final version offline, and whether it is the one online."""
-    stores = _finished_feature_job(_topic(spark, data_dir)).stores
+def _final_versions(stores: DualWrite) -> DataFrame:
     final = final_per_hour(stores.offline.read().select(*_HOUR_COLUMNS, PARTITION, "batch_id"))
     served = stores.online.table.read().select("store_key", "window_start", F.lit(True).alias("served"))
     return (
@@ -64,14 +76,29 @@ def dual_written_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_job_metrics(spark: SparkSession, data_dir: str, least_batches: int = 3) -> DataFrame:
+def dual_written_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feature job; each hour's final version offline, and whether it is the one online."""
+    return _final_versions(_finished_feature_job(_topic(spark, data_dir)).stores)
+
+
+def replayed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive now and stream it into empty stores by event time; each hour's final version."""
+    work = scratch_folder(spark, "archive")
+    topic = FolderTopic(f"{work}/topic")
+    publish_archive(input_table(spark, data_dir, "card_txns"), topic, f"{work}/aside", arrived=datetime.now(UTC))
+    job = _feature_job(topic.stream(spark), by_event_time=True)
+    finish(job.start(StreamSettings(f"{work}/checkpoint", drain=True)))
+    return _final_versions(job.stores)
+
+
+def feature_job_metrics(spark: SparkSession, data_dir: str, span: timedelta = 3 * DAY) -> DataFrame:
     """Run the feature job; each batch's input, late rows, keys written and delay to the online store."""
-    return _finished_feature_job(_topic(spark, data_dir, least_batches)).metrics.read()
+    return _finished_feature_job(_topic(spark, data_dir, span)).metrics.read()
 
 
-def feature_changelog(spark: SparkSession, data_dir: str, least_batches: int = 3) -> DataFrame:
-    """Every intermediate version of every card's features, batch by batch."""
-    return _result_of(aggregates.start_changelog, _topic(spark, data_dir, least_batches))
+def feature_changelog(spark: SparkSession, data_dir: str, span: timedelta = 60 * HOUR) -> DataFrame:
+    """Every intermediate version of every card's features, in one batch per ``span`` of arrivals."""
+    return _result_of(partial(aggregates.start_changelog, strict=True), _topic(spark, data_dir, span))
 
 
 def live_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,31 +132,44 @@ def amount_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result_of(alerts.start_amount_anomalies, _topic(spark, data_dir))
 
 
+def _decided(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
+    model, topic = saved_model(spark, data_dir), _topic(spark, data_dir)
+    outputs = scratch_folder(spark, "decisions"), scratch_folder(spark, "quarantine")
+    replay(partial(decisions.start_event_decisions, topic.stream, model, *outputs, score_log=score_log), topic)
+    return read_table(spark, outputs[0])
+
+
 def event_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: each message becomes fresh card features and a fraud decision."""
-    model, topic = saved_model(spark, data_dir), _topic(spark, data_dir)
-    output, quarantine = scratch_folder(spark, "decisions"), scratch_folder(spark, "quarantine")
-    finish(decisions.start_event_decisions(topic.stream, model, output, quarantine, topic.settings()))
     shown = ["txn_count_1h", "txn_count_24h", "amount_zscore_vs_24h"]
-    return read_table(spark, output).select(*POSITION, "txn_id", "card_id", *shown, "fraud_score", "decision")
+    return _decided(spark, data_dir).select(*POSITION, "txn_id", "card_id", *shown, "fraud_score", "decision")
+
+
+def decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic, log every answer, and judge each day's answers by the merged labels."""
+    work = scratch_folder(spark, "outcomes")
+    _decided(spark, data_dir, f"{work}/log")
+    messages, known = (input_table(spark, data_dir, name) for name in ("txn_messages", "fraud_labels"))
+    labels = merge_topic_labels(messages, known, f"{work}/labels")
+    return write_table(daily_outcomes(read_table(spark, f"{work}/log"), labels), f"{work}/days")
 
 
 def streamed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests as a stream; the one response that each valid request got."""
     model, online = saved_model(spark, data_dir), input_location(data_dir, "online_vectors")
-    requests = Replay(input_table(spark, data_dir, "score_requests"), "received_at")
+    requests = Replay(input_table(spark, data_dir, "score_requests"), "received_at", REQUEST_SPAN)
     output, quarantine = scratch_folder(spark, "responses"), scratch_folder(spark, "quarantine")
-    finish(decisions.start_request_scoring(requests.stream, online, model, output, quarantine, requests.settings()))
+    replay(partial(decisions.start_request_scoring, requests.stream, online, model, output, quarantine), requests)
     return read_table(spark, output).drop("raw_score")
 
 
 def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily error counts at the production threshold, from the streams of responses and labels."""
-    log, output = input_table(spark, data_dir, "score_log"), scratch_folder(spark, "outcomes")
+    output = scratch_folder(spark, "outcomes")
     responses, labels = together(
         spark,
-        lambda: Replay(log, "scored_at"),
-        lambda: Replay(input_table(spark, data_dir, "fraud_labels"), "event_time"),
+        lambda: Replay(input_table(spark, data_dir, "score_log"), "scored_at", BATCH_SPAN),
+        lambda: Replay(input_table(spark, data_dir, "fraud_labels"), "event_time", BATCH_SPAN),
     )
-    finish(decisions.start_score_outcomes(responses.stream, labels.stream, output, labels.settings(), like=log))
+    replay(partial(decisions.start_score_outcomes, responses.stream, labels.stream, output), responses, labels)
     return read_table(spark, output)

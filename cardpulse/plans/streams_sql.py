@@ -6,6 +6,7 @@ from cardpulse.plans.common_sql import (
     EVENTS,
     MODELS,
     PROBABILITIES,
+    VALID_EVENT,
     card_features,
     confusion,
     day_figures,
@@ -15,6 +16,7 @@ from cardpulse.plans.common_sql import (
     per_window,
     zscore,
 )
+from cardpulse.plans.ingest_sql import MERGED_LABELS
 from cardpulse.plans.serving_sql import RESPONSES
 
 _CARD_FEATURES = card_features(in_time("hour", 5), in_time("day", 5))
@@ -69,7 +71,7 @@ WINDOW earlier AS (PARTITION BY card_id ORDER BY {ARRIVAL} ROWS BETWEEN UNBOUNDE
 QUALIFY amount >= 8 * prior_mean
 """
 
-EVENT_DECISIONS = f"""
+_SCORED_EVENTS = f"""
 WITH RECURSIVE {EVENTS}, {MODELS},
 with_day AS (
     SELECT *, {day_figures("OVER own_day")} FROM {in_time("day", 5)}
@@ -83,7 +85,9 @@ vectors AS (
     SELECT *, {COLUMN_VECTOR} AS vector
     FROM (SELECT *, {zscore("txn_amount_max_1h")} AS amount_zscore_vs_24h FROM with_hour) JOIN saved_models ON deployed
 ),
-{PROBABILITIES}
+{PROBABILITIES}"""
+
+EVENT_DECISIONS = f"""{_SCORED_EVENTS}
 SELECT msg_partition, msg_offset, txn_id, card_id, txn_count_1h, txn_count_24h, amount_zscore_vs_24h,
        round(probability, 4) AS fraud_score, {decision("probability")} AS decision
 FROM scored
@@ -98,3 +102,21 @@ WHERE raw_score BETWEEN 0 AND 1 AND is_fraud_label IN (0, 1)
   AND scored_at BETWEEN event_time - INTERVAL 1 hour AND event_time + INTERVAL 1 hour
 GROUP BY 1
 """
+
+REPLAYED_ARCHIVE = f"""
+WITH valid AS (SELECT DISTINCT * FROM card_txns WHERE {VALID_EVENT})
+SELECT *, window_end::DATE AS event_date, window_start = max(window_start) OVER (PARTITION BY card_id) AS is_online
+FROM ({card_features("valid", "valid")})
+"""
+
+DECISION_OUTCOMES = f"""{_SCORED_EVENTS}
+SELECT broker_ts::DATE AS score_date, count(*) AS n_responses,
+       count(*) FILTER (WHERE {decision("probability")} = 'FLAG') AS n_flag,
+       count(*) FILTER (WHERE {decision("probability")} = 'BLOCK') AS n_block,
+       {confusion("probability >= 0.75")},
+       count(*) - count(is_fraud_label) AS n_unmatched, 400 * fn + 8 * fp AS total_cost
+FROM (SELECT txn_id, broker_ts, probability FROM scored) s LEFT JOIN ({MERGED_LABELS}) l
+  ON l.txn_id = s.txn_id AND is_fraud_label IN (0, 1)
+ AND broker_ts BETWEEN event_time - INTERVAL 1 hour AND event_time + INTERVAL 1 hour
+GROUP BY 1
+"""

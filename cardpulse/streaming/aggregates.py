@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.declarations import FeatureSet
-from cardpulse.features import CARD_FEATURES, DAILY, HOURLY, per_card
+from cardpulse.features import CARD_FEATURES, DAILY, HOURLY, LABEL, per_card
 from cardpulse.functions.time import NO_TIME, shifted
 from cardpulse.operators import windows
 from cardpulse.operators.events import ARRIVAL, valid_events
@@ -20,8 +20,10 @@ from cardpulse.operators.versions import with_event_date
 from cardpulse.session import cached
 from cardpulse.sources.offline import PARTITION
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
-from cardpulse.streaming.memory import not_yet_passed, open_memory, recall
+from cardpulse.streaming.lateness import ByArrival, ByEventTime
+from cardpulse.streaming.memory import Memory
 from cardpulse.streaming.runner import StreamSettings, start, start_batches
+from cardpulse.streaming.stragglers import LosslessAggregate
 from cardpulse.streaming.windows import WINDOW, WINDOW_END, in_open_windows, streamed_features
 
 
@@ -30,29 +32,46 @@ def start_window_features(
 ) -> StreamingQuery:
     """Upsert each window as it changes; its length and lateness come from the declaration."""
     table = KeyedTable(messages.sparkSession, output, [features.entity, "window_start"])
-    changes = streamed_features(valid_events(messages), features, settings.arrival_skew)
-    return start_batches(changes.drop("ingested_at"), table.upsert, [table], settings)
+    live = ByArrival(valid_events(messages), features, settings)
 
+    def write(batch: DataFrame, step: int) -> None:
+        with cached(batch):
+            table.upsert(live.changes(batch, step).rows.drop("ingested_at"), step)
+
+    return start_batches(live.stream, write, [table], settings)
 
-def start_changelog(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
+
+def start_changelog(messages: DataFrame, output: str, settings: StreamSettings, strict: bool = False) -> StreamingQuery:
     """Append every intermediate version of every card's features, under its batch's id.
 
     This is the live view under a plain event-time watermark: an event counts unless the watermark has
     passed its day, so what is dropped depends on how the batches fell. No event moves the watermark
-    beyond its own arrival.
+    beyond its own arrival. If ``strict``, an event whose hour it has passed counts in the day only.
     """
-    table = VersionedTable(messages.sparkSession, output)
+    table, events = VersionedTable(messages.sparkSession, output), valid_events(messages)
 
     def write(changes: DataFrame, step: int) -> None:
         table.append(changes.withColumn("batch_id", F.lit(step).cast("long")), step)
 
-    events = valid_events(messages).withColumn("believable_time", F.least("event_time", "broker_ts"))
-    changes = streamed_features(events, CARD_FEATURES, NO_TIME, clock="believable_time")
-    return start_batches(changes, write, [table], settings)
+    if not strict:
+        clocked = events.withColumn("believable_time", F.least("event_time", "broker_ts"))
+        changes = streamed_features(clocked, CARD_FEATURES, NO_TIME, clock="believable_time")
+        return start_batches(changes, write, [table], settings)
+
+    live = ByEventTime(events, CARD_FEATURES, settings)
+
+    def write_strictly(batch: DataFrame, step: int) -> None:
+        with cached(batch):
+            write(live.changes(batch, step).rows, step)
+
+    return start_batches(live.stream, write_strictly, [table], settings)
 
 
 def start_closed_days(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
-    """Append each card's hour exactly once, when its day can no longer change."""
+    """Append each card's hour exactly once, when its day can no longer change.
+
+    Rows are never revised, so a day waits ``arrival_skew`` beyond its deadline, and misses what lags further.
+    """
     closed = streamed_features(valid_events(messages), CARD_FEATURES, settings.arrival_skew)
     writer = with_event_date(closed.drop("ingested_at")).writeStream.outputMode("append")
     files = writer.format("parquet").partitionBy(PARTITION).option("path", output)
@@ -63,48 +82,61 @@ def start_deduplicated_days(messages: DataFrame, output: str, settings: StreamSe
     """Upsert the daily features, counting each transaction of a card's day once, as it first came."""
     spark, features = messages.sparkSession, per_card(DAILY)
     table = KeyedTable(spark, output, ["card_id", "window_start"])
-    memory = open_memory(spark, settings, windows.cell_keys(features))
+    memory = Memory(spark, settings, windows.cell_keys(features), DAILY.deadline("window_start"))
+    card_day = ["card_id", WINDOW_END]
 
     # Unlike dropDuplicates, an aggregate picks the first copy within a batch too, and combines
     # copies before the shuffle. The batch's timestamp, which a redone batch keeps, tells new ids.
-    first_copies = (
-        in_open_windows(valid_events(messages), DAILY, settings.arrival_skew)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("card_id", *WINDOW, "txn_id")
-        .agg(
-            F.min_by(F.struct("card_id", "amount", "event_time", "broker_ts"), F.struct(*ARRIVAL)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    def first_copies(placed: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct("amount", "event_time", "batch_time"), F.struct(*ARRIVAL))
+        now, is_new = F.max("batch_time"), F.min("batch_time") == F.max("batch_time")
+        copies = placed.groupBy("card_id", *WINDOW, "txn_id").agg(
+            first.alias("first"), is_new.alias("is_new"), (~is_new & (first["batch_time"] == now)).alias("is_displaced")
         )
-        .where("is_new")
-        # A batch that kept a grouping key would miss the cache where a plan uses it twice.
-        .select("first.*")
-    )
+        return copies.select(*card_day, "txn_id", "first.amount", "first.event_time", "is_new", "is_displaced")
+
+    events = valid_events(messages).select(*ARRIVAL, "txn_id", *features.inputs)
+    placed = in_open_windows(events, DAILY, settings.arrival_skew).withColumn("batch_time", F.current_timestamp())
+    firsts = LosslessAggregate(placed, ["card_id", "txn_id"], first_copies, settings)
 
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):
-            new = windows.summarize_cells(batch, features)
-            earlier = recall(memory, step, new.select(*memory.keys))
-            still_open = not_yet_passed(DAILY.deadline("window_start"), batch, settings.arrival_skew)
-            with cached(windows.merge_cells(stack(new, earlier), features)) as days:
-                memory.upsert(days, step, still_open)
+            updates, missed = firsts.record(batch, step)
+            arrivals = batch.select("event.broker_ts")
+            # A day is summed anew if one of its transactions turns out to have had an earlier copy.
+            spoiled = stack(updates.where("is_displaced"), missed).select(*card_day).distinct()
+            new = windows.summarize_cells(updates.where("is_new").join(spoiled, card_day, "left_anti"), features)
+            anew = None if spoiled.isEmpty() else windows.summarize_cells(firsts.recomputed(spoiled), features)
+            earlier = memory.recall(step, arrivals, new.select(*memory.keys))
+            with cached(windows.merge_cells(stack(new, earlier, anew), features)) as days:
+                memory.remember(step, arrivals, days)
                 table.upsert(windows.window_rows(days, features), step)
 
-    return start_batches(first_copies, write, [table], settings)
+    return start_batches(firsts.stream, write, [table], settings)
 
 
 def start_category_risk(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
     """Upsert hourly volume and fraud rate per merchant category. It uses labels, so it stays offline."""
     hourly = replace(HOURLY, lateness=DAILY.lateness)
     table = KeyedTable(messages.sparkSession, output, ["merchant_category", "window_start"])
-    changes = (
-        in_open_windows(valid_events(messages), hourly, settings.arrival_skew)
-        .groupBy(category_or_unknown().alias("merchant_category"), *WINDOW)
-        .agg(*risk_totals())
-        .select(
-            "merchant_category",
-            shifted(WINDOW_END, -hourly.length).alias("window_start"),
-            *["n_txns", "amount_sum", "n_labelled", "n_fraud"],
-            F.try_divide("n_fraud", "n_labelled").alias("fraud_rate"),
-        )
+
+    def totals(placed: DataFrame) -> DataFrame:
+        return placed.groupBy("merchant_category", *WINDOW).agg(*risk_totals())
+
+    events = valid_events(messages).select(
+        category_or_unknown().alias("merchant_category"), "amount", LABEL, "event_time", "broker_ts"
     )
-    return start_batches(changes, table.upsert, [table], settings)
+    placed = in_open_windows(events, hourly, settings.arrival_skew)
+    live = LosslessAggregate(placed, ["merchant_category"], totals, settings)
+
+    def write(batch: DataFrame, step: int) -> None:
+        with cached(batch):
+            changes = live.changes(batch, step).select(
+                "merchant_category",
+                shifted(WINDOW_END, -hourly.length).alias("window_start"),
+                *["n_txns", "amount_sum", "n_labelled", "n_fraud"],
+                F.try_divide("n_fraud", "n_labelled").alias("fraud_rate"),
+            )
+            table.upsert(changes, step)
+
+    return start_batches(live.stream, write, [table], settings)

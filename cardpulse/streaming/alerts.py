@@ -17,7 +17,7 @@ from cardpulse.operators.running import Reach, Scan, before_all, running
 from cardpulse.operators.skew import slice_busy_keys
 from cardpulse.session import cached, together
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
-from cardpulse.streaming.memory import not_yet_passed, open_memory, recall
+from cardpulse.streaming.memory import Memory
 from cardpulse.streaming.runner import StreamSettings, start_batches
 
 
@@ -31,22 +31,21 @@ def start_card_testing(
     """Alert on a burst of small charges at once, and raise its count if an earlier charge follows."""
     charge = ["card_id", "txn_id", "event_time"]
     alerts = KeyedTable(messages.sparkSession, output, charge)
-    memory = open_memory(messages.sparkSession, settings, charge)
+    memory = Memory(messages.sparkSession, settings, charge, shifted("event_time", rule.within + lateness))
     in_time = F.col("broker_ts") <= shifted("event_time", lateness)
     small = valid_events(messages).where(rule.is_small() & in_time).select(*charge, "broker_ts")
-    last_use = shifted("event_time", rule.within + lateness)
 
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):
             arrived = batch.select(*charge, F.lit(0).cast("long").alias("burst_count"))
-            known = stack(arrived, recall(memory, step, batch.select("card_id")))
+            known = stack(arrived, memory.recall(step, batch, batch.select("card_id")))
             with cached(known.groupBy(*charge).agg(F.max("burst_count").alias("counted"))) as charges:
                 grown = rule.with_bursts(charges).where(F.col("burst_count") > F.col("counted"))
                 changes = grown.select(*charge, "burst_count")
                 together(
                     batch.sparkSession,
                     lambda: alerts.upsert(changes.where(rule.is_burst()), step),
-                    lambda: memory.upsert(changes, step, not_yet_passed(last_use, batch, settings.arrival_skew)),
+                    lambda: memory.remember(step, batch, changes),
                 )
 
     return start_batches(small, write, [alerts], settings)
@@ -57,7 +56,7 @@ def start_amount_anomalies(
 ) -> StreamingQuery:
     """Alert when an amount dwarfs the mean of all that arrived on its card before it."""
     alerts = VersionedTable(messages.sparkSession, output)
-    baselines = open_memory(messages.sparkSession, settings, ["card_id"])
+    baselines = Memory(messages.sparkSession, settings, ["card_id"])
     history, shown = rule.history(), ["txn_id", "card_id", "amount"]
 
     def anomalies(timeline: DataFrame, batch: DataFrame) -> DataFrame:
@@ -66,12 +65,12 @@ def start_amount_anomalies(
         return rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean")
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch), cached(recall(baselines, step, batch.select("card_id"))) as earlier:
+        with cached(batch), cached(baselines.recall(step, batch, batch.select("card_id"))) as earlier:
             timeline = stack(batch.withColumns(of_each_row(history)), before_all(earlier, "broker_ts"))
             together(
                 batch.sparkSession,
                 lambda: alerts.append(anomalies(timeline, batch), step),
-                lambda: baselines.upsert(timeline.groupBy("card_id").agg(*merge(history)), step),
+                lambda: baselines.remember(step, batch, timeline.groupBy("card_id").agg(*merge(history))),
             )
 
     return start_batches(valid_events(messages).select(*ARRIVAL, *shown), write, [alerts], settings)

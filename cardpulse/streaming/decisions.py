@@ -10,28 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.features import CARD_FEATURES, FEATURES, LABEL, input_vector
 from cardpulse.functions.decisions import PRODUCTION, Thresholds, error_cost
-from cardpulse.functions.time import DAY, HOUR
+from cardpulse.functions.time import HOUR
 from cardpulse.models.base import Model
 from cardpulse.operators import events, validation, windows
 from cardpulse.operators.classification import confusion_matrix
 from cardpulse.operators.frames import stack
-from cardpulse.operators.lookup import choose_salts, salted
 from cardpulse.operators.monitoring import logged_scores
+from cardpulse.operators.outcomes import as_score_log, with_timely_labels
 from cardpulse.operators.scoring import answer_requests
 from cardpulse.session import cached, together
-from cardpulse.sources.schemas import ONLINE_DOCUMENT
-from cardpulse.sources.tables import read_table
+from cardpulse.sources.dated import DatedTable
+from cardpulse.sources.online import OnlineFeatures, OnlineStore
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
-from cardpulse.streaming.memory import not_yet_passed, open_memory, recall
-from cardpulse.streaming.runner import StreamSettings, interval, pinned, start_batches
+from cardpulse.streaming.memory import Memory
+from cardpulse.streaming.runner import StreamSettings, start_batches
 from cardpulse.streaming.windows import arrived_in_time
 
-_TXN = ["txn_id"]
-
 
 def start_request_scoring(
     requests: DataFrame,
-    online: str,
+    online: str | OnlineFeatures,
     model: Model,
     output: str,
     quarantine: str,
@@ -41,14 +39,14 @@ def start_request_scoring(
     """Answer each valid request once, from the online store as it is when the request's batch runs."""
     spark = requests.sparkSession
     responses, rejects = VersionedTable(spark, output), VersionedTable(spark, quarantine)
+    store = OnlineStore(spark, online) if isinstance(online, str) else online
 
     def write(checked: DataFrame, step: int) -> None:
-        entries = read_table(spark, online, ONLINE_DOCUMENT)
         with cached(checked):
             valid = validation.accepted(checked)
             together(
                 spark,
-                lambda: responses.append(answer_requests(valid, entries, model, thresholds), step),
+                lambda: responses.append(answer_requests(valid, store, model, thresholds), step),
                 lambda: rejects.append(validation.rejected(checked), step),
             )
 
@@ -62,37 +60,40 @@ def start_event_decisions(
     quarantine: str,
     settings: StreamSettings,
     thresholds: Thresholds = PRODUCTION,
+    score_log: str | None = None,
 ) -> StreamingQuery:
-    """Decide on each event with its card's features over all that arrived up to and including it."""
+    """Decide on each event with its card's features over all that arrived up to and including it.
+
+    With ``score_log``, each answer also goes there, in the layout that the monitors read.
+    """
     spark, features = messages.sparkSession, CARD_FEATURES
     decisions, rejects = VersionedTable(spark, output), VersionedTable(spark, quarantine)
-    memory = open_memory(spark, settings, windows.cell_keys(features))
+    logs = [VersionedTable(spark, score_log)] if score_log else []
+    memory = Memory(spark, settings, windows.cell_keys(features), features.outer.deadline(windows.PERIOD))
     probability = model.probability(input_vector(model.feature_columns))
 
-    def decide(counted: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    def decide(counted: DataFrame, earlier: DataFrame | None, step: int) -> None:
         current = windows.running_features(counted, features, events.ARRIVAL, arrived_in_time, earlier)
         scored = current.where(arrived_in_time(features.inner)).withColumn("raw_score", probability)
-        return scored.select(*events.POSITION, "txn_id", "card_id", *FEATURES, *thresholds.answer("raw_score"))
+        shown = [*events.ARRIVAL, "txn_id", "card_id", *FEATURES, "raw_score"]
+        decisions.append(scored.select(*shown, *thresholds.answer("raw_score")), step)
+        for log in logs:
+            log.append(as_score_log(decisions.read(since=step)), step)
 
     def remember(counted: DataFrame, earlier: DataFrame | None, step: int) -> None:
         cells = stack(windows.summarize_cells(counted, features, arrived_in_time), earlier)
-        still_open = not_yet_passed(features.outer.deadline(windows.PERIOD), counted, settings.arrival_skew)
-        memory.upsert(windows.merge_cells(cells, features), step, still_open)
+        memory.remember(step, counted, windows.merge_cells(cells, features))
 
     def write(checked: DataFrame, step: int) -> None:
         with cached(checked):
             rejects.append(events.quarantined(checked), step)
             counted = events.events_of(checked).where(arrived_in_time(features.outer)).drop("merchant", LABEL)
             days = counted.select("card_id", features.outer.start("event_time").alias(windows.PERIOD))
-            with cached(recall(memory, step, days)) as earlier:
-                together(
-                    spark,
-                    lambda: decisions.append(decide(counted, earlier), step),
-                    lambda: remember(counted, earlier, step),
-                )
+            with cached(memory.recall(step, counted, days)) as earlier:
+                together(spark, lambda: decide(counted, earlier, step), lambda: remember(counted, earlier, step))
 
     checked = events.without_valid_bytes(events.check_messages(messages))
-    return start_batches(checked, write, [decisions, rejects], settings)
+    return start_batches(checked, write, [decisions, rejects, *logs], settings)
 
 
 def start_score_outcomes(
@@ -102,40 +103,39 @@ def start_score_outcomes(
     settings: StreamSettings,
     threshold: float = PRODUCTION.flag,
     within: timedelta = HOUR,
-    disorder: timedelta = 30 * DAY,
-    like: DataFrame | None = None,
 ) -> StreamingQuery:
     """Match responses with the labels of their transactions and upsert each day's error counts.
 
-    Either stream may run ahead of the other by any amount. ``disorder`` is how far a row may lag
-    within its own stream, as the label of a disputed charge does. ``like`` offers stored responses:
-    the ids that are busy there at the first start, such as a placeholder, are spread over tasks.
+    Both sides are kept in folders by date, and a batch is matched against just the dates it touches. So any row
+    may come any time after its partner, as the label of a disputed charge does. Rows that come again count once.
     """
-    spark = score_log.sparkSession
+    spark, counts = score_log.sparkSession, ["tp", "fp", "fn", "tn"]
     table = KeyedTable(spark, output, ["score_date"])
-    salts = pinned(spark, settings, "salts", lambda: [] if like is None else choose_salts(logged_scores(like), _TXN))
-
-    # Copies are first removed per input task, so that not all copies of one label meet in one task.
-    label = [*_TXN, "event_time"]
-    truth = (
-        labels.where(validation.is_labelled() & F.isnotnull("event_time"))
-        .select(*label, LABEL, F.spark_partition_id().alias("task"))
-        .withWatermark("event_time", interval(disorder))
-        .dropDuplicates([*label, "task"])
-        .dropDuplicates(label)
-        .drop("task")
-    )
-    responses = logged_scores(score_log).withWatermark("scored_at", interval(disorder))
-    responses, truth, keys = salted(responses, truth, _TXN, "response_id", salts)
-    reach = F.expr(f"INTERVAL {int(within.total_seconds())} SECONDS")
-    near = F.col("scored_at").between(F.col("event_time") - reach, F.col("event_time") + reach)
-    matches = responses.join(truth, [*[responses[key] == truth[key] for key in keys], near])
-    counts = ["tp", "fp", "fn", "tn"]
+    responses = DatedTable(spark, f"{settings.checkpoint}/responses", "scored_at")
+    truths = DatedTable(spark, f"{settings.checkpoint}/labels", "event_time")
+    response, truth = ["response_id", "txn_id", "scored_at", "score_date", "score"], ["txn_id", "event_time", LABEL]
+
+    def unseen(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+        rows = rows.dropna().distinct()
+        return rows if stored is None else rows.join(stored, rows.columns, "left_anti")
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(confusion_matrix(batch, ["score_date"], threshold)) as new:
-            days = stack(new, recall(table, step, new.select("score_date"))).groupBy("score_date")
-            totals = days.agg(*[F.sum(name).alias(name) for name in counts])
-            table.upsert(totals.withColumn("total_cost", error_cost()), step)
+        with cached(batch):
+            times = batch.select(F.coalesce("scored_at", "event_time").alias("time"))
+            old_responses, old_truths = (side.around(times, "time", within, step) for side in (responses, truths))
+            with (
+                cached(unseen(batch.select(*response), old_responses)) as new_responses,
+                cached(unseen(batch.select(*truth), old_truths)) as new_truths,
+            ):
+                together(spark, lambda: responses.append(new_responses, step), lambda: truths.append(new_truths, step))
+                matches = stack(
+                    with_timely_labels(new_responses, stack(new_truths, old_truths), within),
+                    None if old_responses is None else with_timely_labels(old_responses, new_truths, within),
+                )
+                with cached(confusion_matrix(matches.dropna(), ["score_date"], threshold)) as new:
+                    earlier = table.read(step, new.select("score_date")) if table.exists(step) else None
+                    totals = stack(new, earlier).groupBy("score_date").agg(*[F.sum(n).alias(n) for n in counts])
+                    table.upsert(totals.withColumn("total_cost", error_cost()), step)
 
-    return start_batches(matches.select("score_date", "score", LABEL), write, [table], settings, "append")
+    both = stack(logged_scores(score_log).select(*response), labels.where(validation.is_labelled()).select(*truth))
+    return start_batches(both, write, [table], settings, "append")

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.features import CARD_FEATURES
-from cardpulse.jobs.dual_write import DualWrite
+from cardpulse.functions.time import shifted
+from cardpulse.jobs.dual_write import DualWrite, Written
 from cardpulse.operators.events import check_messages, events_of
 from cardpulse.operators.frames import small_frame, stack
 from cardpulse.operators.validation import is_valid
+from cardpulse.operators.windows import Counts
 from cardpulse.session import cached, together
 from cardpulse.sources.schemas import BATCH_METRICS, FEATURE_VERSION, MESSAGE
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
+from cardpulse.streaming.lateness import ByArrival, ByEventTime
 from cardpulse.streaming.runner import StreamSettings, start_batches
-from cardpulse.streaming.windows import arrived_in_time, streamed_features
 
 log = logging.getLogger(__name__)
 
@@ -29,70 +31,88 @@ class FeatureJob:
 
     Rejected messages go to ``quarantine``, and one row of figures per batch to ``metrics``. A
     version is emitted at the time on the wall clock; with ``topic_clock`` it is the batch's newest
-    arrival instead, which gives a replay of old messages the history it would have had.
+    arrival instead, which gives a replay of old messages the history it would have had. Delays then run
+    from when this job could first read a message.
+
+    Lateness is judged by arrival, or with ``by_event_time`` by a watermark on the events' own times, as
+    suits an archive that is sent long after. With ``max_lead``, an event dated more than that after its
+    arrival is rejected; otherwise its hour would hold the card's online document until that time comes.
     """
 
     def __init__(
-        self, messages: DataFrame, stores: DualWrite, quarantine: str, metrics: str, topic_clock: bool = False
+        self,
+        messages: DataFrame,
+        stores: DualWrite,
+        quarantine: str,
+        metrics: str,
+        topic_clock: bool = False,
+        by_event_time: bool = False,
+        max_lead: timedelta | None = None,
     ) -> None:
         self.messages = messages
         self.stores = stores
         self.quarantine = VersionedTable(messages.sparkSession, quarantine)
         self.metrics = KeyedTable(messages.sparkSession, metrics, ["batch_id"])
         self.topic_clock = topic_clock
-        self._just_started = True
+        self.by_event_time = by_event_time
+        self.max_lead = max_lead
+        self._just_started, self._started_at = True, _now()
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
-        self._just_started = True
-        outputs = [self.stores, self.quarantine, self.metrics]
-        return start_batches(self._plan(settings.arrival_skew), self._write, outputs, settings)
-
-    def _plan(self, skew: timedelta) -> DataFrame:
-        """Changed feature rows, and a narrow receipt for each message, under one checkpoint."""
+        """Changes of features, and a narrow receipt for each message, run under one checkpoint."""
+        self._just_started, self._started_at = True, _now()
         checked = check_messages(self.messages)
+        if self.max_lead is not None:
+            is_ahead = is_valid() & (F.col("event_time") > shifted("broker_ts", self.max_lead))
+            checked = checked.withColumn("reasons", F.when(is_ahead, "time_in_future").otherwise(F.col("reasons")))
         receipts = checked.select(
-            F.unix_micros("broker_ts").alias("arrival"),
-            F.when(~is_valid(), F.struct(*MESSAGE.names, "reasons")).alias("rejected"),
-            (is_valid() & ~arrived_in_time(CARD_FEATURES.inner)).alias("late_for_hour"),
-            (is_valid() & ~arrived_in_time(CARD_FEATURES.outer)).alias("late_for_day"),
+            "broker_ts", "event_time", F.when(~is_valid(), F.struct(*MESSAGE.names, "reasons")).alias("rejected")
         )
-        return stack(streamed_features(events_of(checked), CARD_FEATURES, skew), receipts)
-
-    def _write(self, batch: DataFrame, step: int) -> None:
-        started = _now()
-        with cached(batch):
-            intake = _intake(batch)
-            together(
-                batch.sparkSession,
-                lambda: self._store(batch, step, intake, started),
-                lambda: self._set_aside(batch, step, intake),
-            )
-        self._just_started = False
+        live = (ByEventTime if self.by_event_time else ByArrival)(events_of(checked), CARD_FEATURES, settings)
+
+        def write(batch: DataFrame, step: int) -> None:
+            started = _now()
+            with cached(batch):
+                changes = live.changes(batch, step)
+                intake = _intake(batch, changes.counts)
+                together(
+                    batch.sparkSession,
+                    lambda: self._store(changes.rows, step, intake, started),
+                    lambda: self._set_aside(batch, step, intake),
+                )
+            self._just_started = False
+
+        outputs = [self.stores, self.quarantine, self.metrics]
+        return start_batches(stack(live.stream, receipts), write, outputs, settings)
 
     def _set_aside(self, batch: DataFrame, step: int, intake: Row) -> None:
         if intake.rejected_rows or not self.quarantine.exists():
             self.quarantine.append(batch.where(F.isnotnull("rejected")).select("rejected.*"), step)
 
-    def _store(self, batch: DataFrame, step: int, intake: Row, started: int) -> None:
+    def _store(self, changes: DataFrame, step: int, intake: Row, started: int) -> None:
         emitted = (intake.newest or 0) if self.topic_clock else _now()
         stamps = {"batch_id": F.lit(step).cast("long"), "emitted_at": F.timestamp_micros(F.lit(emitted))}
-        versions = batch.where(F.isnotnull("card_id")).withColumns(stamps).select(*FEATURE_VERSION.names)
-        # Only the first batch after a start can have been written, wholly or in part, before.
-        written = self.stores.write(versions, step, may_repeat=self._just_started)
-        busy = _now() - started
-        # The figures describe the batch, also where an earlier attempt did the writing.
-        keys = written.online_keys or versions.select("card_id").distinct().count()
-        self._report(step, intake, keys, busy, stored=(emitted if self.topic_clock else started) + busy)
-
-    def _report(self, step: int, intake: Row, keys: int, busy: int, stored: int) -> None:
+        with cached(changes.withColumns(stamps).select(*FEATURE_VERSION.names)) as versions:
+            # Only the first batch after a start can have been written, wholly or in part, before.
+            written = self.stores.write(versions, step, may_repeat=self._just_started)
+            stored = _now()
+            if self._just_started:
+                # The figures describe the batch, also where an earlier attempt did the writing.
+                written = Written(*versions.agg(F.count("*"), F.count_distinct("card_id")).first())
+        self._report(step, intake, written, started, stored)
+
+    def _report(self, step: int, intake: Row, written: Written, started: int, stored: int) -> None:
         def delay(arrival: int | None) -> float | None:
-            return None if arrival is None else (stored - arrival) / 1e6
+            if arrival is None:
+                return None
+            return (stored - (max(arrival, self._started_at) if self.topic_clock else arrival)) / 1e6
 
         figures = intake.asDict() | {
             "batch_id": step,
-            "keys_written": keys,
+            "versions_written": written.offline_rows,
+            "keys_written": written.online_keys,
             "newest_arrival": intake.newest,
-            "processing_seconds": busy / 1e6,
+            "processing_seconds": (stored - started) / 1e6,
             "p50_delay_seconds": delay(intake.median),
             "p99_delay_seconds": delay(intake.slowest_percent),
             "max_delay_seconds": delay(intake.oldest),
@@ -109,17 +129,17 @@ def _now() -> int:
     return time.time_ns() // 1_000
 
 
-def _intake(batch: DataFrame) -> Row:
+def _intake(batch: DataFrame, counts: Counts) -> Row:
     """What a batch holds. Late events miss their hour; dropped ones miss their day as well."""
-    arrivals = F.percentile_approx("arrival", [0.01, 0.5])
+    arrival, is_event = F.unix_micros("broker_ts"), F.isnull("rejected")
+    arrivals = F.percentile_approx(arrival, [0.01, 0.5])
     return batch.agg(
-        F.count("arrival").alias("input_rows"),
+        F.count(arrival).alias("input_rows"),
         F.count("rejected").alias("rejected_rows"),
-        F.count_if("late_for_hour").alias("late_rows"),
-        F.count_if("late_for_day").alias("dropped_rows"),
-        F.count("card_id").alias("versions_written"),
-        F.min("arrival").alias("oldest"),
+        F.count_if(is_event & ~counts(CARD_FEATURES.inner)).alias("late_rows"),
+        F.count_if(is_event & ~counts(CARD_FEATURES.outer)).alias("dropped_rows"),
+        F.min(arrival).alias("oldest"),
         arrivals[0].alias("slowest_percent"),
         arrivals[1].alias("median"),
-        F.max("arrival").alias("newest"),
+        F.max(arrival).alias("newest"),
     ).first()

@@ -8,29 +8,56 @@ micro-batch. The table lies in the checkpoint folder, so it lives exactly as lon
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.time import shifted
-from cardpulse.sources.versioned import KeyedTable
+from cardpulse.operators.frames import latest_per_key, stack
+from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.runner import StreamSettings
 
 
-def open_memory(spark: SparkSession, settings: StreamSettings, keys: Sequence[str]) -> KeyedTable:
-    return KeyedTable(spark, f"{settings.checkpoint}/memory", keys, compact_after=settings.forget_every)
+class Memory:
+    """Rows by key. With ``last_use``, each is forgotten once the batches' ``broker_ts`` have passed that time.
 
-
-def recall(table: KeyedTable, step: int, wanted: DataFrame) -> DataFrame | None:
-    """What the batches before ``step`` left for the wanted keys; None for the very first batch.
-
-    A batch that is redone so never sees its own earlier attempt.
+    Forgotten rows are set aside. Scans skip them by their statistics, unless a batch has an event that lags so
+    far that it needs them.
     """
-    return table.read(before=step, matching=wanted.distinct()) if table.exists(before=step) else None
-
 
-def not_yet_passed(deadline: Column, batch: DataFrame, skew: timedelta) -> Column:
-    """Whether an event can still arrive by ``deadline``, going by the batch's newest arrival."""
-    newest = batch.agg(F.max("broker_ts")).scalar()
-    return F.coalesce(shifted(deadline, skew) >= newest, F.lit(True))
+    def __init__(
+        self, spark: SparkSession, settings: StreamSettings, keys: Sequence[str], last_use: Column | None = None
+    ) -> None:
+        self.keys = list(keys)
+        self._table = KeyedTable(spark, f"{settings.checkpoint}/memory", keys, compact_after=settings.forget_every)
+        self._set_aside = VersionedTable(spark, f"{settings.checkpoint}/forgotten")
+        self._last_use, self._skew = last_use, settings.arrival_skew
+
+    def recall(self, step: int, batch: DataFrame, wanted: DataFrame) -> DataFrame | None:
+        """What the batches before ``step`` left for the wanted keys; None for the very first batch.
+
+        A batch that is redone so never sees its own earlier attempt.
+        """
+        if not self._table.exists(before=step):
+            return None
+        current = self._table.read(before=step, matching=wanted.distinct())
+        if not self._set_aside.exists(before=step):
+            return current
+        oldest = F.timestamp_micros(F.lit(batch.agg(F.min(F.unix_micros("broker_ts"))).first()[0]))
+        needed = self._set_aside.read(before=step).where(F.col("_last_use") >= oldest)
+        if needed.isEmpty():
+            return current
+        both = stack(current.withColumn("_as_of", F.lit(step)), needed.join(wanted, wanted.columns, "left_semi"))
+        return latest_per_key(both, self.keys, ["_as_of"]).select(*current.columns)
+
+    def remember(self, step: int, batch: DataFrame, rows: DataFrame) -> None:
+        if self._last_use is None or not self._table.is_due_for_compaction():
+            self._table.upsert(rows, step)
+            return
+        newest = batch.agg(F.max("broker_ts")).scalar()
+        is_open = F.coalesce(shifted(self._last_use, self._skew) >= newest, F.lit(True))
+        both = stack(rows.withColumn("_as_of", F.lit(step)), self._table.read())
+        closed = latest_per_key(both, self.keys, ["_as_of"]).where(~is_open)
+        stamps = {"_last_use": self._last_use, "_as_of": F.lit(step).cast("long")}
+        self._set_aside.append(closed.withColumns(stamps), step)
+        self._table.upsert(rows, step, is_open)

@@ -2,47 +2,54 @@
 
 from __future__ import annotations
 
-import logging
-import math
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from cardpulse.functions.time import NO_TIME
+from cardpulse.functions.time import NO_TIME, period_start
 from cardpulse.session import parallelism, scratch_folder
 from cardpulse.sources.files import Folder
 from cardpulse.sources.topic import folder_stream
-from cardpulse.streaming.runner import StreamSettings
+from cardpulse.streaming.runner import StreamSettings, finish
 
-log = logging.getLogger(__name__)
-
-# Every batch has a fixed cost, so a small table gets just enough of them for state to be carried over.
-LEAST_BATCHES = 2
-LEAST_ROWS_PER_TASK = 5_000
-MOST_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_STATE_PARTITION = 10_000
 
 
 class Replay:
-    """A table copied into files of consecutive ranges of ``time``, which ``stream`` reads in turn.
+    """A table that ``stream`` delivers in one batch per ``span`` of ``time``, counted from the epoch.
 
-    Rows without a time come first. A batch has one file per task, so the longer the table, the more
-    batches it makes.
+    The batches follow from the data alone, not from the cluster or the file system. Rows without a time are
+    in the first.
     """
 
-    def __init__(self, rows: DataFrame, time: str, least_batches: int | None = None) -> None:
-        spark, count, least_batches = rows.sparkSession, rows.count(), least_batches or LEAST_BATCHES
-        self.tasks = min(count // (least_batches * LEAST_ROWS_PER_TASK) + 1, parallelism(spark))
-        files = max(self.tasks * least_batches, math.ceil(count / MOST_ROWS_PER_TASK))
-        folder = Folder(spark, f"{scratch_folder(spark, 'replay')}/files")
-        rows.repartitionByRange(files, time).write.parquet(folder.path)
-
-        # Spark reads a folder's files from the oldest to the newest.
-        in_order = folder.date_in_name_order()
-        if not in_order:
-            log.warning("Files under %s cannot be dated, so the replay is a single batch", folder.path)
-        options = {"maxFilesPerTrigger": str(self.tasks)} if in_order else {}
-        self.stream = folder_stream(spark, folder.path, rows.schema, options)
-
-    def settings(self) -> StreamSettings:
-        """Drain the replay under a new checkpoint."""
-        checkpoint = scratch_folder(self.stream.sparkSession, "checkpoint")
-        return StreamSettings(checkpoint, drain=True, arrival_skew=NO_TIME, state_partitions=max(self.tasks, 2))
+    def __init__(self, rows: DataFrame, time: str, span: timedelta) -> None:
+        spark, start = rows.sparkSession, F.unix_micros(period_start(time, span))
+        self.count, first = rows.agg(F.count("*"), F.zeroifnull(F.min(start))).first()
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        spans = rows.withColumn("span", F.coalesce(start, F.lit(first))).hint("rebalance", "span")
+        spans.write.partitionBy("span").parquet(f"{self._folder.path}/waiting")
+        if not self.count:
+            # One empty batch lets the job create its tables.
+            rows.write.parquet(f"{self._folder.path}/waiting/span={first}")
+        self.starts = set(map(int, self._folder.partitions("span", "waiting")))
+        self._folder.create("delivered")
+        self.stream = folder_stream(spark, f"{self._folder.path}/delivered", rows.schema)
+
+    def deliver(self, start: int) -> None:
+        if start in self.starts:
+            self._folder.rename(f"waiting/span={start}", f"delivered/from{start}")
+
+
+def replay(start_job: Callable[[StreamSettings], StreamingQuery], *sources: Replay) -> None:
+    """Deliver the sources span by span under a new checkpoint, and let the job drain each span."""
+    spark, rows = sources[0].stream.sparkSession, sum(source.count for source in sources)
+    partitions = min(rows // _ROWS_PER_STATE_PARTITION + 1, parallelism(spark))
+    checkpoint = scratch_folder(spark, "checkpoint")
+    settings = StreamSettings(checkpoint, drain=True, arrival_skew=NO_TIME, state_partitions=partitions)
+    for start in sorted(set().union(*(source.starts for source in sources))):
+        for source in sources:
+            source.deliver(start)
+        finish(start_job(settings))

@@ -33,9 +33,9 @@ class StreamSettings:
     """How a streaming job runs.
 
     With ``drain`` it stops once it has read what is there; otherwise it runs every ``trigger``
-    until stopped. ``arrival_skew`` is how far out of arrival order the source may deliver, as when
-    one partition of the topic lags: state is kept that much longer. State in tables is swept every
-    ``forget_every`` batches. ``state_partitions`` only counts at the first start with a checkpoint,
+    until stopped. ``arrival_skew`` is how far out of arrival order the source usually delivers:
+    state is kept that much longer, and an event that lags further takes a slower path. State in tables is
+    swept every ``forget_every`` batches. ``state_partitions`` only counts at the first start with a checkpoint,
     and defaults to the session's shuffle partitions.
     """
 
@@ -82,14 +82,14 @@ def start(
 
 
 def finish(query: StreamingQuery, check_every: timedelta = MINUTE) -> None:
-    """Wait until a query ends, and warn of each batch in which its watermark cost events."""
+    """Wait until a query ends, and warn of each batch that had events behind its watermark."""
     warned, ended = set(), False
     while not ended:
         ended = query.awaitTermination(check_every.total_seconds())
         for batch in query.recentProgress:
             if batch.batchId not in warned and any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
                 warned.add(batch.batchId)
-                log.warning("Batch %d dropped events that the watermark had passed", batch.batchId)
+                log.warning("Batch %d had events of windows that the watermark had closed", batch.batchId)
 
 
 def start_batches(

@@ -2,7 +2,7 @@
 
 By default, an event counts in a window if it arrived by that window's deadline. That depends on the
 event alone, so neither batch sizes nor restarts change a result. The watermark then follows the
-arrival time too, and only serves to forget closed windows.
+arrival time too, and only serves to forget closed windows; ``stragglers`` sees to events behind it.
 
 With the events' own time as the ``clock``, it is Spark's usual event-time watermark instead: an event
 counts unless earlier batches have closed its widest window.
@@ -50,8 +50,19 @@ def in_open_windows(
     return clocked.where(F.col("_clock") < window.deadline(time)).select(*events.columns, end.alias(WINDOW_END), closes)
 
 
+def place_events(events: DataFrame, features: FeatureSet, skew: timedelta, clock: str = "broker_ts") -> DataFrame:
+    """What :func:`window_states` needs of the events that arrived in time for their widest window."""
+    needed = events.select(*dict.fromkeys([*features.inputs, "broker_ts", clock]))
+    return in_open_windows(needed, features.widest, skew, features.time, clock)
+
+
 def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta, clock: str = "broker_ts") -> DataFrame:
-    """One row per entity and inner window, with the newest arrival behind it as ``ingested_at``.
+    """One row per entity and inner window, with the newest arrival behind it as ``ingested_at``."""
+    return features_of_states(window_states(place_events(events, features, skew, clock), features, clock), features)
+
+
+def window_states(placed: DataFrame, features: FeatureSet, clock: str = "broker_ts") -> DataFrame:
+    """The summaries of each entity's widest window and of all the inner ones in it.
 
     Spark cannot join two aggregates in update mode, so there is a single one: per entity and widest
     window, with a fixed slot for each inner window. Events are combined before the shuffle and
@@ -62,9 +73,7 @@ def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta,
     inner, widest = features.inner, features.widest
     first_start = F.unix_micros(WINDOW_END) - micros(widest.length)
     position = ((F.unix_micros(features.time) - first_start) / micros(inner.length)).cast("int")
-    placed = in_open_windows(events, widest, skew, features.time, clock).withColumn(
-        "_slot", F.when(arrived_in_time(inner, features.time, clock), position)
-    )
+    placed = placed.withColumn("_slot", F.when(arrived_in_time(inner, features.time, clock), position))
     slot, summaries = F.col("_slot"), inner.summaries
 
     def summaries_of(rows: Column) -> Column:
@@ -72,21 +81,27 @@ def streamed_features(events: DataFrame, features: FeatureSet, skew: timedelta,
 
     slots = [summaries_of(slot == at) for at in range(widest.length // inner.length)]
     aggregates = [F.array(*slots).alias("_slots"), F.max("broker_ts").alias("ingested_at")]
-    counts = {}
     for column, name in inner.distinct_counts.items():
         seen = F.when(F.isnotnull(column) & slot.isNotNull(), record(slot=slot, value=column))
         aggregates.append(F.collect_set(seen).alias(name))
-        counts[name] = F.size(F.filter(name, lambda entry: entry["slot"] == slot)).cast("long")
     if features.outer:
         aggregates += summarize(features.outer.summaries)
         for column, name in features.outer.distinct_counts.items():
             aggregates.append(F.size(F.collect_set(column)).cast("long").alias(name))
+    return placed.groupBy(features.entity, *WINDOW).agg(*aggregates).drop(_CLOSES)
+
 
+def features_of_states(states: DataFrame, features: FeatureSet) -> DataFrame:
+    """One row for each inner window with events."""
+    inner, slot = features.inner, F.col("_slot")
+    first_start = F.unix_micros(WINDOW_END) - micros(features.widest.length)
     slot_start = F.timestamp_micros(first_start + slot.cast("long") * micros(inner.length))
+    counts = {
+        name: F.size(F.filter(name, lambda entry: entry["slot"] == slot)).cast("long")
+        for name in inner.distinct_counts.values()
+    }
     windows = (
-        placed.groupBy(features.entity, *WINDOW)
-        .agg(*aggregates)
-        .select("*", F.posexplode("_slots").alias("_slot", "_summaries"))
+        states.select("*", F.posexplode("_slots").alias("_slot", "_summaries"))
         .select("*", "_summaries.*", slot_start.alias("window_start"))
         .where(F.isnotnull(inner.row_count))
     )

@@ -7,7 +7,8 @@ from importlib import import_module
 
 import pytest
 
-from cardpulse.streaming import replay
+from cardpulse.functions.time import DAY
+from cardpulse.plans import streams
 from tests.compare import assert_matches_sql
 
 
@@ -21,5 +22,5 @@ def _stated_queries():
 
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
 def test_query_matches_sql(spark, odd_tables, split_keys, monkeypatch, query, sql):
-    monkeypatch.setattr(replay, "LEAST_BATCHES", 3)
+    monkeypatch.setattr(streams, "BATCH_SPAN", 4 * DAY)
     assert_matches_sql(query(spark, odd_tables), sql, odd_tables)

@@ -16,6 +16,8 @@ from cardpulse.features import FEATURES
 from cardpulse.functions.time import DAY, HOUR, MICROSECOND, MINUTE, NO_TIME
 from cardpulse.jobs.dual_write import DualWrite
 from cardpulse.models.trees import load_model
+from cardpulse.operators.versions import final_per_hour
+from cardpulse.plans.streams import feature_changelog
 from cardpulse.session import session_settings
 from cardpulse.sources.offline import STORED_VERSION, OfflineStore
 from cardpulse.sources.online import OnlineStore
@@ -25,8 +27,8 @@ from cardpulse.sources.topic import folder_stream
 from cardpulse.sources.versioned import VersionedTable
 from cardpulse.streaming import aggregates, alerts, decisions
 from cardpulse.streaming.feature_job import FeatureJob
-from cardpulse.streaming.replay import Replay
-from cardpulse.streaming.runner import StreamSettings, finish, start_batches
+from cardpulse.streaming.replay import Replay, replay
+from cardpulse.streaming.runner import StreamSettings, finish, start, start_batches
 from tests.compare import assert_rows, rows_of
 from tests.samples import arrow_table, at, event, frame, message, request, stump, transaction, version
 
@@ -160,14 +162,59 @@ def test_a_batch_that_was_written_but_not_acknowledged_still_reaches_the_state(s
     assert rows_of(read_table(spark, output), "n_txns") == [(2,)]
 
 
-def test_a_lagging_partition_loses_nothing_within_the_arrival_skew(spark, topic, output, settings, caplog):
+def test_a_lagging_partition_loses_nothing(spark, topic, output, settings):
     patient = replace(settings, arrival_skew=30 * MINUTE)
     for arrival in ("11:20", "11:21", "10:59", "09:59"):
-        assert not caplog.messages
         topic.send(event(at(arrival)))
-        drained(aggregates.start_category_risk(topic.stream, output, patient))
-    assert rows_of(read_table(spark, output), "window_start", "n_txns") == [(at("10:00"), 1), (at("11:00"), 2)]
-    assert caplog.messages == ["Batch 3 dropped events that the watermark had passed"]
+        query = drained(aggregates.start_category_risk(topic.stream, output, patient))
+    counts = [(at("09:00"), 1), (at("10:00"), 1), (at("11:00"), 2)]
+    assert_rows(rows_of(read_table(spark, output), "window_start", "n_txns"), counts)
+    assert rows_in_state(query) == 2
+
+
+@pytest.mark.parametrize(
+    "start_job", [aggregates.start_window_features, aggregates.start_deduplicated_days, alerts.start_card_testing, None]
+)
+def test_events_an_hour_behind_give_the_same_rows_as_in_one_batch(spark, topic, settings, tmp_path, start_job):
+    def result(name):
+        own = replace(settings, checkpoint=f"{tmp_path}/{name}/checkpoint", forget_every=1)
+        if start_job:
+            drained(start_job(topic.stream, f"{tmp_path}/{name}/output", own))
+            return read_table(spark, f"{tmp_path}/{name}/output")
+        offline, online, *others = (f"{tmp_path}/{name}/{part}" for part in ("offline", "online", "rejects", "metrics"))
+        stores = DualWrite(OfflineStore(spark, offline), OnlineStore(spark, online))
+        drained(FeatureJob(topic.stream, stores, *others).start(own))
+        return final_per_hour(stores.offline.read()).drop("batch_id", "emitted_at")
+
+    for arrivals in (
+        [event(at("23:55"), 1), event(at("23:56"), 2, arrived=at("23:58"), txn_id="resent")],
+        [event(at("01:00", day=2), 3, txn_id="again")],
+        [event(at("01:01", day=2), 3), event(at("00:59", day=2), 2, txn_id="again")],
+        [event(at("23:57"), 4), event(at("23:56"), 5, txn_id="resent")],
+    ):
+        topic.send(*arrivals)
+        in_batches = result("batches")
+    expected = rows_of(result("once"))
+    assert expected
+    assert_rows(rows_of(in_batches), expected)
+
+
+def test_by_event_time_old_events_count_and_each_window_closes_by_itself(topic, feature_job, settings):
+    feature_job.by_event_time, feature_job.max_lead, sent = True, HOUR, at("00:00", day=20)
+    for arrivals in (
+        [at("10:00"), at("11:05")],
+        [at("10:30"), at("11:30"), at("00:05", day=2), at("02:00", day=20)],
+        [at("23:00")],
+    ):
+        topic.send(*[event(time, arrived=sent) for time in arrivals])
+        drained(feature_job.start(replace(settings, forget_every=1)))
+    assert_rows(
+        rows_of(final_per_hour(feature_job.stores.offline.read()), "window_start", "txn_count_1h", "txn_count_24h"),
+        [(at("10:00"), 1, 4), (at("11:00"), 2, 4), (at("00:00", day=2), 1, 1)],
+    )
+    accounts = rows_of(feature_job.metrics.read(), "input_rows", "rejected_rows", "late_rows", "dropped_rows")
+    assert accounts == [(1, 0, 1, 1), (2, 0, 0, 0), (4, 1, 1, 0)]
+    assert rows_of(feature_job.quarantine.read(), "reasons") == [("time_in_future",)]
 
 
 def test_the_changelog_keeps_every_version_until_the_watermark_passes(spark, topic, output, settings):
@@ -295,20 +342,36 @@ def test_outcomes_match_whichever_side_comes_first(spark, output, settings, tmp_
     placeholders = [response(-n, "placeholder", 0.1) for n in range(100)]
     log.send(response(1, "honest", 0.75), *placeholders)
     labels.send(fraud)
-    drained(job(like=frame(spark, LOGGED_SCORE, placeholders)))
+    drained(job())
     log.send(*[response(n, "fraud", 0.1, after) for n, after in enumerate([-HOUR, HOUR, HOUR + MICROSECOND], 2)])
     labels.send(fraud, *[transaction(at("10:00"), txn_id=name) for name in ("honest", "placeholder")])
     drained(job())
     assert rows_of(read_table(spark, output)) == [(at("10:00").date(), 0, 1, 2, 100, 808)]
 
 
-def test_a_replay_delivers_every_row_in_order(spark, tmp_path):
+def test_a_label_forty_days_behind_counts(spark, output, settings, tmp_path):
+    log, labels = Feed(spark, tmp_path / "log", LOGGED_SCORE), Feed(spark, tmp_path / "labels", FRAUD_LABEL)
+    log.send({"response_id": 1, "txn_id": "disputed", "scored_at": at("23:50"), "raw_score": 0.1})
+    later = transaction(at("10:00") + 40 * DAY)
+    for label in (later, later, transaction(at("00:10", day=2), txn_id="disputed", is_fraud_label=1)):
+        labels.send(label)
+        drained(decisions.start_score_outcomes(log.stream, labels.stream, output, settings))
+    assert rows_of(read_table(spark, output)) == [(at("23:50").date(), 0, 0, 1, 0, 400)]
+
+
+def test_a_replay_delivers_every_row_in_the_batch_of_its_span(spark):
     times = spark.range(20_000).selectExpr("timestamp_seconds(if(id = 5, NULL, id * 7919 % 1000)) AS time")
-    replay, batches = Replay(times, "time", least_batches=3), []
-    writer = replay.stream.selectExpr("ifnull(unix_seconds(time), -1) AS time").writeStream.foreachBatch(
+    source, batches = Replay(times, "time", timedelta(seconds=400)), []
+    writer = source.stream.selectExpr("ifnull(unix_seconds(time), -1) AS time").writeStream.foreachBatch(
         lambda batch, _: batches.append(batch.selectExpr("count(*)", "min(time)", "max(time)").first())
     )
-    drained(writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start())
+    replay(partial(start, spark, writer), source)
     counts, firsts, lasts = zip(*batches)
-    assert (len(batches), sum(counts)) == (3, 20_000)
-    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+    assert (sum(counts), firsts, lasts) == (20_000, (-1, 400, 800), (399, 799, 999))
+
+
+def test_the_replayed_changelog_does_not_depend_on_the_number_of_tasks(spark, odd_tables):
+    versions = rows_of(feature_changelog(spark, odd_tables))
+    assert len({version[:2] for version in versions}) < len(versions)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert_rows(rows_of(feature_changelog(spark, odd_tables)), versions)
