@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.llm.columns import let, whole_text
+from cardpulse.llm.columns import whole_text
 from cardpulse.llm.key_formats import secret_format
 from cardpulse.llm.spans import masked, matches, sorted_by
 
