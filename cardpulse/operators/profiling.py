@@ -76,17 +76,31 @@ def sketched_profile(
 
 
 def correlations(frame: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of columns, over the rows that have both."""
+    """Pearson's coefficient for every ordered pair of columns, over the rows that have both.
+
+    One pass summarises the rows by which columns they lack. Each pair then merges the groups that have it.
+    """
     pairs = list(combinations_with_replacement(columns, 2))
     numbers = frame.select(*[finite(name).alias(name) for name in columns])
-    measures = []
-    for one, other in pairs:
-        x, y = f"nvl2(`{other}`, `{one}`, NULL)", f"nvl2(`{one}`, `{other}`, NULL)"
-        varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-        coefficient = f"if({varies}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
-        measures.append(record(names=F.lit([one, other]), n_rows=F.count(F.expr(x)), correlation=F.expr(coefficient)))
-    measured = numbers.agg(F.array(*measures).alias("pairs")).select(F.inline("pairs"))
-    names = F.col("names")
+    own = {c: record(mean=F.avg(c), variance=F.var_pop(c), low=F.min(c), high=F.max(c)) for c in columns}
+    groups = numbers.groupBy(*map(F.isnull, columns)).agg(
+        F.count("*").alias("n"),
+        F.array(*[record(x=own[a], y=own[b], covariance=F.covar_pop(a, b)) for a, b in pairs]).alias("pairs"),
+    )
+    parts = groups.select("n", F.posexplode("pairs").alias("pair", "part")).select("n", "pair", "part.*").dropna()
+    overall = "sum(n * {0}.mean) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)"
+    centred = parts.withColumns({f"d{side}": F.expr(f"{side}.mean - {overall.format(side)}") for side in "xy"})
+    varies = F.expr("min(x.low) < max(x.high) AND min(y.low) < max(y.high)")
+    coefficient = F.try_divide(
+        F.expr("sum(n * (covariance + dx * dy))"),
+        F.expr("sqrt(sum(n * (x.variance + dx * dx))) * sqrt(sum(n * (y.variance + dy * dy)))"),
+    )
+    measured = (
+        stack(centred, listed(frame.sparkSession, "pair", range(len(pairs))))
+        .groupBy("pair")
+        .agg(F.zeroifnull(F.sum("n")).alias("n_rows"), F.when(varies, coefficient).alias("correlation"))
+    )
+    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
     mirrored = measured.withColumn("names", F.explode(F.array_distinct(F.array(names, F.reverse(names)))))
     first, second, correlation = F.col("names")[0], F.col("names")[1], F.col("correlation")
     # Rounding must not leave the diagonal short of 1, or any coefficient beyond it.

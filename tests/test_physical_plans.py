@@ -70,5 +70,5 @@ def test_busy_cards_do_not_multiply_the_scans_of_the_archive(plan_of, split_keys
 
 
 def test_correlations_are_aggregated_before_anything_is_exploded(plan_of):
-    tree = plan_of(training.feature_correlations).partition("\n\n")[0]
-    assert tree.rindex("Generate") < tree.index("Aggregate")
+    above_scan = plan_of(training.feature_correlations).partition("Scan parquet")[0]
+    assert above_scan.rindex("Generate") < above_scan.rindex("Aggregate")
