@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardpulse.functions.summaries import merge, of_each_row
+from cardpulse.functions.summaries import of_each_row
 from cardpulse.functions.time import MINUTE, shifted
+from cardpulse.functions.values import record
 from cardpulse.operators.events import ARRIVAL, POSITION, valid_events
 from cardpulse.operators.frames import stack
 from cardpulse.operators.patterns import AMOUNT_ANOMALY, CARD_TESTING, AmountAnomaly, CardTesting
@@ -20,6 +21,8 @@ from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.memory import Memory
 from cardpulse.streaming.runner import StreamSettings, start_batches
 
+_EXACT_AMOUNT = "decimal(38, 22)"
+
 
 def start_card_testing(
     messages: DataFrame,
@@ -54,23 +57,30 @@ def start_card_testing(
 def start_amount_anomalies(
     messages: DataFrame, output: str, settings: StreamSettings, rule: AmountAnomaly = AMOUNT_ANOMALY
 ) -> StreamingQuery:
-    """Alert when an amount dwarfs the mean of all that arrived on its card before it."""
+    """Alert when an amount dwarfs the mean of all that arrived on its card before it.
+
+    Spark's state has each card's count and total, combined before the shuffle. The total is a decimal, so taking
+    a batch's own amounts off again gives exactly the baseline from before it.
+    """
     alerts = VersionedTable(messages.sparkSession, output)
-    baselines = Memory(messages.sparkSession, settings, ["card_id"])
     history, shown = rule.history(), ["txn_id", "card_id", "amount"]
+    events = valid_events(messages).select(*ARRIVAL, *shown)
 
-    def anomalies(timeline: DataFrame, batch: DataFrame) -> DataFrame:
-        slicer = slice_busy_keys(batch, ["card_id"], "broker_ts")
-        scanned = running(timeline, ["card_id"], ARRIVAL, slicer, Scan(history, Reach.PRECEDING))
-        return rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean")
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        sums = record(count=F.count("*"), total=F.sum(F.col("amount").cast(_EXACT_AMOUNT)))
+        return rows.groupBy("card_id").agg(sums.alias(name))
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch), cached(baselines.recall(step, batch, batch.select("card_id"))) as earlier:
-            timeline = stack(batch.withColumns(of_each_row(history)), before_all(earlier, "broker_ts"))
-            together(
-                batch.sparkSession,
-                lambda: alerts.append(anomalies(timeline, batch), step),
-                lambda: baselines.remember(step, batch, timeline.groupBy("card_id").agg(*merge(history))),
+        with cached(batch):
+            updates, arrived = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("update", "event"))
+            earlier = updates.join(totals(arrived, "own"), "card_id").selectExpr(
+                "card_id", "after.count - own.count AS prior_count", "double(after.total - own.total) AS prior_total"
             )
+            timeline = stack(arrived.withColumns(of_each_row(history)), before_all(earlier, "broker_ts"))
+            slicer = slice_busy_keys(arrived, ["card_id"], "broker_ts")
+            scanned = running(timeline, ["card_id"], ARRIVAL, slicer, Scan(history, Reach.PRECEDING))
+            alerts.append(rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean"), step)
 
-    return start_batches(valid_events(messages).select(*ARRIVAL, *shown), write, [alerts], settings)
+    parts = {"update": totals(events, "after"), "event": events}
+    both = stack(*(rows.select(F.struct("*").alias(name)) for name, rows in parts.items()))
+    return start_batches(both, write, [alerts], settings)

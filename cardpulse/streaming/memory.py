@@ -1,8 +1,8 @@
 """State that a job carries from batch to batch in a table.
 
-Spark's keyed state hands all of a key's events to one task. Jobs that answer every single event
-therefore keep their state here instead and run the batch operators, which split busy cards, on each
-micro-batch. The table lies in the checkpoint folder, so it lives exactly as long as the offsets.
+Spark's keyed state hands all of a key's events to one task, and its aggregates do not tell what they
+were before a batch. Jobs that need that keep their open windows here and run the batch operators, which split
+busy cards, on each micro-batch. The table lies in the checkpoint folder, so it lives as long as the offsets.
 """
 
 from __future__ import annotations
@@ -19,15 +19,13 @@ from cardpulse.streaming.runner import StreamSettings
 
 
 class Memory:
-    """Rows by key. With ``last_use``, each is forgotten once the batches' ``broker_ts`` have passed that time.
+    """Rows by key. Each is forgotten once the batches' ``broker_ts`` have passed its time ``last_use``.
 
     Forgotten rows are set aside. Scans skip them by their statistics, unless a batch has an event that lags so
     far that it needs them.
     """
 
-    def __init__(
-        self, spark: SparkSession, settings: StreamSettings, keys: Sequence[str], last_use: Column | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, settings: StreamSettings, keys: Sequence[str], last_use: Column) -> None:
         self.keys = list(keys)
         self._table = KeyedTable(spark, f"{settings.checkpoint}/memory", keys, compact_after=settings.forget_every)
         self._set_aside = VersionedTable(spark, f"{settings.checkpoint}/forgotten")
@@ -51,7 +49,7 @@ class Memory:
         return latest_per_key(both, self.keys, ["_as_of"]).select(*current.columns)
 
     def remember(self, step: int, batch: DataFrame, rows: DataFrame) -> None:
-        if self._last_use is None or not self._table.is_due_for_compaction():
+        if not self._table.is_due_for_compaction():
             self._table.upsert(rows, step)
             return
         newest = batch.agg(F.max("broker_ts")).scalar()

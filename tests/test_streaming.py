@@ -282,17 +282,25 @@ def test_a_burst_is_found_out_of_order_and_then_forgotten(spark, topic, output,
     assert rows_of(read_table(spark, f"{settings.checkpoint}/memory"), "txn_id") == [("recent",)]
 
 
-@pytest.mark.parametrize("table", ["output", "memory"])
-def test_a_baseline_counts_a_redone_batch_once(spark, topic, output, settings, table):
+@pytest.mark.parametrize("once_written", [False, True])
+def test_a_baseline_counts_a_redone_batch_once(spark, topic, output, settings, once_written):
     job = partial(alerts.start_amount_anomalies, topic.stream, output, settings)
     topic.send(event(at("10:00"), 10), event(at("09:00"), 80, arrived=at("10:01")))
-    with crashing_at(table):
+    with crashing_at("output", once_written):
         drained(job())
     topic.send(event(at("11:00"), 360))
     drained(job())
     assert rows_of(read_table(spark, output), "prior_count", "prior_mean") == [(1, 10.0), (2, 45.0)]
 
 
+def test_a_batch_touches_the_baselines_of_its_own_cards_only(topic, output, settings):
+    topic.send(*[event(at("10:00"), card_id=f"idle{number}") for number in range(100)])
+    drained(alerts.start_amount_anomalies(topic.stream, output, settings))
+    topic.send(event(at("11:00")))
+    [state] = drained(alerts.start_amount_anomalies(topic.stream, output, settings)).lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (101, 1)
+
+
 def test_each_event_is_decided_once_on_what_had_arrived(spark, topic, output, settings, tmp_path):
     third_in_hour = load_model(frame(spark, MODEL_ARTIFACT, [stump(slot=0)]))
     job = partial(decisions.start_event_decisions, topic.stream, third_in_hour, output, f"{tmp_path}/rejects", settings)
