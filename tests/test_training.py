@@ -158,3 +158,9 @@ def test_the_evaluation_report_agrees_with_its_own_scores(spark, large_tables, t
 def test_a_retrained_model_allows_most_requests_but_not_all(spark, tables):
     decisions = Counter(row["decision"] for row in dicts_of(plans.retrained_model_responses(spark, tables, QUICK)))
     assert 0.8 <= decisions["ALLOW"] / decisions.total() < 1
+
+
+def test_with_all_rounds_the_amounts_hold_much_of_the_importance(spark, large_tables):
+    shares = dict(rows_of(plans.feature_importances(spark, large_tables), "feature", "importance"))
+    assert shares.keys() == set(FEATURES) and sum(shares.values()) == pytest.approx(1)
+    assert sum(share for name, share in shares.items() if name.startswith("txn_amount")) >= 0.3
