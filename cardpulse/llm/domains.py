@@ -30,8 +30,8 @@ class DomainClassifier:
     def posteriors(self, documents: DataFrame, evidence_words: int = 10) -> DataFrame:
         """Each ``doc_id`` with ``n_tokens``, its number of words, and ``posteriors`` in the order of the domains.
 
-        Every word is used. As words are not independent, a whole text weighs at most as much as
-        ``evidence_words`` of them, so that one which mixes domains is not given wholly to one.
+        Every word is used. As words are not independent, a long text's posterior is tempered to the
+        sharpness of ``evidence_words``, so that one which mixes domains is not given wholly to the largest.
 
         A null text, or one without known words, gets the priors. Rows that share an id, or have none, are one
         document with the words of them all. Other columns are ignored.
@@ -46,7 +46,7 @@ class DomainClassifier:
             )
         )
         damping = evidence_words / F.greatest("n_tokens", F.lit(evidence_words))
-        logs = F.array(*(math.log(prior) + damping * F.col(f"log_{n}") for n, prior in enumerate(self.priors)))
+        logs = F.array(*(damping * (math.log(prior) + F.col(f"log_{n}")) for n, prior in enumerate(self.priors)))
         odds = let(logs.cast("array<double>"), lambda row: F.transform(row, lambda one: F.exp(one - F.array_max(row))))
         shares = let(odds, lambda row: F.transform(row, lambda one: one / F.reduce(row, F.lit(0.0), F.try_add)))
         return totals.select("doc_id", "n_tokens", shares.alias("posteriors"))
