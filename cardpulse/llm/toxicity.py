@@ -77,8 +77,8 @@ def learn_lexicon(
     sample = labelled_sample(documents, labels, "is_toxic", max_examples)
     with Scratch(spark, "lexicon") as scratch:
         folded = sample.select("is_toxic", F.arrow_udf(_folded, "string")("text").alias("text"))
-        examples = scratch.keep(folded.repartition(parallelism(spark), "is_toxic", "text").distinct())
-        sizes = dict(examples.groupBy("is_toxic").count().collect())
+        examples = scratch.keep(folded.distinct().repartition(parallelism(spark), "text"))
+        sizes = dict(examples.groupBy("is_toxic").agg(F.sum(F.size(_different_words()))).collect())
         if len(sizes) < 2:
             return start
         candidates = _candidates(examples, sizes[True] / sum(sizes.values()), max_new_entries)
@@ -104,28 +104,36 @@ def _folded(texts: pa.Array) -> pa.Array:
     return pa.array((" ".join(folded_words(text.as_py())) for text in texts), pa.string())
 
 
+def _different_words() -> Column:
+    return F.array_distinct(F.split("text", " "))
+
+
 def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems that are in toxic texts far more often than chance allows, by the G-test."""
-    words = F.array_distinct(F.split("text", " "))
+    """The words and stems that toxic texts use far more often than chance allows, by the G-test.
+
+    Each different word of a text is one use, so a stem with many endings stands out even in a few texts.
+    """
 
     def forms(word: Column) -> Column:
         stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM))) for n in _STEM_LENGTHS)
         return F.array(F.when(F.length(word).between(1, _LONGEST_ENTRY), word), *stems)
 
-    held = examples.select("is_toxic", F.explode(F.array_distinct(F.flatten(F.transform(words, forms)))).alias("entry"))
-    counts = held.dropna().groupBy("entry").agg(F.count_if("is_toxic").alias("toxic"), F.count("*").alias("texts"))
-    toxic, texts = F.col("toxic"), F.col("texts")
-    clean = texts - toxic
-    surprise = toxic * F.ln(toxic / texts / toxic_share) + F.zeroifnull(clean * F.ln(clean / texts / (1 - toxic_share)))
+    words = examples.select("is_toxic", F.explode(_different_words()).alias("word"))
+    per_word = words.groupBy("word").agg(F.count_if("is_toxic").alias("toxic"), F.count("*").alias("uses"))
+    entries = per_word.withColumn("entry", F.explode(forms(F.col("word")))).dropna()
+    counts = entries.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
+    toxic, uses = F.col("toxic"), F.col("uses")
+    clean = uses - toxic
+    surprise = toxic * F.ln(toxic / uses / toxic_share) + F.zeroifnull(clean * F.ln(clean / uses / (1 - toxic_share)))
     favours_toxic = toxic * (1 - toxic_share) > _MIN_ODDS_RATIO * toxic_share * clean
     likely = counts.where(favours_toxic & (toxic >= 2) & (surprise >= _MIN_SURPRISE))
     found = {row.entry: row.toxic for row in likely.orderBy(surprise.desc(), F.desc("entry")).take(limit)}
-    # A stem is no candidate if something longer finds all its toxic texts: "worthless" does not make "worth" bad.
+    # A stem is no candidate if something longer finds all its toxic uses: "worthless" does not make "worth" bad.
     needless = {
         stem
-        for entry, toxic_texts in found.items()
+        for entry, toxic_uses in found.items()
         for stem in (entry[:length] + STEM for length in _STEM_LENGTHS)
-        if stem != entry and found.get(stem) == toxic_texts
+        if stem != entry and found.get(stem) == toxic_uses
     }
     return [entry for entry in found if entry not in needless]
 
