@@ -129,6 +129,7 @@ NUMERIC_STATISTICS = {
     "max": {"high"},
     "stddev": {"count", "total", "low", "high", "spread"},
 }
+_LEAST_PRECISE_SPREAD = 1e-3
 
 
 @dataclass(frozen=True)
@@ -151,7 +152,7 @@ class Moments:
         return [summary for kind, summary in every.items() if kind in needed]
 
     def of_repeated(self, value: Column, times: Column) -> dict[str, Column]:
-        """The summaries of one value that occurs many times."""
+        """The summaries of one value that occurs many times. Merging it a negative number of times takes it out."""
         return {
             summary.name: summary.of_row() * times if isinstance(summary, Total) else summary.of_row()
             for summary in self.summaries(value)
@@ -181,6 +182,14 @@ class Moments:
         deviation = F.sqrt(F.try_divide(f"{self.prefix}_spread", self.count() - 1))
         return F.when(self.count() > 1, F.when(self._all_equal(), 0.0).otherwise(deviation))
 
+    def is_precise(self) -> Column:
+        """False if values were taken out that lay so far from the others that their rounding errors may show.
+
+        The least and greatest value cannot be taken out. While both are in, the spread is half their squared
+        distance or more.
+        """
+        return F.col(f"{self.prefix}_spread") >= _LEAST_PRECISE_SPREAD * (self.max() - self.min()) ** 2
+
     def _all_equal(self) -> Column:
         return self.min() == self.max()
 

@@ -42,9 +42,9 @@ class CardTesting:
     def is_burst(self) -> Column:
         return F.col("burst_count") >= self.least_charges
 
-    def with_bursts(self, charges: DataFrame, once_per: str | None = None) -> DataFrame:
-        """Add the size and start of the burst that ends at each small charge."""
-        burst = [Total("burst_count", F.lit(1).cast("long")), Lowest("burst_start", F.col("event_time"))]
+    def with_bursts(self, charges: DataFrame, *more: Summary, once_per: str | None = None) -> DataFrame:
+        """Add the size, the start and any ``more`` summaries of the burst that ends at each small charge."""
+        burst = [Total("burst_count", F.lit(1).cast("long")), Lowest("burst_start", F.col("event_time")), *more]
         return trailing(charges, _CARD, "event_time", Span(self.within, burst), once_per=once_per)
 
     def flagged(self, transactions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.declarations import FeatureSet
 from cardpulse.features import CARD_FEATURES, DAILY, HOURLY, LABEL, per_card
+from cardpulse.functions.summaries import Moments, merge
 from cardpulse.functions.time import NO_TIME, shifted
-from cardpulse.operators import windows
+from cardpulse.functions.values import one_row_each, record
 from cardpulse.operators.events import ARRIVAL, valid_events
-from cardpulse.operators.frames import stack
 from cardpulse.operators.risk import risk_totals
 from cardpulse.operators.validation import category_or_unknown
 from cardpulse.operators.versions import with_event_date
+from cardpulse.operators.windows import window_rows
 from cardpulse.session import cached
 from cardpulse.sources.offline import PARTITION
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
-from cardpulse.streaming.lateness import ByArrival, ByEventTime
-from cardpulse.streaming.memory import Memory
+from cardpulse.streaming.lateness import ByArrival, ByEventTime, watermarked_features
 from cardpulse.streaming.runner import StreamSettings, start, start_batches
 from cardpulse.streaming.stragglers import LosslessAggregate
+from cardpulse.streaming.updates import AGGREGATES_UPDATES, with_previous
 from cardpulse.streaming.windows import WINDOW, WINDOW_END, in_open_windows, streamed_features
 
 
@@ -32,11 +34,11 @@ def start_window_features(
 ) -> StreamingQuery:
     """Upsert each window as it changes; its length and lateness come from the declaration."""
     table = KeyedTable(messages.sparkSession, output, [features.entity, "window_start"])
-    live = ByArrival(valid_events(messages), features, settings)
+    live = ByArrival(valid_events(messages).select(*dict.fromkeys([*features.inputs, "broker_ts"])), features, settings)
 
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):
-            table.upsert(live.changes(batch, step).rows.drop("ingested_at"), step)
+            table.upsert(live.changes(batch, step).drop("ingested_at"), step)
 
     return start_batches(live.stream, write, [table], settings)
 
@@ -53,18 +55,12 @@ def start_changelog(messages: DataFrame, output: str, settings: StreamSettings,
     def write(changes: DataFrame, step: int) -> None:
         table.append(changes.withColumn("batch_id", F.lit(step).cast("long")), step)
 
-    if not strict:
-        clocked = events.withColumn("believable_time", F.least("event_time", "broker_ts"))
-        changes = streamed_features(clocked, CARD_FEATURES, NO_TIME, clock="believable_time")
-        return start_batches(changes, write, [table], settings)
-
-    live = ByEventTime(events, CARD_FEATURES, settings)
-
-    def write_strictly(batch: DataFrame, step: int) -> None:
-        with cached(batch):
-            write(live.changes(batch, step).rows, step)
-
-    return start_batches(live.stream, write_strictly, [table], settings)
+    if strict:
+        changes = watermarked_features(events, CARD_FEATURES)
+        return start_batches(changes, write, [table], settings, spark_settings=ByEventTime.spark_settings)
+    clocked = events.withColumn("believable_time", F.least("event_time", "broker_ts"))
+    changes = streamed_features(clocked, CARD_FEATURES, NO_TIME, clock="believable_time")
+    return start_batches(changes, write, [table], settings)
 
 
 def start_closed_days(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
@@ -79,40 +75,34 @@ def start_closed_days(messages: DataFrame, output: str, settings: StreamSettings
 
 
 def start_deduplicated_days(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
-    """Upsert the daily features, counting each transaction of a card's day once, as it first came."""
-    spark, features = messages.sparkSession, per_card(DAILY)
-    table = KeyedTable(spark, output, ["card_id", "window_start"])
-    memory = Memory(spark, settings, windows.cell_keys(features), DAILY.deadline("window_start"))
-    card_day = ["card_id", WINDOW_END]
-
-    # Unlike dropDuplicates, an aggregate picks the first copy within a batch too, and combines
-    # copies before the shuffle. The batch's timestamp, which a redone batch keeps, tells new ids.
-    def first_copies(placed: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct("amount", "event_time", "batch_time"), F.struct(*ARRIVAL))
-        now, is_new = F.max("batch_time"), F.min("batch_time") == F.max("batch_time")
-        copies = placed.groupBy("card_id", *WINDOW, "txn_id").agg(
-            first.alias("first"), is_new.alias("is_new"), (~is_new & (first["batch_time"] == now)).alias("is_displaced")
-        )
-        return copies.select(*card_day, "txn_id", "first.amount", "first.event_time", "is_new", "is_displaced")
+    """Upsert the daily features, counting each transaction of a card's day once, as it first came.
+
+    Unlike ``dropDuplicates``, an aggregate picks the first copy within a batch too, and combines copies before the
+    shuffle. If a lagging partition brings a still earlier copy, the amount that it displaces is taken out of the day.
+    """
+    features, amounts = per_card(DAILY), Moments(f"amount_{DAILY.name}")
+    table = KeyedTable(messages.sparkSession, output, ["card_id", "window_start"])
+
+    def days(placed: DataFrame) -> DataFrame:
+        firsts = with_previous(placed, ["card_id", *WINDOW, "txn_id"], F.min_by("amount", F.struct(*ARRIVAL)))
+        added = record(amount=F.nullif("current", "previous"), times=F.lit(1))
+        displaced = record(amount=F.nullif("previous", "current"), times=F.lit(-1))
+        signed = firsts.select("card_id", *WINDOW, one_row_each([added, displaced]))
+        summaries = signed.withColumns(amounts.of_repeated(F.col("amount"), F.col("times")))
+        counted = summaries.withColumn(DAILY.row_count, amounts.count())
+        return counted.groupBy("card_id", *WINDOW).agg(*merge(DAILY.summaries))
 
     events = valid_events(messages).select(*ARRIVAL, "txn_id", *features.inputs)
-    placed = in_open_windows(events, DAILY, settings.arrival_skew).withColumn("batch_time", F.current_timestamp())
-    firsts = LosslessAggregate(placed, ["card_id", "txn_id"], first_copies, settings)
+    place = partial(in_open_windows, window=DAILY, skew=settings.arrival_skew)
+    live = LosslessAggregate(events, place, ["card_id"], days, settings)
 
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):
-            updates, missed = firsts.record(batch, step)
-            arrivals = batch.select("event.broker_ts")
-            # A day is summed anew if one of its transactions turns out to have had an earlier copy.
-            spoiled = stack(updates.where("is_displaced"), missed).select(*card_day).distinct()
-            new = windows.summarize_cells(updates.where("is_new").join(spoiled, card_day, "left_anti"), features)
-            anew = None if spoiled.isEmpty() else windows.summarize_cells(firsts.recomputed(spoiled), features)
-            earlier = memory.recall(step, arrivals, new.select(*memory.keys))
-            with cached(windows.merge_cells(stack(new, earlier, anew), features)) as days:
-                memory.remember(step, arrivals, days)
-                table.upsert(windows.window_rows(days, features), step)
+            changes = live.changes(batch, step, trusted=amounts.is_precise())
+            dated = changes.withColumn("window_start", shifted(WINDOW_END, -DAILY.length))
+            table.upsert(window_rows(dated, features), step)
 
-    return start_batches(firsts.stream, write, [table], settings)
+    return start_batches(live.stream, write, [table], settings, spark_settings=AGGREGATES_UPDATES)
 
 
 def start_category_risk(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
@@ -126,8 +116,8 @@ def start_category_risk(messages: DataFrame, output: str, settings: StreamSettin
     events = valid_events(messages).select(
         category_or_unknown().alias("merchant_category"), "amount", LABEL, "event_time", "broker_ts"
     )
-    placed = in_open_windows(events, hourly, settings.arrival_skew)
-    live = LosslessAggregate(placed, ["merchant_category"], totals, settings)
+    place = partial(in_open_windows, window=hourly, skew=settings.arrival_skew)
+    live = LosslessAggregate(events, place, ["merchant_category"], totals, settings)
 
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):

@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardpulse.functions.summaries import of_each_row
+from cardpulse.declarations import FeatureWindow
+from cardpulse.functions.summaries import Total, of_each_row
 from cardpulse.functions.time import MINUTE, shifted
-from cardpulse.functions.values import record
+from cardpulse.functions.values import one_row_each, record
 from cardpulse.operators.events import ARRIVAL, POSITION, valid_events
 from cardpulse.operators.frames import stack
 from cardpulse.operators.patterns import AMOUNT_ANOMALY, CARD_TESTING, AmountAnomaly, CardTesting
 from cardpulse.operators.running import Reach, Scan, before_all, running
 from cardpulse.operators.skew import slice_busy_keys
-from cardpulse.session import cached, together
+from cardpulse.session import cached
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
-from cardpulse.streaming.memory import Memory
 from cardpulse.streaming.runner import StreamSettings, start_batches
+from cardpulse.streaming.stragglers import LosslessAggregate
+from cardpulse.streaming.updates import inputs_of, side_by_side, updates_of
+from cardpulse.streaming.windows import WINDOW, in_open_windows
 
 _EXACT_AMOUNT = "decimal(38, 22)"
 
@@ -30,28 +33,40 @@ def start_card_testing(
     settings: StreamSettings,
     rule: CardTesting = CARD_TESTING,
     lateness: timedelta = 5 * MINUTE,
+    slots: int = 5,
 ) -> StreamingQuery:
-    """Alert on a burst of small charges at once, and raise its count if an earlier charge follows."""
+    """Alert on a burst of small charges at once, and raise its count if an earlier charge follows.
+
+    Spark's state has a card's recent charges in slots of time, ``slots`` to the length of a burst, so a busy
+    card's are spread over tasks. A new charge joins its own slot and calls up all those within a burst of it.
+    """
     charge = ["card_id", "txn_id", "event_time"]
     alerts = KeyedTable(messages.sparkSession, output, charge)
-    memory = Memory(messages.sparkSession, settings, charge, shifted("event_time", rule.within + lateness))
+    length = -(-rule.within // slots)
+    slot = FeatureWindow("slot", length, (), lateness=slots * length + lateness)
+
+    def place(charges: DataFrame) -> DataFrame:
+        calls = [record(near=shifted("event_time", n * length), is_own=F.lit(n == 0)) for n in range(-slots, slots + 1)]
+        return in_open_windows(charges.select("*", one_row_each(calls)), slot, settings.arrival_skew, "near")
+
+    def held(placed: DataFrame) -> DataFrame:
+        own = F.when(F.col("is_own"), F.struct("txn_id", "event_time"))
+        return placed.groupBy("card_id", *WINDOW).agg(F.collect_set(own).alias("charges"))
+
     in_time = F.col("broker_ts") <= shifted("event_time", lateness)
     small = valid_events(messages).where(rule.is_small() & in_time).select(*charge, "broker_ts")
+    live = LosslessAggregate(small, place, ["card_id"], held, settings, journaled="is_own")
 
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):
-            arrived = batch.select(*charge, F.lit(0).cast("long").alias("burst_count"))
-            known = stack(arrived, memory.recall(step, batch, batch.select("card_id")))
-            with cached(known.groupBy(*charge).agg(F.max("burst_count").alias("counted"))) as charges:
-                grown = rule.with_bursts(charges).where(F.col("burst_count") > F.col("counted"))
-                changes = grown.select(*charge, "burst_count")
-                together(
-                    batch.sparkSession,
-                    lambda: alerts.upsert(changes.where(rule.is_burst()), step),
-                    lambda: memory.remember(step, batch, changes),
-                )
+            called = live.changes(batch, step).select("card_id", F.inline("charges"))
+            known = stack(called, inputs_of(batch)).groupBy(*charge).agg(F.count("broker_ts").alias("arrivals"))
+            with cached(known):
+                # Only a burst with a new charge has changed, and only its slots are sure to have been called up.
+                bursts = rule.with_bursts(known, Total("new_in_burst", F.col("arrivals"))).where("new_in_burst > 0")
+                alerts.upsert(bursts.where(rule.is_burst()).select(*charge, "burst_count"), step)
 
-    return start_batches(small, write, [alerts], settings)
+    return start_batches(live.stream, write, [alerts], settings)
 
 
 def start_amount_anomalies(
@@ -72,7 +87,7 @@ def start_amount_anomalies(
 
     def write(batch: DataFrame, step: int) -> None:
         with cached(batch):
-            updates, arrived = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("update", "event"))
+            updates, arrived = updates_of(batch), inputs_of(batch)
             earlier = updates.join(totals(arrived, "own"), "card_id").selectExpr(
                 "card_id", "after.count - own.count AS prior_count", "double(after.total - own.total) AS prior_total"
             )
@@ -81,6 +96,4 @@ def start_amount_anomalies(
             scanned = running(timeline, ["card_id"], ARRIVAL, slicer, Scan(history, Reach.PRECEDING))
             alerts.append(rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean"), step)
 
-    parts = {"update": totals(events, "after"), "event": events}
-    both = stack(*(rows.select(F.struct("*").alias(name)) for name, rows in parts.items()))
-    return start_batches(both, write, [alerts], settings)
+    return start_batches(side_by_side(totals(events, "after"), events), write, [alerts], settings)

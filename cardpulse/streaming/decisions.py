@@ -22,9 +22,18 @@ from cardpulse.session import cached, together
 from cardpulse.sources.dated import DatedTable
 from cardpulse.sources.online import OnlineFeatures, OnlineStore
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
-from cardpulse.streaming.memory import Memory
 from cardpulse.streaming.runner import StreamSettings, start_batches
-from cardpulse.streaming.windows import arrived_in_time
+from cardpulse.streaming.stragglers import LosslessAggregate
+from cardpulse.streaming.updates import AGGREGATES_UPDATES, inputs_of, with_previous
+from cardpulse.streaming.windows import (
+    WINDOW,
+    WINDOW_END,
+    arrived_in_time,
+    cells_of_states,
+    place_events,
+    state_aggregates,
+    with_slots,
+)
 
 
 def start_request_scoring(
@@ -64,15 +73,34 @@ def start_event_decisions(
 ) -> StreamingQuery:
     """Decide on each event with its card's features over all that arrived up to and including it.
 
-    With ``score_log``, each answer also goes there, in the layout that the monitors read.
+    Spark's state gives each card's day as it was before the batch, and the batch's own events are run through from
+    there. With ``score_log``, each answer also goes there, in the layout that the monitors read.
     """
     spark, features = messages.sparkSession, CARD_FEATURES
     decisions, rejects = VersionedTable(spark, output), VersionedTable(spark, quarantine)
     logs = [VersionedTable(spark, score_log)] if score_log else []
-    memory = Memory(spark, settings, windows.cell_keys(features), features.outer.deadline(windows.PERIOD))
     probability = model.probability(input_vector(model.feature_columns))
 
-    def decide(counted: DataFrame, earlier: DataFrame | None, step: int) -> None:
+    def place(checked: DataFrame) -> DataFrame:
+        return place_events(events.events_of(checked), features, settings.arrival_skew)
+
+    def days(placed: DataFrame) -> DataFrame:
+        return with_previous(with_slots(placed, features), ["card_id", *WINDOW], F.struct(*state_aggregates(features)))
+
+    checked = events.without_valid_bytes(events.check_messages(messages))
+    live = LosslessAggregate(checked, place, ["card_id"], days, settings)
+
+    def days_before(batch: DataFrame, step: int) -> DataFrame:
+        updates, missed = live.record(batch, step)
+        closed = None if missed is None else live.recomputed(missed, before=step)
+        return stack(
+            updates.where(F.isnotnull("previous")).select("card_id", WINDOW_END, "previous.*"),
+            None if closed is None else closed.select("card_id", WINDOW_END, "current.*"),
+        )
+
+    def decide(batch: DataFrame, step: int) -> None:
+        counted = events.events_of(inputs_of(batch)).where(arrived_in_time(features.outer)).drop("merchant", LABEL)
+        earlier = cells_of_states(days_before(batch, step), features)
         current = windows.running_features(counted, features, events.ARRIVAL, arrived_in_time, earlier)
         scored = current.where(arrived_in_time(features.inner)).withColumn("raw_score", probability)
         shown = [*events.ARRIVAL, "txn_id", "card_id", *FEATURES, "raw_score"]
@@ -80,20 +108,12 @@ def start_event_decisions(
         for log in logs:
             log.append(as_score_log(decisions.read(since=step)), step)
 
-    def remember(counted: DataFrame, earlier: DataFrame | None, step: int) -> None:
-        cells = stack(windows.summarize_cells(counted, features, arrived_in_time), earlier)
-        memory.remember(step, counted, windows.merge_cells(cells, features))
-
-    def write(checked: DataFrame, step: int) -> None:
-        with cached(checked):
-            rejects.append(events.quarantined(checked), step)
-            counted = events.events_of(checked).where(arrived_in_time(features.outer)).drop("merchant", LABEL)
-            days = counted.select("card_id", features.outer.start("event_time").alias(windows.PERIOD))
-            with cached(memory.recall(step, counted, days)) as earlier:
-                together(spark, lambda: decide(counted, earlier, step), lambda: remember(counted, earlier, step))
+    def write(batch: DataFrame, step: int) -> None:
+        with cached(batch):
+            rejected = events.quarantined(inputs_of(batch))
+            together(spark, lambda: decide(batch, step), lambda: rejects.append(rejected, step))
 
-    checked = events.without_valid_bytes(events.check_messages(messages))
-    return start_batches(checked, write, [decisions, rejects, *logs], settings)
+    return start_batches(live.stream, write, [decisions, rejects, *logs], settings, spark_settings=AGGREGATES_UPDATES)
 
 
 def start_score_outcomes(

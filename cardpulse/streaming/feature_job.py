@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cardpulse.features import CARD_FEATURES
 from cardpulse.functions.time import shifted
 from cardpulse.jobs.dual_write import DualWrite, Written
-from cardpulse.operators.events import check_messages, events_of
-from cardpulse.operators.frames import small_frame, stack
+from cardpulse.operators.events import check_messages
+from cardpulse.operators.frames import small_frame
 from cardpulse.operators.validation import is_valid
 from cardpulse.operators.windows import Counts
 from cardpulse.session import cached, together
@@ -22,6 +22,7 @@ from cardpulse.sources.schemas import BATCH_METRICS, FEATURE_VERSION, MESSAGE
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.lateness import ByArrival, ByEventTime
 from cardpulse.streaming.runner import StreamSettings, start_batches
+from cardpulse.streaming.updates import inputs_of
 
 log = logging.getLogger(__name__)
 
@@ -65,29 +66,31 @@ class FeatureJob:
         if self.max_lead is not None:
             is_ahead = is_valid() & (F.col("event_time") > shifted("broker_ts", self.max_lead))
             checked = checked.withColumn("reasons", F.when(is_ahead, "time_in_future").otherwise(F.col("reasons")))
-        receipts = checked.select(
-            "broker_ts", "event_time", F.when(~is_valid(), F.struct(*MESSAGE.names, "reasons")).alias("rejected")
-        )
-        live = (ByEventTime if self.by_event_time else ByArrival)(events_of(checked), CARD_FEATURES, settings)
+        rejected = F.when(~is_valid(), F.struct(*MESSAGE.names, "reasons")).alias("rejected")
+        receipts = checked.select(*CARD_FEATURES.inputs, "broker_ts", "reasons", rejected)
+        live = (ByEventTime if self.by_event_time else ByArrival)(receipts, CARD_FEATURES, settings, is_valid())
 
         def write(batch: DataFrame, step: int) -> None:
             started = _now()
             with cached(batch):
-                changes = live.changes(batch, step)
-                intake = _intake(batch, changes.counts)
+                changes, intake = together(
+                    batch.sparkSession,
+                    lambda: live.changes(batch, step),
+                    lambda: _intake(inputs_of(batch), live.counts(batch, step)),
+                )
                 together(
                     batch.sparkSession,
-                    lambda: self._store(changes.rows, step, intake, started),
+                    lambda: self._store(changes, step, intake, started),
                     lambda: self._set_aside(batch, step, intake),
                 )
             self._just_started = False
 
         outputs = [self.stores, self.quarantine, self.metrics]
-        return start_batches(stack(live.stream, receipts), write, outputs, settings)
+        return start_batches(live.stream, write, outputs, settings, spark_settings=live.spark_settings)
 
     def _set_aside(self, batch: DataFrame, step: int, intake: Row) -> None:
         if intake.rejected_rows or not self.quarantine.exists():
-            self.quarantine.append(batch.where(F.isnotnull("rejected")).select("rejected.*"), step)
+            self.quarantine.append(inputs_of(batch).where(F.isnotnull("rejected")).select("rejected.*"), step)
 
     def _store(self, changes: DataFrame, step: int, intake: Row, started: int) -> None:
         emitted = (intake.newest or 0) if self.topic_clock else _now()
@@ -129,11 +132,11 @@ def _now() -> int:
     return time.time_ns() // 1_000
 
 
-def _intake(batch: DataFrame, counts: Counts) -> Row:
+def _intake(receipts: DataFrame, counts: Counts) -> Row:
     """What a batch holds. Late events miss their hour; dropped ones miss their day as well."""
     arrival, is_event = F.unix_micros("broker_ts"), F.isnull("rejected")
     arrivals = F.percentile_approx(arrival, [0.01, 0.5])
-    return batch.agg(
+    return receipts.agg(
         F.count(arrival).alias("input_rows"),
         F.count("rejected").alias("rejected_rows"),
         F.count_if(is_event & ~counts(CARD_FEATURES.inner)).alias("late_rows"),

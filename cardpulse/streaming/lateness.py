@@ -1,42 +1,57 @@
-"""The two ways in which a stream of features can judge whether an event is late."""
+"""The two ways in which a stream of features can judge whether an event is late.
+
+Both take ``rows`` of which those that satisfy ``is_event`` count, and pass all of them on beside their updates.
+"""
 
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.declarations import FeatureSet, FeatureWindow
-from cardpulse.operators import windows
+from cardpulse.functions.summaries import summarize
+from cardpulse.functions.time import shifted
 from cardpulse.operators.frames import stack
+from cardpulse.operators.windows import PERIOD, Counts, window_rows
 from cardpulse.sources.versioned import VersionedTable
-from cardpulse.streaming.memory import Memory
 from cardpulse.streaming.runner import StreamSettings
 from cardpulse.streaming.stragglers import LosslessAggregate
-from cardpulse.streaming.windows import arrived_in_time, features_of_states, place_events, window_states
-
-
-class Changes(NamedTuple):
-    """The feature rows that a batch has changed, and the rule by which its events counted in a window."""
-
-    rows: DataFrame
-    counts: windows.Counts
+from cardpulse.streaming.updates import AGGREGATES_UPDATES, inputs_of, side_by_side, updates_of
+from cardpulse.streaming.windows import (
+    CLOSES,
+    after_epoch,
+    arrived_in_time,
+    features_of_states,
+    place_events,
+    window_states,
+)
 
 
 class ByArrival:
     """An event counts in a window if it arrived by that window's deadline, so batching changes no result."""
 
-    def __init__(self, events: DataFrame, features: FeatureSet, settings: StreamSettings) -> None:
-        placed = place_events(events, features, settings.arrival_skew)
+    spark_settings: dict[str, str] = {}
+
+    def __init__(
+        self, rows: DataFrame, features: FeatureSet, settings: StreamSettings, is_event: Column | str = "true"
+    ) -> None:
+        def place(inputs: DataFrame) -> DataFrame:
+            return place_events(inputs.where(is_event), features, settings.arrival_skew)
+
         self._features = features
-        self._states = LosslessAggregate(placed, [features.entity], partial(window_states, features=features), settings)
+        states = partial(window_states, features=features)
+        self._states = LosslessAggregate(rows, place, [features.entity], states, settings)
         self.stream = self._states.stream
 
-    def changes(self, batch: DataFrame, step: int) -> Changes:
-        rows = features_of_states(self._states.changes(batch, step), self._features)
-        return Changes(rows, partial(arrived_in_time, time=self._features.time))
+    def changes(self, batch: DataFrame, step: int) -> DataFrame:
+        """The feature rows that a cached batch has changed."""
+        return features_of_states(self._states.changes(batch, step), self._features)
+
+    def counts(self, batch: DataFrame, step: int) -> Counts:
+        """The rule by which the batch's events counted in a window."""
+        return partial(arrived_in_time, time=self._features.time)
 
 
 class ByEventTime:
@@ -46,28 +61,60 @@ class ByEventTime:
     sent. No event moves it beyond its own arrival.
     """
 
-    def __init__(self, events: DataFrame, features: FeatureSet, settings: StreamSettings) -> None:
-        spark, self._features = events.sparkSession, features
-        self._cells = Memory(spark, settings, windows.cell_keys(features), features.widest.deadline(windows.PERIOD))
-        self._newest = VersionedTable(spark, f"{settings.checkpoint}/newest_events")
-        self.stream = events.select(F.struct(*features.inputs, "broker_ts").alias("event"))
+    # By default, Spark drops late rows by the watermark of one batch earlier.
+    spark_settings = AGGREGATES_UPDATES | {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-    def changes(self, batch: DataFrame, step: int) -> Changes:
-        features, period = self._features, [self._features.entity, windows.PERIOD]
-        events = batch.where(F.isnotnull("event")).select("event.*")
+    def __init__(
+        self, rows: DataFrame, features: FeatureSet, settings: StreamSettings, is_event: Column | str = "true"
+    ) -> None:
+        self._features, self._is_event = features, is_event
+        self._newest = VersionedTable(rows.sparkSession, f"{settings.checkpoint}/newest_events")
+        self.stream = side_by_side(watermarked_features(rows.where(is_event), features), rows)
+
+    def changes(self, batch: DataFrame, step: int) -> DataFrame:
+        """The feature rows that a cached batch has changed."""
+        return updates_of(batch)
+
+    def counts(self, batch: DataFrame, step: int) -> Counts:
+        """The rule by which the batch's events counted in a window. It must be asked for every batch."""
         newest = self._newest.read(step).agg(F.max("micros")).first()[0] if self._newest.exists(step) else None
-        believable = F.least(features.time, "broker_ts")
-        self._newest.append(events.agg(F.max(F.unix_micros(believable)).alias("micros")), step)
-
-        def counts(window: FeatureWindow) -> Column:
-            return F.lit(True) if newest is None else F.unix_micros(window.deadline(features.time)) > newest
-
-        counted = events.where(counts(features.widest)).withColumn(windows.PERIOD, features.widest.start(features.time))
-        touched = counted.groupBy(*period).agg(F.max("broker_ts").alias("ingested_at"))
-        clock = counted.select(believable.alias("broker_ts"))
-        earlier = self._cells.recall(step, clock, touched.select(*period))
-        cells = windows.merge_cells(stack(windows.summarize_cells(counted, features, counts), earlier), features)
-        self._cells.remember(step, clock, cells)
-        rows = windows.features_of_cells(cells, features)
-        dated = rows.withColumn(windows.PERIOD, features.widest.start("window_start")).join(touched, period)
-        return Changes(dated.select(*rows.columns, "ingested_at"), counts)
+        events = inputs_of(batch).where(self._is_event)
+        self._newest.append(events.agg(F.max(F.unix_micros(_believable_time(self._features))).alias("micros")), step)
+        return lambda window: F.unix_micros(after_epoch(window.deadline(self._features.time))) > (newest or 0)
+
+
+def watermarked_features(events: DataFrame, features: FeatureSet) -> DataFrame:
+    """The feature rows that each batch changes under the rule, and the settings, of :class:`ByEventTime`.
+
+    One aggregate sums up the inner windows and closes them. Another has the newest summary of each, and the
+    figures of the widest window, until that closes too.
+    """
+    inner, widest, entity, time = features.inner, features.widest, features.entity, features.time
+    clocked = events.withColumn("_clock", _believable_time(features)).withWatermark("_clock", "0 seconds")
+    needed = clocked.select(*features.inputs, "broker_ts")
+
+    def placed(rows: DataFrame, window: FeatureWindow, start: str) -> DataFrame:
+        closes = after_epoch(window.deadline(time)).alias(CLOSES, metadata=clocked.schema["_clock"].metadata)
+        return rows.select("*", window.start(time).alias(start), closes)
+
+    def distinct_counts(window: FeatureWindow) -> list[Column]:
+        return [F.size(F.collect_set(of)).cast("long").alias(name) for of, name in window.distinct_counts.items()]
+
+    # The row count leads the summaries, so the greatest of a window's versions is its newest.
+    version = F.struct("window_start", *summarize(inner.summaries), *distinct_counts(inner)).alias("_version")
+    versions = placed(needed, inner, "window_start").groupBy(entity, "window_start", CLOSES).agg(version)
+    both = stack(versions.select(entity, F.col("window_start").alias(time), "_version"), needed)
+    slots = [
+        F.max(F.when(F.col(time) == shifted(PERIOD, at * inner.length), F.col("_version")))
+        for at in range(widest.length // inner.length)
+    ]
+    aggregates = [F.array_compact(F.array(*slots)).alias("_slots"), F.max("broker_ts").alias("ingested_at")]
+    if features.outer:
+        aggregates += summarize(summary.only(F.isnull("_version")) for summary in widest.summaries)
+        aggregates += distinct_counts(widest)
+    states = placed(both, widest, PERIOD).groupBy(entity, PERIOD, CLOSES).agg(*aggregates)
+    return window_rows(states.select("*", F.inline("_slots")), features, "ingested_at")
+
+
+def _believable_time(features: FeatureSet) -> Column:
+    return F.least(features.time, "broker_ts")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
@@ -34,16 +34,14 @@ class StreamSettings:
 
     With ``drain`` it stops once it has read what is there; otherwise it runs every ``trigger``
     until stopped. ``arrival_skew`` is how far out of arrival order the source usually delivers:
-    state is kept that much longer, and an event that lags further takes a slower path. State in tables is
-    swept every ``forget_every`` batches. ``state_partitions`` only counts at the first start with a checkpoint,
-    and defaults to the session's shuffle partitions.
+    state is kept that much longer, and an event that lags further takes a slower path. ``state_partitions``
+    only counts at the first start with a checkpoint, and defaults to the session's shuffle partitions.
     """
 
     checkpoint: str
     trigger: timedelta = timedelta(seconds=5)
     drain: bool = False
     arrival_skew: timedelta = 10 * MINUTE
-    forget_every: int = 10
     state_partitions: int | None = None
 
 
@@ -64,7 +62,12 @@ def pinned(spark: SparkSession, settings: StreamSettings, name: str, choose: Cal
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, *, emits_on_close: bool = False
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    settings: StreamSettings,
+    *,
+    emits_on_close: bool = False,
+    spark_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query. Only one that ``emits_on_close`` needs a batch whenever the watermark moves."""
     conf = {
@@ -73,6 +76,7 @@ def start(
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_close),
+        **(spark_settings or {}),
     }
     if settings.state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
@@ -98,6 +102,7 @@ def start_batches(
     outputs: Sequence[SteppedOutput],
     settings: StreamSettings,
     mode: str = "update",
+    spark_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``write(batch, step)`` for each micro-batch; a batch that is redone keeps its step.
 
@@ -119,4 +124,5 @@ def start_batches(
             write(batch, step)
         may_be_redone = False
 
-    return start(spark, stream.writeStream.outputMode(mode).foreachBatch(write_step), settings)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_step)
+    return start(spark, writer, settings, spark_settings=spark_settings)

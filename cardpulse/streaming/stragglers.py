@@ -9,47 +9,54 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.operators.frames import stack
 from cardpulse.session import together
 from cardpulse.sources.dated import DatedTable
 from cardpulse.streaming.runner import StreamSettings
+from cardpulse.streaming.updates import inputs_of, side_by_side, updates_of
 from cardpulse.streaming.windows import WINDOW_END
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class LosslessAggregate:
-    """``aggregate`` of events that were placed in open windows, which gives rows for each window of ``keys``.
+    """``place`` puts the events among ``rows`` in open windows, and ``aggregate`` sums up each window of ``keys``.
 
-    ``stream`` holds its updates beside the events. A job hands each batch of it to :meth:`changes`.
+    ``stream`` holds its updates beside the rows. A job hands each batch of it, cached, to :meth:`changes` or
+    :meth:`record`. Placed rows that add nothing to their window need not be ``journaled``.
     """
 
     def __init__(
         self,
-        placed: DataFrame,
+        rows: DataFrame,
+        place: Step,
         keys: Sequence[str],
-        aggregate: Callable[[DataFrame], DataFrame],
+        aggregate: Step,
         settings: StreamSettings,
+        journaled: Column | str = "true",
     ) -> None:
-        self._keys, self._aggregate = [*keys, WINDOW_END], aggregate
-        self._journal = DatedTable(placed.sparkSession, f"{settings.checkpoint}/journal", WINDOW_END)
-        events = F.struct(*[F.col(name).alias(name, metadata={}) for name in placed.columns])
-        updates = aggregate(placed).select(F.struct("*").alias("update"))
-        self.stream = stack(updates, placed.select(events.alias("event")))
-
-    def changes(self, batch: DataFrame, step: int) -> DataFrame:
-        """The current rows of all the windows that a cached batch has events of."""
-        updates, missed = self.record(batch, step)
+        self._place, self._keys, self._aggregate, self._journaled = place, [*keys, WINDOW_END], aggregate, journaled
+        self._journal = DatedTable(rows.sparkSession, f"{settings.checkpoint}/journal", WINDOW_END)
+        self.stream = side_by_side(aggregate(place(rows)), rows)
+
+    def changes(self, batch: DataFrame, step: int, trusted: Column | str = "true") -> DataFrame:
+        """The current rows of all the windows that a batch has events of. Updates not ``trusted`` are computed anew."""
+        updates, missed = self.record(batch, step, trusted)
         return updates if missed is None else stack(updates, self.recomputed(missed))
 
-    def record(self, batch: DataFrame, step: int) -> tuple[DataFrame, DataFrame | None]:
-        """Journal a cached batch. Return Spark's updates, and the keys that it has ignored, if there are any."""
-        updates, events = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("update", "event"))
+    def record(self, batch: DataFrame, step: int, trusted: Column | str = "true") -> tuple[DataFrame, DataFrame | None]:
+        """Journal a batch. Return Spark's trusted updates, and the keys that have none, if there are any."""
+        updates, events = updates_of(batch).where(trusted), self._place(inputs_of(batch))
         missed = events.select(*self._keys).distinct().join(updates, self._keys, "left_anti")
-        _, is_complete = together(batch.sparkSession, lambda: self._journal.append(events, step), missed.isEmpty)
+        _, is_complete = together(
+            batch.sparkSession, lambda: self._journal.append(events.where(self._journaled), step), missed.isEmpty
+        )
         return updates, None if is_complete else missed
 
-    def recomputed(self, wanted: DataFrame) -> DataFrame:
-        """The aggregate over all the events so far that equal a row of ``wanted`` in its columns."""
-        return self._aggregate(self._journal.around(wanted, WINDOW_END).join(wanted, wanted.columns, "left_semi"))
+    def recomputed(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
+        """The aggregate of the wanted keys over the events so far, or those before a step; None if no step was."""
+        events = self._journal.around(wanted, WINDOW_END, before=before)
+        return None if events is None else self._aggregate(events.join(wanted, self._keys, "left_semi"))

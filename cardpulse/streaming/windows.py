@@ -19,18 +19,24 @@ from cardpulse.declarations import FeatureSet, FeatureWindow
 from cardpulse.functions.summaries import summarize
 from cardpulse.functions.time import MICROSECOND, micros, shifted
 from cardpulse.functions.values import record
-from cardpulse.operators.windows import window_rows
+from cardpulse.operators.frames import stack
+from cardpulse.operators.windows import PERIOD, window_rows
 from cardpulse.streaming.runner import interval
 
 WINDOW_END = "window_end"
-_CLOSES = "_closes"
-WINDOW = (WINDOW_END, _CLOSES)
+CLOSES = "_closes"
+WINDOW = (WINDOW_END, CLOSES)
 
 
 def arrived_in_time(window: FeatureWindow, time: str = "event_time", clock: str = "broker_ts") -> Column:
     return F.col(clock) <= window.deadline(time)
 
 
+def after_epoch(closes: Column) -> Column:
+    """A watermark starts at the epoch, so earlier windows must close after that or they would be lost."""
+    return F.greatest(closes, F.timestamp_seconds(F.lit(1)))
+
+
 def in_open_windows(
     events: DataFrame, window: FeatureWindow, skew: timedelta, time: str = "event_time", clock: str = "broker_ts"
 ) -> DataFrame:
@@ -44,9 +50,8 @@ def in_open_windows(
     clocked = events.withColumn("_clock", shifted(clock, -MICROSECOND)).withWatermark(
         "_clock", interval(window.lateness + skew)
     )
-    # A watermark starts at the epoch, so earlier windows must close after that or they would be lost.
     end = window.end(time)
-    closes = F.greatest(end, F.timestamp_seconds(F.lit(1))).alias(_CLOSES, metadata=clocked.schema["_clock"].metadata)
+    closes = after_epoch(end).alias(CLOSES, metadata=clocked.schema["_clock"].metadata)
     return clocked.where(F.col("_clock") < window.deadline(time)).select(*events.columns, end.alias(WINDOW_END), closes)
 
 
@@ -70,10 +75,20 @@ def window_states(placed: DataFrame, features: FeatureSet, clock: str = "broker_
     distinctly are stored, which suits code lists such as categories. Since all inner windows show
     the figures of the outer one, a change to it updates them all.
     """
+    windows = with_slots(placed, features, clock).groupBy(features.entity, *WINDOW)
+    return windows.agg(*state_aggregates(features)).drop(CLOSES)
+
+
+def with_slots(placed: DataFrame, features: FeatureSet, clock: str = "broker_ts") -> DataFrame:
+    """Number each event's inner window within the widest, unless the event is too late for it."""
+    first_start = F.unix_micros(WINDOW_END) - micros(features.widest.length)
+    position = ((F.unix_micros(features.time) - first_start) / micros(features.inner.length)).cast("int")
+    return placed.withColumn("_slot", F.when(arrived_in_time(features.inner, features.time, clock), position))
+
+
+def state_aggregates(features: FeatureSet) -> list[Column]:
+    """The aggregates that make a state of events :func:`with_slots`."""
     inner, widest = features.inner, features.widest
-    first_start = F.unix_micros(WINDOW_END) - micros(widest.length)
-    position = ((F.unix_micros(features.time) - first_start) / micros(inner.length)).cast("int")
-    placed = placed.withColumn("_slot", F.when(arrived_in_time(inner, features.time, clock), position))
     slot, summaries = F.col("_slot"), inner.summaries
 
     def summaries_of(rows: Column) -> Column:
@@ -88,21 +103,42 @@ def window_states(placed: DataFrame, features: FeatureSet, clock: str = "broker_
         aggregates += summarize(features.outer.summaries)
         for column, name in features.outer.distinct_counts.items():
             aggregates.append(F.size(F.collect_set(column)).cast("long").alias(name))
-    return placed.groupBy(features.entity, *WINDOW).agg(*aggregates).drop(_CLOSES)
+    return aggregates
 
 
 def features_of_states(states: DataFrame, features: FeatureSet) -> DataFrame:
     """One row for each inner window with events."""
-    inner, slot = features.inner, F.col("_slot")
-    first_start = F.unix_micros(WINDOW_END) - micros(features.widest.length)
-    slot_start = F.timestamp_micros(first_start + slot.cast("long") * micros(inner.length))
     counts = {
-        name: F.size(F.filter(name, lambda entry: entry["slot"] == slot)).cast("long")
-        for name in inner.distinct_counts.values()
+        name: F.size(F.filter(name, lambda entry: entry["slot"] == F.col("_slot"))).cast("long")
+        for name in features.inner.distinct_counts.values()
     }
-    windows = (
+    return window_rows(_filled_slots(states, features).withColumns(counts), features, "ingested_at")
+
+
+def cells_of_states(states: DataFrame, features: FeatureSet) -> DataFrame:
+    """Cells from which running features go on: one per inner window, value counted in it, and outer window."""
+    if features.outer and features.outer.distinct_counts:
+        raise ValueError("A state has the number of an outer window's distinct values, but not the values")
+    inner, place = features.inner, [features.entity, PERIOD, "window_start"]
+    states = states.withColumn(PERIOD, shifted(WINDOW_END, -features.widest.length))
+    cells = [_filled_slots(states, features).select(*place, "_summaries.*")]
+    for column, name in inner.distinct_counts.items():
+        seen = states.select("*", F.inline(name).alias("_slot", column), F.lit(0).cast("long").alias(inner.row_count))
+        cells.append(seen.withColumn("window_start", _slot_start(features)).select(*place, column, inner.row_count))
+    if features.outer:
+        names = [summary.name for summary in features.outer.summaries]
+        cells.append(states.withColumn("window_start", F.col(PERIOD)).select(*place, *names))
+    return stack(*cells)
+
+
+def _slot_start(features: FeatureSet) -> Column:
+    first_start = F.unix_micros(WINDOW_END) - micros(features.widest.length)
+    return F.timestamp_micros(first_start + F.col("_slot").cast("long") * micros(features.inner.length))
+
+
+def _filled_slots(states: DataFrame, features: FeatureSet) -> DataFrame:
+    return (
         states.select("*", F.posexplode("_slots").alias("_slot", "_summaries"))
-        .select("*", "_summaries.*", slot_start.alias("window_start"))
-        .where(F.isnotnull(inner.row_count))
+        .select("*", "_summaries.*", _slot_start(features).alias("window_start"))
+        .where(F.isnotnull(features.inner.row_count))
     )
-    return window_rows(windows.withColumns(counts), features, "ingested_at")

@@ -177,7 +177,7 @@ def test_a_lagging_partition_loses_nothing(spark, topic, output, settings):
 )
 def test_events_an_hour_behind_give_the_same_rows_as_in_one_batch(spark, topic, settings, tmp_path, start_job):
     def result(name):
-        own = replace(settings, checkpoint=f"{tmp_path}/{name}/checkpoint", forget_every=1)
+        own = replace(settings, checkpoint=f"{tmp_path}/{name}/checkpoint")
         if start_job:
             drained(start_job(topic.stream, f"{tmp_path}/{name}/output", own))
             return read_table(spark, f"{tmp_path}/{name}/output")
@@ -207,7 +207,7 @@ def test_by_event_time_old_events_count_and_each_window_closes_by_itself(topic,
         [at("23:00")],
     ):
         topic.send(*[event(time, arrived=sent) for time in arrivals])
-        drained(feature_job.start(replace(settings, forget_every=1)))
+        drained(feature_job.start(settings))
     assert_rows(
         rows_of(final_per_hour(feature_job.stores.offline.read()), "window_start", "txn_count_1h", "txn_count_24h"),
         [(at("10:00"), 1, 4), (at("11:00"), 2, 4), (at("00:00", day=2), 1, 1)],
@@ -265,21 +265,33 @@ def test_resends_count_once_across_a_crash(spark, topic, output, settings):
     topic.send(event(at("10:00"), 77, arrived=at("15:00"), txn_id="x"), event(at("15:00"), 20))
     with crashing_at("output"):
         drained(job())
-    assert rows_in_state(drained(job())) == 2
+    assert [state.numRowsTotal for state in drained(job()).lastProgress.stateOperators] == [1, 2, 2]
     assert rows_of(read_table(spark, output), "txn_count_24h", "txn_amount_avg_24h") == [(2, 15.0)]
 
 
+def test_an_earlier_copy_takes_the_displaced_amount_out_of_the_day(spark, topic, output, settings):
+    def day_after(*arrivals):
+        topic.send(*arrivals)
+        drained(aggregates.start_deduplicated_days(topic.stream, output, settings))
+        return rows_of(read_table(spark, output), "txn_count_24h", "txn_amount_avg_24h", "txn_amount_stddev_24h")
+
+    day_after(event(at("10:00"), 0.1), event(at("10:00"), 0.1), event(at("10:03"), 999_999.99, txn_id="x"))
+    assert_rows(day_after(event(at("10:02"), 900_000.1, txn_id="x")), [(3, 300_000.1, 900_000 / 3**0.5)])
+    assert day_after(event(at("10:01"), 0.1, txn_id="x")) == [(3, 0.1, 0.0)]
+
+
 def test_a_burst_is_found_out_of_order_and_then_forgotten(spark, topic, output, settings):
-    job = partial(alerts.start_card_testing, topic.stream, output, replace(settings, forget_every=1))
+    job = partial(alerts.start_card_testing, topic.stream, output, settings)
     topic.send(event(at("10:00"), 1), event(at("10:10"), 5, txn_id="last"), event(at("10:10"), 5, txn_id="last"))
     drained(job())
     topic.send(event(at("10:06"), 2, arrived=at("10:11")), event(at("10:05"), 2, arrived=at("10:11")))
     with crashing_at("output"):
         drained(job())
-    topic.send(event(at("11:00"), 2, txn_id="recent"))
-    drained(job())
+    for _ in range(2):
+        topic.send(event(at("11:00"), 2, txn_id="recent"))
+        query = drained(job())
     assert rows_of(read_table(spark, output), "txn_id", "burst_count") == [("last", 3)]
-    assert rows_of(read_table(spark, f"{settings.checkpoint}/memory"), "txn_id") == [("recent",)]
+    assert rows_in_state(query) == 11, "only the recent charge's slot and the five on either side are left"
 
 
 @pytest.mark.parametrize("once_written", [False, True])
@@ -293,12 +305,46 @@ def test_a_baseline_counts_a_redone_batch_once(spark, topic, output, settings, o
     assert rows_of(read_table(spark, output), "prior_count", "prior_mean") == [(1, 10.0), (2, 45.0)]
 
 
-def test_a_batch_touches_the_baselines_of_its_own_cards_only(topic, output, settings):
-    topic.send(*[event(at("10:00"), card_id=f"idle{number}") for number in range(100)])
-    drained(alerts.start_amount_anomalies(topic.stream, output, settings))
-    topic.send(event(at("11:00")))
-    [state] = drained(alerts.start_amount_anomalies(topic.stream, output, settings)).lastProgress.stateOperators
-    assert (state.numRowsTotal, state.numRowsUpdated) == (101, 1)
+def start_decisions(messages, output, settings):
+    model = load_model(frame(messages.sparkSession, MODEL_ARTIFACT, [stump()]))
+    return decisions.start_event_decisions(messages, model, output, f"{output}_rejects", settings)
+
+
+@pytest.mark.parametrize(
+    ("start_job", "rows_per_card"),
+    [
+        (alerts.start_amount_anomalies, 1),
+        (alerts.start_card_testing, 11),
+        (aggregates.start_deduplicated_days, 1),
+        (partial(aggregates.start_changelog, strict=True), 1),
+        (start_decisions, 1),
+    ],
+)
+def test_a_batch_touches_the_state_of_its_own_cards_only(
+    topic, output, settings, monkeypatch, start_job, rows_per_card
+):
+    monkeypatch.setattr(VersionedTable, "read", lambda table, *_, **__: pytest.fail(f"Read {table.folder.path}"))
+    topic.send(*[event(at("10:00"), 2, card_id=f"idle{number}") for number in range(100)])
+    drained(start_job(topic.stream, output, settings))
+    topic.send(event(at("10:01"), 2))
+    states = drained(start_job(topic.stream, output, settings)).lastProgress.stateOperators
+    assert {(state.numRowsTotal, state.numRowsUpdated) for state in states} == {(101 * rows_per_card, rows_per_card)}
+
+
+def test_decisions_go_on_from_all_earlier_batches_even_once_the_day_is_closed(spark, topic, output, settings):
+    tomorrow = partial(event, at("01:00", day=2), card_id="b")
+    for arrivals in (
+        [event(at("23:00"), 30)],
+        [event(at("23:10"), 10, merchant_category="fuel"), event(at("23:11"), 40), tomorrow()],
+        [event(at("23:20"), 20), event(at("23:21"), 50), tomorrow()],
+        [event(at("23:30"), 5, merchant_category="toys")],
+    ):
+        topic.send(*arrivals)
+        query = drained(start_decisions(topic.stream, output, settings))
+    shown = ["txn_count_24h", "txn_amount_max_1h", "distinct_merchant_categories_1h"]
+    decided = rows_of(read_table(spark, output).where("card_id = 'a'"), *shown)
+    assert decided == [(1, 30, 1), (2, 30, 2), (3, 40, 2), (4, 40, 2), (5, 50, 2), (6, 50, 3)]
+    assert rows_in_state(query) == 1
 
 
 def test_each_event_is_decided_once_on_what_had_arrived(spark, topic, output, settings, tmp_path):
