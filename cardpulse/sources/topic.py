@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardpulse.functions.time import HOUR, period_start
+from cardpulse.operators.skew import busy_keys, key_hash
 from cardpulse.session import scratch_folder
 from cardpulse.sources.files import Folder
 from cardpulse.sources.schemas import MESSAGE
@@ -91,6 +92,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     wave: timedelta = HOUR
     format: str = "kafka"
+    in_step: bool = False
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {
@@ -119,14 +121,33 @@ class KafkaTopic:
         return 0
 
     def publish(self, messages: DataFrame) -> None:
-        """Only a single sender keeps a key in order, so the messages go out in waves of time.
+        """Only a single sender keeps a key in order, so busy keys go out in waves of time, after all the others.
 
-        No task then sends more than one wave of a busy card.
+        No task then sends more than one wave of a busy card. There is no order across keys, unless
+        ``in_step`` sends them all in waves, as a reader with an event-time watermark needs.
         """
+        if self.in_step:
+            self._send_in_waves(messages)
+            return
+        spark = messages.sparkSession
+        outbox = f"{scratch_folder(spark, 'outbox')}/messages"
+        messages.write.parquet(outbox)
+        staged = spark.read.schema(MESSAGE).parquet(outbox)
+        busy = busy_keys(staged, ["msg_key"])
+        is_busy = key_hash(["msg_key"]).isin(list(busy))
+        self._send(staged.where(~is_busy))
+        if busy:
+            self._send_in_waves(staged.where(is_busy))
+
+    def _send_in_waves(self, messages: DataFrame) -> None:
         spark = messages.sparkSession
         outbox = Folder(spark, f"{scratch_folder(spark, 'outbox')}/waves")
         waves = messages.withColumn("wave", F.unix_seconds(period_start("broker_ts", self.wave)))
         waves.hint("rebalance", "wave").write.partitionBy("wave").parquet(outbox.path)
+        for wave in sorted(outbox.partitions("wave"), key=int):
+            self._send(spark.read.schema(MESSAGE).parquet(f"{outbox.path}/wave={wave}"))
+
+    def _send(self, messages: DataFrame) -> None:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "topic": self.name,
@@ -134,18 +155,17 @@ class KafkaTopic:
             "kafka.enable.idempotence": "true",
             **self.options,
         }
-        for wave in sorted(outbox.partitions("wave"), key=int):
-            due = spark.read.schema(MESSAGE).parquet(f"{outbox.path}/wave={wave}")
-            ordered = due.repartition("msg_key").sortWithinPartitions("broker_ts", "msg_offset")
-            records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-            records.write.format(self.format).options(**options).mode("append").save()
+        ordered = messages.repartition("msg_key").sortWithinPartitions("broker_ts", "msg_offset")
+        records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        records.write.format(self.format).options(**options).mode("append").save()
 
 
 def open_topic(location: str) -> Topic:
-    """``kafka://host:port/name`` or a folder; source options may follow as ``?option=value&...``."""
+    """``kafka://host:port/name`` or a folder; source options, and ``in_step``, may follow as ``?name=value&...``."""
     address, _, query = location.partition("?")
     options = dict(parse_qsl(query))
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.lstrip("/") or KafkaTopic.name, options)
+        in_step = options.pop("in_step", "false").lower() == "true"
+        return KafkaTopic(parts.netloc, parts.path.lstrip("/") or KafkaTopic.name, options, in_step=in_step)
     return FolderTopic(address, options)

@@ -6,6 +6,7 @@ import json
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -219,6 +220,32 @@ def test_a_broker_gets_each_cards_messages_in_order(spark, tmp_path, broker_form
         assert stamps == [time.isoformat() for time in sorted(times)]
 
 
+@pytest.mark.parametrize(("in_step", "sizes"), [("false", [3, 20, 20]), ("true", [1, 21, 21])])
+def test_only_busy_cards_go_in_waves_unless_all_must(
+    spark, tmp_path, broker_format, split_keys, monkeypatch, in_step, sizes
+):
+    send, sent_sizes = KafkaTopic._send, []
+
+    def counted_send(topic, messages):
+        sent_sizes.append(messages.count())
+        send(topic, messages)
+
+    monkeypatch.setattr(KafkaTopic, "_send", counted_send)
+    times = {
+        "busy": [at(f"0{hour}:{minute}") for hour in (1, 2) for minute in range(10, 30)],
+        "quiet": [at("01:00"), at("02:00"), at("03:00")],
+    }
+    backwards = [transaction(time, card_id=card) for card in times for time in reversed(times[card])]
+    archive = frame(spark, TRANSACTION, backwards)
+    topic = replace(open_topic(f"kafka://broker?in_step={in_step}"), servers=str(tmp_path), format=broker_format)
+    assert ingest.publish_archive(archive, topic, f"{tmp_path}/aside").sent == 43
+    assert sorted(sent_sizes) == sizes
+    sent = [line.split(" ", 1) for line in Path(tmp_path, "txn.events").read_text().splitlines()]
+    for card in times:
+        stamps = [json.loads(value)["timestamp"] for key, value in sent if key == card]
+        assert stamps == [time.isoformat() for time in times[card]]
+
+
 def test_an_empty_archive_sends_nothing_to_a_broker(spark, tmp_path, broker_format):
     archive, topic = frame(spark, TRANSACTION, [transaction(None)]), KafkaTopic(str(tmp_path), format=broker_format)
     assert ingest.publish_archive(archive, topic, f"{tmp_path}/aside") == (0, 0, 1)
