@@ -234,6 +234,17 @@ def test_the_changelog_keeps_every_version_until_the_watermark_passes(spark, top
     assert versions[0][0] < versions[1][0] == versions[2][0]
 
 
+def test_an_event_of_a_closed_hour_brings_no_category_to_it(spark, topic, output, settings):
+    for arrivals in (
+        [event(at("10:00")), event(at("12:00"), card_id="b")],
+        [event(at("10:30"), arrived=at("12:01"), merchant_category="fuel")],
+    ):
+        topic.send(*arrivals)
+        drained(aggregates.start_changelog(topic.stream, output, settings, strict=True))
+    shown = ["txn_count_1h", "distinct_merchant_categories_1h", "txn_count_24h"]
+    assert rows_of(read_table(spark, output).where("card_id = 'a'"), *shown) == [(1, 1, 1), (1, 1, 2)]
+
+
 def test_a_stateful_streams_busy_date_is_written_by_several_tasks(spark, topic, output, settings):
     def write(batch, _):
         batch.selectExpr("*", "sign(count) AS day").hint("rebalance", "day").write.parquet(output)
