@@ -47,22 +47,39 @@ SUBSTITUTES = {"a": "4@", "b": "8", "e": "3", "g": "69", "i": "1!", "o": "0", "s
 LENGTH_PADDING = 100
 
 _PLAIN_LETTERS, _SPELLED_OUT = (
-    {ord(disguise): letter for letter, disguises in table.items() for disguise in disguises}
+    {disguise: letter for letter, disguises in table.items() for disguise in disguises}
     for table in (HOMOGLYPHS, SUBSTITUTES)
 )
 _ACCENTS_AND_INVISIBLES = re.compile(r"[\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff]")
-_ANY_SUBSTITUTE = re.compile("[0-9@!$]")
-_PLAIN_SIGNS_AND_NUMBERS = re.compile(r"[!@]{2,}|\${3,}|[!@](?!\w)|(?<![\w@!$])(?:[!@]|\$?[0-9]++(?![\w@$]|!\w))")
-_WORD = re.compile(r"[^\W_]+")
+_HOMOGLYPH = re.compile(f"[{''.join(_PLAIN_LETTERS)}]")
+_WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
+# The search skips quickly to a leading character class, so each case looks back at the character it began with.
+_PLAIN_SIGNS_AND_NUMBERS = re.compile(
+    r"""[0-9@!$](?:
+        (?<=[!@])(?:[!@]+|(?!\w))                # signs in a row, or one after a word
+      | (?<=\$)\${2,}                            # three dollars or more
+      | (?<![\w@!$].)(?:
+            (?<=[!@])                            # a sign before a word
+          | [0-9]*+(?<=[0-9])(?![\w@$]|!\w)      # a number or price on its own
+        )
+    )""",
+    re.VERBOSE,
+)
+# On UTF-8: ASCII letters in lower case, substitutes as their letters, and a space for ASCII punctuation.
+_FOLDED_BYTES = bytes(
+    ord(_SPELLED_OUT.get(sign, sign.lower() if sign.isalnum() else " ")) for sign in map(chr, range(128))
+) + bytes(range(128, 256))
 
 
 def folded_words(text: str) -> list[str]:
     """The words of a text in lower case, without accents, homoglyphs, invisible marks or digits for letters."""
     if not text.isascii():
-        text = _ACCENTS_AND_INVISIBLES.sub("", unicodedata.normalize("NFKD", text)).translate(_PLAIN_LETTERS)
-    if _ANY_SUBSTITUTE.search(text):
-        text = _PLAIN_SIGNS_AND_NUMBERS.sub(" ", text).translate(_SPELLED_OUT)
-    return _WORD.findall(text.casefold())
+        text = _ACCENTS_AND_INVISIBLES.sub("", unicodedata.normalize("NFKD", text))
+    text = _PLAIN_SIGNS_AND_NUMBERS.sub(" ", text)
+    if not text.isascii():
+        text = _HOMOGLYPH.sub(lambda found: _PLAIN_LETTERS[found[0]], text)
+        text = _WIDE_PUNCTUATION.sub(" ", text.casefold())
+    return text.encode().translate(_FOLDED_BYTES).decode().split()
 
 
 @dataclass(frozen=True)

@@ -37,6 +37,20 @@ def test_disguises_are_seen_through_and_exceptions_excused(text, entries):
     assert matched(text) == entries
 
 
+@pytest.mark.parametrize(
+    "text, folded",
+    [
+        ("$5 or 12, not 5$ or 4ever", "or not ss or aever"),
+        ("@home w!n wow! no!!way", "home win wow no way"),
+        ("ca$h pa$$ big$$$deal $", "cash pass big deal s"),
+        ("5! 5!x snake_case", "six snake case"),
+        ("Straße\N{EM DASH}ÉTÉ\N{FULLWIDTH EXCLAMATION MARK} 日本\N{IDEOGRAPHIC FULL STOP}", "strasse ete 日本"),
+    ],
+)
+def test_signs_and_digits_are_letters_only_within_words(text, folded):
+    assert folded_words(text) == folded.split()
+
+
 def test_matches_equal_counting_words():
     parts = prose(random.Random(12), 3000, "ab").split()
     entries, counts = ["a", "ab", "abb*"], Counter(parts)
