@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from cardpulse.declarations import FeatureWindow
 from cardpulse.features import DAILY, HOURLY
 from cardpulse.functions.summaries import Highest, of_each_row
-from cardpulse.functions.time import MINUTE, micros, period_start, shifted
+from cardpulse.functions.time import MINUTE, micros, shifted
 from cardpulse.functions.values import one_row_each, record
 from cardpulse.operators.events import POSITION
 from cardpulse.operators.frames import listed, stack
+from cardpulse.operators.lookup import lookup_join
 from cardpulse.operators.running import Reach, Scan, running
-from cardpulse.operators.skew import slice_by
+from cardpulse.operators.skew import slice_busy_keys, slice_by
 from cardpulse.operators.validation import is_valid
 
 ALLOWANCE_MINUTES = (0, 2, 5, 15, 60, 1440)
@@ -46,20 +47,20 @@ def hourly_quality(checked: DataFrame) -> DataFrame:
 
 
 def behind_watermark(events: DataFrame, delay: timedelta = DAILY.lateness) -> DataFrame:
-    """The events whose hour an event-time watermark with that delay had closed when they arrived."""
-    newest = Highest("_newest", F.col("event_time"))
-    arrivals = events.select(*POSITION, "broker_ts", "card_id", "event_time").withColumns(
-        {"_arrival": F.unix_micros("broker_ts"), **of_each_row([newest])}
-    )
-    minutes = slice_by(period_start("broker_ts", MINUTE))
-    seen = running(arrivals, [], ["_arrival"], minutes, Scan([newest], Reach.EARLIER))
-    watermark = shifted(newest.name, -delay)
-    return seen.where(HOURLY.end("event_time") <= watermark).select(
-        *POSITION,
-        "card_id",
-        "event_time",
-        watermark.alias("watermark_ts"),
-        (DAILY.end("event_time") <= watermark).alias("lost_from_day"),
+    """The events whose hour an event-time watermark with that delay had closed when they arrived.
+
+    The watermark is worked out on one row per instant of arrival, and a large topic is cut into equally full slices
+    rather than minutes. So a burst is spread over many tasks, even if all of it bears one timestamp.
+    """
+    newest, watermark = Highest("_newest", F.col("event_time")), F.col("watermark_ts")
+    arrivals = events.select(*POSITION, "card_id", "event_time", F.unix_micros("broker_ts").alias("_arrival"))
+    instants = arrivals.groupBy("_arrival").agg(newest.aggregate, F.min("event_time").alias("_oldest"))
+    slicer = slice_busy_keys(arrivals, [], "_arrival") or slice_by(F.floor(F.col("_arrival") / micros(MINUTE)))
+    seen = running(instants, [], ["_arrival"], slicer, Scan([newest], Reach.EARLIER))
+    closing = seen.withColumn("watermark_ts", shifted(newest.name, -delay)).where(HOURLY.end("_oldest") <= watermark)
+    judged = lookup_join(arrivals, closing.select("_arrival", watermark), ["_arrival"], "msg_offset")
+    return judged.where(HOURLY.end("event_time") <= watermark).select(
+        *POSITION, "card_id", "event_time", watermark, (DAILY.end("event_time") <= watermark).alias("lost_from_day")
     )
 
 

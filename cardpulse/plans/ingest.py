@@ -59,7 +59,7 @@ def topic_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a five-minute event-time watermark would lose from their hour or day."""
     valid = events.valid_events(input_table(spark, data_dir, "txn_messages"))
-    # The audit passes over the events twice, and parsing costs far more than keeping these columns.
+    # The audit passes over the events several times, and parsing costs far more than keeping these columns.
     arrivals = write_table(valid.select(*events.ARRIVAL, "card_id", "event_time"), scratch_folder(spark, "arrivals"))
     return topic_health.behind_watermark(arrivals)
 

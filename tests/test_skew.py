@@ -12,6 +12,7 @@ from cardpulse.functions.summaries import Total
 from cardpulse.operators.lookup import lookup_join
 from cardpulse.operators.running import Reach, Scan, numbered, running
 from cardpulse.operators.skew import ROWS_PER_KEY, busy_keys, most_parts, slice_busy_keys
+from cardpulse.operators.topic_health import behind_watermark
 from cardpulse.session import session_settings
 from tests.compare import assert_rows, rows_of
 
@@ -66,6 +67,19 @@ def test_a_busy_key_is_looked_up_by_many_tasks(skewed):
     assert tuple(joined.agg(F.count("*"), F.count_if(F.col("result") == F.col("key"))).first()) == (ROWS, ROWS)
 
 
+def test_a_late_burst_with_one_arrival_time_is_audited_by_many_tasks(skewed):
+    events = skewed.selectExpr(
+        "0L AS msg_partition",
+        "id AS msg_offset",
+        "string(key) AS card_id",
+        "timestamp_seconds(if(key = -1, -7200, 0)) AS event_time",
+        "timestamp_micros(if(key = -1, 1000, id)) AS broker_ts",
+    )
+    late = behind_watermark(events).withColumnRenamed("watermark_ts", "result")
+    assert fullest_task(late) < ROWS / 4
+    assert rows_of(late.groupBy("card_id").count()) == [("-1", ROWS // 3)]
+
+
 def test_lookups_keep_null_and_unknown_keys(spark, either_plan):
     keys = [None] * 100 + ["busy"] * 100 + ["unknown"] * 100 + ["quiet"]
     rows = spark.createDataFrame(enumerate(keys), "id long, key string")
