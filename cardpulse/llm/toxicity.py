@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardpulse.llm.arrays import Batches, numbers, portions
 from cardpulse.llm.columns import labelled_sample, whole_text
 from cardpulse.llm.lexicon import STEM, Lexicon, Matcher, folded_words
+from cardpulse.llm.near_duplicates import near_duplicate_classes
 from cardpulse.llm.scratch import Scratch
 from cardpulse.session import parallelism
 
@@ -61,28 +62,27 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     max_examples: int = 20_000,
-    max_new_entries: int = 1000,
     penalty: float = 0.4,
 ) -> Lexicon:
     """Extend and reweigh ``start`` from ``labels`` of ``doc_id`` and ``is_toxic``.
 
-    At most ``max_examples`` labelled documents are used. Their words and stems that most favour toxic texts
+    At most ``max_examples`` labelled documents are used. All their words and stems that clearly favour toxic texts
     become candidates, and a logistic regression on balanced classes gives all entries non-negative weights. Each
     step away from the starting weights costs ``penalty``, which leaves out words that merely keep bad company.
 
-    Null labels, and labels without a document, are ignored. Copies of a text count once. Without examples of
-    both classes the result is ``start``.
+    Null labels, and labels without a document, are ignored. Exact and near copies with the same label together
+    count as one example. Without examples of both classes the result is ``start``.
     """
     spark = documents.sparkSession
     sample = labelled_sample(documents, labels, "is_toxic", max_examples)
     with Scratch(spark, "lexicon") as scratch:
         folded = sample.select("is_toxic", F.arrow_udf(_folded, "string")("text").alias("text"))
-        examples = scratch.keep(folded.distinct().repartition(parallelism(spark), "text"))
-        sizes = dict(examples.groupBy("is_toxic").agg(F.sum(F.size(_different_words()))).collect())
-        if len(sizes) < 2:
+        different = folded.distinct().repartition(parallelism(spark), "text")
+        texts = scratch.keep(different.withColumn("doc_id", F.xxhash64("is_toxic", "text")))
+        if texts.select("is_toxic").distinct().count() < 2:
             return start
-        candidates = _candidates(examples, sizes[True] / sum(sizes.values()), max_new_entries)
-        entries = list(dict.fromkeys([*start.weights, *candidates]))
+        examples = _with_groups(texts, scratch)
+        entries = list(dict.fromkeys([*start.weights, *_candidates(examples, scratch)]))
         matched = _match_examples(examples, entries, start.exceptions)
     prior = np.array([*(start.weights.get(entry, 0.0) for entry in entries), start.bias])
     *weights, bias = _fit(matched, prior, penalty).tolist()
@@ -104,60 +104,69 @@ def _folded(texts: pa.Array) -> pa.Array:
     return pa.array((" ".join(folded_words(text.as_py())) for text in texts), pa.string())
 
 
-def _different_words() -> Column:
-    return F.array_distinct(F.split("text", " "))
+def _with_groups(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each text's ``group`` of near copies, and as ``copies`` how many of that group have its label."""
+    classes = near_duplicate_classes(texts).select("doc_id", F.col("component_id").alias("group"))
+    # There is one short row per example, so the bound on examples allows the broadcasts.
+    members = texts.drop("text").join(F.broadcast(classes), "doc_id")
+    sizes = members.groupBy("group", "is_toxic").agg(F.count("*").alias("copies"))
+    groups = scratch.keep(members.join(F.broadcast(sizes), ["group", "is_toxic"]).drop("is_toxic"))
+    return texts.join(F.broadcast(groups), "doc_id")
 
 
-def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems that toxic texts use far more often than chance allows, by the G-test.
+def _stems(word: Column) -> list[Column]:
+    return [F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM))) for n in _STEM_LENGTHS]
 
-    Each different word of a text is one use, so a stem with many endings stands out even in a few texts.
+
+def _candidates(examples: DataFrame, scratch: Scratch) -> list[str]:
+    """All words and stems that toxic texts use far more often than chance allows, by the G-test.
+
+    Each different word of a group is one use, so a stem with many endings stands out even in a few texts.
     """
 
     def forms(word: Column) -> Column:
-        stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM))) for n in _STEM_LENGTHS)
-        return F.array(F.when(F.length(word).between(1, _LONGEST_ENTRY), word), *stems)
+        return F.array(F.when(F.length(word).between(1, _LONGEST_ENTRY), word), *_stems(word))
 
-    words = examples.select("is_toxic", F.explode(_different_words()).alias("word"))
-    per_word = words.groupBy("word").agg(F.count_if("is_toxic").alias("toxic"), F.count("*").alias("uses"))
+    words = examples.select("group", "is_toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+    per_word = scratch.keep(
+        words.distinct().groupBy("word").agg(F.count_if("is_toxic").alias("toxic"), F.count("*").alias("uses"))
+    )
+    toxic_share = per_word.agg(F.sum("toxic") / F.sum("uses")).first()[0]
     entries = per_word.withColumn("entry", F.explode(forms(F.col("word")))).dropna()
     counts = entries.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
     toxic, uses = F.col("toxic"), F.col("uses")
     clean = uses - toxic
     surprise = toxic * F.ln(toxic / uses / toxic_share) + F.zeroifnull(clean * F.ln(clean / uses / (1 - toxic_share)))
     favours_toxic = toxic * (1 - toxic_share) > _MIN_ODDS_RATIO * toxic_share * clean
-    likely = counts.where(favours_toxic & (toxic >= 2) & (surprise >= _MIN_SURPRISE))
-    found = {row.entry: row.toxic for row in likely.orderBy(surprise.desc(), F.desc("entry")).take(limit)}
+    passes = favours_toxic & (toxic >= 2) & (surprise >= _MIN_SURPRISE)
+    likely = scratch.keep(counts.where(passes))
     # A stem is no candidate if something longer finds all its toxic uses: "worthless" does not make "worth" bad.
-    needless = {
-        stem
-        for entry, toxic_uses in found.items()
-        for stem in (entry[:length] + STEM for length in _STEM_LENGTHS)
-        if stem != entry and found.get(stem) == toxic_uses
-    }
-    return [entry for entry in found if entry not in needless]
+    shortened = likely.withColumn("stem", F.explode(F.array(*_stems(F.col("entry")))))
+    needless = shortened.where("stem != entry").select(F.col("stem").alias("entry"), "toxic")
+    needed = likely.join(needless, ["entry", "toxic"], "left_anti")
+    return [row.entry for row in needed.orderBy(surprise.desc(), F.desc("entry")).collect()]
 
 
 def _match_examples(examples: DataFrame, entries: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
-    """Each example's label and sparse features. The bounds on examples and entries bound their size."""
+    """Each example's label, ``copies`` and sparse features: one for each entry that its text matches."""
 
     def match(batches: Batches) -> Batches:
         matcher = Matcher(entries, exceptions)
         for batch in portions(batches, _PORTION_BYTES):
             # The bias is one more feature, which every example has.
             rows = [matcher.densities(text.split()) | {len(entries): 1.0} for text in batch["text"].to_pylist()]
-            columns = [batch["is_toxic"], [list(row) for row in rows], [list(row.values()) for row in rows]]
-            yield pa.record_batch(columns, ["is_toxic", "features", "values"])
+            sparse = {"features": [list(row) for row in rows], "values": [list(row.values()) for row in rows]}
+            yield pa.record_batch({"is_toxic": batch["is_toxic"], "copies": batch["copies"], **sparse})
 
-    matched = examples.mapInArrow(match, "is_toxic boolean, features array<long>, values array<double>")
-    alike = matched.groupBy("is_toxic", "features", "values").count()
+    matched = examples.mapInArrow(match, "is_toxic boolean, copies long, features array<long>, values array<double>")
+    alike = matched.groupBy(*matched.columns).count()
     return alike.orderBy(*matched.columns).toArrow().combine_chunks()
 
 
 def _fit(examples: pa.Table, prior: np.ndarray, penalty: float) -> np.ndarray:
     """Coordinate descent on the log loss plus ``penalty`` times the distance from ``prior``, whose last is the bias."""
-    labels, copies = numbers(examples["is_toxic"]).astype(int), numbers(examples["count"])
-    emphasis = copies * (copies.sum() / 2 / np.bincount(labels, copies))[labels]
+    labels, shares = numbers(examples["is_toxic"]).astype(int), numbers(examples["count"]) / numbers(examples["copies"])
+    emphasis = shares * (shares.sum() / 2 / np.bincount(labels, shares))[labels]
     listed = examples["features"].chunk(0)
     order = np.argsort(features := numbers(listed.flatten()), kind="stable")
     rows, values = numbers(listed.value_parent_indices())[order], numbers(examples["values"].chunk(0).flatten())[order]

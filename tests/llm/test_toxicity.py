@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from cardpulse.llm.lexicon import Lexicon, Matcher, folded_words
 from cardpulse.llm.toxicity import STARTER_LEXICON, THRESHOLD, learn_lexicon, score_toxicity, without_toxic
 from tests.compare import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents_of, prose
+from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose
 
 LABELS = "doc_id long, is_toxic boolean"
 
@@ -81,6 +82,28 @@ def test_a_learned_lexicon_classifies_held_out_texts_with_unseen_endings(spark):
     assert {row[0] for row in rows_of(without_toxic(documents, lexicon))} == {n for n in range(600) if n % 5}
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_rarer_insults(spark):
+    # The insults and the long text are made up for the test.
+    rng, insults = random.Random(17), ["zorvat", "quixnol", "wumpry"]
+    rant = prose(rng, 3000, "abcdefghijkmnop")
+    texts = [f"{prose(rng, 80)} {insults[n % 3] if n % 5 == 0 else ''}" for n in range(600)]
+    documents = documents_of(spark, enumerate([*texts, *(edited(rng, rant, 5) for _ in range(300))]))
+    labels = [(n, n % 5 == 0) for n in range(300)] + [(n, True) for n in range(600, 900)]
+    lexicon = learn_lexicon(documents, spark.createDataFrame(labels, LABELS))
+    assert lexicon.weights.keys() >= set(insults) and lexicon.weights.keys().isdisjoint(rant.split())
+    held_out = documents.where("doc_id BETWEEN 300 AND 599")
+    assert {row[0] for row in rows_of(without_toxic(held_out, lexicon))} == {n for n in range(300, 600) if n % 5}
+
+
+def test_every_insult_is_learned_however_many_there_are(spark):
+    # The insults are made up for the test.
+    rng, insults = random.Random(18), ["".join(letters) for letters in product("mnopqrstuvw", repeat=3)]
+    toxic = [f"{prose(rng, 3)} {insult}" for insult in insults * 5]
+    texts = [*toxic, *(prose(rng, 100) for _ in range(2500))]
+    labels = spark.createDataFrame([(n, n < len(toxic)) for n in range(len(texts))], LABELS)
+    assert learn_lexicon(documents_of(spark, enumerate(texts)), labels).weights.keys() >= set(insults)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_without_both_classes_nothing_is_learned(spark, rows):
     documents = documents_of(spark, rows)
