@@ -15,27 +15,27 @@ from cardpulse.llm.columns import let, running
 def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """The leftmost non-overlapping matches, each as ``value``, ``start``, ``end`` and ``nearby``.
 
-    ``nearby`` has up to ``context`` characters from either side, as far as the neighbouring match. Spark
+    ``nearby`` has up to ``context`` characters from either side, whether or not other matches lie there. Spark
     does not tell where matches lie, so that is summed from their lengths and those of the gaps between them.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
+    def located(values: Column, gaps: Column, wide: Column) -> Column:
+        def match(end: Column, at: Column) -> Column:
+            start = end - F.length(values[at])
+            sides = _between(wide, F.greatest(start - context, F.lit(0)), start), _between(wide, end, end + context)
+            nearby = F.concat_ws(" ", *sides) if context else F.lit(" ")
+            return F.struct(values[at].alias("value"), start.alias("start"), end.alias("end"), nearby.alias("nearby"))
+
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(
-            running(steps, operator.add),
-            lambda end, at: F.struct(
-                values[at].alias("value"),
-                (end - F.length(values[at])).alias("start"),
-                end.alias("end"),
-                F.concat_ws(" ", F.right(gaps[at], reach), F.left(gaps[at + 1], reach)).alias("nearby"),
-            ),
-        )
+        return F.transform(running(steps, operator.add), match)
 
     def if_any(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
+        found = let(
+            _widened(text if context else F.lit("")),
+            lambda wide: let(F.split(text, pattern), lambda gaps: located(values, gaps, wide)),
+        )
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
-    reach = F.lit(context)
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
@@ -57,22 +57,27 @@ def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans become the first one."""
 
     def rebuilt(wide: Column, ordered: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # The decoder swallows one leading mark, which must not be the text's own.
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
-
         def up_to(span: Column, at: Column) -> Column:
             mask = F.format_string("[%S]", span.kind)
-            return F.when(span.start >= reach[at], F.concat(between(reach[at], span.start), mask))
+            return F.when(span.start >= reach[at], F.concat(_between(wide, reach[at], span.start), mask))
 
-        rest = between(F.element_at(reach, -1), (F.length(wide) / 4).cast("int"))
+        rest = _between(wide, F.element_at(reach, -1), (F.length(wide) / 4).cast("int"))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
-    # In UTF-32 a position is found at once, whereas UTF-8 would be read from its start for every span.
     return let(
-        F.encode(text, "UTF-32"),
+        _widened(text),
         lambda wide: let(
             sorted_by(spans, lambda span: [span.start, -span.end]),
             lambda ordered: let(reach_before(ordered), lambda reach: rebuilt(wide, ordered, reach)),
         ),
     )
+
+
+def _widened(text: Column) -> Column:
+    """In UTF-32 a position is found at once, whereas UTF-8 would be read from its start for every span."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    # The decoder swallows one leading mark, which must not be the text's own.
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")

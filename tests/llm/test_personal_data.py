@@ -74,6 +74,21 @@ def test_checksums_confirm_and_context_decides(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_a_context_word_reaches_past_other_numbers_for_forty_characters(spark):
+    smiles = "\U0001f600" * 24
+    changes = {
+        "SSN 219-09-9999, 078-05-1120": "SSN [SSN], [SSN]",
+        "phone 202-555-0143 or 202-555-0144": "phone [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "123456780 and 123456780 (routing)": "[ROUTING] and [ROUTING] (routing)",
+        f"SSN 219-09-9999 {smiles}078-05-1120": f"SSN [SSN] {smiles}[SSN]",
+        f"SSN 219-09-9999 {smiles} 078-05-1120": f"SSN [SSN] {smiles} 078-05-1120",
+        f"219-09-9999{smiles} 078-05-1120 SSN": f"[SSN]{smiles} [SSN] SSN",
+        f"219-09-9999 {smiles} 078-05-1120 SSN": f"219-09-9999 {smiles} [SSN] SSN",
+    }
+    hidden = mask_personal_data(documents_of(spark, enumerate(changes)))
+    assert_rows(rows_of(hidden, "doc_id", "text"), list(enumerate(changes.values())))
+
+
 def test_long_runs_and_many_matches_take_neither_stack_nor_ages(spark):
     texts = ["1" * 500_000, "1 " * 250_000, "a" * 500_000 + " @", "a@" + "b." * 200_000 + "c", "é a@b.c " * 30_000]
     assert [len(spans) for spans in spans_in(spark, texts)] == [0, 0, 0, 1, 30_000]
