@@ -27,8 +27,10 @@ _ARMOURED = (
     r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++(?:-----END [A-Z0-9 ]{0,20}PRIVATE KEY-----)?"
 )
 _TOKEN = rf"(?<!{_URL_SAFE})e[wy]{_URL_SAFE}{{8,}}+\.{_URL_SAFE}*+\.{_URL_SAFE}++"
+# The end of a key, or else the first word after it, which only parsing can tell. Armour starts a candidate of its own.
+_SHORT_LINE = rf"\r?\n(?:(?!-----BEGIN ){_BASE64}){{1,63}}+"
 # The shortest key takes 64 characters. Longer ones are often wrapped at 64 or 76.
-_BARE = rf"(?<!{_BASE64}){_BASE64}{{64,}}+(?:(?:\r?\n{_BASE64}{{64,}}+)++(?:\r?\n{_BASE64}++(?![ ,.:]))?)?={{0,2}}"
+_BARE = rf"(?<!{_BASE64}){_BASE64}{{64,}}+(?:\r?\n{_BASE64}{{64,}}+)*+(?:{_SHORT_LINE})?={{0,2}}"
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -45,9 +47,10 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     searched = documents.select(
         F.struct("*").alias("row"), F.inline(F.array(F.struct(plain.alias("plain"), encoded.alias("encoded"))))
     )
-    formats = F.arrow_udf(_formats, "array<string>")("encoded.value")
+    formats = F.arrow_udf(_formats, "array<struct<kind string, length int>>")("encoded.value")
     judged = searched.select("*", formats.alias("formats"))
-    confirmed = F.filter(F.zip_with("formats", "encoded", _span), lambda span: span.kind.isNotNull())
+    parsed = F.zip_with("formats", "encoded", lambda it, match: _span(it.kind, match.start, match.start + it.length))
+    confirmed = F.filter(parsed, lambda span: span.kind.isNotNull())
     spans = sorted_by(F.concat("plain", confirmed), lambda span: [span.start])
     return judged.select(F.col("row").withField("spans", spans).alias("row")).select("row.*")
 
@@ -59,8 +62,8 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     return found.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
 
-def _span(kind: Column, match: Column) -> Column:
-    return F.struct(kind.alias("kind"), match.start.alias("start"), match.end.alias("end"))
+def _span(kind: Column, start: Column, end: Column) -> Column:
+    return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
 
 
 def _plain_spans(text: Column, kind: str) -> Column:
@@ -70,9 +73,17 @@ def _plain_spans(text: Column, kind: str) -> Column:
         found = F.filter(
             found, lambda match: F.length(F.regexp_extract(match.value, pattern, 1)) >= MIN_ASSIGNED_CHARACTERS
         )
-    return F.transform(found, lambda match: _span(F.lit(kind), match))
+    return F.transform(found, lambda match: _span(F.lit(kind), match.start, match.end))
 
 
 def _formats(candidates: pa.Array) -> pa.Array:
-    formats = [[secret_format(candidate) for candidate in found] for found in candidates.to_pylist()]
-    return pa.array(formats, pa.list_(pa.string()))
+    formats = [[_parsed(candidate) for candidate in found] for found in candidates.to_pylist()]
+    return pa.array(formats, pa.list_(pa.struct({"kind": pa.string(), "length": pa.int32()})))
+
+
+def _parsed(candidate: str) -> tuple[str | None, int]:
+    """The kind and length of the secret that a candidate is, as a whole or else without its last line."""
+    for part in (candidate, candidate.rpartition("\n")[0].removesuffix("\r")):
+        if part and (kind := secret_format(part)):
+            return kind, len(part)
+    return None, 0

@@ -88,6 +88,20 @@ def test_plain_kinds_equal_plain_patterns(spark):
         assert sorted(map(tuple, row.spans)) == sorted(plain_spans(row.text))
 
 
+def test_bare_keys_are_masked_exactly_whatever_their_last_line_and_whatever_follows(spark):
+    keys = [der(0x30, der(2, b"\1"), der(4, noise(size))) for size in range(41, 200)]
+    following = ["", " and", ", and", ".", ":", "\nand", "\nand so on", "\r\nname=value"]
+    changes = {
+        f"é {wrapped(key, line_break)}{after}": f"é [EC_KEY]{after}"
+        for key in keys
+        for line_break in ("\n", "\r\n")
+        for after in following
+    }
+    changes |= {f"{wrapped(key)}\n{armoured(KEYS['dsa_key'])}": "[EC_KEY]\n[DSA_KEY]" for key in keys}
+    hidden = mask_secrets(documents_of(spark, enumerate(changes)))
+    assert_rows(rows_of(hidden, "doc_id", "text"), list(enumerate(changes.values())))
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_masking_replaces_only_what_is_confirmed(spark, copies):
     escaped = armoured(KEYS["ec_key"], "\\n")
