@@ -19,7 +19,6 @@ from cardpulse.operators.risk import risk_totals
 from cardpulse.operators.validation import category_or_unknown
 from cardpulse.operators.versions import with_event_date
 from cardpulse.operators.windows import window_rows
-from cardpulse.session import cached
 from cardpulse.sources.offline import PARTITION
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.lateness import ByArrival, ByEventTime, watermarked_features
@@ -37,10 +36,9 @@ def start_window_features(
     live = ByArrival(valid_events(messages).select(*dict.fromkeys([*features.inputs, "broker_ts"])), features, settings)
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch):
-            table.upsert(live.changes(batch, step).drop("ingested_at"), step)
+        table.upsert(live.changes(batch, step).drop("ingested_at"), step)
 
-    return start_batches(live.stream, write, [table], settings)
+    return start_batches(live.stream, write, [table], settings, staged=True)
 
 
 def start_changelog(messages: DataFrame, output: str, settings: StreamSettings, strict: bool = False) -> StreamingQuery:
@@ -97,12 +95,11 @@ def start_deduplicated_days(messages: DataFrame, output: str, settings: StreamSe
     live = LosslessAggregate(events, place, ["card_id"], days, settings)
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch):
-            changes = live.changes(batch, step, trusted=amounts.is_precise())
-            dated = changes.withColumn("window_start", shifted(WINDOW_END, -DAILY.length))
-            table.upsert(window_rows(dated, features), step)
+        changes = live.changes(batch, step, trusted=amounts.is_precise())
+        dated = changes.withColumn("window_start", shifted(WINDOW_END, -DAILY.length))
+        table.upsert(window_rows(dated, features), step)
 
-    return start_batches(live.stream, write, [table], settings, spark_settings=AGGREGATES_UPDATES)
+    return start_batches(live.stream, write, [table], settings, spark_settings=AGGREGATES_UPDATES, staged=True)
 
 
 def start_category_risk(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
@@ -120,13 +117,12 @@ def start_category_risk(messages: DataFrame, output: str, settings: StreamSettin
     live = LosslessAggregate(events, place, ["merchant_category"], totals, settings)
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch):
-            changes = live.changes(batch, step).select(
-                "merchant_category",
-                shifted(WINDOW_END, -hourly.length).alias("window_start"),
-                *["n_txns", "amount_sum", "n_labelled", "n_fraud"],
-                F.try_divide("n_fraud", "n_labelled").alias("fraud_rate"),
-            )
-            table.upsert(changes, step)
-
-    return start_batches(live.stream, write, [table], settings)
+        changes = live.changes(batch, step).select(
+            "merchant_category",
+            shifted(WINDOW_END, -hourly.length).alias("window_start"),
+            *["n_txns", "amount_sum", "n_labelled", "n_fraud"],
+            F.try_divide("n_fraud", "n_labelled").alias("fraud_rate"),
+        )
+        table.upsert(changes, step)
+
+    return start_batches(live.stream, write, [table], settings, staged=True)

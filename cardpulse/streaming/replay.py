@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,10 +44,19 @@ class Replay:
             self._folder.rename(f"waiting/span={start}", f"delivered/from{start}")
 
 
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Once every core has one, their number grows with the square root of the rows.
+
+    Each task reports a metric for every partition of the state to the driver, so that traffic is their square.
+    """
+    filled = rows // _ROWS_PER_STATE_PARTITION + 1
+    return min(filled, max(spark.sparkContext.defaultParallelism, 2 * math.isqrt(filled)), parallelism(spark))
+
+
 def replay(start_job: Callable[[StreamSettings], StreamingQuery], *sources: Replay) -> None:
     """Deliver the sources span by span under a new checkpoint, and let the job drain each span."""
     spark, rows = sources[0].stream.sparkSession, sum(source.count for source in sources)
-    partitions = min(rows // _ROWS_PER_STATE_PARTITION + 1, parallelism(spark))
+    partitions = _state_partitions(spark, rows)
     checkpoint = scratch_folder(spark, "checkpoint")
     settings = StreamSettings(checkpoint, drain=True, arrival_skew=NO_TIME, state_partitions=partitions)
     for start in sorted(set().union(*(source.starts for source in sources))):

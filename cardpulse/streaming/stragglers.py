@@ -24,7 +24,7 @@ Step = Callable[[DataFrame], DataFrame]
 class LosslessAggregate:
     """``place`` puts the events among ``rows`` in open windows, and ``aggregate`` sums up each window of ``keys``.
 
-    ``stream`` holds its updates beside the rows. A job hands each batch of it, cached, to :meth:`changes` or
+    ``stream`` holds its updates beside the rows. A job hands each batch of it, staged, to :meth:`changes` or
     :meth:`record`. Placed rows that add nothing to their window need not be ``journaled``.
     """
 
@@ -49,7 +49,8 @@ class LosslessAggregate:
     def record(self, batch: DataFrame, step: int, trusted: Column | str = "true") -> tuple[DataFrame, DataFrame | None]:
         """Journal a batch. Return Spark's trusted updates, and the keys that have none, if there are any."""
         updates, events = updates_of(batch).where(trusted), self._place(inputs_of(batch))
-        missed = events.select(*self._keys).distinct().join(updates, self._keys, "left_anti")
+        # A few columns of wide rows look small to the planner, which would send all their keys through the driver.
+        missed = events.select(*self._keys).distinct().join(updates.hint("merge"), self._keys, "left_anti")
         _, is_complete = together(
             batch.sparkSession, lambda: self._journal.append(events.where(self._journaled), step), missed.isEmpty
         )
@@ -58,4 +59,4 @@ class LosslessAggregate:
     def recomputed(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
         """The aggregate of the wanted keys over the events so far, or those before a step; None if no step was."""
         events = self._journal.around(wanted, WINDOW_END, before=before)
-        return None if events is None else self._aggregate(events.join(wanted, self._keys, "left_semi"))
+        return None if events is None else self._aggregate(events.join(wanted.hint("merge"), self._keys, "left_semi"))
