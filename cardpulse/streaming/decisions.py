@@ -109,11 +109,12 @@ def start_event_decisions(
             log.append(as_score_log(decisions.read(since=step)), step)
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch):
-            rejected = events.quarantined(inputs_of(batch))
-            together(spark, lambda: decide(batch, step), lambda: rejects.append(rejected, step))
+        rejected = events.quarantined(inputs_of(batch))
+        together(spark, lambda: decide(batch, step), lambda: rejects.append(rejected, step))
 
-    return start_batches(live.stream, write, [decisions, rejects, *logs], settings, spark_settings=AGGREGATES_UPDATES)
+    # Decisions go on from the day as it was, so the other half of each wide update need not be staged.
+    stream, outputs = live.stream.withColumn("update", F.col("update").dropFields("current")), [decisions, rejects]
+    return start_batches(stream, write, [*outputs, *logs], settings, spark_settings=AGGREGATES_UPDATES, staged=True)
 
 
 def start_score_outcomes(

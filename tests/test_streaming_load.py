@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from cardpulse.sources.schemas import MESSAGE
+from cardpulse.plans import streams
+from cardpulse.sources.schemas import MESSAGE, MODEL_ARTIFACT
 from cardpulse.sources.topic import folder_stream
 from cardpulse.sources.versioned import VersionedTable
 from cardpulse.streaming import aggregates
 from cardpulse.streaming.runner import StreamSettings, finish
-from tests.samples import at, event, frame
+from tests.samples import at, event, frame, stump
 
 
 @pytest.fixture
@@ -20,6 +21,12 @@ def messages(spark, tmp_path):
     return folder_stream(spark, f"{tmp_path}/txn_messages.parquet", MESSAGE)
 
 
+@pytest.fixture
+def data_dir(spark, messages, tmp_path):
+    frame(spark, MODEL_ARTIFACT, [stump()]).write.parquet(f"{tmp_path}/model_artifacts.parquet")
+    return str(tmp_path)
+
+
 @pytest.fixture
 def settings(tmp_path):
     return StreamSettings(f"{tmp_path}/checkpoint", drain=True, state_partitions=2)
@@ -56,3 +63,8 @@ def test_daily_features_update_the_state_once_and_broadcast_no_keys(messages, se
     assert_no_state_or_broadcast(plans)
     assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [4, 12, 12]
     assert not list(tmp_path.glob("checkpoint/batch-*"))
+
+
+def test_decisions_are_made_apart_from_the_state(spark, data_dir, plans):
+    assert streams.event_decisions(spark, data_dir).count() == 12
+    assert_no_state_or_broadcast(plans)
