@@ -47,15 +47,20 @@ def salted(
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    like: DataFrame | None = None,
+    shuffled: bool = False,
 ) -> DataFrame:
     """Left-join ``table``, which has at most one row per key, salting just the busy keys.
 
     Adaptive execution cannot be relied on for this: it leaves a join unsplit when one side is an
     aggregate, as most lookup tables are. ``like`` offers cheaper rows with similar keys in which to
-    look for the busy ones.
+    look for the busy ones. A ``shuffled`` table is never broadcast.
     """
     salts = choose_salts(rows if like is None else like, keys)
     spread, copied, on = salted(rows, table, keys, spread_by, salts)
     looked_up = [name for name in table.columns if name not in keys]
-    return spread.join(copied, on, "left").select(*rows.columns, *looked_up)
+    return spread.join(copied.hint("merge") if shuffled else copied, on, "left").select(*rows.columns, *looked_up)

@@ -33,7 +33,8 @@ def with_timely_labels(responses: DataFrame, labels: DataFrame, within: timedelt
     """Add the label of each response's transaction if that lies ``within`` of ``scored_at``, else null."""
     known = labels.where(is_labelled()).select("txn_id", "event_time", LABEL).distinct()
     is_near = F.col("scored_at").between(shifted("event_time", -within), shifted("event_time", within))
-    found = lookup_join(responses, known, ["txn_id"], "response_id")
+    # There is a label for each transaction, so they do not go through the driver, however well their files compress.
+    found = lookup_join(responses, known, ["txn_id"], "response_id", shuffled=True)
     return found.select(*responses.columns, F.when(is_near, F.col(LABEL)).alias(LABEL))
 
 

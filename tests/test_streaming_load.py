@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from cardpulse.plans import streams
-from cardpulse.sources.schemas import MESSAGE, MODEL_ARTIFACT
+from cardpulse.sources.schemas import FRAUD_LABEL, MESSAGE, MODEL_ARTIFACT
 from cardpulse.sources.topic import folder_stream
 from cardpulse.sources.versioned import VersionedTable
 from cardpulse.streaming import aggregates
 from cardpulse.streaming.runner import StreamSettings, finish
-from tests.samples import at, event, frame, stump
+from tests.compare import rows_of
+from tests.samples import at, event, frame, stump, transaction
 
 
 @pytest.fixture
@@ -68,3 +69,9 @@ def test_daily_features_update_the_state_once_and_broadcast_no_keys(messages, se
 def test_decisions_are_made_apart_from_the_state(spark, data_dir, plans):
     assert streams.event_decisions(spark, data_dir).count() == 12
     assert_no_state_or_broadcast(plans)
+
+
+def test_outcomes_send_no_labels_through_the_driver(spark, data_dir, plans):
+    frame(spark, FRAUD_LABEL, [transaction(at("09:00"))]).write.parquet(f"{data_dir}/fraud_labels.parquet")
+    assert rows_of(streams.decision_outcomes(spark, data_dir), "n_responses", "tn") == [(12, 12)]
+    assert_no_state_or_broadcast(plans)
