@@ -21,7 +21,7 @@ from cardpulse.session import cached, together
 from cardpulse.sources.schemas import BATCH_METRICS, FEATURE_VERSION, MESSAGE
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.lateness import ByArrival, ByEventTime
-from cardpulse.streaming.runner import StreamSettings, start_batches
+from cardpulse.streaming.runner import StreamSettings, in_files, start_batches
 from cardpulse.streaming.updates import inputs_of
 
 log = logging.getLogger(__name__)
@@ -70,9 +70,9 @@ class FeatureJob:
         receipts = checked.select(*CARD_FEATURES.inputs, "broker_ts", "reasons", rejected)
         live = (ByEventTime if self.by_event_time else ByArrival)(receipts, CARD_FEATURES, settings, is_valid())
 
-        def write(batch: DataFrame, step: int) -> None:
+        def write(pending: DataFrame, step: int) -> None:
             started = _now()
-            with cached(batch):
+            with in_files(pending, settings) as batch:
                 changes, intake = together(
                     batch.sparkSession,
                     lambda: live.changes(batch, step),
@@ -86,7 +86,7 @@ class FeatureJob:
             self._just_started = False
 
         outputs = [self.stores, self.quarantine, self.metrics]
-        return start_batches(live.stream, write, outputs, settings, spark_settings=live.spark_settings)
+        return start_batches(live.stream, write, outputs, settings, spark_settings=live.spark_settings, computes=True)
 
     def _set_aside(self, batch: DataFrame, step: int, intake: Row) -> None:
         if intake.rejected_rows or not self.quarantine.exists():

@@ -46,7 +46,7 @@ class ByArrival:
         self.stream = self._states.stream
 
     def changes(self, batch: DataFrame, step: int) -> DataFrame:
-        """The feature rows that a cached batch has changed."""
+        """The feature rows that a staged batch has changed."""
         return features_of_states(self._states.changes(batch, step), self._features)
 
     def counts(self, batch: DataFrame, step: int) -> Counts:
@@ -72,7 +72,7 @@ class ByEventTime:
         self.stream = side_by_side(watermarked_features(rows.where(is_event), features), rows)
 
     def changes(self, batch: DataFrame, step: int) -> DataFrame:
-        """The feature rows that a cached batch has changed."""
+        """The feature rows that a staged batch has changed."""
         return updates_of(batch)
 
     def counts(self, batch: DataFrame, step: int) -> Counts:

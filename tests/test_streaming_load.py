@@ -75,3 +75,8 @@ def test_outcomes_send_no_labels_through_the_driver(spark, data_dir, plans):
     frame(spark, FRAUD_LABEL, [transaction(at("09:00"))]).write.parquet(f"{data_dir}/fraud_labels.parquet")
     assert rows_of(streams.decision_outcomes(spark, data_dir), "n_responses", "tn") == [(12, 12)]
     assert_no_state_or_broadcast(plans)
+
+
+def test_the_feature_job_counts_its_batches_apart_from_the_state(spark, data_dir, plans):
+    assert rows_of(streams.feature_job_metrics(spark, data_dir), "input_rows", "keys_written") == [(12, 4)]
+    assert_no_state_or_broadcast(plans)
