@@ -66,12 +66,14 @@ def running(
     slicer: Slicer | None,
     *scans: Scan,
     once_per: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Replace each summary column by its merge over the rows within the scan's reach.
 
     Each row holds its own summary under the summary's name, and the first ``order`` column is never
     null. Rows that share the id ``once_per`` are copies, of which one is kept. All scans share one
-    shuffle, and for keys that stay whole so does the removal of copies.
+    shuffle, and for keys that stay whole so does the removal of copies. It goes to that many ``tasks``,
+    or by default to as many as Spark chooses for its compressed size.
     """
     values = {name + _VALUE: F.col(column) for scan in scans for column, name in scan.distinct_counts.items()}
     counts = {name: F.expr("bigint(NULL)") for scan in scans for name in scan.distinct_counts.values()}
@@ -79,7 +81,7 @@ def running(
     # Sorting starts with this hash, which tells groups apart faster than ids with a common prefix do.
     group = F.xxhash64(*keys, SLICE)
     if slicer is None:
-        scanned = own.withColumn(SLICE, F.expr("double(NULL)")).withColumn(_GROUP, group).repartition(_GROUP)
+        timeline = own.withColumn(SLICE, F.expr("double(NULL)"))
     else:
         sliced = slicer(own)
         busy = sliced.where(F.isnotnull(SLICE))
@@ -88,7 +90,8 @@ def running(
             busy = busy.distinct()
             sliced = stack(sliced.where(F.isnull(SLICE)), busy)
         timeline = stack(sliced, _carried_rows(busy, keys, list(values), scans))
-        scanned = timeline.withColumn(_GROUP, group).repartition(_GROUP)
+    grouped = timeline.withColumn(_GROUP, group)
+    scanned = grouped.repartition(tasks, _GROUP) if tasks else grouped.repartition(_GROUP)
 
     whole_slice = [_GROUP, *keys, SLICE]
     if once_per:

@@ -33,6 +33,10 @@ ROWS_PER_FRAME = 500
 # Bounds the broadcast list of crowded keys at 8 MB. Beyond it, all keys are treated as crowded.
 MAX_CROWDED_KEYS = 1_000_000
 
+# Echoes are mostly nulls, so they are tiny in a shuffle, but wide in each of the sorts that a task holds at once.
+# Their tasks are therefore sized by rows.
+ROWS_PER_TASK = 100_000
+
 _KEY = "_key"
 _DELAY = "_delay"
 _ECHO = "_echo"
@@ -113,7 +117,8 @@ def _with_blocks(
         results |= {summary.name: summary.plus(echo) for summary, echo in zip(summaries, echoes)}
 
     echoed = rows.withColumn(_DELAY, F.explode(F.lit(delays))).withColumns(columns)
-    scanned = running(stack(echoed, *marks).withColumns(blocks), keys, [time], slicer, *scans)
+    tasks = max(rows.count() * len(delays) // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    scanned = running(stack(echoed, *marks).withColumns(blocks), keys, [time], slicer, *scans, tasks=tasks)
     return scanned.where(delay == 0).withColumns(results).select(*rows.columns, *results)
 
 

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.functions.summaries import Total
+from cardpulse.functions.time import HOUR
 from cardpulse.operators.lookup import lookup_join
 from cardpulse.operators.running import Reach, Scan, numbered, running
 from cardpulse.operators.skew import ROWS_PER_KEY, busy_keys, most_parts, slice_busy_keys
 from cardpulse.operators.topic_health import behind_watermark
+from cardpulse.operators.trailing import Span, trailing
 from cardpulse.session import session_settings
 from tests.compare import assert_rows, rows_of
 
@@ -53,6 +55,14 @@ def test_a_burst_on_one_key_is_scanned_by_many_tasks(skewed):
     assert counted.where("key = -1 AND result = id / 3 + 1").count() == ROWS / 3
 
 
+def test_a_crowded_key_s_trailing_spans_take_more_tasks_rather_than_fuller_ones(spark):
+    rows = spark.range(600_000).selectExpr("0 AS key", "timestamp_seconds(id) AS time")
+    counted = trailing(rows, ["key"], "time", Span(HOUR, [Total("result", F.lit(1).cast("long"))]))
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("result") == 3601)).collect()
+    assert max(size for _, size, _ in tasks) < 150_000
+    assert sum(full_hours for _, _, full_hours in tasks) == 600_000 - 3600
+
+
 def test_a_third_of_the_rows_may_be_copies_of_one(skewed):
     copies = skewed.selectExpr("key", "if(key = -1, -1, id) AS id")
     counted = numbered(copies, ["key"], ["id"], "result", once_per="id")
