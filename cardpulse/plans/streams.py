@@ -71,7 +71,7 @@ def _final_versions(stores: DualWrite) -> DataFrame:
     served = stores.online.table.read().select("store_key", "window_start", F.lit(True).alias("served"))
     return (
         final.withColumn("store_key", store_key())
-        .join(served, ["store_key", "window_start"], "left")
+        .join(served.hint("merge"), ["store_key", "window_start"], "left")
         .select(*_HOUR_COLUMNS, PARTITION, F.isnotnull("served").alias("is_online"))
     )
 

@@ -80,3 +80,9 @@ def test_outcomes_send_no_labels_through_the_driver(spark, data_dir, plans):
 def test_the_feature_job_counts_its_batches_apart_from_the_state(spark, data_dir, plans):
     assert rows_of(streams.feature_job_metrics(spark, data_dir), "input_rows", "keys_written") == [(12, 4)]
     assert_no_state_or_broadcast(plans)
+
+
+def test_the_online_store_is_not_broadcast_to_mark_the_served_hours(spark, data_dir, plans):
+    versions = streams.dual_written_features(spark, data_dir)
+    assert rows_of(versions, "txn_count_1h", "is_online") == [(3, True)] * 4
+    assert_no_state_or_broadcast([*plans, plan_of(versions)])
