@@ -86,14 +86,13 @@ def start_amount_anomalies(
         return rows.groupBy("card_id").agg(sums.alias(name))
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch):
-            updates, arrived = updates_of(batch), inputs_of(batch)
-            earlier = updates.join(totals(arrived, "own"), "card_id").selectExpr(
-                "card_id", "after.count - own.count AS prior_count", "double(after.total - own.total) AS prior_total"
-            )
-            timeline = stack(arrived.withColumns(of_each_row(history)), before_all(earlier, "broker_ts"))
-            slicer = slice_busy_keys(arrived, ["card_id"], "broker_ts")
-            scanned = running(timeline, ["card_id"], ARRIVAL, slicer, Scan(history, Reach.PRECEDING))
-            alerts.append(rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean"), step)
-
-    return start_batches(side_by_side(totals(events, "after"), events), write, [alerts], settings)
+        updates, arrived = updates_of(batch), inputs_of(batch)
+        earlier = updates.join(totals(arrived, "own").hint("merge"), "card_id").selectExpr(
+            "card_id", "after.count - own.count AS prior_count", "double(after.total - own.total) AS prior_total"
+        )
+        timeline = stack(arrived.withColumns(of_each_row(history)), before_all(earlier, "broker_ts"))
+        slicer = slice_busy_keys(arrived, ["card_id"], "broker_ts")
+        scanned = running(timeline, ["card_id"], ARRIVAL, slicer, Scan(history, Reach.PRECEDING))
+        alerts.append(rule.against_history(scanned).select(*POSITION, *shown, "prior_count", "prior_mean"), step)
+
+    return start_batches(side_by_side(totals(events, "after"), events), write, [alerts], settings, staged=True)

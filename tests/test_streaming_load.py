@@ -86,3 +86,8 @@ def test_the_online_store_is_not_broadcast_to_mark_the_served_hours(spark, data_
     versions = streams.dual_written_features(spark, data_dir)
     assert rows_of(versions, "txn_count_1h", "is_online") == [(3, True)] * 4
     assert_no_state_or_broadcast([*plans, plan_of(versions)])
+
+
+def test_anomalies_send_no_baselines_through_the_driver(spark, data_dir, plans):
+    assert streams.amount_anomaly_alerts(spark, data_dir).count() == 0
+    assert_no_state_or_broadcast(plans)
