@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from cardpulse.functions.time import DAY
 from cardpulse.plans import streams
+from cardpulse.session import session_settings
 from cardpulse.sources.schemas import FRAUD_LABEL, MESSAGE, MODEL_ARTIFACT
 from cardpulse.sources.topic import folder_stream
 from cardpulse.sources.versioned import VersionedTable
-from cardpulse.streaming import aggregates
+from cardpulse.streaming import aggregates, replay
 from cardpulse.streaming.runner import StreamSettings, finish
 from tests.compare import rows_of
 from tests.samples import at, event, frame, stump, transaction
@@ -91,3 +93,22 @@ def test_the_online_store_is_not_broadcast_to_mark_the_served_hours(spark, data_
 def test_anomalies_send_no_baselines_through_the_driver(spark, data_dir, plans):
     assert streams.amount_anomaly_alerts(spark, data_dir).count() == 0
     assert_no_state_or_broadcast(plans)
+
+
+def test_the_metrics_of_a_replay_s_state_grow_no_faster_than_its_rows(spark, monkeypatch):
+    source, chosen = replay.Replay(frame(spark, MESSAGE, [event(at("10:00"))]), "broker_ts", DAY), []
+    monkeypatch.setattr(replay, "finish", chosen.append)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        for rows in (1_000_000, 16_000_000):
+            source.count = rows
+            replay.replay(lambda settings: settings.state_partitions, source)
+            monkeypatch.setattr(source, "deliver", lambda start: None)
+    few, many = chosen
+    assert few**2 < many**2 <= 16 * few**2
+
+
+def test_a_restarted_changelog_passes_over_its_state_once(spark, messages, settings, plans, tmp_path):
+    finish(aggregates.start_changelog(messages, f"{tmp_path}/output", settings, strict=True))
+    frame(spark, MESSAGE, [event(at("10:30"))]).write.parquet(f"{tmp_path}/txn_messages.parquet", "append")
+    finish(aggregates.start_changelog(messages, f"{tmp_path}/output", settings, strict=True))
+    assert ["ExistingRDD" in plan for plan in plans] == [True, False]
