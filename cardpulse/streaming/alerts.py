@@ -17,9 +17,8 @@ from cardpulse.operators.frames import stack
 from cardpulse.operators.patterns import AMOUNT_ANOMALY, CARD_TESTING, AmountAnomaly, CardTesting
 from cardpulse.operators.running import Reach, Scan, before_all, running
 from cardpulse.operators.skew import slice_busy_keys
-from cardpulse.session import cached
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
-from cardpulse.streaming.runner import StreamSettings, start_batches
+from cardpulse.streaming.runner import StreamSettings, in_files, start_batches
 from cardpulse.streaming.stragglers import LosslessAggregate
 from cardpulse.streaming.updates import inputs_of, side_by_side, updates_of
 from cardpulse.streaming.windows import WINDOW, in_open_windows
@@ -58,15 +57,14 @@ def start_card_testing(
     live = LosslessAggregate(small, place, ["card_id"], held, settings, journaled="is_own")
 
     def write(batch: DataFrame, step: int) -> None:
-        with cached(batch):
-            called = live.changes(batch, step).select("card_id", F.inline("charges"))
-            known = stack(called, inputs_of(batch)).groupBy(*charge).agg(F.count("broker_ts").alias("arrivals"))
-            with cached(known):
-                # Only a burst with a new charge has changed, and only its slots are sure to have been called up.
-                bursts = rule.with_bursts(known, Total("new_in_burst", F.col("arrivals"))).where("new_in_burst > 0")
-                alerts.upsert(bursts.where(rule.is_burst()).select(*charge, "burst_count"), step)
-
-    return start_batches(live.stream, write, [alerts], settings)
+        called = live.changes(batch, step).select("card_id", F.inline("charges"))
+        charges = stack(called, inputs_of(batch)).groupBy(*charge).agg(F.count("broker_ts").alias("arrivals"))
+        with in_files(charges, settings) as known:
+            # Only a burst with a new charge has changed, and only its slots are sure to have been called up.
+            bursts = rule.with_bursts(known, Total("new_in_burst", F.col("arrivals"))).where("new_in_burst > 0")
+            alerts.upsert(bursts.where(rule.is_burst()).select(*charge, "burst_count"), step)
+
+    return start_batches(live.stream, write, [alerts], settings, staged=True)
 
 
 def start_amount_anomalies(

@@ -112,3 +112,8 @@ def test_a_restarted_changelog_passes_over_its_state_once(spark, messages, setti
     frame(spark, MESSAGE, [event(at("10:30"))]).write.parquet(f"{tmp_path}/txn_messages.parquet", "append")
     finish(aggregates.start_changelog(messages, f"{tmp_path}/output", settings, strict=True))
     assert ["ExistingRDD" in plan for plan in plans] == [True, False]
+
+
+def test_bursts_are_counted_apart_from_the_state(spark, data_dir, plans):
+    assert rows_of(streams.card_testing_alerts(spark, data_dir), "burst_count") == [(3,)] * 4
+    assert_no_state_or_broadcast(plans)
