@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from cardpulse.sources.schemas import ONLINE_DOCUMENT
 
 VERSION_PREFIX = "version:"
 
+# Two keys of this length, in hexadecimal, still fit into a file's name.
+_KEY_BYTES_NAMED = 48
+
 # A key, its JSON document and when it expires.
 Entry = tuple[str, str, datetime]
 
@@ -29,7 +34,8 @@ class KeyValueStore:
     """``write`` stores a list of entries, and ``read`` returns the stored ones among a list of keys.
 
     A second key, under ``version:``, holds each document's hour and batch, so that an older version never
-    overwrites a newer one. A retried task writes the same entries again.
+    overwrites a newer one. A retried task writes the same entries again. Each call gets a run of neighbouring keys,
+    so a store that is ordered by key touches only a small part of itself.
     """
 
     write: Callable[[list[Entry]], object]
@@ -55,7 +61,7 @@ class KeyValueStore:
         documents = to_documents(versions, time_to_live=self.time_to_live).select(
             *ONLINE_DOCUMENT.names, F.array(F.unix_micros("window_start"), "batch_id").alias("version")
         )
-        return documents.mapInArrow(put, "written long").agg(F.zeroifnull(F.sum("written"))).first()[0]
+        return _in_key_order(documents).mapInArrow(put, "written long").agg(F.zeroifnull(F.sum("written"))).first()[0]
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         read, layout = self.read, to_arrow_schema(ONLINE_DOCUMENT)
@@ -65,29 +71,49 @@ class KeyValueStore:
                 entries = read(batch["store_key"].drop_null().to_pylist())
                 yield pa.RecordBatch.from_pylist([dict(zip(layout.names, entry)) for entry in entries], layout)
 
-        return keys.mapInArrow(get, ONLINE_DOCUMENT)
+        return _in_key_order(keys).mapInArrow(get, ONLINE_DOCUMENT)
+
+
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("store_key").sortWithinPartitions("store_key")
 
 
 def file_backed_store(location: str, time_to_live: timedelta = TIME_TO_LIVE) -> KeyValueStore:
-    """An example and stand-in: one file per key, in a folder that PyArrow reaches from every executor."""
+    """An example and stand-in: one Parquet file per write, in a folder that PyArrow reaches from every executor.
+
+    A file is named by the number of files before it, so that a key's last entry wins, and by the range of its
+    keys, so that a read opens only those that may hold one. Overwritten entries stay on disk.
+    """
+    layout = to_arrow_schema(ONLINE_DOCUMENT)
+
+    def places_of(keys: Iterable[str]) -> list[str]:
+        return sorted(key.encode()[:_KEY_BYTES_NAMED].hex() for key in keys)
 
-    def name_of(key: str) -> str:
-        return hashlib.sha256(key.encode()).hexdigest()
+    def names_in(files: fs.FileSystem, root: str) -> list[str]:
+        found = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        return sorted(file.base_name for file in found if file.extension == "parquet")
 
     def write(entries: list[Entry]) -> None:
+        if not entries:
+            return
         files, root = fs.FileSystem.from_uri(location)
-        for key, payload, expires_at in entries:
-            draft = f"{root}/{uuid.uuid4().hex}"
-            with files.open_output_stream(draft) as file:
-                file.write(json.dumps([payload, expires_at.isoformat()]).encode())
-            files.move(draft, f"{root}/{name_of(key)}")
+        last = {entry[0]: entry for entry in entries}
+        places, draft = places_of(last), uuid.uuid4().hex
+        pq.write_table(pa.table(list(zip(*last.values())), schema=layout), f"{root}/{draft}", filesystem=files)
+        name = f"{len(names_in(files, root)):012d}-{places[0]}-{places[-1]}-{draft}.parquet"
+        files.move(f"{root}/{draft}", f"{root}/{name}")
 
-    def read(keys: list[str]) -> Iterator[Entry]:
+    def read(keys: list[str]) -> Iterable[Entry]:
         files, root = fs.FileSystem.from_uri(location)
-        for key, found in zip(keys, files.get_file_info([f"{root}/{name_of(key)}" for key in keys])):
-            if found.is_file:
-                with files.open_input_stream(found.path) as file:
-                    payload, expires_at = json.loads(file.read())
-                yield key, payload, datetime.fromisoformat(expires_at)
+        places, wanted, found = places_of(keys), pa.array(keys, pa.string()), {}
+        for name in names_in(files, root):
+            _, first, last, _ = name.split("-")
+            nearest = bisect_left(places, first)
+            if nearest < len(places) and places[nearest] <= last:
+                with pq.ParquetFile(f"{root}/{name}", filesystem=files) as file:
+                    stored = file.read(use_threads=False)
+                columns = stored.filter(pc.is_in(stored["store_key"], wanted)).to_pydict()
+                found.update(zip(columns["store_key"], zip(*columns.values())))
+        return [found[key] for key in keys if key in found]
 
     return KeyValueStore(write, read, time_to_live)

@@ -223,3 +223,17 @@ def test_a_store_of_one_s_own_keeps_the_newest_hour(history, tmp_path):
     store = file_backed_store(str(tmp_path))
     assert [store.upsert(history.where(F.col("batch_id") == batch)) for batch in (3, 4)] == [1, 0]
     assert rows_of(store.lookup(keys_of(history)), "store_key", "expires_at") == [("features:a", at("10:20") + DAY)]
+
+
+def test_the_file_backed_store_takes_a_file_per_write_and_opens_only_those_in_range(tmp_path):
+    store = file_backed_store(str(tmp_path))
+    store.write([(f"z{number}", "{}", at("10:00")) for number in range(100)])
+    (elsewhere,) = tmp_path.iterdir()
+    # Made-up damage, which a read of other keys must never meet.
+    elsewhere.write_bytes(b"not Parquet")
+    keys = ["", "a/é", "k" * 300 + "1", "k" * 300 + "2"]
+    for payload in range(12):
+        store.write([(key, str(payload), at("10:00")) for key in keys])
+    store.write([(keys[-1], "stale", at("11:00")), (keys[-1], "last", at("09:00"))])
+    expected = [*[(key, "11", at("10:00")) for key in keys[:-1]], (keys[-1], "last", at("09:00"))]
+    assert list(store.read([*keys, "absent"])) == expected
