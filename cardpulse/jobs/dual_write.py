@@ -39,14 +39,15 @@ class DualWrite:
     def last_step(self) -> int:
         return max(self.offline.last_batch_id(), self.online.last_step())
 
-    def write(self, versions: DataFrame, step: int, *, may_repeat: bool = True) -> Written:
+    def write(self, versions: DataFrame, step: int, *, may_repeat: bool = True, has_copies: bool = True) -> Written:
         """Write one batch. Without ``may_repeat``, the history is not searched for its rows.
 
-        The history comes first, so that nothing is ever served that training cannot see.
+        The history comes first, so that nothing is ever served that training cannot see. A batch that holds each
+        version once, as an aggregate's does, saves a shuffle with ``has_copies=False``.
         """
         with cached(versions):
-            append = self.offline.append if may_repeat else self.offline.append_new
-            return Written(append(versions), self.online.upsert(versions, step))
+            appended = self.offline.append(versions, has_copies) if may_repeat else self.offline.append_new(versions)
+            return Written(appended, self.online.upsert(versions, step))
 
 
 def in_batch_order(versions: DataFrame, parts: int) -> list[DataFrame]:

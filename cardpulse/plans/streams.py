@@ -14,7 +14,7 @@ from cardpulse.features import STORED_FEATURES
 from cardpulse.functions.time import DAY, HOUR
 from cardpulse.jobs.dual_write import DualWrite
 from cardpulse.jobs.ingest import merge_topic_labels, publish_archive
-from cardpulse.operators.documents import store_key
+from cardpulse.operators.documents import card_of_key
 from cardpulse.operators.events import POSITION
 from cardpulse.operators.outcomes import daily_outcomes
 from cardpulse.operators.versions import HOUR_KEY, final_per_hour
@@ -68,12 +68,12 @@ def _finished_feature_job(topic: Replay) -> FeatureJob:
 
 def _final_versions(stores: DualWrite) -> DataFrame:
     final = final_per_hour(stores.offline.read().select(*_HOUR_COLUMNS, PARTITION, "batch_id"))
-    served = stores.online.table.read().select("store_key", "window_start", F.lit(True).alias("served"))
-    return (
-        final.withColumn("store_key", store_key())
-        .join(served.hint("merge"), ["store_key", "window_start"], "left")
-        .select(*_HOUR_COLUMNS, PARTITION, F.isnotnull("served").alias("is_online"))
+    # Joining on the keys by which the versions were just grouped spares them a second shuffle.
+    served = stores.online.table.read().select(
+        card_of_key().alias("card_id"), "window_start", F.lit(True).alias("served")
     )
+    marked = final.join(served.hint("merge"), list(HOUR_KEY), "left")
+    return marked.select(*_HOUR_COLUMNS, PARTITION, F.isnotnull("served").alias("is_online"))
 
 
 def dual_written_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,14 @@ class FeatureHistory(ABC):
         greatest = self.read().agg(F.max("batch_id")).first()[0] if self.exists() else None
         return -1 if greatest is None else greatest
 
-    def append(self, versions: DataFrame) -> int:
+    def append(self, versions: DataFrame, has_copies: bool = True) -> int:
         """Store the versions that are not there yet and return their number.
 
-        So a write can be repeated, and repeating one that was cut off completes it.
+        So a write can be repeated, and repeating one that was cut off completes it. Without ``has_copies``, the
+        caller knows the versions to be distinct.
         """
-        return self.append_new(self._not_stored(versions) if self.exists() else versions.distinct())
+        distinct = versions.distinct() if has_copies else versions
+        return self.append_new(self._not_stored(distinct, versions) if self.exists() else distinct)
 
     def append_new(self, versions: DataFrame) -> int:
         """Store versions that the caller knows to be distinct and new, without reading anything."""
@@ -70,8 +72,8 @@ class FeatureHistory(ABC):
         self._save(_appending(rows.observe(counter, F.count("*").alias("rows"))))
         return counter.get["rows"]
 
-    def _not_stored(self, versions: DataFrame) -> DataFrame:
-        """Only the dates and batches that the versions span are searched."""
+    def _not_stored(self, distinct: DataFrame, versions: DataFrame) -> DataFrame:
+        """The ``distinct`` versions that are new. Only the dates and batches that the versions span are searched."""
         bounds = [extreme(value) for value in (F.unix_date(PARTITION), "batch_id") for extreme in (F.min, F.max)]
         first, last, least, greatest = with_event_date(versions).agg(*bounds).first()
         if first is None:
@@ -79,7 +81,7 @@ class FeatureHistory(ABC):
         nearby = self.read(_as_bound(first), _as_bound(last)).where(F.col("batch_id").between(least, greatest))
         # Structs compare null fields as equal, so versions without a card are recognised too.
         key = F.struct(*VERSION_KEY)
-        return versions.distinct().join(nearby.select(key.alias("stored")), key == F.col("stored"), "left_anti")
+        return distinct.join(nearby.select(key.alias("stored")), key == F.col("stored"), "left_anti")
 
 
 class OfflineStore(FeatureHistory):

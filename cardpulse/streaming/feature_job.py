@@ -6,7 +6,7 @@ import logging
 import time
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ from cardpulse.session import cached, together
 from cardpulse.sources.schemas import BATCH_METRICS, FEATURE_VERSION, MESSAGE
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
 from cardpulse.streaming.lateness import ByArrival, ByEventTime
-from cardpulse.streaming.runner import StreamSettings, in_files, start_batches
+from cardpulse.streaming.runner import StreamSettings, has_started, in_files, start_batches
 from cardpulse.streaming.updates import inputs_of
 
 log = logging.getLogger(__name__)
@@ -58,10 +58,12 @@ class FeatureJob:
         self.by_event_time = by_event_time
         self.max_lead = max_lead
         self._just_started, self._started_at = True, _now()
+        self._resumed = False
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         """Changes of features, and a narrow receipt for each message, run under one checkpoint."""
         self._just_started, self._started_at = True, _now()
+        self._resumed = has_started(self.messages.sparkSession, settings)
         checked = check_messages(self.messages)
         if self.max_lead is not None:
             is_ahead = is_valid() & (F.col("event_time") > shifted("broker_ts", self.max_lead))
@@ -72,16 +74,18 @@ class FeatureJob:
 
         def write(pending: DataFrame, step: int) -> None:
             started = _now()
-            with in_files(pending, settings) as batch:
+            marked = pending.withColumn("is_rejected", F.isnotnull("input.rejected"))
+            with in_files(marked, settings, apart="is_rejected") as batch:
                 changes, intake = together(
                     batch.sparkSession,
                     lambda: live.changes(batch, step),
-                    lambda: _intake(inputs_of(batch), live.counts(batch, step)),
+                    lambda: _intake(inputs_of(batch), live.counts(step), live.clock),
                 )
                 together(
                     batch.sparkSession,
                     lambda: self._store(changes, step, intake, started),
                     lambda: self._set_aside(batch, step, intake),
+                    lambda: live.advance(intake.clock, step),
                 )
             self._just_started = False
 
@@ -90,16 +94,16 @@ class FeatureJob:
 
     def _set_aside(self, batch: DataFrame, step: int, intake: Row) -> None:
         if intake.rejected_rows or not self.quarantine.exists():
-            self.quarantine.append(inputs_of(batch).where(F.isnotnull("rejected")).select("rejected.*"), step)
+            self.quarantine.append(inputs_of(batch.where("is_rejected")).select("rejected.*"), step)
 
     def _store(self, changes: DataFrame, step: int, intake: Row, started: int) -> None:
         emitted = (intake.newest or 0) if self.topic_clock else _now()
         stamps = {"batch_id": F.lit(step).cast("long"), "emitted_at": F.timestamp_micros(F.lit(emitted))}
         with cached(changes.withColumns(stamps).select(*FEATURE_VERSION.names)) as versions:
             # Only the first batch after a start can have been written, wholly or in part, before.
-            written = self.stores.write(versions, step, may_repeat=self._just_started)
+            written = self.stores.write(versions, step, may_repeat=self._just_started, has_copies=False)
             stored = _now()
-            if self._just_started:
+            if self._just_started and self._resumed:
                 # The figures describe the batch, also where an earlier attempt did the writing.
                 written = Written(*versions.agg(F.count("*"), F.count_distinct("card_id")).first())
         self._report(step, intake, written, started, stored)
@@ -132,7 +136,7 @@ def _now() -> int:
     return time.time_ns() // 1_000
 
 
-def _intake(receipts: DataFrame, counts: Counts) -> Row:
+def _intake(receipts: DataFrame, counts: Counts, clock: Column) -> Row:
     """What a batch holds. Late events miss their hour; dropped ones miss their day as well."""
     arrival, is_event = F.unix_micros("broker_ts"), F.isnull("rejected")
     arrivals = F.percentile_approx(arrival, [0.01, 0.5])
@@ -145,4 +149,5 @@ def _intake(receipts: DataFrame, counts: Counts) -> Row:
         arrivals[0].alias("slowest_percent"),
         arrivals[1].alias("median"),
         F.max(arrival).alias("newest"),
+        F.max(F.unix_micros(clock)).alias("clock"),
     ).first()

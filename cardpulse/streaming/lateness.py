@@ -1,6 +1,7 @@
 """The two ways in which a stream of features can judge whether an event is late.
 
 Both take ``rows`` of which those that satisfy ``is_event`` count, and pass all of them on beside their updates.
+A job that asks for ``counts`` must ``advance`` them in every batch, to the greatest ``clock`` among its rows.
 """
 
 from __future__ import annotations
@@ -9,16 +10,18 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cardpulse.declarations import FeatureSet, FeatureWindow
 from cardpulse.functions.summaries import summarize
 from cardpulse.functions.time import shifted
-from cardpulse.operators.frames import stack
+from cardpulse.operators.frames import small_frame, stack
 from cardpulse.operators.windows import PERIOD, Counts, window_rows
+from cardpulse.sources.schemas import layout
 from cardpulse.sources.versioned import VersionedTable
 from cardpulse.streaming.runner import StreamSettings
 from cardpulse.streaming.stragglers import LosslessAggregate
-from cardpulse.streaming.updates import AGGREGATES_UPDATES, inputs_of, side_by_side, updates_of
+from cardpulse.streaming.updates import AGGREGATES_UPDATES, side_by_side, updates_of
 from cardpulse.streaming.windows import (
     CLOSES,
     after_epoch,
@@ -44,15 +47,19 @@ class ByArrival:
         states = partial(window_states, features=features)
         self._states = LosslessAggregate(rows, place, [features.entity], states, settings)
         self.stream = self._states.stream
+        self.clock = F.col("broker_ts")
 
     def changes(self, batch: DataFrame, step: int) -> DataFrame:
         """The feature rows that a staged batch has changed."""
         return features_of_states(self._states.changes(batch, step), self._features)
 
-    def counts(self, batch: DataFrame, step: int) -> Counts:
-        """The rule by which the batch's events counted in a window."""
+    def counts(self, step: int) -> Counts:
+        """The rule by which that step's events counted in a window."""
         return partial(arrived_in_time, time=self._features.time)
 
+    def advance(self, micros: int | None, step: int) -> None:
+        """Earlier batches have no bearing on the rule, so there is nothing to keep."""
+
 
 class ByEventTime:
     """An event counts in a window unless an earlier batch had one from that window's deadline or after.
@@ -67,21 +74,24 @@ class ByEventTime:
     def __init__(
         self, rows: DataFrame, features: FeatureSet, settings: StreamSettings, is_event: Column | str = "true"
     ) -> None:
-        self._features, self._is_event = features, is_event
+        self._features, is_event = features, F.expr(is_event) if isinstance(is_event, str) else is_event
         self._newest = VersionedTable(rows.sparkSession, f"{settings.checkpoint}/newest_events")
         self.stream = side_by_side(watermarked_features(rows.where(is_event), features), rows)
+        self.clock = F.when(is_event, _believable_time(features))
 
     def changes(self, batch: DataFrame, step: int) -> DataFrame:
         """The feature rows that a staged batch has changed."""
         return updates_of(batch)
 
-    def counts(self, batch: DataFrame, step: int) -> Counts:
-        """The rule by which the batch's events counted in a window. It must be asked for every batch."""
+    def counts(self, step: int) -> Counts:
+        """The rule by which that step's events counted in a window."""
         newest = self._newest.read(step).agg(F.max("micros")).first()[0] if self._newest.exists(step) else None
-        events = inputs_of(batch).where(self._is_event)
-        self._newest.append(events.agg(F.max(F.unix_micros(_believable_time(self._features))).alias("micros")), step)
         return lambda window: F.unix_micros(after_epoch(window.deadline(self._features.time))) > (newest or 0)
 
+    def advance(self, micros: int | None, step: int) -> None:
+        """Keep a batch's greatest ``clock``, by which the events of later ones are judged."""
+        self._newest.append(small_frame(self._newest.spark, layout(micros=LongType()), [{"micros": micros}]), step)
+
 
 def watermarked_features(events: DataFrame, features: FeatureSet) -> DataFrame:
     """The feature rows that each batch changes under the rule, and the settings, of :class:`ByEventTime`.

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from cardpulse.functions.time import DAY
+from cardpulse.functions.time import DAY, HOUR
+from cardpulse.jobs.dual_write import DualWrite
 from cardpulse.plans import streams
 from cardpulse.session import session_settings
-from cardpulse.sources.schemas import FRAUD_LABEL, MESSAGE, MODEL_ARTIFACT
+from cardpulse.sources.offline import OfflineStore
+from cardpulse.sources.online import OnlineStore
+from cardpulse.sources.schemas import FRAUD_LABEL, MESSAGE, MODEL_ARTIFACT, TRANSACTION
 from cardpulse.sources.topic import folder_stream
 from cardpulse.sources.versioned import VersionedTable
 from cardpulse.streaming import aggregates, replay
+from cardpulse.streaming.feature_job import FeatureJob
 from cardpulse.streaming.runner import StreamSettings, finish
-from tests.compare import rows_of
-from tests.samples import at, event, frame, stump, transaction
+from tests.compare import assert_rows, rows_of
+from tests.load import load_of
+from tests.samples import at, event, frame, message, stump, transaction
 
 
 @pytest.fixture
@@ -117,3 +122,52 @@ def test_a_restarted_changelog_passes_over_its_state_once(spark, messages, setti
 def test_bursts_are_counted_apart_from_the_state(spark, data_dir, plans):
     assert rows_of(streams.card_testing_alerts(spark, data_dir), "burst_count") == [(3,)] * 4
     assert_no_state_or_broadcast(plans)
+
+
+def replayed(spark, folder, transactions):
+    frame(spark, TRANSACTION, transactions).write.parquet(f"{folder}/card_txns.parquet")
+    return streams.replayed_archive(spark, str(folder))
+
+
+def test_a_replayed_archive_reads_each_staged_row_once(spark, tmp_path):
+    hours = [transaction(at("00:00") + number * HOUR) for number in range(240)]
+    with load_of(spark) as load:
+        assert len(rows_of(replayed(spark, tmp_path, [*hours, transaction(at("10:00"), -1)]))) == len(hours)
+    # The archive twice, the topic three times, and the receipts, the updates and the history once each.
+    assert load.rows_read < 8.5 * len(hours)
+    # Twice to publish, twice to aggregate, once to store and once to pick the final versions.
+    assert load.rows_shuffled < 6 * len(hours)
+
+
+def test_a_replayed_archive_keeps_to_its_rules_on_odd_rows(spark, tmp_path):
+    # Deliberately odd transactions, made up for the test.
+    copied = transaction(at("10:00"), txn_id="x")
+    odd = [transaction(None), transaction(at("10:00"), None), transaction(at("10:00"), card_id=None)]
+    counted = [
+        transaction(at("10:30"), txn_id="x", merchant_category=None),
+        transaction(at("11:00")),
+        transaction(at("10:00"), card_id="features:a"),
+    ]
+    versions = replayed(spark, tmp_path, [copied, copied, *odd, *counted])
+    assert_rows(
+        rows_of(versions, "card_id", "window_start", "txn_count_1h", "is_online"),
+        [("a", at("10:00"), 2, False), ("a", at("11:00"), 1, True), ("features:a", at("10:00"), 1, True)],
+    )
+
+
+def test_an_empty_archive_is_replayed_to_no_versions(spark, tmp_path):
+    assert rows_of(replayed(spark, tmp_path, [])) == []
+
+
+def test_a_batch_of_nothing_but_rejects_moves_no_watermark(spark, settings, tmp_path):
+    (tmp_path / "topic").mkdir()
+    stores = DualWrite(OfflineStore(spark, f"{tmp_path}/offline"), OnlineStore(spark, f"{tmp_path}/online"))
+    topic = folder_stream(spark, f"{tmp_path}/topic", MESSAGE)
+    job = FeatureJob(topic, stores, f"{tmp_path}/quarantine", f"{tmp_path}/metrics", by_event_time=True)
+    # The first two messages are deliberately invalid, and made up for the test.
+    for sent in ([message(None), event(at("12:00"), -1)], [event(at("10:00"))]):
+        frame(spark, MESSAGE, sent).write.parquet(f"{tmp_path}/topic", "append")
+        finish(job.start(settings))
+    accounts = rows_of(job.metrics.read(), "input_rows", "rejected_rows", "late_rows", "versions_written")
+    assert accounts == [(1, 0, 0, 1), (2, 2, 0, 0)]
+    assert rows_of(job.quarantine.read(), "reasons") == [("amount_not_positive",), ("unreadable",)]
