@@ -29,17 +29,25 @@ def as_score_log(decisions: DataFrame) -> DataFrame:
     )
 
 
-def with_timely_labels(responses: DataFrame, labels: DataFrame, within: timedelta = HOUR) -> DataFrame:
-    """Add the label of each response's transaction if that lies ``within`` of ``scored_at``, else null."""
-    known = labels.where(is_labelled()).select("txn_id", "event_time", LABEL).distinct()
+def with_timely_labels(
+    responses: DataFrame, labels: DataFrame, within: timedelta = HOUR, has_copies: bool = True
+) -> DataFrame:
+    """Add the label of each response's transaction if that lies ``within`` of ``scored_at``, else null.
+
+    Labels with one row per transaction, as merged ones have, save a shuffle with ``has_copies=False``.
+    """
+    usable = labels.where(is_labelled()).select("txn_id", "event_time", LABEL)
+    known = usable.distinct() if has_copies else usable
     is_near = F.col("scored_at").between(shifted("event_time", -within), shifted("event_time", within))
     # There is a label for each transaction, so they do not go through the driver, however well their files compress.
     found = lookup_join(responses, known, ["txn_id"], "response_id", shuffled=True)
     return found.select(*responses.columns, F.when(is_near, F.col(LABEL)).alias(LABEL))
 
 
-def daily_outcomes(score_log: DataFrame, labels: DataFrame, thresholds: Thresholds = PRODUCTION) -> DataFrame:
-    """Per UTC date, the answers by decision, and how those with a label turned out."""
+def daily_outcomes(
+    score_log: DataFrame, labels: DataFrame, thresholds: Thresholds = PRODUCTION, has_copies: bool = True
+) -> DataFrame:
+    """Per UTC date, the answers by decision, and how those that :func:`with_timely_labels` matches turned out."""
     decision, alarm, fraud = thresholds.decision("raw_score"), F.col("raw_score") >= thresholds.flag, F.col(LABEL) == 1
     counted = {
         "n_flag": decision == "FLAG",
@@ -50,6 +58,7 @@ def daily_outcomes(score_log: DataFrame, labels: DataFrame, thresholds: Threshol
         "tn": ~alarm & ~fraud,
         "n_unmatched": F.isnull(LABEL),
     }
-    days = with_timely_labels(score_log, labels).groupBy(utc_date("scored_at").alias("score_date"))
+    labelled = with_timely_labels(score_log, labels, has_copies=has_copies)
+    days = labelled.groupBy(utc_date("scored_at").alias("score_date"))
     totals = days.agg(F.count("*").alias("n_responses"), *[F.count_if(rule).alias(n) for n, rule in counted.items()])
     return totals.withColumn("total_cost", error_cost())

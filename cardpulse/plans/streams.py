@@ -151,7 +151,7 @@ def decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     _decided(spark, data_dir, f"{work}/log")
     messages, known = (input_table(spark, data_dir, name) for name in ("txn_messages", "fraud_labels"))
     labels = merge_topic_labels(messages, known, f"{work}/labels")
-    return write_table(daily_outcomes(read_table(spark, f"{work}/log"), labels), f"{work}/days")
+    return write_table(daily_outcomes(read_table(spark, f"{work}/log"), labels, has_copies=False), f"{work}/days")
 
 
 def streamed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardpulse.features import CARD_FEATURES, FEATURES, LABEL, input_vector
 from cardpulse.functions.decisions import PRODUCTION, Thresholds, error_cost
 from cardpulse.functions.time import HOUR
+from cardpulse.functions.values import is_empty
 from cardpulse.models.base import Model
 from cardpulse.operators import events, validation, windows
 from cardpulse.operators.classification import confusion_matrix
@@ -22,7 +23,7 @@ from cardpulse.session import cached, together
 from cardpulse.sources.dated import DatedTable
 from cardpulse.sources.online import OnlineFeatures, OnlineStore
 from cardpulse.sources.versioned import KeyedTable, VersionedTable
-from cardpulse.streaming.runner import StreamSettings, start_batches
+from cardpulse.streaming.runner import StreamSettings, in_files, start_batches
 from cardpulse.streaming.stragglers import LosslessAggregate
 from cardpulse.streaming.updates import AGGREGATES_UPDATES, inputs_of, with_previous
 from cardpulse.streaming.windows import (
@@ -108,13 +109,15 @@ def start_event_decisions(
         for log in logs:
             log.append(as_score_log(decisions.read(since=step)), step)
 
-    def write(batch: DataFrame, step: int) -> None:
-        rejected = events.quarantined(inputs_of(batch))
-        together(spark, lambda: decide(batch, step), lambda: rejects.append(rejected, step))
+    def write(pending: DataFrame, step: int) -> None:
+        marked = pending.withColumn("is_rejected", ~is_empty("input.reasons"))
+        with in_files(marked, settings, apart="is_rejected") as batch:
+            valid, rejected = batch.where("NOT is_rejected"), events.quarantined(inputs_of(batch.where("is_rejected")))
+            together(spark, lambda: decide(valid, step), lambda: rejects.append(rejected, step))
 
     # Decisions go on from the day as it was, so the other half of each wide update need not be staged.
     stream, outputs = live.stream.withColumn("update", F.col("update").dropFields("current")), [decisions, rejects]
-    return start_batches(stream, write, [*outputs, *logs], settings, spark_settings=AGGREGATES_UPDATES, staged=True)
+    return start_batches(stream, write, [*outputs, *logs], settings, spark_settings=AGGREGATES_UPDATES, computes=True)
 
 
 def start_score_outcomes(

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cardpulse.operators.frames import stack
 from cardpulse.session import together
@@ -24,8 +25,9 @@ Step = Callable[[DataFrame], DataFrame]
 class LosslessAggregate:
     """``place`` puts the events among ``rows`` in open windows, and ``aggregate`` sums up each window of ``keys``.
 
-    ``stream`` holds its updates beside the rows. A job hands each batch of it, staged, to :meth:`changes` or
-    :meth:`record`. Placed rows that add nothing to their window need not be ``journaled``.
+    It must give a row for each window that has a placed row. ``stream`` holds its updates beside the rows. A job
+    hands each batch of it, staged, to :meth:`changes` or :meth:`record`. Placed rows that add nothing to their window
+    need not be ``journaled``.
     """
 
     def __init__(
@@ -48,13 +50,22 @@ class LosslessAggregate:
 
     def record(self, batch: DataFrame, step: int, trusted: Column | str = "true") -> tuple[DataFrame, DataFrame | None]:
         """Journal a batch. Return Spark's trusted updates, and the keys that have none, if there are any."""
-        updates, events = updates_of(batch).where(trusted), self._place(inputs_of(batch))
+        updates, events, seen = updates_of(batch), self._place(inputs_of(batch)), Observation()
+        trusted = F.expr(trusted) if isinstance(trusted, str) else trusted
+        earliest = F.min(F.unix_micros(WINDOW_END)).alias("earliest")
+        journaled, updated = together(
+            batch.sparkSession,
+            lambda: self._journal.append(events.observe(seen, earliest).where(self._journaled), step),
+            updates.agg(earliest, F.every(trusted.eqNullSafe(True)).alias("all_trusted")).first,
+        )
+        # Windows close in the order of their ends, for all keys at once. If the earliest was open, none was missed.
+        # A step that the journal already has is not written again, and so not observed.
+        if journaled and updated.all_trusted and updated.earliest == seen.get["earliest"]:
+            return updates, None
+        updates = updates.where(trusted)
         # A few columns of wide rows look small to the planner, which would send all their keys through the driver.
         missed = events.select(*self._keys).distinct().join(updates.hint("merge"), self._keys, "left_anti")
-        _, is_complete = together(
-            batch.sparkSession, lambda: self._journal.append(events.where(self._journaled), step), missed.isEmpty
-        )
-        return updates, None if is_complete else missed
+        return updates, None if missed.isEmpty() else missed
 
     def recomputed(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
         """The aggregate of the wanted keys over the events so far, or those before a step; None if no step was."""

@@ -19,7 +19,6 @@ from cardpulse.declarations import FeatureSet, FeatureWindow
 from cardpulse.functions.summaries import summarize
 from cardpulse.functions.time import MICROSECOND, micros, shifted
 from cardpulse.functions.values import record
-from cardpulse.operators.frames import stack
 from cardpulse.operators.windows import PERIOD, window_rows
 from cardpulse.streaming.runner import interval
 
@@ -108,27 +107,32 @@ def state_aggregates(features: FeatureSet) -> list[Column]:
 
 def features_of_states(states: DataFrame, features: FeatureSet) -> DataFrame:
     """One row for each inner window with events."""
-    counts = {
-        name: F.size(F.filter(name, lambda entry: entry["slot"] == F.col("_slot"))).cast("long")
-        for name in features.inner.distinct_counts.values()
-    }
+    counts = {name: F.size(_seen_in_slot(name)).cast("long") for name in features.inner.distinct_counts.values()}
     return window_rows(_filled_slots(states, features).withColumns(counts), features, "ingested_at")
 
 
 def cells_of_states(states: DataFrame, features: FeatureSet) -> DataFrame:
-    """Cells from which running features go on: one per inner window, value counted in it, and outer window."""
+    """Cells from which running features go on, from one pass over the states.
+
+    An inner window has a cell for each value counted in it, the first of which holds its summaries. Those of the
+    outer window lie in the first cell of its first slot.
+    """
     if features.outer and features.outer.distinct_counts:
         raise ValueError("A state has the number of an outer window's distinct values, but not the values")
-    inner, place = features.inner, [features.entity, PERIOD, "window_start"]
-    states = states.withColumn(PERIOD, shifted(WINDOW_END, -features.widest.length))
-    cells = [_filled_slots(states, features).select(*place, "_summaries.*")]
-    for column, name in inner.distinct_counts.items():
-        seen = states.select("*", F.inline(name).alias("_slot", column), F.lit(0).cast("long").alias(inner.row_count))
-        cells.append(seen.withColumn("window_start", _slot_start(features)).select(*place, column, inner.row_count))
+    inner, opens_period, opens_slot = features.inner, F.col("_slot") == 0, F.zeroifnull("_nth") == 0
+    values = [_seen_in_slot(name)["value"].alias(column) for column, name in inner.distinct_counts.items()]
+    slots = _filled_slots(states, features, also=opens_period)
+    cells = slots.select("*", F.posexplode_outer(F.arrays_zip(*values)).alias("_nth", "_values"))
+    summaries = {summary.name: F.when(opens_slot, F.col(summary.name)) for summary in inner.summaries}
+    summaries[inner.row_count] = summaries[inner.row_count].otherwise(0)
     if features.outer:
-        names = [summary.name for summary in features.outer.summaries]
-        cells.append(states.withColumn("window_start", F.col(PERIOD)).select(*place, *names))
-    return stack(*cells)
+        summaries |= {s.name: F.when(opens_period & opens_slot, F.col(s.name)) for s in features.outer.summaries}
+    period = shifted(WINDOW_END, -features.widest.length).alias(PERIOD)
+    return cells.withColumns(summaries).select(features.entity, period, "window_start", *summaries, "_values.*")
+
+
+def _seen_in_slot(name: str) -> Column:
+    return F.filter(name, lambda entry: entry["slot"] == F.col("_slot"))
 
 
 def _slot_start(features: FeatureSet) -> Column:
@@ -136,9 +140,10 @@ def _slot_start(features: FeatureSet) -> Column:
     return F.timestamp_micros(first_start + F.col("_slot").cast("long") * micros(features.inner.length))
 
 
-def _filled_slots(states: DataFrame, features: FeatureSet) -> DataFrame:
+def _filled_slots(states: DataFrame, features: FeatureSet, also: Column | bool = False) -> DataFrame:
+    """A row for each slot that has events, or for which ``also`` holds."""
     return (
         states.select("*", F.posexplode("_slots").alias("_slot", "_summaries"))
         .select("*", "_summaries.*", _slot_start(features).alias("window_start"))
-        .where(F.isnotnull(features.inner.row_count))
+        .where(F.isnotnull(features.inner.row_count) | also)
     )

@@ -6,7 +6,7 @@ import pytest
 
 from cardpulse.functions.time import DAY, HOUR
 from cardpulse.jobs.dual_write import DualWrite
-from cardpulse.plans import streams
+from cardpulse.plans import streams, streams_sql
 from cardpulse.session import session_settings
 from cardpulse.sources.offline import OfflineStore
 from cardpulse.sources.online import OnlineStore
@@ -16,7 +16,7 @@ from cardpulse.sources.versioned import VersionedTable
 from cardpulse.streaming import aggregates, replay
 from cardpulse.streaming.feature_job import FeatureJob
 from cardpulse.streaming.runner import StreamSettings, finish
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.load import load_of
 from tests.samples import at, event, frame, message, stump, transaction
 
@@ -171,3 +171,47 @@ def test_a_batch_of_nothing_but_rejects_moves_no_watermark(spark, settings, tmp_
     accounts = rows_of(job.metrics.read(), "input_rows", "rejected_rows", "late_rows", "versions_written")
     assert accounts == [(1, 0, 0, 1), (2, 2, 0, 0)]
     assert rows_of(job.quarantine.read(), "reasons") == [("amount_not_positive",), ("unreadable",)]
+
+
+def outcome_tables(spark, folder, messages, labels):
+    frame(spark, MESSAGE, messages).write.parquet(f"{folder}/txn_messages.parquet")
+    frame(spark, FRAUD_LABEL, labels).write.parquet(f"{folder}/fraud_labels.parquet")
+    frame(spark, MODEL_ARTIFACT, [stump(slot=4)]).write.parquet(f"{folder}/model_artifacts.parquet")
+    return str(folder)
+
+
+def test_outcomes_read_and_shuffle_no_more_than_each_step_needs(spark, tmp_path):
+    events = [event(at("10:00"), card_id=f"card{number}") for number in range(200)]
+    data_dir = outcome_tables(spark, tmp_path, events, [])
+    with load_of(spark) as load:
+        assert rows_of(streams.decision_outcomes(spark, data_dir), "n_responses", "tn") == [(200, 200)]
+    # The messages five times, the staged events three times, the states and the log twice, decisions and labels once.
+    assert load.rows_read < 14.5 * len(events)
+    # Once each to replay, to update the state, to decide and to merge the labels, and both sides of the last join.
+    assert load.rows_shuffled < 6.5 * len(events)
+
+
+def test_outcomes_of_odd_rows_go_on_from_the_batch_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_SPAN", 12 * HOUR)
+    # Deliberately odd messages and labels, made up for the test.
+    first = [
+        *[event(at("00:10"), 5, merchant_category=category) for category in ("food", "fuel")],
+        *[event(at("11:10"), 20, merchant_category=category) for category in ("food", "fuel", None)],
+        event(at("11:10"), card_id="uncategorised", merchant_category=None),
+        event(at("03:00"), card_id="late", arrived=at("09:00")),
+        event(at("11:10"), card_id=None),
+        message(None, at("11:00")),
+    ]
+    second = [
+        event(at("11:59"), 30, arrived=at("12:01"), card_id=card, txn_id="resent", is_fraud_label=None)
+        for card in ("a", "a", "uncategorised", "late")
+    ]
+    label = transaction(at("11:59"), txn_id="resent", is_fraud_label=1)
+    labels = [label, label, transaction(None), transaction(at("11:59"), txn_id=None)]
+    data_dir = outcome_tables(spark, tmp_path, [*first, *second], labels)
+    assert_matches_sql(streams.event_decisions(spark, data_dir), streams_sql.EVENT_DECISIONS, data_dir)
+    assert_matches_sql(streams.decision_outcomes(spark, data_dir), streams_sql.DECISION_OUTCOMES, data_dir)
+
+
+def test_an_empty_topic_has_no_outcomes(spark, tmp_path):
+    assert rows_of(streams.decision_outcomes(spark, outcome_tables(spark, tmp_path, [], []))) == []
