fraud_rule_backtest: let each rule read only its own rows

Symptom: The backtest read all transactions twelve times, since each rule planned for itself and scanned everything to pick out small charges or busy cards.
Evidence: For 1,012,000 transactions it read 11,999,790 rows in 12 file scans and 26 stages, and shuffled 220 MB; four of the scans found and cut the same busy cards twice.
Fix: Busy cards are cut into slices once for both history rules, and small charges and busy cards are staged in files of their own, which the other reads skip.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 548 -> 634 s, shuffle 2.17 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.05 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 1776 -> 1686 s, shuffle 12.93 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 25.15 -> 12.27 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 537 MB; with hot keys, at 1 GB of input CPU 606 -> 602 s, shuffle 2.48 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.08 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -1,6 +1,7 @@
 """Rules for the three classic fraud patterns: card testing, amount anomalies and category jumps.
 
 Each counts the copies of a transaction once, keeps its columns, and looks at neither labels nor the future.
+Those that run through a card's whole history find the busy cards themselves, unless they are given a ``slicer``.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from cardpulse.functions.time import MINUTE, seconds_between
 from cardpulse.functions.values import one_row_each, ratio_or_zero, record
 from cardpulse.operators.frames import stack
 from cardpulse.operators.running import Reach, Scan, running
-from cardpulse.operators.skew import slice_busy_keys
+from cardpulse.operators.skew import SLICE, Slicer, slice_busy_keys, slice_by
 from cardpulse.operators.trailing import Span, trailing
-from cardpulse.session import scratch_folder
+from cardpulse.session import open_writers, scratch_folder
 from cardpulse.sources.tables import write_table
 
 _CARD = ["card_id"]
@@ -66,11 +67,11 @@ class AmountAnomaly:
         compared = rows.withColumn("prior_mean", _PRIOR.mean())
         return compared.where(F.col("amount") >= self.factor * F.col("prior_mean")).drop("prior_total")
 
-    def flagged(self, transactions: DataFrame) -> DataFrame:
+    def flagged(self, transactions: DataFrame, slicer: Slicer | None = None) -> DataFrame:
         """The history of a transaction is its card's strictly earlier ones."""
         history = self.history()
         timed = transactions.withColumns({"_at": F.unix_micros("event_time"), **of_each_row(history)})
-        slicer = slice_busy_keys(transactions, _CARD, "event_time")
+        slicer = slicer or slice_busy_keys(transactions, _CARD, "event_time")
         scanned = running(timed, _CARD, ["_at"], slicer, Scan(history, Reach.EARLIER), once_per="txn_id")
         anomalies = self.against_history(scanned.drop("_at"))
         return anomalies.withColumn("amount_ratio", F.try_divide("amount", "prior_mean"))
@@ -80,7 +81,7 @@ class AmountAnomaly:
 class CategoryJump:
     """A card's first use of a merchant category, unless that is its first transaction."""
 
-    def flagged(self, transactions: DataFrame) -> DataFrame:
+    def flagged(self, transactions: DataFrame, slicer: Slicer | None = None) -> DataFrame:
         order = ["event_time", "txn_id"]
         uses = Total("_uses", F.lit(1).cast("long"))
         previous = Highest("_previous", F.struct(*order, "merchant_category"))
@@ -88,13 +89,13 @@ class CategoryJump:
             transactions.where(F.isnotnull("merchant_category")).withColumns(of_each_row([uses, previous])),
             _CARD,
             order,
-            slice_busy_keys(transactions, _CARD, "event_time"),
+            slicer or slice_busy_keys(transactions, _CARD, "event_time"),
             Scan([previous], Reach.PRECEDING),
             Scan([uses], Reach.PRECEDING, within=["merchant_category"]),
             once_per="txn_id",
         )
         return scanned.where(F.isnull(uses.name) & F.isnotnull(previous.name)).select(
-            *transactions.columns,
+            *transactions.drop(SLICE).columns,
             F.col("_previous.merchant_category").alias("previous_category"),
             seconds_between("_previous.event_time", "event_time").alias("gap_seconds"),
         )
@@ -103,26 +104,44 @@ class CategoryJump:
 CARD_TESTING = CardTesting()
 AMOUNT_ANOMALY = AmountAnomaly()
 CATEGORY_JUMP = CategoryJump()
-RULES = {"card_testing": CARD_TESTING, "amount_anomaly": AMOUNT_ANOMALY, "category_jump": CATEGORY_JUMP}
+
+
+def _staged(transactions: DataFrame) -> tuple[DataFrame, DataFrame, Slicer]:
+    """The transactions as written once for all rules, the small charges among them, and the slicer of busy cards.
+
+    Small charges and busy cards get files of their own. A running aggregate reads quiet and busy cards separately,
+    and Parquet's null counts for ``SLICE`` let each of those reads skip the files of the other.
+    """
+    spark, whole = transactions.sparkSession, slice_by(F.lit(None).cast("double"))
+    slicer = slice_busy_keys(transactions, _CARD, "event_time")
+    apart = {"is_small": CARD_TESTING.is_small(), "is_busy": F.isnotnull(SLICE)}
+    marked = (slicer or whole)(transactions).withColumns(apart)
+    with open_writers(spark, folders=2 ** len(apart)):
+        staged = write_table(marked, scratch_folder(spark, "backtest"), list(apart))
+    small = staged.where("is_small").select(*transactions.columns)
+    # The rows now hold their slices. Without busy cards, a constant null lets Spark leave out the plan for those.
+    return staged.drop(*apart), small, (lambda sliced: sliced) if slicer else whole
 
 
 def judge_rules(transactions: DataFrame) -> DataFrame:
     """Confusion counts and cost of each rule, and of ``any`` of them, on the labelled transactions."""
-    # Each rule plans and scans for itself, so the archive is read and validated once beforehand.
     narrow = transactions.select("txn_id", "card_id", "amount", "merchant_category", "event_time", LABEL)
-    transactions = write_table(narrow, scratch_folder(transactions.sparkSession, "backtest"))
-    flags = stack(
-        *[rule.flagged(transactions).select("txn_id", LABEL, F.lit(1).alias(name)) for name, rule in RULES.items()]
-    )
+    transactions, small, slicer = _staged(narrow)
+    by_rule = {
+        "card_testing": CARD_TESTING.flagged(small),
+        "amount_anomaly": AMOUNT_ANOMALY.flagged(transactions, slicer),
+        "category_jump": CATEGORY_JUMP.flagged(transactions, slicer),
+    }
+    flags = stack(*[rows.select("txn_id", LABEL, F.lit(1).alias(name)) for name, rows in by_rule.items()])
     # Only the flagged transactions are regrouped; the others merely add to the class totals.
     flagged = flags.groupBy("txn_id", LABEL).agg(
-        *[F.max(name).alias(name) for name in RULES], F.lit(1).alias("any")
+        *[F.max(name).alias(name) for name in by_rule], F.lit(1).alias("any")
     )
-    everything = transactions.select("txn_id", LABEL, F.lit(1).alias("all")).distinct()
+    everything = transactions.select("txn_id", LABEL).distinct().withColumn("all", F.lit(1))
     counts = stack(flagged, everything).agg(
         *[
             F.count(F.when(F.col(LABEL) == label, F.col(name))).alias(f"{name}_{label}")
-            for name in (*RULES, "any", "all")
+            for name in (*by_rule, "any", "all")
             for label in (0, 1)
         ]
     )
@@ -134,7 +153,7 @@ def judge_rules(transactions: DataFrame) -> DataFrame:
             fn=F.col("all_1") - F.col(f"{name}_1"),
             tn=F.col("all_0") - F.col(f"{name}_0"),
         )
-        for name in (*RULES, "any")
+        for name in (*by_rule, "any")
     ]
     return counts.select(one_row_each(lines)).withColumns(
         {
